@@ -1,39 +1,41 @@
 """Reading JSON payloads as text without letting the parser reword them.
 
-Spark prints a JSON number that it is asked to read as text through a double, so the contact
-``4100062357.0`` would become ``4.100062357E9``. Such numbers are therefore put in quotes, behind a
-mark, before parsing, and :func:`payload_text` takes the marks off again.
+Spark passes a JSON number through a double even when it is asked for text, so the contact
+``4100062357.0`` would become ``4.100062357E9``. Before parsing, such numbers are therefore marked and
+put in single quotes. That makes a string of a real number and does no harm inside a string, and
+:func:`payload_text` takes marks and quotes off again.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 _MARK = "\x7fverbatim\x7f"
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_SAFE_INTEGER = r"(?!-0)-?[0-9]++(?![.eE])"
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-# Each match starts where the last one ended and steps over whole strings, so digits inside a string
-# are never taken for a number, and the text is scanned once.
-_NEXT_FRAGILE_NUMBER = (
-    rf'\G((?:[^"0-9-]++|{_STRING}|{_SAFE_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
-)
-_MARKED = rf'"?{_MARK}([-+.0-9eE]++)"?|{_MARK}'
-
-
-def parse_payload(text: Column | str, shape: str) -> Column:
+_MARKED = rf"([\x22\x27]?){_MARK}([-+.0-9eE]++)\1|{_MARK}"
+
+_FRAGILE_NUMBER = r"""(?sx)
+    [,:\[\x20\t\r\n] (?= [-0-9]++[.eE] | -0 )                # any number but a plain integer follows
+    (?<=(.))                                                 # captured late, which scans faster
+    (-? (?:0|[1-9][0-9]*+) (?:\.[0-9]++)? (?:[eE][-+]?[0-9]++)?)
+    (?=[\s,\]}])
+"""
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def parse_payload(text: Column | str, shape: str, *, reopened: bool = False) -> Column:
     """Parse JSON into ``shape``, a DDL type whose leaves are strings; invalid JSON gives null.
 
-    Read the leaves with :func:`payload_text`, or open them further with :func:`parse_leaf`.
+    Read the leaves with :func:`payload_text`. Set ``reopened`` if they go to :func:`parse_leaf`, so
+    that it can tell a real array or object from a string that looks like one.
     """
-    # The brackets make the parser read on to the end, so that trailing junk counts as invalid.
-    document = F.concat(F.lit("["), text, F.lit("]"))
-    # Strings that look like arrays or objects are marked too, so that parse_leaf leaves them shut.
-    for opener in "[{":
-        document = F.replace(document, F.lit(f'"{opener}'), F.lit(f'"{_MARK}{opener}'))
-    document = F.regexp_replace(document, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
-    return F.get(F.from_json(document, f"array<{shape}>", _STRICT), 0)
+    # The brackets make trailing junk an error, and the escape does so for the text's own single quotes.
+    document = _replace(F.concat(F.lit("["), text, F.lit("]")), "'", r"\u0027")
+    for opener in "[{" if reopened else "":
+        document = _replace(document, f'"{opener}', f'"{_MARK}{opener}')
+    document = F.regexp_replace(document, _FRAGILE_NUMBER, f"$1'{_MARK}$2'")
+    return F.get(F.from_json(document, f"array<{shape}>", {"allowNonNumericNumbers": "false"}), 0)
 
 
 def parse_leaf(leaf: Column, shape: str) -> Column:
@@ -47,5 +49,5 @@ def payload_text(leaf: str) -> Column:
 
     A string gives its content, other values their compact JSON, and null or missing gives ``''``.
     """
-    unmarked = f"regexp_replace({leaf}, '{_MARKED}', '$1')"
-    return F.expr(f"if(contains({leaf}, '{_MARK}'), {unmarked}, coalesce({leaf}, ''))")
+    unmarked = f"regexp_replace({leaf}, r'{_MARKED}', '$2')"
+    return F.expr(f"coalesce(if(contains({leaf}, '{_MARK}'), {unmarked}, {leaf}), '')")

@@ -20,7 +20,7 @@ _DAY_MONTH_YEAR = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
 
 def _epoch_parts(text: Column) -> tuple[Column, Column]:
     whole = F.substring_index(text, ".", 1).try_cast("long")
-    return whole, F.split_part(text, F.lit("."), F.lit(2))
+    return whole, F.when(text.contains("."), F.substring_index(text, ".", -1)).otherwise("000")
 
 
 def _exceeds_seconds(whole: Column, fraction: Column) -> Column:

@@ -1,10 +1,12 @@
-"""Mapping the facility names that learners type onto those of the in-person system."""
+"""The in-person system's facilities: what learners call them, and where links are missing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.rates import ratio
 from chalkline.functions.text import clean_label, plain_form
 from chalkline.identity.journeys import mentee_roles
+from chalkline.identity.linkage import with_linked_contacts
 from chalkline.operators.frames import attach
 from chalkline.operators.spelling import near_spellings
 
@@ -34,3 +36,28 @@ def facility_match(learners: DataFrame, users: DataFrame, max_edits: int = 2) ->
     return attach(typed, nearest, "county", "typed").select(
         "county", "facility", "learners", "best.matched_facility", "best.distance"
     )
+
+
+def chat_number_gaps(users: DataFrame, registry: DataFrame, links: DataFrame) -> DataFrame:
+    """Count per facility the ongoing mentees whom no chat contact links to, and say why.
+
+    They have given no number, one that nobody has verified, or a verified one that reaches no contact
+    of theirs alone. The first two kinds are the people to ask at the next visit.
+    """
+    active = registry.where("is_active").select("user_id", "is_active", "verification_status")
+    mentees = (
+        mentee_roles(users).where("end_date IS NULL").select("user_id", "county", "facility").distinct()
+    )
+    unlinked, has_number = F.col("linked_contacts") == 0, F.isnotnull("is_active")
+    verified = F.col("verification_status").startswith("verified").eqNullSafe(True)
+    return (
+        with_linked_contacts(mentees.join(active, "user_id", "left"), links)
+        .groupBy("county", "facility")
+        .agg(
+            F.count("*").alias("mentee_users"),
+            F.count_if(~has_number).alias("without_number"),
+            F.count_if(unlinked & has_number & ~verified).alias("unverified_unlinked"),
+            F.count_if(unlinked & verified).alias("verified_unlinked"),
+            ratio(F.count_if(unlinked), F.count("*")).alias("unlinked_share"),
+        )
+    )

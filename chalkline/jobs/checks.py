@@ -164,3 +164,21 @@ def unclassified_flow_audit(
     """List flows whose answers reach no lesson, with reason and volume, so rules can be fixed."""
     data = Programme(spark, input_dir, settings)
     return audits.unclassified_flow_audit(data.answer_activity, data.package_classification)
+
+
+def unmapped_cadres(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the job spellings that the cadre map does not label, with their numbers of contacts."""
+    data = Programme(spark, input_dir, settings)
+    return audits.unmapped_cadres(data.contact_details, data.input("cadre_map"))
+
+
+def question_catalog_audit(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List questions that lesson flows require without declaring them, or declare unanswered."""
+    data = Programme(spark, input_dir, settings)
+    return audits.question_catalog_audit(
+        data.module_questions, data.latest_packages, data.package_labels
+    )

@@ -113,3 +113,12 @@ def facility_engagement(
     return journeys.facility_engagement(
         users, data.resolve_identity, data.lesson_completion, records
     )
+
+
+def chat_number_gaps(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show at which facilities mentees should be asked for their chat number."""
+    data = Programme(spark, input_dir, settings)
+    users = data.input("programme_users")
+    return facilities.chat_number_gaps(users, data.phone_registry, data.resolve_identity)

@@ -176,3 +176,19 @@ def question_dropoff(
 ) -> DataFrame:
     """Show at which question learners leave each flow, and which questions block completion."""
     return learning.question_dropoff(Programme(spark, input_dir, settings).module_questions)
+
+
+def lesson_durations(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how many days learners take from starting a lesson to finishing it."""
+    data = Programme(spark, input_dir, settings)
+    return learning.lesson_durations(data.lesson_completion)
+
+
+def billing_by_category(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count each month's priced and billable messages by the provider's price category."""
+    data = Programme(spark, input_dir, settings)
+    return delivery.billing_by_category(data.latest_statuses, settings.time_zone)

@@ -10,6 +10,10 @@ from chalkline.settings import DEFAULTS, Settings
 _THROUGH_LATEST_SYNC = Settings(build_date=None)
 
 
+def _with_exclusions(settings: Settings) -> Settings:
+    return replace(settings, apply_exclusions=True)
+
+
 def latest_contacts(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -102,7 +106,7 @@ def go_live_daily_kpis(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the daily KPIs without test accounts and struck-off contacts."""
-    return daily_kpis(spark, input_dir, replace(settings, apply_exclusions=True))
+    return daily_kpis(spark, input_dir, _with_exclusions(settings))
 
 
 def answer_tuples(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -175,7 +179,7 @@ def go_live_module_completion(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the module curves without testers, who then no longer raise the bar either."""
-    return module_completion(spark, input_dir, replace(settings, apply_exclusions=True))
+    return module_completion(spark, input_dir, _with_exclusions(settings))
 
 
 def lesson_completion_curve(

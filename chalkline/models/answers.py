@@ -12,7 +12,7 @@ from chalkline.operators.latest import latest_per_key
 
 ANSWER_KEY = ("package_id", "response_row_id")
 
-_PAGE_SHAPE = "struct<id: string, attributes: struct<responses: array<string>>>"
+_PAGE_SHAPE = "struct<id: string, attributes: struct<responses: array<{}>>>"
 
 # The positions of a response tuple. A seventh holds metadata, which nothing uses.
 _TUPLE_FIELDS = (
@@ -25,29 +25,37 @@ _TUPLE_FIELDS = (
 )
 
 
+def _raw_tuples(pages: DataFrame) -> DataFrame:
+    """Give each page's ``package_id`` and every ``tuple`` as an array, or null if it is none.
+
+    A page is parsed in one go. One element that is no array makes that fail, and only such pages are
+    parsed again, element by element.
+    """
+    at_once = parse_payload("data", _PAGE_SHAPE.format("array<string>"))
+    piecemeal = parse_payload("data", _PAGE_SHAPE.format("string"), reopened=True)
+    reopened = F.transform("retry.attributes.responses", lambda t: parse_leaf(t, "array<string>"))
+    return (
+        with_computed(pages, "page", at_once)
+        .withColumn("retry", F.when(F.isnull("page.attributes.responses"), piecemeal))
+        .withColumn("package_id", payload_text("if(retry IS NULL, page.id, retry.id)"))
+        .withColumn("tuple", F.explode(F.coalesce("page.attributes.responses", reopened)))
+    )
+
+
 def answer_tuples(pages: DataFrame) -> DataFrame:
     """Unnest pages into typed rows, repeats included.
 
-    A broken page gives no rows. Each tuple is parsed on its own, so that a malformed one gives a
-    blank row instead of spoiling its page.
+    A broken page gives no rows. A malformed tuple gives a blank row instead of spoiling its page.
     """
-    opened = with_computed(pages, "page", parse_payload("data", _PAGE_SHAPE)).select(
-        "page_id",
-        "extracted_at",
-        payload_text("page.id").alias("package_id"),
-        "page.attributes.responses",
-    )
     fields = {name: payload_text(f"get(tuple, {i})") for i, name in enumerate(_TUPLE_FIELDS)}
+    typed = {
+        "response_ts": any_time(F.col("response_ts")),
+        "contact_id": lenient_contact_id("contact_id"),
+    }
     return (
-        opened.withColumn("tuple", F.explode("responses"))
-        .withColumn("tuple", parse_leaf(F.col("tuple"), "array<string>"))
+        _raw_tuples(pages)
         .select("page_id", "extracted_at", "package_id", *aliased(fields))
-        .withColumns(
-            {
-                "response_ts": any_time(F.col("response_ts")),
-                "contact_id": lenient_contact_id("contact_id"),
-            }
-        )
+        .withColumns(typed)
     )
 
 

@@ -1,23 +1,5 @@
 -- One clean profile per contact.
--- needs: latest_contacts
-WITH newest AS (
-    SELECT try_cast(split_part(id, '.', 1) AS UBIGINT)::VARCHAR AS contact_id, uuid,
-        if(json_valid(details), details, '{}') AS d
-    FROM latest_contacts
-    WHERE regexp_full_match(id, '[0-9]+(\.0*)?')
-    QUALIFY row_number() OVER (
-        PARTITION BY contact_id
-        ORDER BY updated_at DESC, extracted_at DESC, uuid DESC, details DESC) = 1
-), cleaned AS (
-    SELECT *, d->>'enrollment_date' AS raw_time,
-        list_filter(
-            list_transform([d->>'provider_cadre', d->>'cadre', d->>'cadre_1'],
-                lambda job: regexp_replace(upper(trim(job, ' ')), '[_-]+', ' ', 'g')),
-            lambda job: job <> '') AS jobs,
-        upper(trim(d->>'county_name', ' ')) AS first_county
-    FROM newest
-    WHERE contact_id IS NOT NULL
-)
+-- needs: contact_details
 SELECT contact_id, uuid,
     coalesce(d->>'whatsapp_id', '') AS phone,
     coalesce(d->>'whatsapp_profile_name', '') AS profile_name,
@@ -33,5 +15,5 @@ SELECT contact_id, uuid,
     coalesce(d->>'is_blocked', '') = 'true' AS is_blocked,
     list_contains(jobs, 'SYSTEM TESTER')
         OR contact_id IN (SELECT contact_id FROM excluded_contacts) AS is_excluded
-FROM cleaned
+FROM contact_details
 LEFT JOIN cadre_map m ON m.cadre_raw = jobs[1]

@@ -82,9 +82,8 @@ CHECKS = (
 
 
 def _stored(programme: Programme, table: str) -> DataFrame:
-    if programme.stored(table) is None and not programme.adopt(table):
-        raise MissingTableError(f"{table} is not in {programme.warehouse.root}")
-    return programme.stored(table)
+    published = programme.stored(table)
+    return TABLES[table].stored_in(programme.warehouse).read() if published is None else published
 
 
 def run_checks(programme: Programme, tables: Iterable[str]) -> list[CheckResult]:

@@ -66,9 +66,11 @@ def _refresh_phone_days(programme: Programme, table: StoredTable) -> None:
         for name, rows in (("messages", envelopes), ("notices", notices))
     )
     latest = syncs.agg(*(F.max(name).alias(name) for name in syncs.columns)).first().asDict()
-    counted, time_zone = table.notes().get("counted"), programme.settings.time_zone
-    if counted is None:
-        table.replace(_count_phone_days(envelopes, notices, time_zone), counted=latest)
+    notes, time_zone = table.notes(), programme.settings.time_zone
+    counted = notes.get("counted")
+    if notes.get("time_zone") != time_zone:
+        counts = _count_phone_days(envelopes, notices, time_zone)
+        table.replace(counts, counted=latest, time_zone=time_zone)
     elif counted != latest:
         corrections = checkpointed(_phone_day_corrections(envelopes, notices, counted, time_zone))
         corrected = (

@@ -21,6 +21,7 @@ from chalkline.models import (
     staging,
 )
 from chalkline.operators.series import Calendar
+from chalkline.operators.sizing import broadcast_if_small, spread_if_small
 from chalkline.plans.catalog import TABLES
 from chalkline.settings import DEFAULTS, Settings
 from chalkline.sources.inputs import read_input
@@ -99,9 +100,15 @@ class Programme:
         return self._stored.get(name)
 
     def adopt(self, name: str) -> bool:
-        """Use the warehouse's version of a table from now on, and tell whether it has one."""
+        """Use the warehouse's version of a table from now on, and tell whether it has one.
+
+        Mixing rows that were computed under other settings would go unnoticed, so that is refused.
+        """
         table = TABLES[name].stored_in(self.warehouse)
         if table.exists():
+            built_with = table.notes().get("built_with", self._row_settings)
+            if built_with != self._row_settings:
+                raise ValueError(f"{name} was built with {built_with}, not {self._row_settings}")
             self._stored[name] = table.read()
         return name in self._stored
 
@@ -111,8 +118,13 @@ class Programme:
         rows = getattr(Programme, name).derive(self)
         if table.order:
             rows = rows.orderBy(*table.order)
-        self._stored[name] = table.stored_in(self.warehouse).replace(rows, audit)
-        return self._stored[name]
+        stored = table.stored_in(self.warehouse).replace(rows, audit, built_with=self._row_settings)
+        self._stored[name] = stored
+        return stored
+
+    @property
+    def _row_settings(self) -> dict[str, object]:
+        return {name: getattr(self.settings, name) for name in ("apply_exclusions", "time_zone")}
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -280,7 +292,7 @@ class Programme:
 
     @_table
     def answer_tuples(self) -> DataFrame:
-        return answers.answer_tuples(self.input("flow_results_responses"))
+        return answers.answer_tuples(spread_if_small(self.input("flow_results_responses")))
 
     def _answers_through(self, field: str) -> DataFrame:
         rows = answers.flow_responses(answers.answer_versions(self.answer_tuples, field))
@@ -312,14 +324,19 @@ class Programme:
     def package_classification(self) -> DataFrame:
         return curriculum.package_classification(self.latest_packages, self.input("title_rules"))
 
+    @_table
+    def package_labels(self) -> DataFrame:
+        """The classification, ready to be joined to answers."""
+        return broadcast_if_small(self.package_classification, self.input("flow_results_packages"))
+
     @_table
     def module_responses(self) -> DataFrame:
-        return curriculum.module_responses(self.flow_responses, self.package_classification)
+        return curriculum.module_responses(self.flow_responses, self.package_labels)
 
     @_part_of("module_responses")
     def module_questions(self) -> DataFrame:
         """Curriculum answers without their values."""
-        return curriculum.module_responses(self.answered_questions, self.package_classification)
+        return curriculum.module_responses(self.answered_questions, self.package_labels)
 
     @_table
     def lesson_completion(self) -> DataFrame:

@@ -4,7 +4,7 @@
 -- needs: module_responses, lesson_completion, daily_kpis, kpis_daily_mart, module_completion
 -- needs: lesson_completion_curve, contact_module_progress, module_progression
 -- needs: learner_lesson_completion, enrollment_fact, message_daily_fact, session_latency
--- needs: dim_date, dim_month, dim_learner, dim_module
+-- needs: calendar_days, dim_learner, dim_module
 SELECT * FROM (
     SELECT 'flow_responses', id FROM flow_responses
     UNION ALL SELECT 'latest_contacts', id FROM latest_contacts
@@ -28,8 +28,8 @@ SELECT * FROM (
     UNION ALL SELECT 'enrollment_fact', id FROM enrollment_fact
     UNION ALL SELECT 'message_daily_fact', id FROM message_daily_fact
     UNION ALL SELECT 'session_latency', id FROM session_latency
-    UNION ALL SELECT 'dim_date', date_day::VARCHAR FROM dim_date
-    UNION ALL SELECT 'dim_month', date_month::VARCHAR FROM dim_month
+    UNION ALL SELECT 'dim_date', day::VARCHAR FROM calendar_days
+    UNION ALL SELECT DISTINCT 'dim_month', strftime(day, '%Y-%m') FROM calendar_days
     UNION ALL SELECT 'dim_learner', learner_key FROM dim_learner
     UNION ALL SELECT 'dim_module', module_name FROM dim_module
 ) keys(table_name, k)

@@ -72,12 +72,13 @@ def sync_feed(warehouse: Warehouse, feed: str, source: DataFrame, start: str | i
     rows = with_event_time(source)
     second, extracted = F.unix_seconds("event_ts"), F.unix_micros("extracted_at")
     is_read = second >= cursor
-    is_unseen = F.coalesce(extracted > F.lit(notes.get("seen_through")), F.lit(True))
+    seen_before = F.lit(notes.get("seen_through"))
+    is_unseen = F.coalesce(extracted > seen_before, F.lit(True))
     rows_read, missed_rows, next_cursor, seen_through = rows.agg(
         F.count_if(is_read),
         F.count_if(is_unseen & ~is_read & (second >= first_cursor)),
         F.greatest(F.max(F.when(F.expr("event_ts <= extracted_at"), second)), F.lit(cursor)),
-        F.max(extracted),
+        F.greatest(F.max(extracted), seen_before),
     ).first()
 
     sync_no = notes.get("sync_no", 0) + 1
@@ -104,14 +105,12 @@ def merge_by_month(table: LatestTable, feed: DataFrame) -> DataFrame:
         .agg(F.count("*"), F.count_distinct(F.struct(*table.key)))
         .collect()
     )
-    tallies = [run_summary(feed.sparkSession, batches, "batch_month date, batch_rows long, ids long")]
+    sizes = run_summary(feed.sparkSession, batches, "batch_month date, batch_rows long, ids long")
+    tallies = [sizes.selectExpr("*", "0 AS new", "0 AS updated")]
     for month, *_ in batches:
         changes = table.merge(feed.where(_extracted_in(month)))
-        tallies.append(
-            changes.selectExpr(
-                f"DATE '{month}' AS batch_month", f"int({KEPT}) AS new", f"int(NOT {KEPT}) AS updated"
-            )
-        )
+        kinds = changes.selectExpr(f"int({KEPT}) AS new", f"int(NOT {KEPT}) AS updated")
+        tallies.append(kinds.withColumn("batch_month", F.lit(month)))
     inserted = F.col("new") - F.col("updated")
     return (
         union_all(tallies)

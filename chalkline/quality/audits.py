@@ -1,15 +1,17 @@
-"""Audits of the syncs, of the title rules, and of totals against the chat provider's own."""
+"""Audits of the syncs, of the hand-kept lookups, and of totals against the chat provider's own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.functions.payloads import parse_payload, payload_text
 from chalkline.functions.text import is_filled
 from chalkline.functions.times import day_of, month_of
+from chalkline.models.lessons import lesson_answers
 from chalkline.models.messages import is_outbound
 from chalkline.models.staging import with_event_time
-from chalkline.operators.frames import sums, union_all
+from chalkline.operators.frames import attach, sums, union_all
 from chalkline.sources.schemas import FEED_KEYS
 
 
@@ -90,3 +92,53 @@ def unclassified_flow_audit(answers: DataFrame, classification: DataFrame) -> Da
         .where("reason IS NOT NULL")
         .select("package_id", "package_title", "reason", "answers", "contacts", "last_answer_ts")
     )
+
+
+def unmapped_cadres(details: DataFrame, cadre_map: DataFrame) -> DataFrame:
+    """Count the contacts of each job spelling that the map gives no label, to extend the map."""
+    labelled = cadre_map.where(is_filled("cadre"))
+    return (
+        details.where("cadre_raw IS NOT NULL")
+        .groupBy("cadre_raw")
+        .agg(F.count("*").alias("contacts"))
+        .join(labelled, "cadre_raw", "anti")
+    )
+
+
+def _declared_questions(packages: DataFrame) -> DataFrame:
+    """List the questions that the latest definition of each flow says it asks."""
+    shape = "struct<resources: array<struct<schema: struct<questions: map<string, string>>>>>"
+    resources = F.explode(parse_payload("attributes", shape)["resources"])
+    return (
+        packages.select(F.expr("id AS package_id"), resources.alias("resource"))
+        .withColumn("question_key", F.explode(F.map_keys("resource.schema.questions")))
+        .select("package_id", payload_text("question_key").alias("question_key"))
+    )
+
+
+def question_catalog_audit(
+    module_answers: DataFrame, packages: DataFrame, classification: DataFrame
+) -> DataFrame:
+    """Compare the questions that a lesson flow requires in practice with those that it declares.
+
+    An ``undeclared`` question, such as a branch that only testers see, raises the bar for everyone.
+    An ``unanswered`` one is not required yet, but will revoke completions once somebody answers it.
+    """
+    lesson_flows = classification.where("mini_module IS NOT NULL AND NOT is_denied")
+    answered = lesson_answers(module_answers).select("package_id", "question_key", "contact_id")
+    questions = (
+        union_all([answered, _declared_questions(packages)])
+        .groupBy("package_id", "question_key")
+        .agg(
+            F.count_distinct("contact_id").alias("answered_contacts"),
+            F.bool_or(F.isnull("contact_id")).alias("is_declared"),
+        )
+        .where("answered_contacts = 0 OR NOT is_declared")
+    )
+    return attach(questions, lesson_flows, "package_id", how="inner").selectExpr(
+        "package_id",
+        "question_key",
+        "mini_module",
+        "if(is_declared, 'unanswered', 'undeclared') AS finding",
+        "answered_contacts",
+    )

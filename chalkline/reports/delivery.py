@@ -1,4 +1,4 @@
-"""Message success and downtime: their rates, their causes and their outages."""
+"""Message delivery: its rates, its errors, its outages and its cost."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chalkline.functions.payloads import parse_leaf, parse_payload, payload_text
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import blank_to_null, is_filled
-from chalkline.functions.times import SECONDS_PER_HOUR, period_number
+from chalkline.functions.times import SECONDS_PER_HOUR, month_of, period_number
 from chalkline.models.messages import is_outbound
+from chalkline.models.staging import with_event_time
 from chalkline.operators.frames import attach, grouping_label, sums
 
 _DELIVERY_COUNTS = ("outbound_msgs", "sent_msgs", "delivered_msgs", "failed_msgs")
@@ -41,7 +42,7 @@ def delivery_rates(message_fact: DataFrame, learners: DataFrame) -> DataFrame:
 
 def error_codes(statuses: DataFrame) -> DataFrame:
     """List each message's distinct error codes; an error without a readable code gives null."""
-    error = F.explode_outer(parse_payload("errors", "array<string>")).alias("error")
+    error = F.explode_outer(parse_payload("errors", "array<string>", reopened=True)).alias("error")
     code = F.when(F.isnotnull("error.code"), payload_text("error.code"))
     return (
         statuses.where(is_filled("errors"))
@@ -107,3 +108,23 @@ def outage_windows(
         )
         .drop("run")
     )
+
+
+def billing_by_category(statuses: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Count priced and billable messages per month and price category, as an invoice lists them.
+
+    A message counts once, by its earliest priced notice, so the months add up to the control totals.
+    """
+    earliest = F.min(F.struct(F.isnull("event_ts"), "event_ts", "pricing")).alias("first")
+    price = parse_payload("first.pricing", "struct<category: string, billable: string>")
+    return (
+        with_event_time(statuses.where(F.isnotnull("id") & is_filled("pricing")))
+        .groupBy("id")
+        .agg(earliest)
+        .select(month_of("first.event_ts", time_zone).alias("month"), price.alias("price"))
+        .groupBy("month", blank_to_null(payload_text("price.category")).alias("category"))
+        .agg(
+            F.count("*").alias("priced_msgs"),
+            F.count_if(F.col("price.billable") == "true").alias("billable_msgs"),
+        )
+    )

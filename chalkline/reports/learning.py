@@ -101,3 +101,22 @@ def question_dropoff(module_answers: DataFrame) -> DataFrame:
             F.expr("max(one_short) - sum(if(lacking = 1, contacts, 0)) AS only_missing"),
         )
     )
+
+
+def lesson_durations(lessons: DataFrame) -> DataFrame:
+    """Give exact percentiles of the days from starting each lesson to finishing it."""
+    days = F.datediff("complete_date", "start_date").alias("days")
+    learners = F.col("count")
+    return (
+        lessons.where("complete_date IS NOT NULL")
+        .groupBy(*LESSON, days)
+        .count()
+        .groupBy(*LESSON)
+        .agg(
+            F.sum(learners).alias("completions"),
+            ratio(F.expr("sum(if(days = 0, count, 0))"), F.sum(learners)).alias("same_day_share"),
+            F.percentile("days", 0.5, learners).alias("p50_days"),
+            F.percentile("days", 0.9, learners).alias("p90_days"),
+            F.max("days").alias("max_days"),
+        )
+    )

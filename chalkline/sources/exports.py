@@ -4,13 +4,26 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from chalkline.concurrency import run_together
 from chalkline.functions.times import epoch_time, is_epoch_millis
 from chalkline.operators.frames import union_all
 from chalkline.sources.schemas import FEEDS
 
+# The platform's own names for two columns, which are reserved words in SQL.
+_EXPORTED_AS = {"to_phone": "to", "from_phone": "from"}
+
+
+def _export_lines(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
+    """Stream a folder of JSON Lines, taking a renamed column under either of its names."""
+    renamed = {name: other for name, other in _EXPORTED_AS.items() if name in declared.names}
+    schema = StructType([*declared, *(StructField(n, StringType()) for n in renamed.values())])
+    lines = spark.readStream.schema(schema).json(folder, mode="FAILFAST")
+    return lines.select(
+        *(F.coalesce(n, renamed[n]).alias(n) if n in renamed else n for n in declared.names)
+    )
+
 
 def land_exports(
     spark: SparkSession, export_dir: str, input_dir: str, feeds: Sequence[str] = tuple(FEEDS)
@@ -24,7 +37,7 @@ def land_exports(
 
     def land(feed: str) -> DataFrame:
         table = f"{input_dir}/{feed}.parquet"
-        lines = spark.readStream.schema(FEEDS[feed]).json(f"{export_dir}/{feed}", mode="FAILFAST")
+        lines = _export_lines(spark, f"{export_dir}/{feed}", FEEDS[feed])
         lines.writeStream.trigger(availableNow=True).start(
             table, format="parquet", checkpointLocation=f"{input_dir}/checkpoints/{feed}"
         ).awaitTermination()

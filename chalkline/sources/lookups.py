@@ -6,9 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chalkline.concurrency import run_together
 from chalkline.operators.frames import union_all
+from chalkline.sources.inputs import require_columns
 from chalkline.sources.schemas import LOOKUPS
 from chalkline.sources.store import StoredTable
 
@@ -42,11 +44,15 @@ class LoadedLookup(NamedTuple):
 def read_lookup(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     """Read ``<name>.csv`` with its declared types, so that an id like ``007`` stays text.
 
-    Empty text loads as null. A wrong header or a malformed row fails the read.
+    Columns may come in any order. Empty text loads as null. A missing column or a malformed row
+    fails the read.
     """
-    strict = {"enforceSchema": "false", "mode": "FAILFAST"}
-    reader = spark.read.schema(LOOKUPS[name]).options(**CSV_DIALECT, **strict)
-    return reader.csv(f"{csv_dir}/{name}.csv")
+    path, declared = f"{csv_dir}/{name}.csv", LOOKUPS[name]
+    header = spark.read.options(**CSV_DIALECT).csv(path).columns
+    require_columns(name, header)
+    fields = [declared[c] if c in declared.names else StructField(c, StringType()) for c in header]
+    reader = spark.read.schema(StructType(fields)).options(**CSV_DIALECT)
+    return reader.csv(path, mode="FAILFAST", enforceSchema=False).select(*declared.names)
 
 
 def load_lookups(

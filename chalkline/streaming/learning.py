@@ -8,7 +8,6 @@ from chalkline.models.curriculum import in_curriculum
 from chalkline.models.lessons import LESSON, LESSON_STATE_KEY, lesson_answers, lesson_states
 from chalkline.models.staging import NEWEST_EXTRACT
 from chalkline.operators.frames import attach, union_all
-from chalkline.settings import DEFAULTS, Settings
 from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
@@ -17,7 +16,7 @@ _QUESTION = ("package_id", "question_key")
 
 
 def live_enrollment(
-    arrivals: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: str | None = None
+    arrivals: DataFrame, warehouse: Warehouse, time_zone: str = "UTC", every: str | None = None
 ) -> LiveTable:
     """Keep each contact's enrolment day current as pages of answers arrive.
 
@@ -30,7 +29,7 @@ def live_enrollment(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         changes = answers.merge(arrived, batch).where("contact_id IS NOT NULL")
-        days = enrollment_fact(answers.matching(changes.select("contact_id")), settings.time_zone)
+        days = enrollment_fact(answers.matching(changes.select("contact_id")), time_zone)
         table.upsert(days, batch, instead_of=changes.where(f"NOT {KEPT}"))
 
     versions = answer_versions(answer_tuples(arrivals), through="contact_id")
@@ -55,7 +54,7 @@ def live_lesson_completion(
     arrivals: DataFrame,
     classification: DataFrame,
     warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
+    time_zone: str = "UTC",
     every: str | None = None,
 ) -> LiveTable:
     """Keep lesson states current, taking completions back when a flow gains a question.
@@ -81,7 +80,7 @@ def live_lesson_completion(
         )
         required = tallies.read().groupBy("package_id").agg(F.count("*").alias("required"))
         states = lesson_states(
-            lesson_answers(in_curriculum(evidence, flows)), required, settings.time_zone
+            lesson_answers(in_curriculum(evidence, flows)), required, time_zone
         )
         table.upsert(states, batch, instead_of=changes.where(f"NOT {KEPT}"))
 

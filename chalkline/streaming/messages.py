@@ -7,7 +7,8 @@ from chalkline.functions.times import day_of
 from chalkline.models import messages, staging
 from chalkline.operators.frames import attach, sums, union_all
 from chalkline.reports.delivery import with_delivery_rates
-from chalkline.settings import DEFAULTS, Settings
+from chalkline.settings import DEFAULTS
+from chalkline.sources.files import checkpointed
 from chalkline.sources.store import KEPT
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
@@ -19,16 +20,20 @@ def live_message_events(
     arrivals: DataFrame,
     phone_owners: DataFrame,
     warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
+    time_zone: str = "UTC",
     every: str | None = None,
 ) -> LiveTable:
-    """Keep one typed and attributed row per message. The state holds each one's best copy so far."""
+    """Keep one typed row per message, attributed by the phones' owners as of the stream's start.
+
+    The state holds each message's best copy so far, which a later copy replaces only if it is better.
+    """
     name = "live_message_events"
     table = warehouse.restricted(name, ["message_id"])
+    owners = checkpointed(phone_owners)
 
     def apply(envelopes: DataFrame, batch: int) -> None:
-        typed = messages.typed_messages(envelopes, settings.time_zone)
-        table.upsert(messages.message_events(typed, phone_owners), batch)
+        typed = messages.typed_messages(envelopes, time_zone)
+        table.upsert(messages.message_events(typed, owners), batch)
 
     best_copies = staging.latest_envelopes(staging.message_envelopes(arrivals))
     return LiveTable(table, start_stream(best_copies, warehouse.stream_checkpoint(name), apply, every))
@@ -90,7 +95,7 @@ def live_daily_delivery(
     message_arrivals: DataFrame,
     status_arrivals: DataFrame,
     warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
+    time_zone: str = "UTC",
     every: str | None = None,
 ) -> LiveTable:
     """Keep daily volume, success and downtime current from the streams of messages and notices.
@@ -104,7 +109,7 @@ def live_daily_delivery(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         touched = records.merge(arrived, batch).select("message_id").dropna()
-        counts = _daily_corrections(records.matching_around_merge(touched), settings.time_zone)
+        counts = _daily_corrections(records.matching_around_merge(touched), time_zone)
         if table.exists():
             counts = union_all([counts, table.read()])
         days = with_delivery_rates(counts.groupBy("day").agg(*sums(*_DAILY_COUNTS)))
@@ -115,7 +120,10 @@ def live_daily_delivery(
 
 
 def live_reply_sessions(
-    arrivals: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: str | None = None
+    arrivals: DataFrame,
+    warehouse: Warehouse,
+    window_seconds: int = DEFAULTS.reply_window_seconds,
+    every: str | None = None,
 ) -> LiveTable:
     """Keep each learner's message matched to its reply: ``answered``, ``late`` or still ``waiting``.
 
@@ -127,7 +135,7 @@ def live_reply_sessions(
     envelopes = warehouse.latest(f"{name}_messages", ["message_id"], staging.NEWEST_EVENT)
     outcome = (
         F.when(F.isnull("out_ts"), "waiting")
-        .when(F.col("latency_seconds") > settings.reply_window_seconds, "late")
+        .when(F.col("latency_seconds") > window_seconds, "late")
         .otherwise("answered")
     )
 
