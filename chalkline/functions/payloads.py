@@ -44,10 +44,25 @@ def parse_leaf(leaf: Column, shape: str) -> Column:
     return F.when(leaf.startswith(opener), F.from_json(leaf, shape))
 
 
+def _text_of(leaf: str) -> str:
+    unmarked = f"regexp_replace({leaf}, r'{_MARKED}', '$2')"
+    return f"coalesce(if(contains({leaf}, '{_MARK}'), {unmarked}, {leaf}), '')"
+
+
 def payload_text(leaf: str) -> Column:
-    """Read the leaf at a path such as ``details.name``.
+    """Read the leaf at a path such as ``page.id``.
 
     A string gives its content, other values their compact JSON, and null or missing gives ``''``.
     """
-    unmarked = f"regexp_replace({leaf}, r'{_MARKED}', '$2')"
-    return F.expr(f"coalesce(if(contains({leaf}, '{_MARK}'), {unmarked}, {leaf}), '')")
+    return F.expr(_text_of(leaf))
+
+
+def payload_fields(text: Column | str, *fields: str) -> Column:
+    """Generate one column per top-level field of a JSON object, read as :func:`payload_text` does.
+
+    Being a generator, it parses the object once, whatever filters follow.
+    """
+    parsed = parse_payload(text, f"struct<{', '.join(f'{name}: string' for name in fields)}>")
+    texts = ", ".join(f"{_text_of(f'parsed.{name}')} AS {name}" for name in fields)
+    as_texts = F.expr(f"parsed -> struct({texts})")
+    return F.inline(F.call_function("transform", F.array(parsed), as_texts))

@@ -20,13 +20,10 @@ from chalkline.sources.files import checkpointed
 
 ACCEPT_FROM, REVIEW_FROM = 0.9, 0.5
 
-# For each way in which names can agree: how often one person's two records agree in that way, and
-# how many strangers a name with no known namesake is expected to agree with.
-_NAME_AGREEMENT = {
-    "same": (0.80, 0.01),
-    "typo": (0.04, 0.10),
-    "shortened": (0.10, 0.05),
-}
+# How often one person's two names agree in each way.
+_NAME_AGREEMENT = {"same": 0.80, "typo": 0.04, "shortened": 0.10}
+# How many strangers a name without any known namesake is expected to agree with in each way.
+_CHANCE_NAMESAKES = {"same": 0.01, "typo": 0.10, "shortened": 0.05}
 # How often one person's two records share a place of each kind, and how often they share none.
 _PLACE_AGREEMENT = {"facility": 0.75, "facility_word": 0.30, "county": 0.30}
 _PLACES_CONFLICT = 0.08
@@ -51,32 +48,36 @@ def _words(text: str) -> Column:
 
 
 def _name_forms(people: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Add a ``name_key`` for each form that agrees with the same key of the other side.
+    """Replace ``name`` by a ``name_key`` for each form that the other side's names can agree with.
 
-    Word order never matters. A shortened form has one word cut to its initial, or one of three or
-    more left out, and must meet the other side's full name: two shortened forms prove nothing.
+    Word order never matters. Names within a typo share a form with at most one letter dropped. A
+    shortened form has one word cut to its initial, or one of three or more left out, and must meet
+    the other side's full name: two shortened forms prove nothing.
     """
-    named = with_computed(people, "words", F.array_sort(_words("name"))).where("size(words) > 0")
-    named = named.withColumn("whole", F.array_join("words", " "))
-    rest = "filter(words, (word, j) -> j != i)"
-    shortened = named.selectExpr("*", "posexplode(words) AS (i, word)").selectExpr(
-        "*",
-        f"explode(array(array_append({rest}, left(word, 1)), if(size(words) > 2, {rest}, NULL))) AS cut",
-    )
-    mistyped = named.selectExpr("*", "explode(sequence(0, length(whole))) AS i")
-    forms = (
-        (named, "same", "", F.col("whole")),
-        (named, "shortened", other_side, F.col("whole")),
-        (shortened.where("size(cut) > 1"), "shortened", side, F.array_join(F.array_sort("cut"), " ")),
-        (mistyped, "typo", "", without_position("whole", "i")),
+    words, whole = F.col("words"), F.col("whole")
+
+    def without(position: Column) -> Column:
+        return F.filter(words, lambda _, i: i != position)
+
+    def keys(agreement: str, forms: Column, shortened_by: str = "") -> Column:
+        kind, salt = F.lit(agreement).alias("name_agreement"), F.lit(agreement + shortened_by)
+        return F.transform(forms, lambda form: F.struct(kind, F.xxhash64(salt, form).alias("name_key")))
+
+    initialled = F.transform(words, lambda word, i: F.array_append(without(i), word.substr(1, 1)))
+    omitted = F.transform(words, lambda _, i: without(i))
+    shortened = F.filter(F.concat(initialled, omitted), lambda form: F.size(form) > 1)
+    positions = F.sequence(F.lit(0), F.length(whole))
+    forms = F.concat(
+        keys("same", F.array(whole)),
+        keys("typo", F.transform(positions, lambda i: without_position(whole, i))),
+        keys("shortened", F.transform(shortened, lambda form: F.sort_array(form)), side),
+        keys("shortened", F.array(words), other_side),
     )
-    return union_all(
-        rows.select(
-            *people.drop("name").columns,
-            F.lit(agreement).alias("name_agreement"),
-            F.xxhash64(F.lit(agreement + shortened_by), form).alias("name_key"),
-        )
-        for rows, agreement, shortened_by, form in forms
+    return (
+        with_computed(people, "words", F.sort_array(_words("name")))
+        .where(F.size(words) > 0)
+        .withColumn("whole", F.array_join(words, " "))
+        .select(*people.drop("name").columns, F.inline(F.array_distinct(forms)))
     )
 
 
@@ -109,24 +110,64 @@ def _with_known_facility(contacts: DataFrame, roles: DataFrame) -> DataFrame:
     return attach(typed, nearest, "typed")
 
 
-def _user_counts(users: DataFrame, roles: DataFrame) -> DataFrame:
+def _user_counts(users: DataFrame, roles: DataFrame, user_forms: DataFrame) -> DataFrame:
     """Count the users of each name form at each place, and give the place's share of all users."""
-    people = users.selectExpr("id AS user_id", "name")
-    places = _places(roles, "user_id").distinct().union(_anywhere(people, "user_id"))
+    everyone = _anywhere(users.selectExpr("id AS user_id"), "user_id")
+    places = _places(roles, "user_id").distinct().union(everyone)
     shares = places.groupBy("place_agreement", "place").agg(
         ratio(F.count("*"), F.lit(users.count())).alias("place_share")
     )
     counts = (
-        _name_forms(people, "user", "contact")
-        .select("user_id", "name_key")
-        .distinct()
-        .join(places, "user_id")
+        user_forms.join(places, "user_id")
         .groupBy("name_key", "place_agreement", "place")
         .agg(F.count("*").alias("tied_users"), F.min("user_id").alias("user_id"))
     )
     return attach(counts, shares, "place_agreement", "place")
 
 
+def _agreements(unlinked: DataFrame, users: DataFrame) -> DataFrame:
+    """Give each contact the counts of the users who share a form of their name, place by place."""
+    contacts = unlinked.selectExpr("contact_id", "name", "facility != '' OR county != '' AS has_place")
+    forms = checkpointed(
+        union_all(
+            [
+                _name_forms(contacts, "contact", "user"),
+                _name_forms(users.selectExpr("id AS user_id", "name"), "user", "contact"),
+            ]
+        )
+    )
+    # Most forms occur on one side only, and are dropped before places multiply them.
+    on_both_sides = (
+        forms.groupBy("name_key")
+        .agg(F.expr("count(contact_id) > 0 AND count(user_id) > 0 AS is_shared"))
+        .where("is_shared")
+    )
+    shared = attach(forms, on_both_sides, "name_key", how="semi")
+
+    roles = mentee_roles(users).withColumn("plain_facility", plain_form("facility"))
+    typed_places = _places(_with_known_facility(unlinked, roles), "contact_id")
+    probes = (
+        shared.where("contact_id IS NOT NULL")
+        .drop("user_id")
+        .join(typed_places.union(_anywhere(unlinked, "contact_id")), "contact_id")
+    )
+    counts = _user_counts(users, roles, shared.where("user_id IS NOT NULL"))
+    return attach(probes, counts, "name_key", "place_agreement", "place", how="inner")
+
+
+def _odds(user_share: float) -> Column:
+    """Weigh a row of :func:`_agreements`: the odds that the contact is a given one of its users."""
+    namesakes = F.max("tied_users").over(Window.partitionBy("contact_id", "name_key")) - 1
+    name_evidence = _lookup(_NAME_AGREEMENT, "name_agreement") / (
+        namesakes + _lookup(_CHANCE_NAMESAKES, "name_agreement")
+    )
+    place_evidence = F.coalesce(
+        _lookup(_PLACE_AGREEMENT, "place_agreement") / F.col("place_share"),
+        F.when(F.col("has_place"), _PLACES_CONFLICT).otherwise(1.0),
+    )
+    return user_share / (1 - user_share) * name_evidence * place_evidence
+
+
 def suggest_users(
     profiles: DataFrame, users: DataFrame, links: DataFrame, user_share: float = 0.3
 ) -> DataFrame:
@@ -141,26 +182,6 @@ def suggest_users(
             "contact_id", "given_name AS name", "facility_raw AS facility", "county"
         )
     )
-    roles = mentee_roles(users).withColumn("plain_facility", plain_form("facility"))
-    places = _places(_with_known_facility(unlinked, roles), "contact_id").union(
-        _anywhere(unlinked, "contact_id")
-    )
-    contacts = unlinked.selectExpr("contact_id", "name", "facility != '' OR county != '' AS has_place")
-    probes = _name_forms(contacts, "contact", "user").join(places, "contact_id")
-    found = attach(
-        probes, _user_counts(users, roles), "name_key", "place_agreement", "place", how="inner"
-    )
-
-    namesakes = F.max("tied_users").over(Window.partitionBy("contact_id", "name_key")) - 1
-    agrees, by_chance = (
-        _lookup({kind: rates[i] for kind, rates in _NAME_AGREEMENT.items()}, "name_agreement")
-        for i in range(2)
-    )
-    place_evidence = F.coalesce(
-        _lookup(_PLACE_AGREEMENT, "place_agreement") / F.col("place_share"),
-        F.when(F.col("has_place"), _PLACES_CONFLICT).otherwise(1.0),
-    )
-    odds = user_share / (1 - user_share) * agrees / (namesakes + by_chance) * place_evidence
     evidence = F.struct("odds", "tied_users", "name_agreement", "place_agreement", "user_id")
     probability = F.col("match_probability")
     decision = (
@@ -169,7 +190,8 @@ def suggest_users(
         .otherwise("reject")
     )
     return (
-        found.withColumn("odds", odds.cast("decimal(28, 8)"))
+        _agreements(unlinked, users)
+        .withColumn("odds", _odds(user_share).cast("decimal(28, 8)"))
         .groupBy("contact_id", "user_id")
         .agg(F.max(evidence).alias("evidence"))
         .groupBy("contact_id")

@@ -82,11 +82,12 @@ def check_orphan_references(
 ) -> DataFrame:
     """Find values that the table they relate to lacks, which dashboard filters would drop unseen."""
     data = Programme(spark, input_dir, settings)
+    data.share("answered_questions")
     learners = (data.contact_phones, "contact_id")
     relations = {
-        "enrollment_learner": (data.enrollment_fact, "contact_id", *learners),
+        "enrollment_learner": (data.enrollment_beside_lessons, "contact_id", *learners),
         "exclusion_learner": (data.input("excluded_contacts"), "contact_id", *learners),
-        "answer_package": (data.answer_activity, "package_id", data.latest_packages, "id"),
+        "answer_package": (data.answered_questions, "package_id", data.latest_packages, "id"),
         "status_message": (data.message_status, "message_id", data.phone_messages, "message_id"),
         "lesson_map": (
             data.lesson_completion,

@@ -120,5 +120,6 @@ def chat_number_gaps(
 ) -> DataFrame:
     """Show at which facilities mentees should be asked for their chat number."""
     data = Programme(spark, input_dir, settings)
+    data.share("phone_registry")
     users = data.input("programme_users")
     return facilities.chat_number_gaps(users, data.phone_registry, data.resolve_identity)

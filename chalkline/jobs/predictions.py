@@ -21,13 +21,9 @@ def completion_risk_model(
 ) -> DataFrame:
     """Predict from a learner's first week whether they will finish a module, to target reminders."""
     data = Programme(spark, input_dir, settings)
-    return completion_scores(
-        data.lesson_completion,
-        data.module_questions,
-        data.learner_segments,
-        first_test_day,
-        settings.time_zone,
-    )
+    data.share("module_questions")
+    tables = data.lesson_completion, data.module_questions, data.learner_segments
+    return completion_scores(*tables, first_test_day, settings.time_zone)
 
 
 def delivery_failure_model(

@@ -20,7 +20,7 @@ def headline_scorecard(
     data = Programme(spark, input_dir, settings)
     totals = count_messages(data.deliveries.where(is_outbound()))
     return scorecard.headline_scorecard(
-        data.enrollment_fact, totals, data.timely_sessions, data.lesson_completion
+        data.enrollment_beside_lessons, totals, data.timely_sessions, data.lesson_completion
     )
 
 
@@ -97,7 +97,7 @@ def enrollment_funnel(
     """Show per county how many registered learners enrol, start, finish and pass a post-test."""
     data = Programme(spark, input_dir, settings)
     return enrollment.enrollment_funnel(
-        data.learner_places, data.enrollment_fact, data.lesson_completion
+        data.learner_places, data.enrollment_beside_lessons, data.lesson_completion
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.payloads import parse_payload, payload_text
+from chalkline.functions.payloads import payload_fields
 from chalkline.functions.text import (
     blank_to_null,
     clean_label,
@@ -13,7 +13,7 @@ from chalkline.functions.text import (
 )
 from chalkline.functions.times import any_time, month_of
 from chalkline.models.staging import NEWEST_CONTACT
-from chalkline.operators.frames import aliased, attach, with_computed
+from chalkline.operators.frames import attach
 from chalkline.operators.latest import latest_per_key
 
 # The registration form's values for a test account, an unlisted county and an unlisted job.
@@ -55,35 +55,31 @@ def _newest_fields(contacts: DataFrame, *fields: str) -> DataFrame:
         strict_contact_id("id").alias("contact_id"), *NEWEST_CONTACT, "uuid", "details"
     ).where("contact_id IS NOT NULL")
     newest = latest_per_key(versions, ["contact_id"], NEWEST_CONTACT)
-    shape = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
-    return with_computed(newest, "details", parse_payload("details", shape)).select(
-        "contact_id", "uuid", *aliased({name: payload_text(f"details.{name}") for name in fields})
-    )
-
-
-def _cadre_spelling(field: str) -> Column:
-    return F.regexp_replace(clean_label(field), "[_-]+", " ")
+    return newest.select("contact_id", "uuid", payload_fields("details", *fields))
 
 
 def contact_details(contacts: DataFrame) -> DataFrame:
     """Flatten and clean what each contact entered, before any lookup is applied."""
-    spellings = [_cadre_spelling(field) for field in _CADRE_FIELDS]
-    listed_county = F.nullif(clean_label("county_name"), F.lit(UNLISTED_COUNTY))
-    return _newest_fields(contacts, *_PROFILE_FIELDS).select(
+    cleaned = _newest_fields(contacts, *_PROFILE_FIELDS).withColumns(
+        {name: F.regexp_replace(clean_label(name), "[_-]+", " ") for name in _CADRE_FIELDS}
+        | {name: clean_label(name) for name in ("county_name", "county")}
+    )
+    listed_county = F.nullif("county_name", F.lit(UNLISTED_COUNTY))
+    return cleaned.select(
         "contact_id",
         "uuid",
         F.expr("whatsapp_id AS phone"),
         F.expr("whatsapp_profile_name AS profile_name"),
         F.expr("name AS given_name"),
-        F.coalesce(*spellings).alias("cadre_raw"),
-        F.coalesce(listed_county, clean_label("county")).alias("county"),
+        F.coalesce(*_CADRE_FIELDS).alias("cadre_raw"),
+        F.coalesce(listed_county, "county").alias("county"),
         F.trim("facility").alias("facility_raw"),
         "learning_path",
         "completion_status",
         any_time(F.col("enrollment_date")).alias("enrollment_at"),
         F.expr("opted_in = 'true' AS opted_in"),
         F.expr("is_blocked = 'true' AS is_blocked"),
-        F.lit(TESTER_CADRE).isin(*spellings).alias("is_tester"),
+        F.array_contains(F.array(*_CADRE_FIELDS), TESTER_CADRE).alias("is_tester"),
     )
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.payloads import parse_payload, payload_text
+from chalkline.functions.payloads import payload_fields
 from chalkline.functions.text import wildcard_regex
-from chalkline.operators.frames import attach, with_computed
+from chalkline.operators.frames import attach
 
 # Modules and lessons that the curriculum map does not rank are shown last.
 UNRANKED_MODULE = 9
@@ -49,10 +49,10 @@ def package_classification(packages: DataFrame, title_rules: DataFrame) -> DataF
     lesson. A deny rule marks a copy or a trial, which is labelled all the same. Titles are joined
     to the rules whose anchor they contain, so neither table has to be small.
     """
-    attributes = parse_payload("attributes", "struct<title: string>")
     titles = (
-        with_computed(packages.where("id IS NOT NULL"), "attributes", attributes)
-        .select(F.expr("id AS package_id"), payload_text("attributes.title").alias("package_title"))
+        packages.where("id IS NOT NULL")
+        .select("id", payload_fields("attributes", "title"))
+        .toDF("package_id", "package_title")
         .withColumn("title", F.lower("package_title"))
         .withColumn("fragment", F.explode(_fragments("title")))
     )

@@ -36,9 +36,8 @@ def with_user_key(envelopes: DataFrame) -> DataFrame:
     return with_computed(envelopes, "user_key", digits(phone))
 
 
-def typed_messages(envelopes: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """Give each envelope its id, direction and day, and its ``user_key`` unless it has one."""
-    addressed = envelopes if "user_key" in envelopes.columns else with_user_key(envelopes)
+def typed_messages(addressed: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Give each envelope of :func:`with_user_key` its id, its direction and its day."""
     return addressed.select(
         surrogate_key("message_id").alias("id"),
         "message_id",
@@ -50,20 +49,20 @@ def typed_messages(envelopes: DataFrame, time_zone: str = "UTC") -> DataFrame:
     )
 
 
-def without_excluded_phones(messages: DataFrame, directory: DataFrame) -> DataFrame:
-    """Drop the messages of excluded phones. Those that match no contact stay."""
-    excluded = directory.where("is_excluded").selectExpr("phone_key AS user_key")
-    return attach(messages, excluded, "user_key", how="anti")
-
-
 def attributed(rows: DataFrame, phone_owners: DataFrame) -> DataFrame:
     """Add the ``contact_id`` that owns each row's ``user_key``, or null. No row is added or lost."""
     return attach(rows, phone_owners.selectExpr("phone_key AS user_key", "contact_id"), "user_key")
 
 
-def message_events(messages: DataFrame, phone_owners: DataFrame) -> DataFrame:
-    """Attribute typed messages to learners by phone."""
-    return attributed(messages, phone_owners).selectExpr(
+def attributed_unless_excluded(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Attribute rows and drop those of excluded phones. Rows that match no contact stay."""
+    owners = directory.selectExpr("phone_key AS user_key", "contact_id", "is_excluded")
+    return attach(rows, owners, "user_key").where("is_excluded IS NOT TRUE").drop("is_excluded")
+
+
+def message_events(attributed_messages: DataFrame) -> DataFrame:
+    """Keep the columns of typed and attributed messages that the warehouse stores."""
+    return attributed_messages.selectExpr(
         "id", "message_id", "direction", "user_key", "contact_id", "event_ts", "day"
     )
 
@@ -131,31 +130,25 @@ def message_daily_fact(counts: DataFrame) -> DataFrame:
     )
 
 
-def reply_sessions(messages: DataFrame) -> DataFrame:
-    """Match each inbound message to the first outbound one on its phone at or after it.
+def match_replies(messages: DataFrame) -> DataFrame:
+    """Give each inbound message the time of the first outbound one on its phone at or after it.
 
     Several messages may share a reply, and no reply is too late. Latency counts the clock's seconds,
-    so 0.9 s to 1.1 s is 1. ``contact_id`` is passed on if the messages have it.
+    so 0.9 s to 1.1 s is 1. Messages without a time or a phone are left out.
     """
-    kept = [name for name in ("id", "day", "user_key", "contact_id") if name in messages.columns]
-    timeline = messages.where("event_ts IS NOT NULL AND user_key != ''").select(
-        *kept, F.expr("event_ts AS in_ts"), is_outbound().alias("is_reply")
+    timeline = (
+        messages.where("event_ts IS NOT NULL AND user_key != ''")
+        .withColumns({"in_ts": F.col("event_ts"), "is_reply": is_outbound()})
+        .drop("message_id", "direction", "event_ts", "type")
     )
-    return (
-        next_event_time(timeline, "user_key", "in_ts", F.col("is_reply"), "out_ts")
-        .where("NOT is_reply")
-        .selectExpr(
-            *kept,
-            "in_ts",
-            "out_ts",
-            "unix_seconds(out_ts) - unix_seconds(in_ts) AS latency_seconds",
-        )
+    return next_event_time(timeline, "user_key", "in_ts", F.col("is_reply"), "out_ts").withColumn(
+        "latency_seconds", F.unix_seconds("out_ts") - F.unix_seconds("in_ts")
     )
 
 
-def attributed_sessions(sessions: DataFrame, phone_owners: DataFrame) -> DataFrame:
-    """Attribute sessions that were matched before their messages had a contact."""
-    return attributed(sessions, phone_owners).selectExpr(
+def reply_sessions(attributed_matches: DataFrame) -> DataFrame:
+    """Keep the columns of attributed :func:`match_replies` rows that the warehouse stores."""
+    return attributed_matches.selectExpr(
         "id", "day", "user_key", "contact_id", "in_ts", "out_ts", "latency_seconds"
     )
 

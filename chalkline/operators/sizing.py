@@ -22,6 +22,7 @@ def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def spread_if_small(table: DataFrame) -> DataFrame:
-    """Deal out a table that is costly to parse but too small for its files to split across the cores."""
+    """Deal out a table that is costly to parse, if its few small files would leave cores idle."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if _file_bytes(table) < cores * BYTES_PER_CORE else table
+    is_small = _file_bytes(table) < cores * BYTES_PER_CORE and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_small else table

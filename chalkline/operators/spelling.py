@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 _LONGEST_ENUMERATED = 48
 
 
-def without_position(text: str, position: str) -> Column:
+def without_position(text: Column, position: Column) -> Column:
     """Drop the character at a position counted from 1; position 0 drops nothing."""
-    return F.expr(f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))")
+    return F.concat(F.substring(text, 1, position - 1), F.substr(text, position + 1))
 
 
 def _deletion_variants(rows: DataFrame, text: str, edits: int) -> DataFrame:
     """Delete up to ``edits`` characters in every way. Texts that near have a variant in common."""
-    variants = rows.selectExpr("*", f"{text} AS _variant", f"length({text}) AS _limit")
+    variants = rows.selectExpr("*", f"{text} AS _variant", f"length({text}) + 1 AS _at")
     for _ in range(edits):
-        variants = variants.withColumn("_at", F.expr("explode(sequence(0, _limit))")).withColumns(
-            {
-                "_variant": without_position("_variant", "_at"),
-                "_limit": F.expr("greatest(_at - 1, 0)"),
-            }
+        further_left = F.expr("explode(sequence(0, greatest(_at - 1, 0)))")
+        variants = variants.withColumn("_at", further_left).withColumn(
+            "_variant", without_position(F.col("_variant"), F.col("_at"))
         )
     return variants.select(*rows.columns, F.xxhash64("_variant").alias("_signature"))
 

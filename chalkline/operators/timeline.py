@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.times import SECONDS_PER_HOUR, period_number
-from chalkline.operators.frames import aliased, union_all
+from chalkline.operators.frames import union_all
 
 
 class Fold(NamedTuple):
     """An aggregate of ``value``, with the way to combine two partial results of it."""
 
     value: Column
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[str, str], Column]
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
 
     @classmethod
     def least(cls, value: Column) -> "Fold":
@@ -44,47 +44,63 @@ def scan_timeline(
     instant: str,
     folds: Mapping[str, Fold],
     *,
+    keep: Column,
     from_end: bool = False,
     slice_seconds: int = SECONDS_PER_HOUR,
 ) -> DataFrame:
-    """Add each fold over the key's rows at or before the row's instant (or after, ``from_end``).
+    """Give the rows to ``keep``, with each fold over all the key's rows at or before their instant.
 
-    Neither ``key`` nor ``instant`` may be null.
+    With ``from_end`` the folds cover the rows at or after it. Key and instant must not be null.
     """
     in_order = F.desc if from_end else F.asc
-    sliced = rows.withColumn("_slice", period_number(instant, slice_seconds))
+    in_slice = Window.partitionBy(key, "_slice")
+    so_far = in_slice.orderBy(in_order(instant))
+    scanned = rows.withColumn("_slice", period_number(instant, slice_seconds)).withColumns(
+        {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
+        | {"_is_last": F.lead(instant).over(so_far).isNull()}
+    )
 
-    so_far = Window.partitionBy(key, "_slice").orderBy(in_order(instant))
-    local = sliced.withColumns({n: f.aggregate(f.value).over(so_far) for n, f in folds.items()})
+    # A slice's last row holds its totals and gives rise to the summary. That takes over nothing else
+    # of the row, so a task that is run again sends the same summary whichever way it breaks ties.
+    is_summary = F.col("_is_summary")
+    roles = F.array(F.when(keep, False), F.when(F.col("_is_last"), True))
+    with_summaries = (
+        scanned.withColumn("_is_summary", F.explode(roles))
+        .where(is_summary.isNotNull())
+        .withColumns({c: F.when(~is_summary, F.col(c)) for c in rows.columns if c != key})
+    )
 
     slices_before = (
-        Window.partitionBy(key)
+        Window.partitionBy(key, F.when(~is_summary, F.col("_slice")))
         .orderBy(in_order("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carry = {f"_carried_{n}": f.aggregate(n).over(slices_before) for n, f in folds.items()}
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(*aliased({n: f.aggregate(f.value) for n, f in folds.items()}))
-        .select(key, "_slice", *aliased(carry))
-    )
+    carried = {
+        f"_carried_{name}": fold.aggregate(F.when(is_summary, F.col(name))).over(slices_before)
+        for name, fold in folds.items()
+    }
+    combined = {
+        name: fold.combine(F.col(name), F.max(f"_carried_{name}").over(in_slice))
+        for name, fold in folds.items()
+    }
     return (
-        local.join(carried, [key, "_slice"], "left")
-        .withColumns({n: f.combine(n, f"_carried_{n}") for n, f in folds.items()})
-        .drop("_slice", *carry)
+        with_summaries.withColumns(carried)
+        .withColumns(combined)
+        .where(~is_summary)
+        .drop("_slice", "_is_last", "_is_summary", *carried)
     )
 
 
 def next_event_time(
     events: DataFrame, key: str, instant: str, wanted: Column, name: str
 ) -> DataFrame:
-    """Add the earliest time of a ``wanted`` event of the same key at or after each row's own.
+    """Give every other event the earliest time of a ``wanted`` one of its key at or after its own.
 
-    This is a forward as-of join. It costs a sort, where a join on an inequality would pair every
+    This is a forward as-of join. It costs a few sorts, where a join on an inequality would pair every
     event of a key with every later one.
     """
-    first_wanted = Fold.least(F.when(wanted, F.col(instant)))
-    return scan_timeline(events, key, instant, {name: first_wanted}, from_end=True)
+    folds = {name: Fold.least(F.when(wanted, F.col(instant)))}
+    return scan_timeline(events, key, instant, folds, keep=~wanted, from_end=True)
 
 
 def holders_at(
@@ -103,6 +119,6 @@ def holders_at(
         F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1)).alias(instant, "_step"),
     ).where(F.col(instant).isNotNull())
     folds = {"holders": Fold.total(F.col("_step")), "_last": Fold.greatest(F.col("_claim"))}
-    swept = scan_timeline(union_all([events, edges]), key, instant, folds)
+    swept = scan_timeline(union_all([events, edges]), key, instant, folds, keep=F.isnull("_step"))
     sole_holder = F.when(F.col("holders") == 1, F.col("_last")[holder]).alias(holder)
-    return swept.where("_step IS NULL").select(*events.columns, "holders", sole_holder)
+    return swept.select(*events.columns, "holders", sole_holder)

@@ -25,7 +25,8 @@ _LEARNER_DAY = ("contact_id", "day")
 
 
 def _count_phone_days(envelopes: DataFrame, notices: DataFrame, time_zone: str) -> DataFrame:
-    typed = messages.typed_messages(staging.latest_envelopes(envelopes), time_zone)
+    addressed = messages.with_user_key(staging.latest_envelopes(envelopes))
+    typed = messages.typed_messages(addressed, time_zone)
     statuses = messages.message_status(staging.latest_notices(notices))
     return messages.count_messages(messages.with_delivery(typed, statuses), *_PHONE_DAY)
 
@@ -92,13 +93,13 @@ def refresh_message_fact(programme: Programme) -> DataFrame:
     """
     phone_days = programme.warehouse.restricted("message_phone_days", _PHONE_DAY)
     _refresh_phone_days(programme, phone_days)
-    counts = phone_days.read()
-    if programme.settings.apply_exclusions:
-        counts = messages.without_excluded_phones(counts, programme.phone_directory)
-    new = messages.message_daily_fact(messages.attributed(counts, programme.phone_owners))
+    new = messages.message_daily_fact(programme.attributed(phone_days.read()))
 
     fact = programme.warehouse.reporting("message_daily_fact", _LEARNER_DAY)
-    were, are = fact.revise(fact.read(), new) if fact.exists() else (new.limit(0), fact.replace(new))
+    if fact.exists():
+        were, are = fact.revise(fact.read(), new, built_with=programme.row_settings)
+    else:
+        were, are = new.limit(0), fact.replace(new, built_with=programme.row_settings)
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return changed_rows(were, are, _LEARNER_DAY).select(
         *_LEARNER_DAY, change.alias("change"), *(f"new.{name}" for name in MESSAGE_COUNTS)

@@ -24,6 +24,7 @@ from chalkline.operators.series import Calendar
 from chalkline.operators.sizing import broadcast_if_small, spread_if_small
 from chalkline.plans.catalog import TABLES
 from chalkline.settings import DEFAULTS, Settings
+from chalkline.sources.files import checkpointed
 from chalkline.sources.inputs import read_input
 from chalkline.sources.warehouse import Warehouse
 
@@ -99,6 +100,12 @@ class Programme:
             self.adopt(name)
         return self._stored.get(name)
 
+    def share(self, name: str) -> None:
+        """Compute a frame once, before several steps need different parts of it. A stored one stays."""
+        frame = getattr(Programme, name)
+        if self.stored(frame.table) is None:
+            self._plans[frame.derive] = checkpointed(self.planned(frame.derive))
+
     def adopt(self, name: str) -> bool:
         """Use the warehouse's version of a table from now on, and tell whether it has one.
 
@@ -106,9 +113,9 @@ class Programme:
         """
         table = TABLES[name].stored_in(self.warehouse)
         if table.exists():
-            built_with = table.notes().get("built_with", self._row_settings)
-            if built_with != self._row_settings:
-                raise ValueError(f"{name} was built with {built_with}, not {self._row_settings}")
+            built_with = table.notes().get("built_with", self.row_settings)
+            if built_with != self.row_settings:
+                raise ValueError(f"{name} was built with {built_with}, not {self.row_settings}")
             self._stored[name] = table.read()
         return name in self._stored
 
@@ -118,12 +125,13 @@ class Programme:
         rows = getattr(Programme, name).derive(self)
         if table.order:
             rows = rows.orderBy(*table.order)
-        stored = table.stored_in(self.warehouse).replace(rows, audit, built_with=self._row_settings)
+        stored = table.stored_in(self.warehouse).replace(rows, audit, built_with=self.row_settings)
         self._stored[name] = stored
         return stored
 
     @property
-    def _row_settings(self) -> dict[str, object]:
+    def row_settings(self) -> dict[str, object]:
+        """The settings that a stored table is noted as ``built_with``, since its rows depend on them."""
         return {name: getattr(self.settings, name) for name in ("apply_exclusions", "time_zone")}
 
     @cached_property
@@ -216,6 +224,17 @@ class Programme:
 
     # Messages
 
+    def attributed(self, rows: DataFrame) -> DataFrame:
+        """Give rows the contact of their phone unless they have one, and apply the exclusions.
+
+        Plans do this as late as they can, when there are fewest rows left to join.
+        """
+        if "contact_id" in rows.columns:
+            return rows
+        if self.settings.apply_exclusions:
+            return messages.attributed_unless_excluded(rows, self.phone_directory)
+        return messages.attributed(rows, self.phone_owners)
+
     @_table
     def typed_messages(self) -> DataFrame:
         latest = self.stored("latest_messages")
@@ -223,18 +242,16 @@ class Programme:
             envelopes = staging.latest_envelopes(staging.message_envelopes(self.input("messages")))
         else:
             envelopes = staging.message_envelopes(latest)
-        typed = messages.typed_messages(envelopes, self.settings.time_zone)
-        if self.settings.apply_exclusions:
-            return messages.without_excluded_phones(typed, self.phone_directory)
-        return typed
+        typed = messages.typed_messages(messages.with_user_key(envelopes), self.settings.time_zone)
+        return self.attributed(typed) if self.settings.apply_exclusions else typed
 
     @_table
     def message_events(self) -> DataFrame:
-        return messages.message_events(self.typed_messages, self.phone_owners)
+        return messages.message_events(self.attributed(self.typed_messages))
 
     @_part_of("message_events")
     def phone_messages(self) -> DataFrame:
-        """Message events without their contact."""
+        """Message events that may lack their contact."""
         return self.typed_messages
 
     @_table
@@ -252,15 +269,12 @@ class Programme:
 
     @_part_of("reply_sessions")
     def phone_sessions(self) -> DataFrame:
-        """Reply sessions without their contact."""
-        return messages.reply_sessions(self.phone_messages)
+        """Reply sessions that may lack their contact."""
+        return messages.match_replies(self.phone_messages)
 
     @_table
     def reply_sessions(self) -> DataFrame:
-        sessions = messages.reply_sessions(self.phone_messages)
-        if "contact_id" in sessions.columns:
-            return sessions
-        return messages.attributed_sessions(sessions, self.phone_owners)
+        return messages.reply_sessions(self.attributed(messages.match_replies(self.phone_messages)))
 
     @_table
     def timely_sessions(self) -> DataFrame:
@@ -272,12 +286,9 @@ class Programme:
 
     @_table
     def message_daily_fact(self) -> DataFrame:
-        if "contact_id" in self.deliveries.columns:
-            counts = messages.count_messages(self.deliveries, "contact_id", "day")
-        else:
-            phone_days = messages.count_messages(self.deliveries, "user_key", "day")
-            counts = messages.attributed(phone_days, self.phone_owners)
-        return messages.message_daily_fact(counts)
+        owner = "contact_id" if "contact_id" in self.deliveries.columns else "user_key"
+        counts = messages.count_messages(self.deliveries, owner, "day")
+        return messages.message_daily_fact(self.attributed(counts))
 
     @_table
     def daily_kpis(self) -> DataFrame:
@@ -318,6 +329,11 @@ class Programme:
     def enrollment_fact(self) -> DataFrame:
         return answers.enrollment_fact(self.answer_activity, self.settings.time_zone)
 
+    @_part_of("enrollment_fact")
+    def enrollment_beside_lessons(self) -> DataFrame:
+        """Enrolment from the answers that lessons use, so that a job with both parses pages once."""
+        return answers.enrollment_fact(self.answered_questions, self.settings.time_zone)
+
     # Learning
 
     @_table

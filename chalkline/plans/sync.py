@@ -82,9 +82,9 @@ def sync_feed(warehouse: Warehouse, feed: str, source: DataFrame, start: str | i
     ).first()
 
     sync_no = notes.get("sync_no", 0) + 1
-    keyed = rows.where(is_read & F.isnotnull(FEED_KEYS[feed]))
-    table.merge(keyed, cursor=next_cursor, seen_through=seen_through, sync_no=sync_no)
-    return Sync(feed, sync_no, cursor, next_cursor, rows_read, table.read().count(), missed_rows)
+    table.merge(rows.where(is_read), cursor=next_cursor, seen_through=seen_through, sync_no=sync_no)
+    stored_keys = table.read().dropna(subset=table.key).count()
+    return Sync(feed, sync_no, cursor, next_cursor, rows_read, stored_keys, missed_rows)
 
 
 def _extracted_in(month: date) -> Column:

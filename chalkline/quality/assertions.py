@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return (
-        rows.where(F.isnotnull(column))
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count("*").alias("row_count"))
-    )
+    """Count non-null values. Dropping null only afterwards lets checks share the table's plan."""
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count(column).alias("row_count"))
+    return counts.where("row_count > 0")
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:

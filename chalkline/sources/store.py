@@ -8,7 +8,8 @@ one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -26,6 +27,10 @@ KEPT = "_kept"
 
 _VERSION = "_version"
 
+# A table is rewritten as one folder when it has the first number of them and its changes have grown to
+# a quarter of its size, so that rewriting costs a fixed multiple of updating; or at the second number.
+SEVERAL_FOLDERS, TOO_MANY_FOLDERS = 16, 512
+
 
 class MissingTableError(LookupError):
     """A table that a job needs does not exist."""
@@ -33,29 +38,29 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Version:
-    """What a table consists of: a first folder of rows, then folders of changes to them."""
+    """What a table consists of: a first folder of rows, then folders of changes, each with its size."""
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     key: Sequence[str] = ()
-    folders: Sequence[str] = ()
+    folders: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def is_worth_rewriting(self) -> bool:
+        sizes = list(self.folders.values())
+        if len(sizes) < SEVERAL_FOLDERS:
+            return False
+        return len(sizes) >= TOO_MANY_FOLDERS or 4 * sum(sizes[1:]) >= sizes[0]
 
-class StoredTable:
-    """A table at ``path``. Updating it needs ``key``, the columns that identify a row.
 
-    An update writes only the changed rows. Once ``max_folders`` folders have piled up, the next
-    update first rewrites the table as one.
-    """
+class StoredTable:
+    """A table at ``path``. Updates write only changed rows, and need the ``key`` that identifies one."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_folders: int = 24
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.key = tuple(key)
-        self.max_folders = max_folders
+        self._seen = _Version()
 
     def exists(self) -> bool:
         """Tell whether a write has ever been completed."""
@@ -63,7 +68,20 @@ class StoredTable:
 
     def notes(self) -> dict[str, Any]:
         """Give the values, such as a cursor, that were stored together with the rows."""
-        return self._current().notes
+        return dict(self._current().notes)
+
+    def folders(self) -> list[str]:
+        """List the current folders. After :meth:`replace` there is one, which any tool can read."""
+        return self._paths(self._required().folders)
+
+    def superseded_folders(self) -> list[str]:
+        """List the folders of earlier versions and of writes that were never completed."""
+        version = self._current()
+        return [
+            f"{self.path}/{name}"
+            for name in files.list_names(self.spark, self.path)
+            if name not in version.folders and int(name.partition("-")[0]) <= version.number
+        ]
 
     def read(self) -> DataFrame:
         """Read the current version. Later writes do not change the frame."""
@@ -84,29 +102,28 @@ class StoredTable:
         ``audit`` sees the written rows before any reader does, and keeps them out by raising.
         """
         version = self._current()
-        folder = self._write(rows, version)
-        stored = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        written = self._write(rows, version)
+        stored = self.spark.read.schema(rows.schema).parquet(*self._paths(written))
         if audit is not None:
             audit(stored)
-        self._commit(version, rows.schema, [folder], notes)
+        self._commit(version, rows.schema, written, notes)
         return stored
 
     def update(self, changes: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
         """Store or take out rows, as :data:`KEPT` says, and give the changes back as stored.
 
-        Storing wins where a key has both. When ``batch`` is that of the last update, as it is when
-        a stream repeats a batch after a stop, nothing is written and those changes are returned.
+        Storing wins where a key has both. When ``batch`` is that of the last update, as it is when a
+        stream repeats a batch after a stop, nothing is written and those changes are returned.
         """
         version = self._current()
         if batch is None or version.notes.get("batch") != batch:
-            if len(version.folders) >= self.max_folders:
+            if version.is_worth_rewriting():
                 self.replace(self.read())
                 version = self._current()
-            folder = self._write(changes.withColumn(_VERSION, F.lit(version.number + 1)), version)
+            written = self._write(changes.withColumn(_VERSION, F.lit(version.number + 1)), version)
             schema = StructType([column for column in changes.schema if column.name != KEPT])
-            folders = [*version.folders, folder]
-            version = self._commit(version, schema, folders, {**notes, "batch": batch})
-        return self._scan(version, version.folders[-1:]).drop(_VERSION)
+            version = self._commit(version, schema, version.folders | written, notes | {"batch": batch})
+        return self._scan(version, list(version.folders)[-1:]).drop(_VERSION)
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, *, instead_of: DataFrame | None = None
@@ -118,23 +135,12 @@ class StoredTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.update(changes, batch)
 
-    def revise(self, old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Turn the stored rows ``old`` into ``new``, writing only those that differ.
-
-        Gives the differing rows as they were and as they are now.
-        """
-        stored = self.update(self._as_changes(changed_rows(old, new, self.key), new.columns))
+    def revise(self, old: DataFrame, new: DataFrame, **notes: Any) -> tuple[DataFrame, DataFrame]:
+        """Turn the stored rows ``old`` into ``new``; give those that differ as they were and are now."""
+        changes = self._as_changes(changed_rows(old, new, self.key), new.columns)
+        stored = self.update(changes, **notes)
         return stored.where(f"NOT {KEPT}").drop(KEPT), stored.where(KEPT).drop(KEPT)
 
-    def superseded_folders(self) -> list[str]:
-        """List the folders of earlier versions and of writes that were never completed."""
-        version = self._current()
-        return [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if name not in version.folders and int(name.partition("-")[0]) <= version.number
-        ]
-
     def _as_changes(self, differences: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Unpack each key's ``old`` struct as a row to take out and its ``new`` as one to store."""
         fields = (f"`{name}`" if name in self.key else f"_row.`{name}`" for name in columns)
@@ -144,12 +150,25 @@ class StoredTable:
             .selectExpr(*fields, f"_side = 1 AS {KEPT}")
         )
 
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in folders]
+
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        if not names:
-            return _Version()
-        text = files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")
-        return _Version(**json.loads(text))
+        """Find the last of the consecutive markers without listing them, as a stream leaves very many."""
+
+        def is_missing(ahead: int) -> bool:
+            return not files.exists(self.spark, self._marker(self._seen.number + ahead))
+
+        reach = 1
+        while not is_missing(reach):
+            reach *= 2
+        if newer := bisect_left(range(1, reach), True, key=is_missing):
+            text = files.read_text(self.spark, self._marker(self._seen.number + newer))
+            self._seen = _Version(**json.loads(text))
+        return self._seen
 
     def _required(self) -> _Version:
         version = self._current()
@@ -157,36 +176,33 @@ class StoredTable:
             raise MissingTableError(f"no table is stored at {self.path}")
         return version
 
-    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, version: _Version, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         schema.add(KEPT, BooleanType()).add(_VERSION, IntegerType())
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self.spark.read.schema(schema).parquet(*self._paths(folders))
 
     def _admit(self, rows: DataFrame) -> None:
         """Raise if these rows must not be stored here. Any rows may be, by default."""
 
-    def _write(self, rows: DataFrame, after: _Version) -> str:
+    def _write(self, rows: DataFrame, after: _Version) -> dict[str, int]:
         self._admit(rows)
         folder = f"{after.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}")
-        return folder
+        return {folder: files.size_in_bytes(self.spark, f"{self.path}/{folder}")}
 
     def _commit(
-        self, after: _Version, schema: StructType, folders: Sequence[str], notes: dict[str, Any]
+        self, after: _Version, schema: StructType, folders: dict[str, int], notes: dict[str, Any]
     ) -> _Version:
-        number = after.number + 1
-        version = _Version(number, schema.jsonValue(), self.key, folders, after.notes | notes)
-        text = json.dumps(asdict(version))
-        files.create_text(self.spark, f"{self.path}/_versions/{number:010d}.json", text)
+        version = _Version(after.number + 1, schema.jsonValue(), self.key, folders, after.notes | notes)
+        files.create_text(self.spark, self._marker(version.number), json.dumps(asdict(version)))
+        self._seen = version
         return version
 
 
 class LatestTable(StoredTable):
     """A stored table that holds the newest version of each key among all rows ever merged."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], newest: Sequence[str]
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], newest: Sequence[str]) -> None:
         super().__init__(spark, path, key)
         self.newest = tuple(newest)
 
@@ -205,9 +221,7 @@ class LatestTable(StoredTable):
         row, arrived = version_of(columns, self.key, self.newest), F.col("_arrived")
         winners = (
             contenders.groupBy(*self.key)
-            .agg(
-                F.max(F.when(~arrived, row)).alias("old"), F.max(F.when(arrived, row)).alias("new")
-            )
+            .agg(F.max(F.when(~arrived, row)).alias("old"), F.max(F.when(arrived, row)).alias("new"))
             .where("old IS NULL OR new > old")
         )
         return self.update(self._as_changes(winners, columns), batch, **notes)
@@ -215,8 +229,8 @@ class LatestTable(StoredTable):
     def matching(self, wanted: DataFrame) -> DataFrame:
         """Read the current rows that equal some row of ``wanted`` in its columns.
 
-        The match comes first, so the rest of the table is scanned but not regrouped. That is sound
-        for any column, since a displaced row is always followed by a removal with the same values.
+        The match comes first, so the rest of the table is scanned but not regrouped. That is sound for
+        any column, since a displaced row is always followed by a removal with the same values.
         """
         rows = self._scan_matching(self._required(), wanted)
         return _kept_rows(latest_per_key(rows, self.key, [_VERSION, KEPT]))

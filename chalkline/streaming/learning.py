@@ -33,7 +33,8 @@ def live_enrollment(
         table.upsert(days, batch, instead_of=changes.where(f"NOT {KEPT}"))
 
     versions = answer_versions(answer_tuples(arrivals), through="contact_id")
-    return LiveTable(table, start_stream(versions, warehouse.stream_checkpoint(name), apply, every))
+    query = start_stream(versions, warehouse.stream_checkpoint(name), apply, every, cached=True)
+    return LiveTable(table, query)
 
 
 def _retally_questions(tallies: StoredTable, changes: DataFrame, batch: int) -> DataFrame:
@@ -85,4 +86,5 @@ def live_lesson_completion(
         table.upsert(states, batch, instead_of=changes.where(f"NOT {KEPT}"))
 
     versions = answer_versions(answer_tuples(arrivals), through="question_key")
-    return LiveTable(table, start_stream(versions, warehouse.stream_checkpoint(name), apply, every))
+    query = start_stream(versions, warehouse.stream_checkpoint(name), apply, every, cached=True)
+    return LiveTable(table, query)

@@ -32,11 +32,12 @@ def live_message_events(
     owners = checkpointed(phone_owners)
 
     def apply(envelopes: DataFrame, batch: int) -> None:
-        typed = messages.typed_messages(envelopes, time_zone)
-        table.upsert(messages.message_events(typed, owners), batch)
+        typed = messages.typed_messages(messages.with_user_key(envelopes), time_zone)
+        table.upsert(messages.message_events(messages.attributed(typed, owners)), batch)
 
     best_copies = staging.latest_envelopes(staging.message_envelopes(arrivals))
-    return LiveTable(table, start_stream(best_copies, warehouse.stream_checkpoint(name), apply, every))
+    query = start_stream(best_copies, warehouse.stream_checkpoint(name), apply, every)
+    return LiveTable(table, query)
 
 
 def live_message_status(
@@ -58,7 +59,8 @@ def live_message_status(
         .groupBy("message_id")
         .agg(*messages.delivery_state(), *milestones)
     )
-    return LiveTable(table, start_stream(states, warehouse.stream_checkpoint(name), table.upsert, every))
+    query = start_stream(states, warehouse.stream_checkpoint(name), table.upsert, every)
+    return LiveTable(table, query)
 
 
 def _delivery_records(message_arrivals: DataFrame, status_arrivals: DataFrame) -> DataFrame:
@@ -116,7 +118,8 @@ def live_daily_delivery(
         table.update(days.withColumn(KEPT, F.expr("inbound_msgs + outbound_msgs > 0")), batch)
 
     both = _delivery_records(message_arrivals, status_arrivals)
-    return LiveTable(table, start_stream(both, warehouse.stream_checkpoint(name), apply, every))
+    query = start_stream(both, warehouse.stream_checkpoint(name), apply, every)
+    return LiveTable(table, query)
 
 
 def live_reply_sessions(
@@ -148,7 +151,7 @@ def live_reply_sessions(
         )
         conversations = messages.typed_messages(envelopes.matching(disturbed.select("user_key")))
         sessions = (
-            attach(messages.reply_sessions(conversations), disturbed, "user_key")
+            attach(messages.match_replies(conversations), disturbed, "user_key")
             .where("in_ts <= until AND (out_ts IS NULL OR out_ts >= since)")
             .select("id", "in_ts", "out_ts", "latency_seconds", outcome.alias("outcome"))
         )
@@ -156,4 +159,5 @@ def live_reply_sessions(
         table.upsert(sessions, batch, instead_of=displaced)
 
     addressed = messages.with_user_key(staging.message_envelopes(arrivals))
-    return LiveTable(table, start_stream(addressed, warehouse.stream_checkpoint(name), apply, every))
+    query = start_stream(addressed, warehouse.stream_checkpoint(name), apply, every, cached=True)
+    return LiveTable(table, query)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chalkline.operators.frames import union_all
 from chalkline.sources.schemas import FEEDS
 from chalkline.sources.store import StoredTable
 
@@ -33,18 +34,34 @@ def read_arrivals(
 
 
 def start_stream(
-    rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], every: str | None
+    rows: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None,
+    cached: bool = False,
 ) -> StreamingQuery:
     """Pass each batch to ``apply`` at an interval such as ``5 minutes``, or else drain and stop.
 
     After a stop, Spark resumes from the checkpoint and repeats the last batch under the same number.
-    ``apply`` hands that number to every table it updates, so that none counts the batch twice.
+    ``apply`` hands that number to every table it updates, so that none counts the batch twice. Set
+    ``cached`` for batches that are costly to compute and read more than once.
     """
+    # A stateful stream's own session has adaptive execution off, and so would not split hot keys.
+    # Stacked under this empty frame, a batch is planned by the caller's session instead.
+    in_callers_session = rows.sparkSession.range(0).select()
+
+    def run(stream_batch: DataFrame, number: int) -> None:
+        batch = union_all([in_callers_session, stream_batch])
+        try:
+            apply(batch.persist() if cached else batch, number)
+        finally:
+            batch.unpersist()
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(run)
         .trigger(**trigger)
         .start()
     )

@@ -145,7 +145,10 @@ def test_published_facts_are_stored_in_order(spark, sample_dir, name, column):
 def test_a_registry_with_two_active_numbers_is_not_published(spark, tmp_path):
     data = programme(spark, tmp_path, programme_users=[user("u", "15550001")])
     doubled = data.phone_registry.union(data.phone_registry)
-    with patch.object(registry, "phone_registry", return_value=doubled), pytest.raises(registry.RegistryError):
+    with (
+        patch.object(registry, "phone_registry", return_value=doubled),
+        pytest.raises(registry.RegistryError),
+    ):
         build.build_linkage(data)
     assert _versions(Path(data.warehouse.root)) == {}
 

@@ -55,7 +55,8 @@ def test_next_event_time(spark, dice):
     rows = [(i, _key(dice), _instant(dice), dice.random() < 0.15) for i in range(600)]
     expected = {
         i: min((t for _, k, t, wanted in rows if wanted and k == key and t >= time), default=None)
-        for i, key, time, _ in rows
+        for i, key, time, is_wanted in rows
+        if not is_wanted
     }
     events = _frame(spark, rows, "i int, k string, t timestamp, wanted boolean")
     assert keyed(next_event_time(events, "k", "t", F.col("wanted"), "next"), "i", "next") == expected

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.operators.frames import run_summary
-from chalkline.sources import files
+from chalkline.sources import files, store
 from chalkline.sources.store import KEPT, LatestTable, MissingTableError, StoredTable
 from chalkline.sources.warehouse import PrivacyError, Warehouse
 from tests.results import keyed, values
@@ -20,7 +20,7 @@ def pairs(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), ["k"], max_folders=3)
+    return StoredTable(spark, str(tmp_path / "table"), ["k"])
 
 
 def test_a_table_that_was_never_written_is_missing(table):
@@ -56,7 +56,8 @@ def test_rows_that_fail_their_audit_are_never_visible(table, pairs):
     assert not table.exists()
 
 
-def test_upserts_and_removals_survive_being_folded_together(table, pairs):
+def test_upserts_and_removals_survive_being_folded_together(table, pairs, monkeypatch):
+    monkeypatch.setattr(store, "SEVERAL_FOLDERS", 3)
     dice, expected, keys = random.Random(3), {}, [None, *"abcdef"]
     for batch in range(7):
         stored, removed = dice.sample(keys, 3), dice.sample(keys, 2)
@@ -67,7 +68,7 @@ def test_upserts_and_removals_survive_being_folded_together(table, pairs):
         )
         expected = {k: v for k, v in expected.items() if k not in removed} | dict.fromkeys(stored, batch)
         assert keyed(StoredTable(table.spark, table.path).read(), "k", "v") == expected
-    assert len({Path(name).parent for name in table.read().inputFiles()}) <= table.max_folders
+    assert len(table.folders()) <= 3
 
 
 def test_a_repeated_batch_is_not_applied_again(table, pairs):
