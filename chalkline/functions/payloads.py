@@ -24,14 +24,24 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _in_brackets(text: Column | str) -> Column:
+    """Make the parser read on to the end of the text, so that trailing junk counts as invalid."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def payload_at(text: Column | str, path: str) -> Column:
+    """Read one value as text, whatever shape the rest has; missing or invalid JSON gives null."""
+    return F.try_variant_get(F.try_parse_json(_in_brackets(text)), f"$[0]{path}", "string")
+
+
 def parse_payload(text: Column | str, shape: str, *, reopened: bool = False) -> Column:
     """Parse JSON into ``shape``, a DDL type whose leaves are strings; invalid JSON gives null.
 
     Read the leaves with :func:`payload_text`. Set ``reopened`` if they go to :func:`parse_leaf`, so
     that it can tell a real array or object from a string that looks like one.
     """
-    # The brackets make trailing junk an error, and the escape does so for the text's own single quotes.
-    document = _replace(F.concat(F.lit("["), text, F.lit("]")), "'", r"\u0027")
+    # The text's own single quotes are escaped, so that they stay an error outside strings.
+    document = _replace(_in_brackets(text), "'", r"\u0027")
     for opener in "[{" if reopened else "":
         document = _replace(document, f'"{opener}', f'"{_MARK}{opener}')
     document = F.regexp_replace(document, _FRAGILE_NUMBER, f"$1'{_MARK}$2'")

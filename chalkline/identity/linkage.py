@@ -5,13 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import phone_digits
 from chalkline.models.messages import is_outbound
 from chalkline.operators.components import connected_components
 from chalkline.operators.frames import attach, union_all
 from chalkline.operators.timeline import holders_at
-from chalkline.sources.files import checkpointed
 
 
 def _user_identifiers(registry: DataFrame) -> DataFrame:

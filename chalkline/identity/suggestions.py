@@ -11,14 +11,14 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import plain_form
 from chalkline.identity.journeys import mentee_roles
 from chalkline.operators.frames import attach, union_all, with_computed
 from chalkline.operators.spelling import near_spellings, without_position
-from chalkline.sources.files import checkpointed
 
-ACCEPT_FROM, REVIEW_FROM = 0.9, 0.5
+ACCEPT_FROM, VERIFY_FROM = 0.9, 0.5
 
 # How often one person's two names agree in each way.
 _NAME_AGREEMENT = {"same": 0.80, "typo": 0.04, "shortened": 0.10}
@@ -175,7 +175,7 @@ def suggest_users(
 
     ``user_share`` is the share of unlinked contacts believed to be users at all. ``tied_users`` fit
     equally well and split the probability; the first by id is shown. ``decision`` is ``accept``,
-    ``review`` or ``reject``. The result holds no name or phone.
+    ``verify`` or ``reject``. The result holds no name or phone.
     """
     unlinked = checkpointed(
         profiles.join(links.where("user_id IS NULL"), "contact_id", "semi").selectExpr(
@@ -186,7 +186,7 @@ def suggest_users(
     probability = F.col("match_probability")
     decision = (
         F.when(probability >= ACCEPT_FROM, "accept")
-        .when(probability * F.col("tied_users") >= REVIEW_FROM, "review")
+        .when(probability * F.col("tied_users") >= VERIFY_FROM, "verify")
         .otherwise("reject")
     )
     return (

@@ -99,7 +99,7 @@ def with_cadre(details: DataFrame, cadre_map: DataFrame) -> DataFrame:
 def with_exclusion(details: DataFrame, excluded_contacts: DataFrame) -> DataFrame:
     """Add ``is_excluded``: a test account or struck off. Being blocked or opted out is neither."""
     struck_off = excluded_contacts.selectExpr("contact_id", "true AS is_excluded").distinct()
-    return attach(details, struck_off, "contact_id").withColumn(
+    return details.join(struck_off, "contact_id", "left").withColumn(
         "is_excluded", F.expr("(is_tester OR is_excluded) IS TRUE")
     )
 

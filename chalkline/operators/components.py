@@ -8,8 +8,8 @@ Each step is an aggregation and a join, so the neighbours of a hub are never gat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.operators.frames import attach
-from chalkline.sources.files import checkpointed
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:

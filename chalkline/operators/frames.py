@@ -20,7 +20,9 @@ def attach(rows: DataFrame, other: DataFrame, *key: str, how: str = "left") -> D
 
     Adaptive execution splits a hot partition only when both sides are shuffled for the join itself.
     A plain equality would reuse the partitioning of an aggregated ``other``, and pass its own on to
-    later steps, leaving the hot key in one task. The null-safe comparison rules out both.
+    later steps, leaving the hot key in one task. The null-safe comparison rules out both, as long as
+    neither side comes straight from another ``attach`` on the same key. Where no key can be hot, a
+    plain join is cheaper.
     """
     renamed = {name: f"_other_{name}" for name in key}
     same_key = " AND ".join(f"`{name}` <=> `{twin}`" for name, twin in renamed.items())

@@ -31,7 +31,7 @@ class Calendar:
 
 
 def days_between(first: Column, last: Column) -> Column:
-    """List the days from ``first`` to ``last``; null, so no rows, if they are the wrong way round."""
+    """List the days from ``first`` to ``last``; null, so no rows, if ``last`` is earlier."""
     return F.when(first <= last, F.sequence(first, last))
 
 

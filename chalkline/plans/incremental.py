@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.identity.registry import (
     REGISTRY_KEY,
     phone_registry,
@@ -16,7 +17,6 @@ from chalkline.models.messages import MESSAGE_COUNTS
 from chalkline.operators.changes import changed_rows
 from chalkline.operators.frames import attach, sums, union_all
 from chalkline.plans.programme import Programme
-from chalkline.sources.files import checkpointed
 from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
 
@@ -117,7 +117,7 @@ def merge_phone_captures(
     table = warehouse.restricted("phone_registry", REGISTRY_KEY)
     touched = arrived.select("user_id").distinct()
     histories = phone_registry(
-        attach(users, touched.toDF("id"), "id", how="semi"),
+        users.join(touched.toDF("id"), "id", "semi"),
         attach(captures, touched, "user_id", how="semi"),
     )
     were, are = table.revise(attach(table.read(), touched, "user_id", how="semi"), histories)

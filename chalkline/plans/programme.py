@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.identity import linkage, registry
 from chalkline.models import (
     answers,
@@ -24,7 +25,6 @@ from chalkline.operators.series import Calendar
 from chalkline.operators.sizing import broadcast_if_small, spread_if_small
 from chalkline.plans.catalog import TABLES
 from chalkline.settings import DEFAULTS, Settings
-from chalkline.sources.files import checkpointed
 from chalkline.sources.inputs import read_input
 from chalkline.sources.warehouse import Warehouse
 
@@ -73,6 +73,7 @@ class Programme:
         self.spark = spark
         self.input_dir = input_dir
         self.settings = settings
+        self.warehouse = Warehouse(spark, settings.warehouse_dir)
         self._inputs = dict(inputs or {})
         self._plans: dict[_Derive, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
@@ -85,7 +86,7 @@ class Programme:
 
     def with_inputs(self, **inputs: DataFrame) -> "Programme":
         """Give the programme as it would be with other rows in some input tables."""
-        settings = replace(self.settings, reuse_stored=False)
+        settings = replace(self.settings, warehouse_dir=self.warehouse.root, reuse_stored=False)
         return Programme(self.spark, self.input_dir, settings, self._inputs | inputs)
 
     def planned(self, derive: _Derive) -> DataFrame:
@@ -134,11 +135,6 @@ class Programme:
         """The settings that a stored table is noted as ``built_with``, since its rows depend on them."""
         return {name: getattr(self.settings, name) for name in ("apply_exclusions", "time_zone")}
 
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        """Where tables are stored."""
-        return Warehouse(self.spark, self.settings.warehouse_dir)
-
     @cached_property
     def calendar(self) -> Calendar:
         """The days that reports show. With no build date and no messages there are none."""

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.functions.times import day_of
 from chalkline.models.curriculum import is_post_test
 from chalkline.operators.frames import aliased, attach
 from chalkline.prediction.scoring import split_by_day, with_scores
-from chalkline.sources.files import checkpointed
 
 _LEARNER = ("module_name", "contact_id")
 _PROFILE = ("cadre", "county", "learning_path")

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.sources.files import checkpointed
+from chalkline.checkpoints import checkpointed
 
 TRAIN, TEST = "train", "test"
 

@@ -107,7 +107,7 @@ def clinical_assessment_report(
     gain = F.col("post_score") - F.col("pre_score")
     headroom = F.when(gain.isNotNull(), 100 - F.col("pre_score"))
     report = (
-        attach(scores, learners.select("contact_id", "cadre", "county"), "contact_id")
+        scores.join(learners.select("contact_id", "cadre", "county"), "contact_id", "left")
         .groupingSets([list(grouping) for grouping in groupings], *dimensions)
         .agg(
             grouping_label(*dimensions).alias("grouped_by"),

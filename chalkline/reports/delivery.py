@@ -28,7 +28,7 @@ def delivery_rates(message_fact: DataFrame, learners: DataFrame) -> DataFrame:
     """Give counts and rates for every mix of month, job category and county."""
     dimensions = ("month", "cadre", "county")
     finest = (
-        attach(message_fact, learners.select("contact_id", "cadre", "county"), "contact_id")
+        message_fact.join(learners.select("contact_id", "cadre", "county"), "contact_id", "left")
         .withColumn("month", F.trunc("day", "month"))
         .groupBy(*dimensions)
         .agg(*sums(*_DELIVERY_COUNTS))

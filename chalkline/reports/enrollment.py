@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.rates import ratio
 from chalkline.functions.times import day_of
 from chalkline.models.curriculum import is_post_test
-from chalkline.operators.frames import attach, union_all
+from chalkline.operators.frames import union_all
 from chalkline.operators.series import Calendar, daily_series, days_between
 from chalkline.reports.segments import SEGMENT, by_segment
 
@@ -49,9 +49,9 @@ def enrollment_curve(
     enrollments: DataFrame, learners: DataFrame, by: str, calendar: Calendar
 ) -> DataFrame:
     """Give new and cumulative enrolment on every calendar day for each value of a learner column."""
-    dated = enrollments.where("enroll_day IS NOT NULL")
     daily = (
-        attach(dated, learners.select("contact_id", by), "contact_id")
+        enrollments.where("enroll_day IS NOT NULL")
+        .join(learners.select("contact_id", by), "contact_id", "left")
         .groupBy(by, calendar.clamp(F.col("enroll_day")).alias("day"))
         .agg(F.count("*").alias("newly_enrolled"))
     )

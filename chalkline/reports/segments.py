@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from chalkline.operators.frames import attach
-
 SEGMENTS = ("cadre", "county", "facility")
 SEGMENT = ("segment_type", "segment_value")
 
@@ -14,5 +12,5 @@ def by_segment(facts: DataFrame, learners: DataFrame, *attributes: str) -> DataF
     A contact without a profile falls in the null segment, so every kind adds up to the same total.
     ``attributes`` are further columns of ``learners`` to carry along.
     """
-    sliced = attach(facts, learners.selectExpr("contact_id", *SEGMENTS, *attributes), "contact_id")
+    sliced = facts.join(learners.selectExpr("contact_id", *SEGMENTS, *attributes), "contact_id", "left")
     return sliced.unpivot([*facts.columns, *attributes], list(SEGMENTS), *SEGMENT)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.sources import files
+from chalkline.checkpoints import new_work_folder
 from chalkline.sources.store import LatestTable, StoredTable
 
 # Columns that hold a phone, an account id, a personal name, a contact's uuid or a raw payload.
@@ -49,7 +49,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or files.new_work_folder(spark, "warehouse")
+        self.root = root or new_work_folder(spark, "warehouse")
 
     def restricted(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """Open a table that may identify people."""

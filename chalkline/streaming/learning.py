@@ -7,7 +7,7 @@ from chalkline.models.answers import ANSWER_KEY, answer_tuples, answer_versions,
 from chalkline.models.curriculum import in_curriculum
 from chalkline.models.lessons import LESSON, LESSON_STATE_KEY, lesson_answers, lesson_states
 from chalkline.models.staging import NEWEST_EXTRACT
-from chalkline.operators.frames import attach, union_all
+from chalkline.operators.frames import union_all
 from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
@@ -73,12 +73,12 @@ def live_lesson_completion(
 
     def apply(arrived: DataFrame, batch: int) -> None:
         changes = lesson_answers(in_curriculum(answers.merge(arrived, batch), flows))
-        reopened = in_curriculum(_retally_questions(tallies, changes, batch), flows).select(*LESSON)
-        reopened_flows = attach(flows, reopened.distinct(), *LESSON, how="semi")
-        # An answer that is in both parts does no harm, since only distinct questions count.
-        evidence = answers.matching(changes.select("contact_id")).union(
-            answers.matching(reopened_flows.select("package_id"))
-        )
+        new_or_gone = _retally_questions(tallies, changes, batch)
+        evidence = answers.matching(changes.select("contact_id"))
+        if table.exists() and not new_or_gone.isEmpty():
+            reopened = flows.join(in_curriculum(new_or_gone, flows), list(LESSON), "semi")
+            # An answer that is in both parts does no harm, since only distinct questions count.
+            evidence = evidence.union(answers.matching(reopened.select("package_id")))
         required = tallies.read().groupBy("package_id").agg(F.count("*").alias("required"))
         states = lesson_states(
             lesson_answers(in_curriculum(evidence, flows)), required, time_zone

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.functions.times import day_of
 from chalkline.models import messages, staging
 from chalkline.operators.frames import attach, sums, union_all
 from chalkline.reports.delivery import with_delivery_rates
 from chalkline.settings import DEFAULTS
-from chalkline.sources.files import checkpointed
 from chalkline.sources.store import KEPT
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream

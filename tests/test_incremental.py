@@ -9,7 +9,7 @@ from chalkline.plans import incremental, sync
 from chalkline.plans.programme import Programme
 from chalkline.settings import Settings
 from chalkline.sources.warehouse import Warehouse
-from tests.results import assert_as_defined, keyed, values
+from tests.results import assert_as_defined, values
 from tests.rows import (
     T0,
     at,

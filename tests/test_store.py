@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import new_work_folder
 from chalkline.operators.frames import run_summary
 from chalkline.sources import files, store
 from chalkline.sources.store import KEPT, LatestTable, MissingTableError, StoredTable
@@ -120,7 +121,7 @@ def test_a_marker_file_is_never_overwritten(spark, tmp_path):
 
 
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
-    folder = files.new_work_folder(spark, "trial")
+    folder = new_work_folder(spark, "trial")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(shared.removeprefix("file:")).is_relative_to(Path(folder.removeprefix("file:")).parent)
-    assert folder != files.new_work_folder(spark, "trial")
+    assert folder != new_work_folder(spark, "trial")

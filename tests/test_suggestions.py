@@ -59,7 +59,7 @@ def test_how_names_and_places_are_weighed(spark, tmp_path):
         "2": ("initial", "shortened", "facility_word", 1, "accept"),
         "3": ("mistyped", "typo", "facility", 1, "accept"),
         "4": ("middle", "shortened", "county", 1, "accept"),
-        "5": ("twin 1", "same", "facility", 2, "review"),
+        "5": ("twin 1", "same", "facility", 2, "verify"),
         "6": ("twin 3", "same", "county", 1, "accept"),
         "7": ("c0", "same", "county", 300, "reject"),
     }
