@@ -59,7 +59,7 @@ def resolve_identity(profiles: DataFrame, registry: DataFrame) -> DataFrame:
 def with_linked_contacts(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``linked_contacts``, the number of contacts that resolve to each row's ``user_id``."""
     counts = links.groupBy("user_id").agg(F.count("*").alias("linked_contacts"))
-    return rows.join(counts, "user_id", "left").fillna(0, "linked_contacts")
+    return attach(rows, counts, "user_id").fillna(0, "linked_contacts")
 
 
 def linkage_coverage(users: DataFrame, registry: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Suggesting users for the contacts that no phone number links.
 
-Evidence is weighed as in Fellegi and Sunter's record linkage, with rare names and small places
-counting for more than common ones. Contacts are never paired with users, though. Users are counted
-per form of their name and per place, and each contact looks up the few counts that apply to them. So
-a name that a third of all people share costs no more than any other; it just proves little.
+Evidence is weighed as in Fellegi and Sunter's record linkage, with rare names and small places counting
+for more than common ones. Contacts are never paired with users, though. Users are counted per form of
+their name and per place, and each contact looks up the few counts that apply to them. So a name that a
+third of all people share costs no more than any other; it just proves little.
 """
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,159 +13,134 @@ from chalkline.checkpoints import checkpointed
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import plain_form
 from chalkline.identity.journeys import mentee_roles
-from chalkline.operators.frames import attach, union_all, with_computed
-from chalkline.operators.spelling import near_spellings, without_position
+from chalkline.identity.linkage import with_linked_contacts
+from chalkline.identity.names import SAME, SHORTENED, TYPO, name_forms, plain_words
+from chalkline.operators.frames import attach, union_all
+from chalkline.operators.spelling import near_spellings
 
 ACCEPT_FROM, VERIFY_FROM = 0.9, 0.5
 
 # How often one person's two names agree in each way.
-_NAME_AGREEMENT = {"same": 0.80, "typo": 0.04, "shortened": 0.10}
-# How many strangers a name without any known namesake is expected to agree with in each way.
-_CHANCE_NAMESAKES = {"same": 0.01, "typo": 0.10, "shortened": 0.05}
-# How often one person's two records share a place of each kind, and how often they share none.
+_NAME_AGREEMENT = {SAME: 0.80, TYPO: 0.04, SHORTENED: 0.10}
+# How many strangers agree with a name in each way, for every one who has the very same name.
+_STRANGERS_PER_NAMESAKE = {SAME: 1.0, TYPO: 10.0, SHORTENED: 5.0}
+# How often one person's two records share a place of each kind, and how often they conflict.
 _PLACE_AGREEMENT = {"facility": 0.75, "facility_word": 0.30, "county": 0.30}
 _PLACES_CONFLICT = 0.08
 
-_ANYWHERE = "none"
-
-_ACCENTED = {
-    letter: base
-    for letter in map(chr, range(0xC0, 0x250))
-    if (base := unicodedata.normalize("NFD", letter)[0]) != letter
-}
+_PLACE = ("place_agreement", "place")
+# Two stand-in places: every user is at the first, and those with no place on record are at the second.
+_ANYWHERE, _UNKNOWN = "none", "unknown"
 
 
 def _lookup(values: dict[str, float], column: str) -> Column:
     return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col(column)]
 
 
-def _words(text: str) -> Column:
-    """Split text into lower-case words without accents."""
-    folded = F.translate(F.lower(text), "".join(_ACCENTED), "".join(_ACCENTED.values()))
-    return F.regexp_extract_all(F.regexp_replace(folded, r"\p{M}", ""), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-
-
-def _name_forms(people: DataFrame, side: str, other_side: str) -> DataFrame:
-    """Replace ``name`` by a ``name_key`` for each form that the other side's names can agree with.
-
-    Word order never matters. Names within a typo share a form with at most one letter dropped. A
-    shortened form has one word cut to its initial, or one of three or more left out, and must meet
-    the other side's full name: two shortened forms prove nothing.
-    """
-    words, whole = F.col("words"), F.col("whole")
-
-    def without(position: Column) -> Column:
-        return F.filter(words, lambda _, i: i != position)
-
-    def keys(agreement: str, forms: Column, shortened_by: str = "") -> Column:
-        kind, salt = F.lit(agreement).alias("name_agreement"), F.lit(agreement + shortened_by)
-        return F.transform(forms, lambda form: F.struct(kind, F.xxhash64(salt, form).alias("name_key")))
-
-    initialled = F.transform(words, lambda word, i: F.array_append(without(i), word.substr(1, 1)))
-    omitted = F.transform(words, lambda _, i: without(i))
-    shortened = F.filter(F.concat(initialled, omitted), lambda form: F.size(form) > 1)
-    positions = F.sequence(F.lit(0), F.length(whole))
-    forms = F.concat(
-        keys("same", F.array(whole)),
-        keys("typo", F.transform(positions, lambda i: without_position(whole, i))),
-        keys("shortened", F.transform(shortened, lambda form: F.sort_array(form)), side),
-        keys("shortened", F.array(words), other_side),
-    )
-    return (
-        with_computed(people, "words", F.sort_array(_words("name")))
-        .where(F.size(words) > 0)
-        .withColumn("whole", F.array_join(words, " "))
-        .select(*people.drop("name").columns, F.inline(F.array_distinct(forms)))
-    )
-
-
 def _places(rows: DataFrame, person: str) -> DataFrame:
     """List each person's places. Learners often type only the first word of their facility."""
-    return (
-        rows.select(
-            person,
-            F.col("plain_facility").alias("facility"),
-            F.get(_words("facility"), 0).alias("facility_word"),
-            plain_form("county").alias("county"),
-        )
-        .unpivot(person, list(_PLACE_AGREEMENT), "place_agreement", "place")
-        .dropna()
+    kinds = rows.select(
+        person,
+        F.col("plain_facility").alias("facility"),
+        F.get(plain_words("facility"), 0).alias("facility_word"),
+        plain_form("county").alias("county"),
     )
+    return kinds.unpivot(person, list(_PLACE_AGREEMENT), *_PLACE).dropna()
+
 
+def _stand_in(people: DataFrame, kind: str) -> DataFrame:
+    return people.selectExpr("*", f"'{kind}' AS place_agreement", "'' AS place")
 
-def _anywhere(people: DataFrame, person: str) -> DataFrame:
-    return people.selectExpr(person, f"'{_ANYWHERE}' AS place_agreement", "'' AS place")
 
+def _user_places(users: DataFrame, roles: DataFrame) -> DataFrame:
+    everyone, known = users.selectExpr("id AS user_id"), _places(roles, "user_id").distinct()
+    placeless = everyone.join(known, "user_id", "anti")
+    return union_all([known, _stand_in(everyone, _ANYWHERE), _stand_in(placeless, _UNKNOWN)])
 
-def _with_known_facility(contacts: DataFrame, roles: DataFrame) -> DataFrame:
-    """Replace a mistyped facility by the nearest known one, as ``plain_facility``."""
+
+def _contact_places(contacts: DataFrame, roles: DataFrame) -> DataFrame:
+    """List where to look for each contact, taking a mistyped facility for the nearest known one."""
     typed = contacts.withColumn("typed", plain_form("facility"))
     nearest = (
         near_spellings(typed.select("typed"), roles.select("plain_facility"), "typed", "plain_facility", 2)
         .groupBy("typed")
         .agg(F.min(F.struct("distance", "plain_facility"))["plain_facility"].alias("plain_facility"))
     )
-    return attach(typed, nearest, "typed")
-
-
-def _user_counts(users: DataFrame, roles: DataFrame, user_forms: DataFrame) -> DataFrame:
-    """Count the users of each name form at each place, and give the place's share of all users."""
-    everyone = _anywhere(users.selectExpr("id AS user_id"), "user_id")
-    places = _places(roles, "user_id").distinct().union(everyone)
-    shares = places.groupBy("place_agreement", "place").agg(
-        ratio(F.count("*"), F.lit(users.count())).alias("place_share")
-    )
-    counts = (
-        user_forms.join(places, "user_id")
-        .groupBy("name_key", "place_agreement", "place")
-        .agg(F.count("*").alias("tied_users"), F.min("user_id").alias("user_id"))
-    )
-    return attach(counts, shares, "place_agreement", "place")
+    stand_ins = (_stand_in(contacts.select("contact_id"), kind) for kind in (_ANYWHERE, _UNKNOWN))
+    return union_all([_places(attach(typed, nearest, "typed"), "contact_id"), *stand_ins])
 
 
-def _agreements(unlinked: DataFrame, users: DataFrame) -> DataFrame:
-    """Give each contact the counts of the users who share a form of their name, place by place."""
-    contacts = unlinked.selectExpr("contact_id", "name", "facility != '' OR county != '' AS has_place")
-    forms = checkpointed(
-        union_all(
-            [
-                _name_forms(contacts, "contact", "user"),
-                _name_forms(users.selectExpr("id AS user_id", "name"), "user", "contact"),
-            ]
-        )
-    )
-    # Most forms occur on one side only, and are dropped before places multiply them.
+def _shared_forms(forms: DataFrame) -> DataFrame:
+    """Drop the forms that only one side has, which are most, before places multiply them."""
     on_both_sides = (
         forms.groupBy("name_key")
         .agg(F.expr("count(contact_id) > 0 AND count(user_id) > 0 AS is_shared"))
         .where("is_shared")
     )
-    shared = attach(forms, on_both_sides, "name_key", how="semi")
+    return attach(forms, on_both_sides, "name_key", how="semi")
+
 
+def _agreements(forms: DataFrame, contacts: DataFrame, users: DataFrame) -> DataFrame:
+    """Give each contact the ``tied_users`` who share a form of their name, place by place."""
     roles = mentee_roles(users).withColumn("plain_facility", plain_form("facility"))
-    typed_places = _places(_with_known_facility(unlinked, roles), "contact_id")
-    probes = (
-        shared.where("contact_id IS NOT NULL")
-        .drop("user_id")
-        .join(typed_places.union(_anywhere(unlinked, "contact_id")), "contact_id")
+    user_places = _user_places(users, roles)
+    shares = user_places.groupBy(*_PLACE).agg(ratio(F.count("*"), F.lit(users.count())).alias("place_share"))
+    counts = (
+        forms.where("user_id IS NOT NULL")
+        .join(user_places, "user_id")
+        .groupBy("name_key", *_PLACE)
+        .agg(F.count("*").alias("tied_users"), F.min("user_id").alias("user_id"))
     )
-    counts = _user_counts(users, roles, shared.where("user_id IS NOT NULL"))
-    return attach(probes, counts, "name_key", "place_agreement", "place", how="inner")
+    probes = forms.drop("user_id").join(_contact_places(contacts, roles), "contact_id")
+    return attach(probes, attach(counts, shares, *_PLACE), "name_key", *_PLACE, how="inner")
 
 
-def _odds(user_share: float) -> Column:
+def _chance_namesakes(forms: DataFrame) -> float:
+    """Estimate how many strangers would have a name that just one user has (Good-Turing, smoothed).
+
+    It grows with the population, so a name alone proves less in a larger programme.
+    """
+    whole_names = forms.where(F.col("name_agreement") == SAME)
+    bearers = whole_names.groupBy("name_key").agg(F.count("user_id").alias("n"))
+    once, twice = bearers.selectExpr("count_if(n = 1)", "count_if(n = 2)").first()
+    return (2 * twice + 1) / (once + 100)
+
+
+def _odds(user_share: float, chance_namesakes: float) -> Column:
     """Weigh a row of :func:`_agreements`: the odds that the contact is a given one of its users."""
     namesakes = F.max("tied_users").over(Window.partitionBy("contact_id", "name_key")) - 1
-    name_evidence = _lookup(_NAME_AGREEMENT, "name_agreement") / (
-        namesakes + _lookup(_CHANCE_NAMESAKES, "name_agreement")
-    )
+    strangers = namesakes + chance_namesakes * _lookup(_STRANGERS_PER_NAMESAKE, "name_agreement")
+    conflicts = F.col("has_place") & (F.col("place_agreement") == _ANYWHERE)
     place_evidence = F.coalesce(
         _lookup(_PLACE_AGREEMENT, "place_agreement") / F.col("place_share"),
-        F.when(F.col("has_place"), _PLACES_CONFLICT).otherwise(1.0),
+        F.when(conflicts, _PLACES_CONFLICT).otherwise(1.0),
     )
+    name_evidence = _lookup(_NAME_AGREEMENT, "name_agreement") / strangers
     return user_share / (1 - user_share) * name_evidence * place_evidence
 
 
+def _likeliest(weighed: DataFrame) -> DataFrame:
+    """Set each contact's best candidate against all the others and against being none of them."""
+    evidence = F.struct("odds", "tied_users", "name_agreement", "place_agreement", "user_id")
+    return (
+        weighed.groupBy("contact_id", "user_id")
+        .agg(F.max(evidence).alias("evidence"))
+        .groupBy("contact_id")
+        .agg(
+            F.max("evidence").alias("best"),
+            F.expr("double(1 + sum(evidence.odds * evidence.tied_users)) AS all_odds"),
+        )
+        .select(
+            "contact_id",
+            "best.user_id",
+            "best.name_agreement",
+            "best.place_agreement",
+            "best.tied_users",
+            ratio("best.odds", "all_odds", 4).alias("match_probability"),
+        )
+    )
+
+
 def suggest_users(
     profiles: DataFrame, users: DataFrame, links: DataFrame, user_share: float = 0.3
 ) -> DataFrame:
@@ -175,37 +148,27 @@ def suggest_users(
 
     ``user_share`` is the share of unlinked contacts believed to be users at all. ``tied_users`` fit
     equally well and split the probability; the first by id is shown. ``decision`` is ``accept``,
-    ``verify`` or ``reject``. The result holds no name or phone.
+    ``verify`` or ``reject``. A user who already has ``linked_contacts`` would gain a second account. The
+    result holds no name or phone.
     """
-    unlinked = checkpointed(
+    contacts = checkpointed(
         profiles.join(links.where("user_id IS NULL"), "contact_id", "semi").selectExpr(
             "contact_id", "given_name AS name", "facility_raw AS facility", "county"
         )
     )
-    evidence = F.struct("odds", "tied_users", "name_agreement", "place_agreement", "user_id")
+    contact_names = contacts.selectExpr("contact_id", "name", "facility != '' OR county != '' AS has_place")
+    user_names = users.selectExpr("id AS user_id", "name")
+    forms = checkpointed(
+        union_all([name_forms(contact_names, "contact", "user"), name_forms(user_names, "user", "contact")])
+    )
+    # Decimals add up alike in any order, so reruns give the same probabilities.
+    odds = _odds(user_share, _chance_namesakes(forms)).cast("decimal(28, 8)")
+    best = _likeliest(_agreements(_shared_forms(forms), contacts, users).withColumn("odds", odds))
+
     probability = F.col("match_probability")
     decision = (
         F.when(probability >= ACCEPT_FROM, "accept")
         .when(probability * F.col("tied_users") >= VERIFY_FROM, "verify")
         .otherwise("reject")
     )
-    return (
-        _agreements(unlinked, users)
-        .withColumn("odds", _odds(user_share).cast("decimal(28, 8)"))
-        .groupBy("contact_id", "user_id")
-        .agg(F.max(evidence).alias("evidence"))
-        .groupBy("contact_id")
-        .agg(
-            F.max("evidence").alias("best"),
-            F.expr("double(1 + sum(evidence.odds * evidence.tied_users)) AS all_odds"),
-        )
-        .select(
-            "contact_id",
-            "best.user_id",
-            "best.name_agreement",
-            "best.place_agreement",
-            "best.tied_users",
-            ratio("best.odds", "all_odds", 4).alias("match_probability"),
-        )
-        .withColumn("decision", decision)
-    )
+    return with_linked_contacts(best.withColumn("decision", decision), links)

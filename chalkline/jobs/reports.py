@@ -55,7 +55,7 @@ def product_health_index(
 ) -> DataFrame:
     """Combine message success, downtime and reply time into one score per day, week and month."""
     data = Programme(spark, input_dir, settings)
-    return health.product_health_index(data.deliveries, data.phone_sessions)
+    return health.product_health_index(data.deliveries, data.phone_sessions, data.calendar)
 
 
 def latency_percentiles(

@@ -26,20 +26,34 @@ def required_questions(answers: DataFrame, *scope: str) -> DataFrame:
     return answers.groupBy(*scope).agg(F.count_distinct("question_key").alias("required"))
 
 
+def _attempts(answers: DataFrame, *scope: str) -> DataFrame:
+    """Count the distinct questions that each contact ``answered`` in a scope, and say when.
+
+    Repeats collapse first, which leaves even the busiest contact with one row per question. Rows are
+    then partitioned by contact, so that no later step per learner needs another shuffle.
+    """
+    return (
+        answers.groupBy("contact_id", *scope, "question_key")
+        .agg(F.min("response_ts").alias("first_ts"), F.max("response_ts").alias("last_ts"))
+        .repartition("contact_id")
+        .groupBy("contact_id", *scope)
+        .agg(
+            F.count("*").alias("answered"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )
+
+
 def lesson_states(answers: DataFrame, required: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Judge lesson answers against the number of questions that each package requires.
 
     A lesson may be deployed as several packages. Finishing any one of them finishes the lesson, on
     the day of the last answer in it.
     """
-    attempts = answers.groupBy(*LESSON_STATE_KEY, "package_id").agg(
-        F.count_distinct("question_key").alias("answered"),
-        F.min("response_ts").alias("first_ts"),
-        F.max("response_ts").alias("last_ts"),
-    )
     finished = F.col("answered") >= F.col("required")
     return (
-        attach(attempts, required, "package_id")
+        attach(_attempts(answers, *LESSON, "package_id"), required, "package_id")
         .groupBy(*LESSON_STATE_KEY)
         .agg(
             day_of(F.min("first_ts"), time_zone).alias("start_date"),
@@ -83,11 +97,8 @@ def pooled_progress(module_answers: DataFrame) -> DataFrame:
     contact count as those of one more contact.
     """
     answers = module_answers.where("mini_module IS NOT NULL")
-    attempts = answers.groupBy(*LESSON_STATE_KEY).agg(
-        F.count_distinct("question_key").alias("answered")
-    )
     return (
-        attach(attempts, required_questions(answers, *LESSON), *LESSON)
+        attach(_attempts(answers, *LESSON), required_questions(answers, *LESSON), *LESSON)
         .groupBy("module_name", "contact_id")
         .agg(F.expr("count_if(answered >= required) AS lessons_completed"))
     )

@@ -119,6 +119,7 @@ def clinical_assessment_report(
             F.bround(_mean("pre_score"), 2).alias("avg_pretest_score"),
             F.bround(_mean("post_score"), 2).alias("avg_posttest_score"),
             F.bround(_mean(gain), 2).alias("avg_gain"),
+            ratio(F.stddev(gain), F.sqrt(F.count(gain)), 2).alias("gain_std_error"),
             ratio(_mean(gain), _mean(headroom), 3).alias("normalized_gain"),
         )
     )

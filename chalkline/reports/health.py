@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.rates import ratio
 from chalkline.models.messages import count_messages, is_outbound
 from chalkline.operators.frames import sums, union_all
+from chalkline.operators.series import Calendar
 from chalkline.reports.delivery import with_delivery_rates
 
 
@@ -22,20 +23,22 @@ class HealthTargets:
     responsiveness_weight: float = 0.3
     healthy_score: float = 85.0
     degraded_score: float = 70.0
+    fewest_messages: int = 20
 
 
 DEFAULT_TARGETS = HealthTargets()
 
 
 def product_health_index(
-    deliveries: DataFrame, sessions: DataFrame, targets: HealthTargets = DEFAULT_TARGETS
+    deliveries: DataFrame, sessions: DataFrame, calendar: Calendar, targets: HealthTargets = DEFAULT_TARGETS
 ) -> DataFrame:
-    """Score every day, week and month with messages from 0 to 100, and show the score's parts.
+    """Score the calendar's days, weeks and months that have messages from 0 to 100, with the parts.
 
     The score is a weighted mean of message success, uptime (one minus downtime) and responsiveness.
     Responsiveness is an Apdex: a prompt reply counts 1, a tolerable one a half, and a slower or
     missing one nothing. A part with nothing to measure is left out instead of counting as 0. Every
-    period is scored from its own counts, so a quiet day cannot sway its month.
+    period is scored from its own counts, so a quiet day cannot sway its month. One with too few
+    messages to judge is in the band ``quiet``.
     """
     latency = F.col("latency_seconds")
     replies = sessions.groupBy("day").agg(
@@ -46,7 +49,7 @@ def product_health_index(
     daily = union_all([count_messages(deliveries.where(is_outbound()), "day"), replies])
     periods = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month'))"
     measured = with_delivery_rates(
-        daily.where("day IS NOT NULL")
+        daily.where(F.col("day").between(calendar.first, calendar.last))
         .selectExpr("*", f"{periods} AS (grain, period_start)")
         .groupBy("grain", "period_start")
         .agg(*sums(*daily.drop("day").columns))
@@ -61,9 +64,10 @@ def product_health_index(
     possible = sum(F.when(part.isNotNull(), weight).otherwise(0) for part, weight in parts)
     score = F.col("health_score")
     band = (
-        F.when(score >= targets.healthy_score, "healthy")
+        F.when(F.expr("outbound_msgs + sessions") < targets.fewest_messages, "quiet")
+        .when(score >= targets.healthy_score, "healthy")
         .when(score >= targets.degraded_score, "degraded")
-        .when(score.isNotNull(), "critical")
+        .otherwise("critical")
     )
     return measured.withColumn("health_score", ratio(100 * earned, possible, 1)).select(
         "grain",

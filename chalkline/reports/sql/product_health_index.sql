@@ -1,5 +1,5 @@
 -- The health score of every day, week and month under the default targets.
--- needs: message_daily_fact, reply_sessions
+-- needs: calendar_days, message_daily_fact, reply_sessions
 WITH facts AS (
     SELECT * FROM message_daily_fact WHERE outbound_msgs > 0
     UNION ALL BY NAME
@@ -13,7 +13,7 @@ WITH facts AS (
         sum(failed_msgs) / sum(outbound_msgs) AS downtime_rate,
         avg(credit) AS responsiveness
     FROM facts, (VALUES ('day'), ('week'), ('month')) grains(grain)
-    WHERE day IS NOT NULL
+    WHERE day IN (SELECT day FROM calendar_days)
     GROUP BY ALL
 )
 SELECT *,
@@ -21,6 +21,6 @@ SELECT *,
             + coalesce(responsiveness, 0) * 0.3)
         / (if(success_rate IS NULL, 0, 4e-1) + if(downtime_rate IS NULL, 0, 3e-1)
             + if(responsiveness IS NULL, 0, 3e-1)) * 10, 0) / 10 AS health_score,
-    CASE WHEN health_score >= 85 THEN 'healthy' WHEN health_score >= 70 THEN 'degraded'
-        ELSE 'critical' END AS health_band
+    CASE WHEN outbound_msgs + sessions < 20 THEN 'quiet' WHEN health_score >= 85 THEN 'healthy'
+        WHEN health_score >= 70 THEN 'degraded' ELSE 'critical' END AS health_band
 FROM parts

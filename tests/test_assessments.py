@@ -52,6 +52,7 @@ def test_gain_compares_first_attempts_of_those_who_took_both_tests(spark, tmp_pa
         "avg_pretest_score": 50.0,
         "avg_posttest_score": 75.0,
         "avg_gain": 50.0,
+        "gain_std_error": 0.0,
         "normalized_gain": 0.667,
         "in_person_assessments": 2,
         "in_person_avg_score": 75.0,

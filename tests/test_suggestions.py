@@ -38,6 +38,8 @@ def test_how_names_and_places_are_weighed(spark, tmp_path):
         user("twin 2", name="Noa Verin", mentees=at("Ford Clinic")),
         user("twin 3", name="Noa Verin", mentees=at("Marsh Hospital", "South")),
         user("by phone", "15550001", name="Uma Lirel"),
+        user("placeless", name="Oda Renik"),
+        user("elsewhere", name="Eli Sorbu", mentees=at("Ford Clinic")),
         user("nameless", mentees=[None]),
     ]
     contacts = [
@@ -51,6 +53,8 @@ def test_how_names_and_places_are_weighed(spark, tmp_path):
         contact("8", name="Uma Lirel", whatsapp_id="15550001"),
         contact("9", name="Sami Tirano", facility="Lake Dispensary"),
         contact("10"),
+        contact("11", name="Oda Renik", county="South"),
+        contact("12", name="Eli Sorbu", county="South"),
     ]
     folder = write_inputs(tmp_path, programme_users=crowd + users, contacts=contacts)
     columns = ("user_id", "name_agreement", "place_agreement", "tied_users", "decision")
@@ -62,4 +66,6 @@ def test_how_names_and_places_are_weighed(spark, tmp_path):
         "5": ("twin 1", "same", "facility", 2, "verify"),
         "6": ("twin 3", "same", "county", 1, "accept"),
         "7": ("c0", "same", "county", 300, "reject"),
+        "11": ("placeless", "same", "unknown", 1, "accept"),
+        "12": ("elsewhere", "same", "none", 1, "verify"),
     }
