@@ -1,7 +1,8 @@
-"""The command line. It exits with 1 when a data test of severity error fails."""
+"""The command line. It exits with 1 when the data fails a check, and with 2 when a job cannot run."""
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
@@ -9,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.errors import ChalklineError, MissingTableError
 from chalkline.jobs import builds, checks, identity, predictions, reports, streams, tables
 from chalkline.operators.frames import run_summary
 from chalkline.plans import build, data_tests, incremental, sync
@@ -39,12 +41,12 @@ def _ingest(data: Programme, args: argparse.Namespace) -> bool:
     if args.exports:
         feeds = [name for name in files.list_names(spark, args.exports) if name in FEEDS]
         if not feeds:
-            raise FileNotFoundError(f"{args.exports} has no folder that is named after a feed")
+            raise MissingTableError(f"{args.exports} has no folder that is named after a feed")
         _show(exports.profile_feeds(exports.land_exports(spark, args.exports, data.input_dir, feeds)))
     if args.lookups:
         names = [name for name in LOOKUPS if files.exists(spark, f"{args.lookups}/{name}.csv")]
         if not names:
-            raise FileNotFoundError(f"{args.lookups} has no CSV file that is named after a lookup")
+            raise MissingTableError(f"{args.lookups} has no CSV file that is named after a lookup")
         loaded = lookups.load_lookups(spark, args.lookups, data.input_dir, names)
         problems = sum(lookup.null_keys + lookup.repeated_keys for lookup in loaded.values())
     return problems == 0
@@ -55,7 +57,7 @@ def _build(data: Programme, args: argparse.Namespace) -> bool:
     if not args.gated:
         _show(build.build_warehouse(data))
         return True
-    _show(build.build_gated(data))
+    _show(build.build_gated(data).orderBy("outcome", "table_name"))
     return not data.warehouse.reporting(build.BUILD_OUTCOMES).notes()["run_failed"]
 
 
@@ -153,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and give its exit code."""
     args = _parser().parse_args(arguments)
-    settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
-    spark = session_builder().getOrCreate()
-    return 0 if args.action(Programme(spark, args.input, settings), args) else 1
+    try:
+        settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+        spark = session_builder().getOrCreate()
+        return 0 if args.action(Programme(spark, args.input, settings), args) else 1
+    except ChalklineError as problem:
+        print(f"chalkline: {problem}", file=sys.stderr)
+        return 2

@@ -7,6 +7,7 @@ not their identity. The registry holds phones and is restricted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.errors import RegistryError
 from chalkline.functions.text import phone_digits, surrogate_key
 from chalkline.models.contacts import phone_owners
 from chalkline.operators.changes import changed_rows
@@ -32,10 +33,6 @@ _UPDATED_BY_LATER_CAPTURES = (
 )
 
 
-class RegistryError(ValueError):
-    """The registry breaks the rule of one active number per user."""
-
-
 def _observations(users: DataFrame, captures: DataFrame) -> DataFrame:
     """List each user's numbers by time. At one instant the last capture beats the registration."""
     registrations = users.selectExpr(

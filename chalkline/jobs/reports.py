@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.errors import MissingTableError
 from chalkline.models.lessons import pooled_progress
 from chalkline.models.messages import count_messages, is_outbound
 from chalkline.plans.programme import Programme
 from chalkline.reports import assessments, delivery, enrollment, health, latency, learning, scorecard
 from chalkline.settings import DEFAULTS, Settings
-from chalkline.sources.store import MissingTableError
 
 
 def headline_scorecard(

@@ -8,11 +8,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from chalkline.concurrency import run_together
+from chalkline.errors import MissingTableError
 from chalkline.models.messages import INBOUND, OUTBOUND
 from chalkline.plans.catalog import TABLES
 from chalkline.plans.programme import Programme
 from chalkline.quality import assertions, checks
-from chalkline.sources.store import MissingTableError
 
 _LOG = logging.getLogger(__name__)
 

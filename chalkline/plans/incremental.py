@@ -15,7 +15,8 @@ from chalkline.identity.registry import (
 from chalkline.models import messages, staging
 from chalkline.models.messages import MESSAGE_COUNTS
 from chalkline.operators.changes import changed_rows
-from chalkline.operators.frames import attach, sums, union_all
+from chalkline.operators.frames import sums, union_all
+from chalkline.operators.sizing import rows_matching
 from chalkline.plans.programme import Programme
 from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
@@ -41,16 +42,14 @@ def _phone_day_corrections(
     """Give what must be added to each count: the touched messages as they are, less as they were."""
     old_envelope, old_notice = _was_counted(counted["messages"]), _was_counted(counted["notices"])
     # A redelivered notice may name another message than the copy it replaces; both are touched.
-    late_hashes = notices.where(~old_notice).select("row_hash").distinct()
     touched = checkpointed(
-        attach(notices, late_hashes, "row_hash", how="semi")
+        rows_matching(notices, notices.where(~old_notice).select("row_hash"))
         .select("message_id")
         .union(envelopes.where(~old_envelope).select("message_id"))
         .distinct()
     )
-    their_hashes = attach(notices, touched, "message_id", how="semi").select("row_hash").distinct()
-    envelopes = attach(envelopes, touched, "message_id", how="semi")
-    notices = attach(notices, their_hashes, "row_hash", how="semi")
+    envelopes = checkpointed(rows_matching(envelopes, touched))
+    notices = checkpointed(rows_matching(notices, rows_matching(notices, touched).select("row_hash")))
 
     before = _count_phone_days(envelopes.where(old_envelope), notices.where(old_notice), time_zone)
     return _count_phone_days(envelopes, notices, time_zone).union(
@@ -75,7 +74,7 @@ def _refresh_phone_days(programme: Programme, table: StoredTable) -> None:
     elif counted != latest:
         corrections = checkpointed(_phone_day_corrections(envelopes, notices, counted, time_zone))
         corrected = (
-            attach(table.read(), corrections.select(*_PHONE_DAY), *_PHONE_DAY, how="semi")
+            rows_matching(table.read(), corrections.select(*_PHONE_DAY))
             .union(corrections)
             .groupBy(*_PHONE_DAY)
             .agg(*sums(*MESSAGE_COUNTS))
@@ -115,11 +114,9 @@ def merge_phone_captures(
     so the whole history of each ``user_id`` in ``arrived`` is derived again; nobody else's is.
     """
     table = warehouse.restricted("phone_registry", REGISTRY_KEY)
-    touched = arrived.select("user_id").distinct()
-    histories = phone_registry(
-        users.join(touched.toDF("id"), "id", "semi"),
-        attach(captures, touched, "user_id", how="semi"),
-    )
-    were, are = table.revise(attach(table.read(), touched, "user_id", how="semi"), histories)
+    touched = arrived.select("user_id")
+    their_rows = users.join(touched.toDF("id").distinct(), "id", "semi")
+    histories = phone_registry(their_rows, rows_matching(captures, touched))
+    were, are = table.revise(rows_matching(table.read(), touched), histories)
     verify_one_active_number(table.read())
     return registry_changes(were, are)

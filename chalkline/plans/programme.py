@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import checkpointed
+from chalkline.errors import SettingsError
 from chalkline.identity import linkage, registry
 from chalkline.models import (
     answers,
@@ -116,7 +117,7 @@ class Programme:
         if table.exists():
             built_with = table.notes().get("built_with", self.row_settings)
             if built_with != self.row_settings:
-                raise ValueError(f"{name} was built with {built_with}, not {self.row_settings}")
+                raise SettingsError(f"{name} was built with {built_with}, not {self.row_settings}")
             self._stored[name] = table.read()
         return name in self._stored
 

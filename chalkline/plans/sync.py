@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.errors import CursorError
 from chalkline.functions.times import month_of
 from chalkline.models.staging import NEWEST_EVENT, with_event_time
 from chalkline.operators.frames import run_summary, sums, union_all
@@ -23,10 +24,6 @@ SYNC_COLUMNS = (
 _LARGEST_CURSOR = 100_000_000_000
 
 
-class CursorError(ValueError):
-    """A cursor cannot be read. Going on without one would silently pull all history again."""
-
-
 class Sync(NamedTuple):
     """What one sync did. ``missed_rows`` arrived with a time that the cursor had already passed."""
 

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+from chalkline.errors import SettingsError
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -30,9 +32,9 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.reply_window_seconds < 0:
-            raise ValueError("reply_window_seconds must not be negative")
+            raise SettingsError("reply_window_seconds must not be negative")
         if self.reuse_stored and self.warehouse_dir is None:
-            raise ValueError("reuse_stored needs a warehouse_dir to read from")
+            raise SettingsError("reuse_stored needs a warehouse_dir to read from")
 
 
 DEFAULTS = Settings()

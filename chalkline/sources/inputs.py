@@ -4,13 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.errors import MissingTableError, SchemaError
 from chalkline.sources import files
 from chalkline.sources.schemas import INPUTS
-from chalkline.sources.store import MissingTableError, StoredTable
-
-
-class SchemaError(ValueError):
-    """An input does not have the columns that were declared for it."""
+from chalkline.sources.store import StoredTable
 
 
 def require_columns(table: str, found: Iterable[str]) -> None:

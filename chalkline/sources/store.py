@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from chalkline.errors import MissingTableError
 from chalkline.operators.changes import changed_rows
 from chalkline.operators.frames import attach
 from chalkline.operators.latest import latest_per_key, version_of
+from chalkline.operators.sizing import rows_matching
 from chalkline.sources import files
 
 KEPT = "_kept"
@@ -32,10 +34,6 @@ _VERSION = "_version"
 SEVERAL_FOLDERS, TOO_MANY_FOLDERS = 16, 512
 
 
-class MissingTableError(LookupError):
-    """A table that a job needs does not exist."""
-
-
 @dataclass(frozen=True)
 class _Version:
     """What a table consists of: a first folder of rows, then folders of changes, each with its size."""
@@ -246,8 +244,7 @@ class LatestTable(StoredTable):
         return _kept_rows(latest_per_key(rows, [*self.key, "sign"], [_VERSION, KEPT]))
 
     def _scan_matching(self, version: _Version, wanted: DataFrame) -> DataFrame:
-        rows = self._scan(version, version.folders)
-        return attach(rows, wanted.distinct(), *wanted.columns, how="semi")
+        return rows_matching(self._scan(version, version.folders), wanted)
 
 
 def _kept_rows(rows: DataFrame) -> DataFrame:

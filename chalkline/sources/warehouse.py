@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.checkpoints import new_work_folder
+from chalkline.errors import PrivacyError
 from chalkline.sources.store import LatestTable, StoredTable
 
 # Columns that hold a phone, an account id, a personal name, a contact's uuid or a raw payload.
@@ -28,10 +29,6 @@ IDENTIFYING_COLUMNS = frozenset(
 )
 
 
-class PrivacyError(ValueError):
-    """A table with identifying columns was about to be opened to reporting."""
-
-
 class _ReportingTable(StoredTable):
     """A stored table that refuses identifying columns."""
 

@@ -1,9 +1,9 @@
 """Streams that keep tables current while export files arrive.
 
-Rows come months late, again, and as corrections, so no stream has a watermark: each table always
-equals what the batch model gives for the rows received so far, with exclusions off.
+Rows come months late, again, and as corrections, so no stream has a watermark: each table always equals
+what the batch model gives for the rows received so far, with exclusions off.
 
-Where a key's result depends on its own rows alone, Spark's state store holds it. Where a correction
-has to be taken back from other results, the newest version of every record is kept in a stored
-table instead, and each batch recomputes just the results that its changes can reach.
+Where a key's result depends on its own rows alone, Spark's state store holds it; :mod:`chalkline.session`
+puts that store on disk. Where a correction has to be taken back from other results, the newest version of
+every record is kept in a stored table instead, and each batch recomputes just the results it can reach.
 """

@@ -8,13 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline.cli import main
+from chalkline.errors import MissingTableError, RegistryError, SchemaError
 from chalkline.identity import registry
 from chalkline.plans import build
 from chalkline.plans.catalog import CHAT_TABLES
 from chalkline.plans.data_tests import run_checks
 from chalkline.plans.programme import Programme
-from chalkline.sources.inputs import SchemaError
-from chalkline.sources.store import MissingTableError
 from chalkline.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.results import assert_as_defined, keyed, values
@@ -68,9 +67,10 @@ def test_a_refresh_reads_only_stored_parents_and_rewrites_only_what_depends_on_i
     assert rewritten == {"daily_kpis", "kpis_daily_mart"}
 
 
-def test_a_refresh_refuses_parents_that_were_built_under_other_settings(inputs, warehouse):
-    with pytest.raises(ValueError, match="was built with"):
-        _rewritten_by(warehouse, "refresh", "daily_kpis", "--input", inputs, "--apply-exclusions")
+def test_a_refresh_refuses_parents_that_were_built_under_other_settings(inputs, warehouse, capsys):
+    command = ("refresh", "daily_kpis", "--input", inputs, "--apply-exclusions")
+    assert _rewritten_by(warehouse, *command, exit_code=2) == set()
+    assert "was built with" in capsys.readouterr().err
 
 
 def test_a_report_can_run_on_the_warehouse_alone(spark, tmp_path, warehouse):
@@ -147,7 +147,7 @@ def test_a_registry_with_two_active_numbers_is_not_published(spark, tmp_path):
     doubled = data.phone_registry.union(data.phone_registry)
     with (
         patch.object(registry, "phone_registry", return_value=doubled),
-        pytest.raises(registry.RegistryError),
+        pytest.raises(RegistryError),
     ):
         build.build_linkage(data)
     assert _versions(Path(data.warehouse.root)) == {}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.cli import main
+from chalkline.errors import CursorError
 from chalkline.models.staging import NEWEST_CONTACT
 from chalkline.plans import incremental, sync
 from chalkline.plans.programme import Programme
@@ -41,10 +42,10 @@ def test_cursor_formats(cursor):
 def test_an_unreadable_cursor_is_rejected(spark, tmp_path, cursor):
     warehouse = Warehouse(spark, str(tmp_path))
     source = input_frame(spark, "messages", [outbound("a", "1", T0)])
-    with pytest.raises(sync.CursorError):
+    with pytest.raises(CursorError):
         sync.sync_feed(warehouse, "messages", source, cursor)
     sync.synced_table(warehouse, "messages").replace(source, cursor=cursor)
-    with pytest.raises(sync.CursorError):
+    with pytest.raises(CursorError):
         sync.sync_feed(warehouse, "messages", source, T0)
 
 

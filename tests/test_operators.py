@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from chalkline.operators import sizing
 from chalkline.operators.changes import changed_rows
 from chalkline.operators.components import connected_components
 from chalkline.operators.frames import run_summary
@@ -198,3 +199,15 @@ def test_changed_rows_compares_nulls_as_equal(spark):
         "new": (None, {"v": 2}),
         "to null": ({"v": 1}, {"v": None}),
     }
+
+
+@pytest.mark.parametrize("filter_words", [1, 64, 1 << 21])
+def test_sifting_a_large_table_loses_no_match(spark, dice, monkeypatch, filter_words):
+    monkeypatch.setattr(sizing, "PREFILTER_BYTES", 0)
+    monkeypatch.setattr(sizing, "_FILTER_WORDS", filter_words)
+    rows = [(i, dice.choice([None, _key(dice)]), dice.choice([None, *range(40)])) for i in range(2000)]
+    wanted = [(None, None), *(row[1:] for row in dice.choices(rows, k=150))]
+    found = sizing.rows_matching(
+        _frame(spark, rows, "i int, k string, n int"), _frame(spark, wanted, "k string, n int")
+    )
+    assert values(found) == [row for row in rows if row[1:] in wanted]

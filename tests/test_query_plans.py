@@ -80,3 +80,12 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregated_lookup(spark, configured
     lookup = spark.range(5_000).groupBy(F.col("id").cast("string").alias("k")).count()
     regrouped = attach(rows, lookup, "k").groupBy("k", "row").agg(F.sum("count"))
     assert "skew=true" in executed_plan(regrouped)
+
+
+def test_a_large_table_is_sifted_before_it_is_shuffled(large, monkeypatch):
+    monkeypatch.setattr(sizing, "PREFILTER_BYTES", 0)
+    messages = large.input("messages")
+    wanted = large.input("message_statuses").where("status = 'failed'").select("id")
+    plan = _initial_plan(sizing.rows_matching(messages, wanted))
+    assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*BroadcastHashJoin", plan)
+    assert sizing._probably_matching(messages, wanted).count() < messages.count() / 10

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chalkline.errors import SchemaError
 from chalkline.plans.programme import Programme
 from chalkline.sources import exports, lookups
-from chalkline.sources.inputs import SchemaError, read_input
+from chalkline.sources.inputs import read_input
 from tests.results import keyed, values
 from tests.rows import T0, arrow_table, at, outbound
 

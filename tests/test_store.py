@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import new_work_folder
+from chalkline.errors import MissingTableError, PrivacyError
 from chalkline.operators.frames import run_summary
 from chalkline.sources import files, store
-from chalkline.sources.store import KEPT, LatestTable, MissingTableError, StoredTable
-from chalkline.sources.warehouse import PrivacyError, Warehouse
+from chalkline.sources.store import KEPT, LatestTable, StoredTable
+from chalkline.sources.warehouse import Warehouse
 from tests.results import keyed, values
 
 
