@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from chalkline.errors import MissingTableError, SettingsError
 from chalkline.plans.programme import Programme
 from chalkline.streaming import learning, messages
 from chalkline.streaming.runner import LiveTable, read_arrivals
@@ -18,6 +19,8 @@ LIVE_TABLES = (
 
 def start_live_table(data: Programme, name: str, every: str | None = None) -> LiveTable:
     """Start one of :data:`LIVE_TABLES`. Without ``every`` it catches up and then stops."""
+    if data.settings.apply_exclusions:
+        raise SettingsError("live tables count everyone; exclusions apply to batch builds only")
     warehouse, time_zone = data.warehouse, data.settings.time_zone
 
     def feed(table: str) -> DataFrame:
@@ -41,4 +44,4 @@ def start_live_table(data: Programme, name: str, every: str | None = None) -> Li
         case "lesson_completion":
             pages, flows = feed("flow_results_responses"), data.package_classification
             return learning.live_lesson_completion(pages, flows, warehouse, time_zone, every)
-    raise ValueError(f"there is no live table {name!r}")
+    raise MissingTableError(f"there is no live table {name!r}")

@@ -8,7 +8,7 @@ from chalkline.operators.frames import attach
 # Sizes of compressed files; their rows take several times as much memory.
 BROADCAST_BYTES = 4 << 20
 BYTES_PER_CORE = 16 << 20
-PREFILTER_BYTES = 1 << 30
+LARGE_BYTES = 1 << 30
 
 # The most 64-bit words that a Bloom filter can have. It passes about 2% of others for 10 million keys.
 _FILTER_WORDS = 1 << 21
@@ -19,6 +19,11 @@ def _file_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_large(table: DataFrame) -> bool:
+    """Tell whether sparing the table a shuffle is worth extra steps."""
+    return _file_bytes(table) > LARGE_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Broadcast rows that cannot outnumber those of the table ``source``, if that table is small.
 
@@ -50,6 +55,6 @@ def rows_matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
     A batch's keys are often too many to broadcast and still few beside the table. A large table is
     therefore sifted as it is scanned, so that little more than its matching rows is shuffled.
     """
-    if _file_bytes(table) > PREFILTER_BYTES:
+    if is_large(table):
         table = _probably_matching(table, wanted)
     return attach(table, wanted.distinct(), *wanted.columns, how="semi")

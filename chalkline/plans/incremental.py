@@ -1,6 +1,7 @@
 """Bringing stored tables up to date by recomputing only what late rows can have changed."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from chalkline.identity.registry import (
 from chalkline.models import messages, staging
 from chalkline.models.messages import MESSAGE_COUNTS
 from chalkline.operators.changes import changed_rows
-from chalkline.operators.frames import sums, union_all
+from chalkline.operators.frames import sums
 from chalkline.operators.sizing import rows_matching
 from chalkline.plans.programme import Programme
 from chalkline.sources.store import KEPT, StoredTable
@@ -25,6 +26,13 @@ _PHONE_DAY = ("user_key", "day")
 _LEARNER_DAY = ("contact_id", "day")
 
 
+class _Extent(NamedTuple):
+    """How much of a feed there is: the time of its last sync in microseconds, and its rows."""
+
+    last_sync: int | None = None
+    rows: int = 0
+
+
 def _count_phone_days(envelopes: DataFrame, notices: DataFrame, time_zone: str) -> DataFrame:
     addressed = messages.with_user_key(staging.latest_envelopes(envelopes))
     typed = messages.typed_messages(addressed, time_zone)
@@ -32,15 +40,23 @@ def _count_phone_days(envelopes: DataFrame, notices: DataFrame, time_zone: str)
     return messages.count_messages(messages.with_delivery(typed, statuses), *_PHONE_DAY)
 
 
-def _was_counted(through: int | None) -> Column:
-    return F.lit(False) if through is None else F.col("extracted_at") <= F.timestamp_micros(F.lit(through))
+def _synced_by(extent: _Extent) -> Column:
+    return (F.unix_micros("extracted_at") <= F.lit(extent.last_sync)).eqNullSafe(True)
+
+
+def _measure(feed: DataFrame, counted: _Extent) -> tuple[_Extent, bool]:
+    """Give a feed's extent, and tell whether it has gained nothing but later syncs since it was counted."""
+    last_sync, rows, earlier_rows = feed.agg(
+        F.unix_micros(F.max("extracted_at")), F.count("*"), F.count_if(_synced_by(counted))
+    ).first()
+    return _Extent(last_sync, rows), earlier_rows == counted.rows
 
 
 def _phone_day_corrections(
-    envelopes: DataFrame, notices: DataFrame, counted: Mapping[str, int | None], time_zone: str
+    envelopes: DataFrame, notices: DataFrame, counted: Sequence[_Extent], time_zone: str
 ) -> DataFrame:
     """Give what must be added to each count: the touched messages as they are, less as they were."""
-    old_envelope, old_notice = _was_counted(counted["messages"]), _was_counted(counted["notices"])
+    old_envelope, old_notice = map(_synced_by, counted)
     # A redelivered notice may name another message than the copy it replaces; both are touched.
     touched = checkpointed(
         rows_matching(notices, notices.where(~old_notice).select("row_hash"))
@@ -58,17 +74,13 @@ def _phone_day_corrections(
 
 
 def _refresh_phone_days(programme: Programme, table: StoredTable) -> None:
-    """Update the counts per phone and day, noting with them the last syncs that they include."""
+    """Update the counts per phone and day, noting with them how much of the feeds they include."""
     envelopes = staging.message_envelopes(programme.input("messages"))
     notices = staging.status_notices(programme.input("message_statuses"))
-    syncs = union_all(
-        rows.selectExpr(f"unix_micros(extracted_at) AS {name}")
-        for name, rows in (("messages", envelopes), ("notices", notices))
-    )
-    latest = syncs.agg(*(F.max(name).alias(name) for name in syncs.columns)).first().asDict()
     notes, time_zone = table.notes(), programme.settings.time_zone
-    counted = notes.get("counted")
-    if notes.get("time_zone") != time_zone:
+    counted = tuple(_Extent(*noted) for noted in notes.get("counted", [(), ()]))
+    latest, only_added_to = zip(*map(_measure, (envelopes, notices), counted), strict=True)
+    if notes.get("time_zone") != time_zone or not all(only_added_to):
         counts = _count_phone_days(envelopes, notices, time_zone)
         table.replace(counts, counted=latest, time_zone=time_zone)
     elif counted != latest:
@@ -88,7 +100,8 @@ def refresh_message_fact(programme: Programme) -> DataFrame:
 
     Counts are kept per phone and day. Rows synced since the last refresh correct them, however old
     their day is, and only the messages that those rows touch are deduplicated again. A changed
-    profile needs no message at all: the counts are just attributed anew. A sync must land whole.
+    profile needs no message at all: the counts are just attributed anew. If the syncs that were
+    already counted have gained or lost rows, everything is counted again.
     """
     phone_days = programme.warehouse.restricted("message_phone_days", _PHONE_DAY)
     _refresh_phone_days(programme, phone_days)

@@ -13,15 +13,16 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from chalkline.checkpoints import checkpointed
 from chalkline.errors import MissingTableError
 from chalkline.operators.changes import changed_rows
 from chalkline.operators.frames import attach
 from chalkline.operators.latest import latest_per_key, version_of
-from chalkline.operators.sizing import rows_matching
+from chalkline.operators.sizing import is_large, rows_matching
 from chalkline.sources import files
 
 KEPT = "_kept"
@@ -90,7 +91,7 @@ class StoredTable:
             changes = self._scan(version, later)
             untouched = attach(rows, changes.select(*version.key), *version.key, how="anti")
             rows = untouched.unionByName(latest_per_key(changes, version.key, [_VERSION, KEPT]))
-        return _kept_rows(rows)
+        return rows.where(f"{KEPT} IS NOT FALSE").drop(KEPT, _VERSION)
 
     def replace(
         self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None, **notes: Any
@@ -107,7 +108,7 @@ class StoredTable:
         self._commit(version, rows.schema, written, notes)
         return stored
 
-    def update(self, changes: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
+    def update(self, changes: DataFrame, batch: str | None = None, **notes: Any) -> DataFrame:
         """Store or take out rows, as :data:`KEPT` says, and give the changes back as stored.
 
         Storing wins where a key has both. When ``batch`` is that of the last update, as it is when a
@@ -124,7 +125,7 @@ class StoredTable:
         return self._scan(version, list(version.folders)[-1:]).drop(_VERSION)
 
     def upsert(
-        self, rows: DataFrame, batch: int | None = None, *, instead_of: DataFrame | None = None
+        self, rows: DataFrame, batch: str | None = None, *, instead_of: DataFrame | None = None
     ) -> None:
         """Store rows by key. Keys in ``instead_of`` that get no new row are taken out."""
         changes = rows.withColumn(KEPT, F.lit(True))
@@ -204,17 +205,20 @@ class LatestTable(StoredTable):
         super().__init__(spark, path, key)
         self.newest = tuple(newest)
 
-    def merge(self, rows: DataFrame, batch: int | None = None, **notes: Any) -> DataFrame:
+    def merge(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> DataFrame:
         """Merge rows that may be repeated or stale, and give the changes that this made.
 
         A key that changed has its new row with :data:`KEPT` true and, unless it is new, the row it
-        displaced with false. Only stored rows whose key is in ``rows`` are compared.
+        displaced with false. Of a large table, only the rows whose key has arrived are compared.
         """
         columns = rows.columns
         contenders = rows.withColumn("_arrived", F.lit(True))
         version = self._current()
         if version.folders:
-            stored = self._scan_matching(version, rows.select(*self.key))
+            stored = self._scan(version, version.folders)
+            if is_large(stored):
+                contenders = checkpointed(contenders)
+                stored = rows_matching(stored, contenders.select(*self.key))
             contenders = contenders.union(stored.select(*columns, F.lit(False)))
         row, arrived = version_of(columns, self.key, self.newest), F.col("_arrived")
         winners = (
@@ -224,28 +228,23 @@ class LatestTable(StoredTable):
         )
         return self.update(self._as_changes(winners, columns), batch, **notes)
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """Read the current rows that equal some row of ``wanted`` in its columns.
-
-        The match comes first, so the rest of the table is scanned but not regrouped. That is sound for
-        any column, since a displaced row is always followed by a removal with the same values.
-        """
-        rows = self._scan_matching(self._required(), wanted)
-        return _kept_rows(latest_per_key(rows, self.key, [_VERSION, KEPT]))
+    def matching(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
+        """Give the distinct ``columns`` of the current rows that equal some row of ``wanted``."""
+        version = self._required()
+        return _still_stored(rows_matching(self._scan(version, version.folders), wanted), *columns)
 
-    def matching_around_merge(self, wanted: DataFrame) -> DataFrame:
-        """Read the :meth:`matching` rows twice in one scan, told apart by the column ``sign``.
+    def matching_around_merge(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
+        """Give :meth:`matching` twice from one scan, told apart by the column ``sign``.
 
         It is 1 for the rows as they are now, and -1 for the rows as they were before the last merge.
         """
         version = self._required()
         signs = F.expr(f"explode(if({_VERSION} = {version.number}, array(1), array(1, -1)))")
-        rows = self._scan_matching(version, wanted).withColumn("sign", signs)
-        return _kept_rows(latest_per_key(rows, [*self.key, "sign"], [_VERSION, KEPT]))
-
-    def _scan_matching(self, version: _Version, wanted: DataFrame) -> DataFrame:
-        return rows_matching(self._scan(version, version.folders), wanted)
+        rows = rows_matching(self._scan(version, version.folders), wanted)
+        return _still_stored(rows.withColumn("sign", signs), *columns, "sign")
 
 
-def _kept_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{KEPT} IS NOT FALSE").drop(KEPT, _VERSION)
+def _still_stored(written: DataFrame, *columns: Column | str) -> DataFrame:
+    """Cancel rows against their removals, which a merge writes with the very same values."""
+    copies = F.expr(f"sum(if({KEPT} IS FALSE, -1, 1)) AS _copies")
+    return written.groupBy(*columns).agg(copies).where("_copies > 0").drop("_copies")

@@ -13,6 +13,7 @@ from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
 
 _QUESTION = ("package_id", "question_key")
+_EVIDENCE = ("contact_id", *_QUESTION, "response_ts")
 
 
 def live_enrollment(
@@ -27,17 +28,17 @@ def live_enrollment(
     table = warehouse.reporting(name, ["contact_id"])
     answers = warehouse.latest(f"{name}_answers", ANSWER_KEY, NEWEST_EXTRACT)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
+    def apply(arrived: DataFrame, batch: str) -> None:
         changes = answers.merge(arrived, batch).where("contact_id IS NOT NULL")
-        days = enrollment_fact(answers.matching(changes.select("contact_id")), time_zone)
-        table.upsert(days, batch, instead_of=changes.where(f"NOT {KEPT}"))
+        activity = answers.matching(changes.select("contact_id"), "contact_id", "response_ts")
+        table.upsert(enrollment_fact(activity, time_zone), batch, instead_of=changes.where(f"NOT {KEPT}"))
 
     versions = answer_versions(answer_tuples(arrivals), through="contact_id")
-    query = start_stream(versions, warehouse.stream_checkpoint(name), apply, every, cached=True)
+    query = start_stream(versions, warehouse.stream_checkpoint(name), apply, every)
     return LiveTable(table, query)
 
 
-def _retally_questions(tallies: StoredTable, changes: DataFrame, batch: int) -> DataFrame:
+def _retally_questions(tallies: StoredTable, changes: DataFrame, batch: str) -> DataFrame:
     """Update how many answers each question has; give those that got their first or lost their last."""
     counts = changes.selectExpr(*_QUESTION, f"if({KEPT}, 1L, -1L) AS gained", "0L AS answers")
     if tallies.exists():
@@ -71,20 +72,18 @@ def live_lesson_completion(
     stored_flows = warehouse.restricted(f"{name}_flows")
     flows = stored_flows.read() if stored_flows.exists() else stored_flows.replace(classification)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
+    def apply(arrived: DataFrame, batch: str) -> None:
         changes = lesson_answers(in_curriculum(answers.merge(arrived, batch), flows))
         new_or_gone = _retally_questions(tallies, changes, batch)
-        evidence = answers.matching(changes.select("contact_id"))
+        evidence = answers.matching(changes.select("contact_id"), *_EVIDENCE)
         if table.exists() and not new_or_gone.isEmpty():
             reopened = flows.join(in_curriculum(new_or_gone, flows), list(LESSON), "semi")
             # An answer that is in both parts does no harm, since only distinct questions count.
-            evidence = evidence.union(answers.matching(reopened.select("package_id")))
+            evidence = evidence.union(answers.matching(reopened.select("package_id"), *_EVIDENCE))
         required = tallies.read().groupBy("package_id").agg(F.count("*").alias("required"))
-        states = lesson_states(
-            lesson_answers(in_curriculum(evidence, flows)), required, time_zone
-        )
+        states = lesson_states(lesson_answers(in_curriculum(evidence, flows)), required, time_zone)
         table.upsert(states, batch, instead_of=changes.where(f"NOT {KEPT}"))
 
     versions = answer_versions(answer_tuples(arrivals), through="question_key")
-    query = start_stream(versions, warehouse.stream_checkpoint(name), apply, every, cached=True)
+    query = start_stream(versions, warehouse.stream_checkpoint(name), apply, every)
     return LiveTable(table, query)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import checkpointed
+from chalkline.functions.text import surrogate_key
 from chalkline.functions.times import day_of
 from chalkline.models import messages, staging
 from chalkline.operators.frames import attach, sums, union_all
 from chalkline.reports.delivery import with_delivery_rates
 from chalkline.settings import DEFAULTS
-from chalkline.sources.store import KEPT
+from chalkline.sources.store import KEPT, LatestTable
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
 
@@ -31,7 +32,7 @@ def live_message_events(
     table = warehouse.restricted(name, ["message_id"])
     owners = checkpointed(phone_owners)
 
-    def apply(envelopes: DataFrame, batch: int) -> None:
+    def apply(envelopes: DataFrame, batch: str) -> None:
         typed = messages.typed_messages(messages.with_user_key(envelopes), time_zone)
         table.upsert(messages.message_events(messages.attributed(typed, owners)), batch)
 
@@ -75,18 +76,15 @@ def _delivery_records(message_arrivals: DataFrame, status_arrivals: DataFrame) -
     )
 
 
-def _daily_corrections(records: DataFrame, time_zone: str) -> DataFrame:
-    """Count messages by day, positively as they are now and negatively as they were before."""
+def _daily_corrections(records: LatestTable, touched: DataFrame, time_zone: str) -> DataFrame:
+    """Count the touched messages by day, positively as they are now and negatively as they were."""
+    day = F.when(F.col("feed") == "message", day_of("event_ts", time_zone)).alias("day")
     states = (
-        records.groupBy("message_id", "sign")
-        .agg(
-            F.max("is_outbound").alias("is_outbound"),
-            F.expr("max(if(feed = 'message', event_ts, NULL)) AS event_ts"),
-            *messages.delivery_state(),
-        )
-        .where("is_outbound IS NOT NULL")
-        .select("*", messages.direction(), day_of("event_ts", time_zone).alias("day"))
+        records.matching_around_merge(touched, "message_id", day, "is_outbound", "status", "has_error")
+        .groupBy("message_id", "sign")
+        .agg(F.max("day").alias("day"), F.max("is_outbound").alias("is_outbound"), *messages.delivery_state())
         .where("day IS NOT NULL")
+        .select("*", messages.direction())
     )
     return messages.count_messages(messages.with_outcomes(states), "day", "sign").selectExpr(
         "day", *(f"sign * {name} AS {name}" for name in _DAILY_COUNTS)
@@ -109,9 +107,9 @@ def live_daily_delivery(
     table = warehouse.reporting(name, ["day"])
     records = warehouse.latest(f"{name}_records", ["record", "feed"], staging.NEWEST_EVENT)
 
-    def apply(arrived: DataFrame, batch: int) -> None:
+    def apply(arrived: DataFrame, batch: str) -> None:
         touched = records.merge(arrived, batch).select("message_id").dropna()
-        counts = _daily_corrections(records.matching_around_merge(touched), time_zone)
+        counts = _daily_corrections(records, touched, time_zone)
         if table.exists():
             counts = union_all([counts, table.read()])
         days = with_delivery_rates(counts.groupBy("day").agg(*sums(*_DAILY_COUNTS)))
@@ -136,28 +134,31 @@ def live_reply_sessions(
     name = "live_reply_sessions"
     table = warehouse.reporting(name, ["id"])
     envelopes = warehouse.latest(f"{name}_messages", ["message_id"], staging.NEWEST_EVENT)
+    message_hash = surrogate_key("message_id")
     outcome = (
         F.when(F.isnull("out_ts"), "waiting")
         .when(F.col("latency_seconds") > window_seconds, "late")
         .otherwise("answered")
     )
 
-    def apply(arrived: DataFrame, batch: int) -> None:
+    def apply(arrived: DataFrame, batch: str) -> None:
         changes = envelopes.merge(arrived, batch)
         disturbed = (
             changes.where("event_ts IS NOT NULL AND user_key != ''")
             .groupBy("user_key")
             .agg(F.min("event_ts").alias("since"), F.max("event_ts").alias("until"))
         )
-        conversations = messages.typed_messages(envelopes.matching(disturbed.select("user_key")))
+        conversations = envelopes.matching(
+            disturbed.select("user_key"), "user_key", "message_id", "event_ts", messages.direction()
+        ).withColumn("id", message_hash)
         sessions = (
             attach(messages.match_replies(conversations), disturbed, "user_key")
             .where("in_ts <= until AND (out_ts IS NULL OR out_ts >= since)")
             .select("id", "in_ts", "out_ts", "latency_seconds", outcome.alias("outcome"))
         )
-        displaced = messages.typed_messages(changes.where(f"NOT {KEPT}"))
+        displaced = changes.where(f"NOT {KEPT}").withColumn("id", message_hash)
         table.upsert(sessions, batch, instead_of=displaced)
 
     addressed = messages.with_user_key(staging.message_envelopes(arrivals))
-    query = start_stream(addressed, warehouse.stream_checkpoint(name), apply, every, cached=True)
+    query = start_stream(addressed, warehouse.stream_checkpoint(name), apply, every)
     return LiveTable(table, query)

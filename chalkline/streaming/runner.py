@@ -34,28 +34,21 @@ def read_arrivals(
 
 
 def start_stream(
-    rows: DataFrame,
-    checkpoint: str,
-    apply: Callable[[DataFrame, int], None],
-    every: str | None,
-    cached: bool = False,
+    rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
     """Pass each batch to ``apply`` at an interval such as ``5 minutes``, or else drain and stop.
 
-    After a stop, Spark resumes from the checkpoint and repeats the last batch under the same number.
-    ``apply`` hands that number to every table it updates, so that none counts the batch twice. Set
-    ``cached`` for batches that are costly to compute and read more than once.
+    After a stop, Spark resumes from the checkpoint and repeats the last batch under the same name.
+    ``apply`` hands that name to every table it updates, so that none counts the batch twice.
     """
     # A stateful stream's own session has adaptive execution off, and so would not split hot keys.
     # Stacked under this empty frame, a batch is planned by the caller's session instead.
     in_callers_session = rows.sparkSession.range(0).select()
 
-    def run(stream_batch: DataFrame, number: int) -> None:
-        batch = union_all([in_callers_session, stream_batch])
-        try:
-            apply(batch.persist() if cached else batch, number)
-        finally:
-            batch.unpersist()
+    def run(batch: DataFrame, number: int) -> None:
+        # Numbers start again with a new checkpoint, which also gives the query a new id.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(union_all([in_callers_session, batch]), f"{query_id}/{number}")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

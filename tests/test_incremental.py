@@ -160,3 +160,10 @@ def test_merging_odd_captures_ends_at_the_full_registry(spark, odd_dir, tmp_path
     data.with_inputs(phone_captures=known).publish("phone_registry")
     main(["merge-captures", "--since", "2026-09-01", "--input", odd_dir, "--warehouse", str(tmp_path)])
     assert_as_defined(data.warehouse.restricted("phone_registry").read(), "phone_registry", odd_dir)
+
+
+def test_rows_added_to_a_sync_that_was_already_counted_are_not_lost(spark, tmp_path):
+    first, straggler = outbound("a", "1", T0), outbound("b", "1", T0)
+    incremental.refresh_message_fact(programme(spark, tmp_path, messages=[first]))
+    changes = incremental.refresh_message_fact(programme(spark, tmp_path, messages=[first, straggler]))
+    assert values(changes, "change", "outbound_msgs") == [("update", 2)]

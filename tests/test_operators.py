@@ -203,7 +203,7 @@ def test_changed_rows_compares_nulls_as_equal(spark):
 
 @pytest.mark.parametrize("filter_words", [1, 64, 1 << 21])
 def test_sifting_a_large_table_loses_no_match(spark, dice, monkeypatch, filter_words):
-    monkeypatch.setattr(sizing, "PREFILTER_BYTES", 0)
+    monkeypatch.setattr(sizing, "LARGE_BYTES", 0)
     monkeypatch.setattr(sizing, "_FILTER_WORDS", filter_words)
     rows = [(i, dice.choice([None, _key(dice)]), dice.choice([None, *range(40)])) for i in range(2000)]
     wanted = [(None, None), *(row[1:] for row in dice.choices(rows, k=150))]

@@ -83,7 +83,7 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregated_lookup(spark, configured
 
 
 def test_a_large_table_is_sifted_before_it_is_shuffled(large, monkeypatch):
-    monkeypatch.setattr(sizing, "PREFILTER_BYTES", 0)
+    monkeypatch.setattr(sizing, "LARGE_BYTES", 0)
     messages = large.input("messages")
     wanted = large.input("message_statuses").where("status = 'failed'").select("id")
     plan = _initial_plan(sizing.rows_matching(messages, wanted))

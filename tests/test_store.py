@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkline.checkpoints import new_work_folder
 from chalkline.errors import MissingTableError, PrivacyError
+from chalkline.operators import sizing
 from chalkline.operators.frames import run_summary
 from chalkline.sources import files, store
 from chalkline.sources.store import KEPT, LatestTable, StoredTable
@@ -65,7 +66,7 @@ def test_upserts_and_removals_survive_being_folded_together(table, pairs, monkey
         stored, removed = dice.sample(keys, 3), dice.sample(keys, 2)
         table.upsert(
             pairs(*((key, batch) for key in stored)),
-            batch,
+            str(batch),
             instead_of=pairs(*((key, None) for key in removed)),
         )
         expected = {k: v for k, v in expected.items() if k not in removed} | dict.fromkeys(stored, batch)
@@ -74,8 +75,8 @@ def test_upserts_and_removals_survive_being_folded_together(table, pairs, monkey
 
 
 def test_a_repeated_batch_is_not_applied_again(table, pairs):
-    first = table.update(pairs(("a", 1)).withColumn(KEPT, F.lit(True)), batch=0)
-    again = table.update(pairs(("a", 2)).withColumn(KEPT, F.lit(True)), batch=0)
+    first = table.update(pairs(("a", 1)).withColumn(KEPT, F.lit(True)), batch="first")
+    again = table.update(pairs(("a", 2)).withColumn(KEPT, F.lit(True)), batch="first")
     assert values(again) == values(first)
     assert values(table.read()) == [("a", 1)]
 
@@ -88,7 +89,11 @@ def test_revising_writes_only_the_differences(table, pairs):
     assert values(table.read()) == values(new)
 
 
-def test_merging_keeps_the_newest_version_and_reports_what_it_displaced(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, sizing.LARGE_BYTES], ids=["large", "small"])
+def test_merging_keeps_the_newest_version_and_reports_what_it_displaced(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(sizing, "LARGE_BYTES", limit)
+    monkeypatch.setattr(store, "SEVERAL_FOLDERS", 3)
+
     def versions(*rows):
         return run_summary(spark, rows, "k string, owner string, version int")
 
@@ -98,11 +103,15 @@ def test_merging_keeps_the_newest_version_and_reports_what_it_displaced(spark, t
     assert values(table.merge(batch)) == [("a", "ann", 1, False), ("a", "bo", 2, True)]
 
     ann = run_summary(spark, [("ann",)], "owner string")
-    assert values(table.matching(ann), "k") == [("b",)]
-    assert values(table.matching_around_merge(ann), "k", "sign") == [("a", -1), ("b", -1), ("b", 1)]
+    assert values(table.matching(ann, "k")) == [("b",)]
+    assert values(table.matching_around_merge(ann, "k")) == [("a", -1), ("b", -1), ("b", 1)]
     assert table.merge(batch).isEmpty()
     assert keyed(table.read(), "k", "owner") == {"a": "bo", "b": "ann", None: "bo"}
 
+    table.merge(versions(("a", "ann", 3), ("b", "bo", 6)))
+    assert len(table.folders()) == 2
+    assert values(table.matching_around_merge(ann, "k")) == [("a", 1), ("b", -1)]
+
 
 def test_reporting_tables_refuse_identifying_columns(spark, tmp_path, pairs):
     phones = pairs(("15550001", 1)).withColumnRenamed("k", "user_key")

@@ -10,6 +10,7 @@ from chalkline.jobs.streams import LIVE_TABLES, start_live_table
 from chalkline.plans.programme import Programme
 from chalkline.reports.enrollment import daily_enrollment
 from chalkline.settings import Settings
+from chalkline.sources.warehouse import Warehouse
 from tests.example import CURRICULUM
 from tests.results import assert_as_defined, keyed, values
 from tests.rows import T0, answer, arrow_table, at, inbound, notice, on, outbound, page, write_inputs
@@ -84,6 +85,13 @@ def test_a_batch_that_spark_repeats_is_not_counted_twice(landing):
     assert keyed(landing.catch_up("daily_delivery"), "day", "delivered_msgs") == {on("07-02"): 1}
 
 
+def test_a_stream_that_has_lost_its_checkpoint_catches_up(landing, tmp_path, monkeypatch):
+    landing.add(messages=[outbound("a", "1", T0)]).catch_up("daily_delivery")
+    monkeypatch.setattr(Warehouse, "stream_checkpoint", lambda *_: str(tmp_path / "new_checkpoint"))
+    days = landing.add(messages=[outbound("b", "1", T0)]).catch_up("daily_delivery")
+    assert values(days, "outbound_msgs") == [(2,)]
+
+
 def test_replies_are_matched_again_as_messages_arrive(landing):
     def outcomes(*messages):
         sessions = landing.add(messages=messages).catch_up("reply_sessions")
