@@ -10,9 +10,7 @@ from chalkline.plans.programme import Programme
 from chalkline.settings import DEFAULTS, Settings
 
 
-def warehouse_build(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def warehouse_build(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild all 26 chat tables from the raw exports, and list their row counts."""
     return build.build_warehouse(Programme(spark, input_dir, settings))
 
@@ -22,9 +20,7 @@ def gated_build(spark: SparkSession, input_dir: str, settings: Settings = DEFAUL
     return build.build_gated(Programme(spark, input_dir, settings))
 
 
-def data_test_suite(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def data_test_suite(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all data tests over the warehouse's tables, or over a trial build if none is named."""
     data = Programme(spark, input_dir, settings)
     if settings.warehouse_dir is None:
@@ -32,17 +28,13 @@ def data_test_suite(
     return run_summary(spark, data_tests.run_checks(data, CHAT_TABLES), data_tests.RESULT_COLUMNS)
 
 
-def kpis_daily_mart(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def kpis_daily_mart(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh the daily KPIs and their dashboard table from stored parents, and give the latter."""
     data = Programme(spark, input_dir, settings)
     return build.refresh_from(data, "daily_kpis")["kpis_daily_mart"]
 
 
-def identity_linkage_build(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def identity_linkage_build(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the phone registry, the links and the current numbers, and report their coverage."""
     return build.build_linkage(Programme(spark, input_dir, settings))
 
@@ -54,8 +46,6 @@ def keyed_upsert(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     return sync.merge_by_month(table, data.input("contacts"))
 
 
-def refresh_message_fact(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def refresh_message_fact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correct the stored daily message fact for the rows synced since, and list what changed."""
     return incremental.refresh_message_fact(Programme(spark, input_dir, settings))

@@ -50,9 +50,7 @@ def check_unique(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     )
 
 
-def check_accepted_values(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def check_accepted_values(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List directions, modules, delivery statuses and capture codes that are not on their lists."""
     data = Programme(spark, input_dir, settings)
     captures, lesson_map = data.input("phone_captures"), data.input("mini_module_map")
@@ -77,9 +75,7 @@ def check_accepted_values(
     )
 
 
-def check_orphan_references(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def check_orphan_references(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find values that the table they relate to lacks, which dashboard filters would drop unseen."""
     data = Programme(spark, input_dir, settings)
     data.share("answered_questions")
@@ -105,31 +101,23 @@ def check_orphan_references(
     )
 
 
-def check_negative_latency(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def check_negative_latency(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List sessions whose reply precedes the message that it answers."""
     return checks.negative_latencies(Programme(spark, input_dir, settings).reply_sessions)
 
 
-def check_late_replies(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def check_late_replies(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List replies that came after the reply window and so are missing from latency metrics."""
     data = Programme(spark, input_dir, settings)
     return checks.late_replies(data.reply_sessions, settings.reply_window_seconds)
 
 
-def check_unmatched_inbound(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def check_unmatched_inbound(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List learners' messages that never got a reply."""
     return checks.unmatched_inbound(Programme(spark, input_dir, settings).reply_sessions)
 
 
-def check_timestamp_parse(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def check_timestamp_parse(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List messages whose raw time cannot be read, to catch type drift upstream."""
     return checks.unreadable_times(Programme(spark, input_dir, settings).latest_messages)
 
@@ -142,42 +130,32 @@ def check_published_identifiers(
     return checks.leaked_identifiers(data.learner_places, data.plain_profiles)
 
 
-def reconcile_totals(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def reconcile_totals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare monthly outbound counts with the messages that the chat provider priced."""
     data = Programme(spark, input_dir, settings)
     control = audits.priced_messages(data.latest_statuses, settings.time_zone)
     return audits.reconcile_totals(data.phone_messages, control)
 
 
-def sync_repull_audit(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def sync_repull_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure duplication in each day's syncs, and flag the days that pulled all history again."""
     data = Programme(spark, input_dir, settings)
     return audits.sync_repull_audit({feed: data.input(feed) for feed in FEEDS}, settings.time_zone)
 
 
-def unclassified_flow_audit(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def unclassified_flow_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List flows whose answers reach no lesson, with reason and volume, so rules can be fixed."""
     data = Programme(spark, input_dir, settings)
     return audits.unclassified_flow_audit(data.answer_activity, data.package_classification)
 
 
-def unmapped_cadres(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def unmapped_cadres(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the job spellings that the cadre map does not label, with their numbers of contacts."""
     data = Programme(spark, input_dir, settings)
     return audits.unmapped_cadres(data.contact_details, data.input("cadre_map"))
 
 
-def question_catalog_audit(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def question_catalog_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List questions that lesson flows require without declaring them, or declare unanswered."""
     data = Programme(spark, input_dir, settings)
     return audits.question_catalog_audit(

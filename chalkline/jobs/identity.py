@@ -10,9 +10,7 @@ from chalkline.plans.programme import Programme
 from chalkline.settings import DEFAULTS, Settings
 
 
-def registry_backfill(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def registry_backfill(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the first phone links, made from the numbers that both systems already hold."""
     data = Programme(spark, input_dir, settings)
     links = registry.registry_backfill(data.input("programme_users"), data.plain_profiles)
@@ -33,9 +31,7 @@ def current_phone(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return current
 
 
-def resolve_identity(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def resolve_identity(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Resolve each contact to a user, by account id first and phone number second."""
     return Programme(spark, input_dir, settings).resolve_identity
 
@@ -52,17 +48,13 @@ def registry_flags(
     )
 
 
-def message_user_attribution(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def message_user_attribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attribute each message to the user who held its number when it was sent."""
     data = Programme(spark, input_dir, settings)
     return linkage.message_user_attribution(data.phone_messages, data.phone_registry)
 
 
-def identity_clusters(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def identity_clusters(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group users and contacts that shared numbers connect, to find split and merged identities."""
     data = Programme(spark, input_dir, settings)
     users = data.input("programme_users")
@@ -84,9 +76,7 @@ def facility_match(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return facilities.facility_match(data.learner_places, data.input("programme_users"))
 
 
-def cross_channel_progress(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def cross_channel_progress(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each user's lessons as done in chat, in person or both, or as outstanding."""
     data = Programme(spark, input_dir, settings)
     users, records = data.input("programme_users"), data.input("training_records")
@@ -95,18 +85,14 @@ def cross_channel_progress(
     )
 
 
-def channel_journeys(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def channel_journeys(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per user and module where training began, whether it crossed over, and how it ended."""
     data = Programme(spark, input_dir, settings)
     users, records = data.input("programme_users"), data.input("training_records")
     return journeys.channel_journeys(users, data.resolve_identity, data.lesson_completion, records)
 
 
-def facility_engagement(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def facility_engagement(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll engagement in both channels up to facilities and counties, naming nobody."""
     data = Programme(spark, input_dir, settings)
     users, records = data.input("programme_users"), data.input("training_records")
@@ -115,9 +101,7 @@ def facility_engagement(
     )
 
 
-def chat_number_gaps(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def chat_number_gaps(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show at which facilities mentees should be asked for their chat number."""
     data = Programme(spark, input_dir, settings)
     data.share("phone_registry")

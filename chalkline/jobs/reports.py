@@ -13,9 +13,7 @@ from chalkline.reports import assessments, delivery, enrollment, health, latency
 from chalkline.settings import DEFAULTS, Settings
 
 
-def headline_scorecard(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def headline_scorecard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the dashboard's headline metrics over the whole history."""
     data = Programme(spark, input_dir, settings)
     totals = count_messages(data.deliveries.where(is_outbound()))
@@ -30,9 +28,7 @@ def delivery_rates(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return delivery.delivery_rates(data.message_daily_fact, data.learner_segments)
 
 
-def delivery_error_breakdown(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def delivery_error_breakdown(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break each month's failed messages down by error code."""
     data = Programme(spark, input_dir, settings)
     return delivery.delivery_error_breakdown(data.phone_messages, data.latest_statuses)
@@ -50,17 +46,13 @@ def outage_windows(
     return delivery.outage_windows(deliveries, min_messages, min_failed_share)
 
 
-def product_health_index(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def product_health_index(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Combine message success, downtime and reply time into one score per day, week and month."""
     data = Programme(spark, input_dir, settings)
     return health.product_health_index(data.deliveries, data.phone_sessions, data.calendar)
 
 
-def latency_percentiles(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def latency_percentiles(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report exact reply-time percentiles by month and job category."""
     data = Programme(spark, input_dir, settings)
     return latency.latency_percentiles(data.session_latency, data.learner_segments)
@@ -73,9 +65,7 @@ def approx_latency_percentiles(
     return latency.approx_latency_percentiles(Programme(spark, input_dir, settings).phone_sessions)
 
 
-def enrollment_by_segment(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def enrollment_by_segment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count enrolled learners by job category, county and facility."""
     data = Programme(spark, input_dir, settings)
     return enrollment.enrollment_by_segment(data.enrollment_fact, data.dim_learner)
@@ -91,9 +81,7 @@ def enrollment_curve_by_county(
     )
 
 
-def enrollment_funnel(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def enrollment_funnel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per county how many registered learners enrol, start, finish and pass a post-test."""
     data = Programme(spark, input_dir, settings)
     return enrollment.enrollment_funnel(
@@ -101,17 +89,13 @@ def enrollment_funnel(
     )
 
 
-def cohort_retention(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def cohort_retention(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what share of each weekly enrolment cohort still answers flows in later weeks."""
     data = Programme(spark, input_dir, settings)
     return enrollment.cohort_retention(data.answer_activity, settings.time_zone)
 
 
-def approx_active_learners(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def approx_active_learners(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate daily, weekly, four-weekly and all-time active learners for every calendar day."""
     data = Programme(spark, input_dir, settings)
     answers = data.answer_activity
@@ -127,9 +111,7 @@ def lesson_completion_by_segment(
     return learning.lesson_completion_by_segment(lessons, data.learner_segments)
 
 
-def posttest_by_segment(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def posttest_by_segment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare module completion and progress across job categories, counties and facilities."""
     data = Programme(spark, input_dir, settings)
     return learning.posttest_by_segment(data.contact_module_progress, data.learner_segments)
@@ -171,24 +153,18 @@ def completion_restatements(
     return learning.completion_restatements(then.lesson_completion, now.lesson_completion)
 
 
-def question_dropoff(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def question_dropoff(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show at which question learners leave each flow, and which questions block completion."""
     return learning.question_dropoff(Programme(spark, input_dir, settings).module_questions)
 
 
-def lesson_durations(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def lesson_durations(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many days learners take from starting a lesson to finishing it."""
     data = Programme(spark, input_dir, settings)
     return learning.lesson_durations(data.lesson_completion)
 
 
-def billing_by_category(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def billing_by_category(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each month's priced and billable messages by the provider's price category."""
     data = Programme(spark, input_dir, settings)
     return delivery.billing_by_category(data.latest_statuses, settings.time_zone)

@@ -14,51 +14,37 @@ def _with_exclusions(settings: Settings) -> Settings:
     return replace(settings, apply_exclusions=True)
 
 
-def latest_contacts(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def latest_contacts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the newest raw row of each contact."""
     return Programme(spark, input_dir, settings).latest_contacts
 
 
-def latest_messages(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def latest_messages(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the newest raw row of each message."""
     return Programme(spark, input_dir, settings).latest_messages
 
 
-def latest_statuses(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def latest_statuses(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Remove redelivered status notices."""
     return Programme(spark, input_dir, settings).latest_statuses
 
 
-def latest_packages(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def latest_packages(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the most recently extracted definition of each flow."""
     return Programme(spark, input_dir, settings).latest_packages
 
 
-def latest_response_pages(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def latest_response_pages(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the most recently extracted copy of each page of answers."""
     return Programme(spark, input_dir, settings).latest_response_pages
 
 
-def contact_profile(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def contact_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flatten each contact's details into a clean profile, with job category and exclusion flag."""
     return Programme(spark, input_dir, settings).contact_profile
 
 
-def phone_directory(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def phone_directory(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each phone one contact, and show which phones are shared or excluded."""
     return Programme(spark, input_dir, settings).phone_directory
 
@@ -83,16 +69,12 @@ def reply_sessions(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return Programme(spark, input_dir, settings).reply_sessions
 
 
-def session_latency(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def session_latency(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish one row per timely reply, without phones, ordered by day."""
     return Programme(spark, input_dir, settings).publish("session_latency")
 
 
-def message_daily_fact(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def message_daily_fact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish message and delivery counts per learner and day, ordered by day."""
     return Programme(spark, input_dir, settings).publish("message_daily_fact")
 
@@ -102,9 +84,7 @@ def daily_kpis(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
     return Programme(spark, input_dir, settings).publish("daily_kpis")
 
 
-def go_live_daily_kpis(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def go_live_daily_kpis(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the daily KPIs without test accounts and struck-off contacts."""
     return daily_kpis(spark, input_dir, _with_exclusions(settings))
 
@@ -119,30 +99,22 @@ def flow_responses(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return Programme(spark, input_dir, settings).flow_responses
 
 
-def enrollment_fact(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def enrollment_fact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the day of each contact's first answer, ordered by contact."""
     return Programme(spark, input_dir, settings).publish("enrollment_fact")
 
 
-def package_classification(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def package_classification(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place each flow in a module and lesson by its title, and flag copies and trials."""
     return Programme(spark, input_dir, settings).package_classification
 
 
-def module_responses(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def module_responses(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every curriculum answer with its module and lesson."""
     return Programme(spark, input_dir, settings).module_responses
 
 
-def lesson_completion(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def lesson_completion(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each learner and lesson when it was started and whether it was finished."""
     return Programme(spark, input_dir, settings).lesson_completion
 
@@ -154,23 +126,17 @@ def learner_lesson_completion(
     return Programme(spark, input_dir, settings).publish("learner_lesson_completion")
 
 
-def contact_module_progress(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def contact_module_progress(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each learner's started and finished lessons and post-test state per module."""
     return Programme(spark, input_dir, settings).publish("contact_module_progress")
 
 
-def module_progression(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def module_progression(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish how many learners have finished how many lessons of each module."""
     return Programme(spark, input_dir, settings).publish("module_progression")
 
 
-def module_completion(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def module_completion(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each module's daily curve of starters, post-test finishers and strict finishers."""
     return Programme(spark, input_dir, settings).publish("module_completion")
 
@@ -182,9 +148,7 @@ def go_live_module_completion(
     return module_completion(spark, input_dir, _with_exclusions(settings))
 
 
-def lesson_completion_curve(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
+def lesson_completion_curve(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish every lesson's cumulative starts and completions for every day."""
     return Programme(spark, input_dir, settings).publish("lesson_completion_curve")
 
@@ -194,15 +158,11 @@ def dim_module(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
     return Programme(spark, input_dir, settings).dim_module
 
 
-def dim_date(
-    spark: SparkSession, input_dir: str, settings: Settings = _THROUGH_LATEST_SYNC
-) -> DataFrame:
+def dim_date(spark: SparkSession, input_dir: str, settings: Settings = _THROUGH_LATEST_SYNC) -> DataFrame:
     """Give the day calendar; by default it ends on the day of the latest message sync."""
     return Programme(spark, input_dir, settings).dim_date
 
 
-def dim_month(
-    spark: SparkSession, input_dir: str, settings: Settings = _THROUGH_LATEST_SYNC
-) -> DataFrame:
+def dim_month(spark: SparkSession, input_dir: str, settings: Settings = _THROUGH_LATEST_SYNC) -> DataFrame:
     """Give the month calendar; by default it ends with the month of the latest message sync."""
     return Programme(spark, input_dir, settings).dim_month

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import surrogate_key
 from chalkline.models.messages import (
+    DELIVERY_COUNTS,
     count_messages,
     is_outbound,
     latency_histogram,
@@ -14,8 +15,6 @@ from chalkline.models.messages import (
 from chalkline.operators.frames import sums, union_all
 from chalkline.operators.series import Calendar, daily_series
 
-_DELIVERY_COUNTS = ("outbound_msgs", "sent_msgs", "delivered_msgs", "failed_msgs")
-
 
 def daily_kpis(
     first_answer_days: DataFrame,
@@ -39,7 +38,7 @@ def daily_kpis(
         .where("day IS NOT NULL")
         .groupBy("day")
         .agg(
-            *sums("enrolled", *_DELIVERY_COUNTS),
+            *sums("enrolled", *DELIVERY_COUNTS),
             F.rint(latency_percentile(0.5)).alias("median_latency_seconds"),
             F.expr("count(enrolled) + count(outbound_msgs) > 0 AS is_active"),
         )
@@ -47,7 +46,7 @@ def daily_kpis(
     running = {"enrolled_cumulative": "enrolled"}
     return (
         daily_series(daily, calendar, cumulative=running, spans="is_active")
-        .fillna(0, list(_DELIVERY_COUNTS))
+        .fillna(0, list(DELIVERY_COUNTS))
         .select(
             surrogate_key("day").alias("id"),
             "day",

@@ -14,6 +14,7 @@ from chalkline.operators.frames import attach
 
 LESSON = ("module_name", "mini_module")
 LESSON_STATE_KEY = (*LESSON, "contact_id")
+QUESTION = ("package_id", "question_key")
 
 
 def lesson_answers(module_answers: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ STATUS_RANKS = {"sent": 1, "delivered": 2, "read": 3}
 _UNATTRIBUTED = "(unattributed)"
 
 MESSAGE_COUNTS = ("outbound_msgs", "inbound_msgs", "delivered_msgs", "sent_msgs", "failed_msgs")
+DELIVERY_COUNTS = ("outbound_msgs", "sent_msgs", "delivered_msgs", "failed_msgs")
 
 
 def is_outbound() -> Column:

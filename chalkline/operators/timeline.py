@@ -70,6 +70,7 @@ def scan_timeline(
         .withColumns({c: F.when(~is_summary, F.col(c)) for c in rows.columns if c != key})
     )
 
+    # The summaries of a key meet to learn what precedes them, then take that back to their slices.
     slices_before = (
         Window.partitionBy(key, F.when(~is_summary, F.col("_slice")))
         .orderBy(in_order("_slice"))

@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import clean_label
 from chalkline.models.curriculum import is_post_test
-from chalkline.models.lessons import lesson_answers
+from chalkline.models.lessons import QUESTION, lesson_answers
 from chalkline.operators.frames import attach, grouping_label
 from chalkline.operators.latest import latest_per_key
 
 # A module's opening lesson doubles as its pre-test.
 PRE_TEST_LESSON = "(?i)pre.?test|getting.started"
 
-_QUESTION = ("package_id", "question_key")
-
 
 def first_attempts(module_answers: DataFrame, pre_test_lesson: str = PRE_TEST_LESSON) -> DataFrame:
     """Give each contact's first ``answer`` to every test question, ignoring case and outer spaces.
@@ -27,7 +25,7 @@ def first_attempts(module_answers: DataFrame, pre_test_lesson: str = PRE_TEST_LE
         lesson_answers(module_answers)
         .withColumn("test", test)
         .where("test IS NOT NULL")
-        .groupBy("module_name", "test", "contact_id", *_QUESTION)
+        .groupBy("module_name", "test", "contact_id", *QUESTION)
         .agg(clean_label(F.min_by("answer_value", in_order)).alias("answer"))
     )
 
@@ -36,10 +34,10 @@ def consensus_key(attempts: DataFrame) -> DataFrame:
     """Stand in for a missing answer key with each question's most common first answer."""
     votes = (
         attempts.where("answer IS NOT NULL")
-        .groupBy(*_QUESTION, F.col("answer").alias("correct_answer"))
+        .groupBy(*QUESTION, F.col("answer").alias("correct_answer"))
         .count()
     )
-    return latest_per_key(votes, _QUESTION, ["count"]).drop("count")
+    return latest_per_key(votes, QUESTION, ["count"]).drop("count")
 
 
 def learner_scores(attempts: DataFrame, answer_key: DataFrame) -> DataFrame:
@@ -47,7 +45,7 @@ def learner_scores(attempts: DataFrame, answer_key: DataFrame) -> DataFrame:
 
     The key may accept several answers to a question. A question that it lacks is not marked.
     """
-    accepted = answer_key.groupBy(*_QUESTION).agg(
+    accepted = answer_key.groupBy(*QUESTION).agg(
         F.collect_set(clean_label("correct_answer")).alias("accepted")
     )
     is_right = F.array_contains("accepted", F.col("answer"))
@@ -57,7 +55,7 @@ def learner_scores(attempts: DataFrame, answer_key: DataFrame) -> DataFrame:
         return ratio(100 * F.count_if(asked & is_right), F.count_if(asked)).alias(f"{test}_score")
 
     return (
-        attach(attempts, accepted, *_QUESTION, how="inner")
+        attach(attempts, accepted, *QUESTION, how="inner")
         .groupBy("module_name", "contact_id")
         .agg(score("pre"), score("post"))
     )

@@ -7,12 +7,10 @@ from chalkline.functions.payloads import parse_leaf, parse_payload, payload_text
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import blank_to_null, is_filled
 from chalkline.functions.times import SECONDS_PER_HOUR, month_of, period_number
-from chalkline.models.messages import is_outbound
+from chalkline.models.messages import DELIVERY_COUNTS, is_outbound
 from chalkline.models.staging import with_event_time
 from chalkline.operators.frames import attach, grouping_label, sums
 
-_DELIVERY_COUNTS = ("outbound_msgs", "sent_msgs", "delivered_msgs", "failed_msgs")
-
 
 def with_delivery_rates(counts: DataFrame) -> DataFrame:
     """Add ``success_rate`` and ``downtime_rate`` as ratios of sums, never as means of rates."""
@@ -31,12 +29,12 @@ def delivery_rates(message_fact: DataFrame, learners: DataFrame) -> DataFrame:
         message_fact.join(learners.select("contact_id", "cadre", "county"), "contact_id", "left")
         .withColumn("month", F.trunc("day", "month"))
         .groupBy(*dimensions)
-        .agg(*sums(*_DELIVERY_COUNTS))
+        .agg(*sums(*DELIVERY_COUNTS))
     )
     return with_delivery_rates(
         finest.cube(*dimensions)
-        .agg(grouping_label(*dimensions).alias("grouped_by"), *sums(*_DELIVERY_COUNTS))
-        .selectExpr("grouped_by", *dimensions, *_DELIVERY_COUNTS)
+        .agg(grouping_label(*dimensions).alias("grouped_by"), *sums(*DELIVERY_COUNTS))
+        .selectExpr("grouped_by", *dimensions, *DELIVERY_COUNTS)
     )
 
 

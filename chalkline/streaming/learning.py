@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from chalkline.models.answers import ANSWER_KEY, answer_tuples, answer_versions, enrollment_fact
 from chalkline.models.curriculum import in_curriculum
-from chalkline.models.lessons import LESSON, LESSON_STATE_KEY, lesson_answers, lesson_states
+from chalkline.models.lessons import LESSON, LESSON_STATE_KEY, QUESTION, lesson_answers, lesson_states
 from chalkline.models.staging import NEWEST_EXTRACT
 from chalkline.operators.frames import union_all
 from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
 
-_QUESTION = ("package_id", "question_key")
-_EVIDENCE = ("contact_id", *_QUESTION, "response_ts")
+_EVIDENCE = ("contact_id", *QUESTION, "response_ts")
 
 
 def live_enrollment(
@@ -40,11 +39,11 @@ def live_enrollment(
 
 def _retally_questions(tallies: StoredTable, changes: DataFrame, batch: str) -> DataFrame:
     """Update how many answers each question has; give those that got their first or lost their last."""
-    counts = changes.selectExpr(*_QUESTION, f"if({KEPT}, 1L, -1L) AS gained", "0L AS answers")
+    counts = changes.selectExpr(*QUESTION, f"if({KEPT}, 1L, -1L) AS gained", "0L AS answers")
     if tallies.exists():
         counts = union_all([counts, tallies.read().drop("gained")])
     retallied = (
-        counts.groupBy(*_QUESTION)
+        counts.groupBy(*QUESTION)
         .agg(F.expr("sum(answers) + sum(gained) AS answers"), F.expr("sum(gained) AS gained"))
         .where("gained != 0")
     )
@@ -68,7 +67,7 @@ def live_lesson_completion(
     name = "live_lesson_completion"
     table = warehouse.reporting(name, LESSON_STATE_KEY)
     answers = warehouse.latest(f"{name}_answers", ANSWER_KEY, NEWEST_EXTRACT)
-    tallies = warehouse.restricted(f"{name}_questions", _QUESTION)
+    tallies = warehouse.restricted(f"{name}_questions", QUESTION)
     stored_flows = warehouse.restricted(f"{name}_flows")
     flows = stored_flows.read() if stored_flows.exists() else stored_flows.replace(classification)
 

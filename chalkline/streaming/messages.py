@@ -14,7 +14,7 @@ from chalkline.sources.store import KEPT, LatestTable
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
 
-_DAILY_COUNTS = ("inbound_msgs", "outbound_msgs", "sent_msgs", "delivered_msgs", "failed_msgs")
+_DAILY_COUNTS = ("inbound_msgs", *messages.DELIVERY_COUNTS)
 
 
 def live_message_events(
