@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.batches import as_lists, as_strings, list_sizes, offsets, slices, string_bytes, text_slices
-from chalkline.llm.frames import id_and_text
+from chalkline.llm.frames import id_and_text, use_small_batches
 from chalkline.llm.vocabulary import concatenated, encode_strings, load_vocabulary
 
 # A word is a run of letters with the space before it, or else reaches up to the next white space. Each cut is
@@ -45,6 +45,7 @@ def encode(
     drawn texts. Neither number changes a result. Null and empty texts have no ids. Rows with a null or
     repeated id are each encoded by their own text.
     """
+    use_small_batches(docs)
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(load_vocabulary(tokenizer_file))
     texts = id_and_text(docs, id_column, text_column)
@@ -66,7 +67,9 @@ def encode(
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     outlines = split.select("doc_id", "key", "version", _outline(common).alias("outline"))
-    return outlines.join(rare_ids, ["key", "version"], "left").select("doc_id", _filled(common).alias("ids"))
+    # The rare ids grow with the corpus, whatever Spark estimates, so they must not be broadcast.
+    joined = outlines.join(rare_ids.hint("merge"), ["key", "version"], "left")
+    return joined.select("doc_id", _filled(common).alias("ids"))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_column: str = "ids") -> DataFrame:

@@ -9,6 +9,16 @@ from chalkline.operators.frames import attach
 BROADCAST_KEYS = 2_000_000
 
 
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session send Python at most 8 MB at a time, unless it has a limit of its own.
+
+    Spark's default lets a batch of long documents grow so large that a few workers exhaust an executor.
+    """
+    setting, conf = "spark.sql.execution.arrow.maxBytesPerBatch", rows.sparkSession.conf
+    if conf.get(setting, None) is None:
+        conf.set(setting, 8 << 20)
+
+
 def whole_text(column: str) -> Column:
     """Read a column as valid text, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

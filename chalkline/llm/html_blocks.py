@@ -56,6 +56,7 @@ class Element:
     path: int = 0
     in_article: bool = False
     is_frame: bool = False
+    children: int = 0
 
 
 @dataclass
@@ -124,7 +125,9 @@ class _BlockReader(HTMLParser):
     def end_block(self):
         """Turn the text since the last block-level tag into a block."""
         if text := " ".join("".join(part or " " for part in self._parts).split()):
-            self.blocks.append(Block(self._stack[-1][1], text, self._link_chars))
+            element = self._stack[-1][1]
+            element.children += 1
+            self.blocks.append(Block(element, text, self._link_chars))
         self._parts, self._link_chars = [], 0
 
     def _break_line(self):
@@ -149,6 +152,7 @@ class _BlockReader(HTMLParser):
             in_article = element.in_article or tag in ("article", "main") or attributes.get("role") == "main"
             is_site_header = "header" in {tag, *names} and not in_article
             is_frame = tag == "form" or is_site_header or bool(names & _FRAME_NAMES)
+            element.children += 1
             element = Element(tag, element, path, in_article, is_frame)
             self.elements.append(element)
         self._depths[tag].append(len(self._stack))

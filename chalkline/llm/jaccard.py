@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chalkline.checkpoints import checkpointed
 from chalkline.llm.batches import as_lists, chain, hash_strings, index_words, offsets, text_slices
 from chalkline.llm.divide_skip import InvertedLists
-from chalkline.llm.frames import broadcast_if_few, id_and_text, part_counts, tiled
+from chalkline.llm.frames import broadcast_if_few, id_and_text, part_counts, tiled, use_small_batches
 from chalkline.llm.linking import exact_threshold, rare_prefixes, slack, strays, text_digest, with_groups
 from chalkline.operators.components import connected_components
 from chalkline.operators.frames import attach
@@ -100,6 +100,7 @@ def similar_pairs(
 
 
 def _route(texts: DataFrame, threshold: Fraction, width: int) -> _Routed:
+    use_small_batches(texts)
     texts = texts.where("doc_id IS NOT NULL").withColumn("digest", text_digest(F.col("text")))
     documents = checkpointed(
         texts.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.count("*").alias("n_rows"))

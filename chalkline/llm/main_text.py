@@ -46,15 +46,20 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4, html_column: str
 def main_text(html: str, threshold: float) -> str:
     """Select the content blocks of one page and join them."""
     elements, blocks = read_blocks(html)
-    blocks = _outside_frames(elements, blocks)
+    blocks, containers = _outside_frames(elements, blocks), _containers(elements)
     by_path = defaultdict(list)
     for block in blocks:
-        by_path[block.element.path].append(block)
-    fused = {path: _fused_ratios(members) for path, members in by_path.items()}
-    blocks = [block for block in blocks if fused[block.element.path] > 0]
-    scores = _smoothed(elements, blocks, [fused[block.element.path] for block in blocks])
+        by_path[_path(block)].append(block)
+    fused = {path: _fused_ratios(members, containers) for path, members in by_path.items()}
+    blocks = [block for block in blocks if fused[_path(block)] > 0 or block.element.tag == "h1"]
+    scores = _smoothed(containers, blocks, [fused[_path(block)] for block in blocks])
     least = threshold * max(scores, default=0)
-    return "\n\n".join(block.text for block, score in zip(blocks, scores, strict=True) if score >= least)
+    return "\n\n".join(block.text for block, score in zip(blocks, scores, strict=True) if 0 < score >= least)
+
+
+def _path(block: Block) -> tuple[int, bool]:
+    """Give a block's path, which ends in a link if most of the block does and it is no paragraph."""
+    return block.element.path, block.element.tag != "p" and 2 * block.link_chars >= len(block.text)
 
 
 def _outside_frames(elements: list[Element], blocks: list[Block]) -> list[Block]:
@@ -83,31 +88,34 @@ def _outside_frames(elements: list[Element], blocks: list[Block]) -> list[Block]
     return [block for block in blocks if block.element not in framed]
 
 
-def _container(element: Element) -> Element:
-    """Find the layout element whose running text an element is part of."""
-    while element.tag in _PROSE or _is_article_part(element):
-        element = element.parent
-    return element
+def _containers(elements: list[Element]) -> dict[Element, Element]:
+    """Find for each element, in page order, the layout element whose running text it is part of."""
+    containers = {}
+    for element in elements:
+        is_wrapping = element.tag == "div" and element.children == 1
+        is_inside = element.tag in _PROSE or is_wrapping or _is_article_part(element)
+        containers[element] = containers[element.parent] if is_inside else element
+    return containers
 
 
 def _is_article_part(element: Element) -> bool:
     return element.tag == "section" and element.parent.tag in ("article", "section") and element.in_article
 
 
-def _fused_ratios(blocks: list[Block]) -> float:
+def _fused_ratios(blocks: list[Block], containers: dict[Element, Element]) -> float:
     """Fuse a path's text and punctuation, per block and per container. A path of links scores 0."""
     links = sum(block.link_chars for block in blocks)
     chars = sum(len(block.text) for block in blocks) - links
     if chars <= links:
         return 0.0
     marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    # Counting one block more keeps a lone long notice below a run of paragraphs.
-    places = (len(blocks) + 1, len({_container(block.element) for block in blocks}))
+    # One block more keeps a lone notice below a run of paragraphs. Squaring does so for teasers and comments.
+    places = (len(blocks) + 1, len({containers[block.element] for block in blocks}) ** 2)
     fused = geometric_mean([amount / count for amount in (chars, marks) for count in places])
     return fused if blocks[0].element.in_article else fused * _OUTSIDE_ARTICLE_WEIGHT
 
 
-def _smoothed(elements: list[Element], blocks: list[Block], scores: list[float]) -> list[float]:
+def _smoothed(containers: dict[Element, Element], blocks: list[Block], scores: list[float]) -> list[float]:
     """Let short blocks borrow from neighbouring paths.
 
     Lists, quotes and tables borrow from the running text that they stand in, less at each level of nesting.
@@ -115,16 +123,16 @@ def _smoothed(elements: list[Element], blocks: list[Block], scores: list[float])
     """
     around = defaultdict(float)
     for block, score in zip(blocks, scores, strict=True):
-        container = _container(block.element)
+        container = containers[block.element]
         around[container] = max(around[container], score)
-    for element in elements:
+    for element in containers:
         if element.tag in _WITHIN_PROSE or _is_article_part(element):
             around[element] = max(around[element], _NEIGHBOUR_WEIGHT * around[element.parent])
     ahead, smoothed = defaultdict(float), []
     for block, score in zip(reversed(blocks), reversed(scores), strict=True):
         element = block.element
         if element.tag in HEADINGS:
-            container = _container(element)
+            container = containers[element]
             borrowed = _NEIGHBOUR_WEIGHT * ahead[container.parent if container.tag == "header" else container]
         else:
             borrowed = around[element]

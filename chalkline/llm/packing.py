@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.batches import as_lists, list_sizes, offsets, ranges
-from chalkline.llm.frames import id_and_text
+from chalkline.llm.frames import id_and_text, use_small_batches
 from chalkline.llm.vocabulary import encode_strings, load_vocabulary
 
 _PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
@@ -42,6 +42,7 @@ def pack(
     Sequence ids are unique but not consecutive. Rows with a null or repeated id are each packed. Pieces of
     equal length are placed in an order that ``seed`` decides. Larger ``group_bytes`` leave less padding.
     """
+    use_small_batches(docs)
     vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
     texts = id_and_text(docs, id_column, text_column)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1

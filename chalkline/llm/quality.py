@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.batches import as_lists, chain, hash_strings, index_words, list_sizes, string_bytes, text_slices
-from chalkline.llm.frames import id_and_text, whole_text
+from chalkline.llm.frames import id_and_text, use_small_batches, whole_text
 from chalkline.llm.training import SampleBound, labelled_sample, minimize, sigmoid
 
 # A word's shape is the set of these kinds of characters in it; all other bytes are one more kind.
@@ -83,6 +83,7 @@ def score_quality(
     scored as texts without words, and equal texts get equal scores. A model that has seen fewer than two
     grades cannot tell texts apart: it selects all, and expects the one grade that it knows or null.
     """
+    use_small_batches(docs)
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     @F.arrow_udf("double")

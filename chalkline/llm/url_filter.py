@@ -82,7 +82,12 @@ def fit_templates(
 
     def with_purity(counts: DataFrame, prior: Column) -> DataFrame:
         purity = (F.col("unwanted") + smoothing * prior) / (F.col("labelled") + smoothing)
-        return checkpointed(counts.select("host", "template", "labelled", "unwanted", purity.alias("purity")))
+        shares = purity.alias("purity"), prior.alias("prior")
+        return checkpointed(counts.select("host", "template", "labelled", "unwanted", *shares))
+
+    # A node is smoothed towards the rest of its parent, so that its own pages do not count at every level.
+    others_unwanted, others = (F.col(f"above.{name}") - F.col(name) for name in ("unwanted", "labelled"))
+    rest_of_parent = (others_unwanted + smoothing * F.col("above.prior")) / (others + smoothing)
 
     hosts = paths.groupBy("host", "template").agg(*sums("labelled", "unwanted"))
     templates, branches = [with_purity(hosts, F.lit(unwanted / max(labelled, 1)))], []
@@ -91,8 +96,8 @@ def fit_templates(
         branches.append(checkpointed(_own_branches(paths, min_support, min_z)))
         paths = checkpointed(_follow(paths, branches[-1]))
         nodes = paths.groupBy("host", "parent", "template").agg(*sums("labelled", "unwanted"))
-        parents = templates[-1].selectExpr("host", "template AS parent", "purity AS prior")
-        templates.append(with_purity(attach(nodes, parents, "host", "parent"), F.col("prior")))
+        parents = templates[-1].selectExpr("host", "template AS parent", "struct(labelled, unwanted, prior) AS above")
+        templates.append(with_purity(attach(nodes, parents, "host", "parent"), rest_of_parent))
     return TemplateTree(templates, branches)
 
 
