@@ -107,7 +107,9 @@ def _word_ids(vocabulary: Broadcast) -> Column:
     return word_ids("word")
 
 
-def _common_word_table(texts: DataFrame, vocabulary: Broadcast, size: int, sample_bytes: int) -> dict[str, pa.Array]:
+def _common_word_table(
+    texts: DataFrame, vocabulary: Broadcast, size: int, sample_bytes: int
+) -> dict[str, pa.Array]:
     """Tabulate the ``word`` and ``ids`` of short words that recur in a sample, commonest first."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     table = (
@@ -126,11 +128,12 @@ def _common_word_table(texts: DataFrame, vocabulary: Broadcast, size: int, sampl
 
 
 def _looked_up(lists: pa.Array, common: Broadcast) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Give runs of documents as their words, each one's row in the common table from 1 or else 0, and offsets."""
+    """Give runs of documents as their words, each one's row in the common table or else 0, and offsets."""
     sizes = list_sizes(lists)
     for run in slices(sizes, _WORDS_PER_SLICE):
         words = lists[run].flatten()
-        yield words, pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1, offsets(sizes[run])
+        rows = pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1
+        yield words, rows, offsets(sizes[run])
 
 
 def _rare_words(common: Broadcast) -> Column:
@@ -173,7 +176,10 @@ def _filled(common: Broadcast) -> Column:
     def filled(outlines: pa.Array, rare_ids: pa.Array) -> pa.Array:
         decompress, common_ids, parts = zstandard.ZstdDecompressor().decompress, common.value["ids"], []
         for run in slices(pc.binary_length(outlines).to_numpy()):
-            planes = [np.frombuffer(decompress(outline), np.uint8).reshape(4, -1) for outline in outlines[run].to_pylist()]
+            planes = [
+                np.frombuffer(decompress(outline), np.uint8).reshape(4, -1)
+                for outline in outlines[run].to_pylist()
+            ]
             rows = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4")
             table = pa.concat_arrays([common_ids, rare_ids[run].flatten().cast(common_ids.type)])
             ids = table.take(np.where(rows > 0, rows, len(common_ids) + np.cumsum(rows == 0)) - 1)

@@ -25,7 +25,9 @@ class InvertedLists:
     def __init__(self, sets: pa.Array):
         self.sizes = list_sizes(sets)
         owner = np.repeat(np.arange(len(sets)), self.sizes)
-        _, self._list_of, self._lengths = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        _, self._list_of, self._lengths = np.unique(
+            sets.flatten().to_numpy(), return_inverse=True, return_counts=True
+        )
         self._set_starts, self._list_starts = offsets(self.sizes), offsets(self._lengths)
         # All lists lie end to end in one sorted array, as list number and set number.
         self._entries = np.sort(self._list_of << 32 | owner)
@@ -49,7 +51,8 @@ class InvertedLists:
         found, counts = np.array(merged, np.int64).reshape(-1, 2).T
 
         wanted = long[:, None] << 32 | found
-        counts += (self._entries.take(np.searchsorted(self._entries, wanted), mode="clip") == wanted).sum(axis=0)
+        nearest = self._entries.take(np.searchsorted(self._entries, wanted), mode="clip")
+        counts += (nearest == wanted).sum(axis=0)
         return found[counts >= least], counts[counts >= least]
 
 

@@ -126,7 +126,10 @@ def _route(texts: DataFrame, threshold: Fraction, width: int) -> _Routed:
 
     sized = classes.join(sets.selectExpr("id", "size(tokens) AS counted"), "id", "left")
     documents = attach(documents, sized, "digest").selectExpr(
-        "doc_id", "n_rows", "bigint(coalesce(size, counted)) AS n_shingles", "if(counted = 0, doc_id, id) AS id"
+        "doc_id",
+        "n_rows",
+        "bigint(coalesce(size, counted)) AS n_shingles",
+        "if(counted = 0, doc_id, id) AS id",
     )
     return _Routed(documents, sets, checkpointed(cells.distinct()))
 
@@ -152,7 +155,7 @@ def _unlinkable(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
 
 
 def _shingles(width: int, share: Fraction) -> Column:
-    """Give the ``size`` of the text's set, and those of its ``tokens`` that lie in a share of the hash range."""
+    """Give the ``size`` of the text's set, and its ``tokens`` that lie in a share of the hash range."""
     highest = np.uint64(share * (1 << 64) // 1 - 1)
 
     @F.arrow_udf("struct<size: int, tokens: array<long>>")

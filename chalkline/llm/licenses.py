@@ -66,7 +66,9 @@ _SCAN = """struct<n_words: long, notices: array<struct<
     word: long, phrase: string, label: string, edits: int, similarity: double, start: long, end: long>>>"""
 
 
-def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, text_column: str = "text") -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, notices: Sequence[Notice] = NOTICES, text_column: str = "text"
+) -> DataFrame:
     """Add ``n_words`` and ``notices``, every place where a notice stands with at most its allowed edits.
 
     Words are runs of ASCII letters, digits and non-ASCII characters. They are compared with A-Z lower-cased

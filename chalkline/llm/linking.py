@@ -79,7 +79,9 @@ def keep_one_of_each(
     kept = docs.join(broadcast_if_few(ids), id_column, "anti")
     repeated = doubled.where("doc_id = component_id").select(F.col("doc_id").alias(id_column))
     if not repeated.isEmpty():
-        first = F.min_by(F.struct("*"), F.struct(text_digest(whole_text(text_column)), F.to_json(F.struct("*"))))
+        first = F.min_by(
+            F.struct("*"), F.struct(text_digest(whole_text(text_column)), F.to_json(F.struct("*")))
+        )
         rows = docs.join(repeated, id_column, "semi").groupBy(id_column).agg(first.alias("row"))
         kept = kept.union(rows.select("row.*"))
     return kept.select(*(f"`{name}`" for name in docs.columns))

@@ -21,7 +21,9 @@ from chalkline.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 _PUNCTUATION = re.compile("[.,;:!?،؛؟।。、，；：！？]")
 # Tags that structure running text, and those that may stand inside it, as opposed to laying out a page.
 _PROSE = HEADINGS | {"blockquote", "dd", "dl", "dt", "hgroup", "li", "ol", "p", "pre", "ul"}
-_WITHIN_PROSE = _PROSE | {"caption", "figcaption", "figure", "table", "tbody", "td", "tfoot", "th", "thead", "tr"}
+_WITHIN_PROSE = _PROSE | {
+    "caption", "figcaption", "figure", "table", "tbody", "td", "tfoot", "th", "thead", "tr"
+}
 
 _NEIGHBOUR_WEIGHT = 0.9
 _OUTSIDE_ARTICLE_WEIGHT = 0.2

@@ -26,7 +26,9 @@ class HashTables:
     probes: int
 
     @classmethod
-    def random(cls, dimension: int, tables: int, hashes: int, width: float, probes: int, seed: int) -> "HashTables":
+    def random(
+        cls, dimension: int, tables: int, hashes: int, width: float, probes: int, seed: int
+    ) -> "HashTables":
         """Draw ``hashes`` Gaussian directions for each table."""
         generator = np.random.default_rng(seed)
         return cls(

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by Euclidean distance, through multiprobe hashing.
 
 Buckets are spread over shards by their keys. A row goes to the shards of its buckets and a query to those of
-its probes. There the candidates of all tables are merged and ranked by exact distance, and only the best leave
+its probes. There the candidates of all tables are merged and ranked by exact distance; only the best leave
 the task. Shards are cut into tiles of bounded size, so a crowded bucket is searched in full by many tasks.
 """
 
@@ -40,13 +40,13 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """Give the ``k`` nearest other rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``distance``.
+    """Give each query's ``k`` nearest other rows found: ``query_id``, ``rank``, ``vec_id``, ``distance``.
 
     Distances are exact, in double precision, and ties go to the smaller id. The slot width and the number of
     probes are the smallest that reach ``target_recall`` against brute force for ``trial_rows`` random rows.
     A query whose probes hold fewer than ``k`` rows is compared with all.
 
-    Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite component or
+    Rows take no part if their id is null, or their vector is null, zero, has a null or non-finite value or
     another length than most. Of rows that repeat an id, the one with the smallest vector counts.
     """
     rows = _usable(vectors, is_query, id_column, vector_column)
@@ -92,13 +92,19 @@ def _usable(vectors: DataFrame, is_query: Column, id_column: str, vector_column:
     rows = (
         vectors.select(F.col(id_column).cast("long"), F.col(vector_column), is_query)
         .toDF("id", "vector", "is_query")
-        .where("id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))")
+        .where(
+            "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
+        )
     )
     size = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
     return checkpointed(
         rows.where(F.size("vector") == size)
         .groupBy("id")
-        .agg(F.min("vector").alias("vector"), F.lit(size).alias("size"), F.bool_or("is_query").alias("is_query"))
+        .agg(
+            F.min("vector").alias("vector"),
+            F.lit(size).alias("size"),
+            F.bool_or("is_query").alias("is_query"),
+        )
     )
 
 
@@ -112,7 +118,9 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _tuned(truth: pa.Table, target_recall: float, tables: int, hashes: int, max_probes: int, seed: int) -> HashTables:
+def _tuned(
+    truth: pa.Table, target_recall: float, tables: int, hashes: int, max_probes: int, seed: int
+) -> HashTables:
     """Widen the slots until the probes reach enough of the true neighbours, then drop the probes to spare."""
     _, first, query = np.unique(truth["query_id"].to_numpy(), return_index=True, return_inverse=True)
     queries, neighbours = _matrix(truth["vector"])[first], _matrix(truth["neighbour"])
@@ -120,14 +128,17 @@ def _tuned(truth: pa.Table, target_recall: float, tables: int, hashes: int, max_
     width = np.median(distances[distances > 0]) / 2 if distances.any() else np.abs(queries).mean()
     index = HashTables.random(queries.shape[1], tables, hashes, float(width), max_probes, seed)
     while True:
-        is_hit = (index.probe_order(queries)[query, :, None] == index.buckets(neighbours)[:, None]).any(axis=-1)
+        probed, homes = index.probe_order(queries)[query], index.buckets(neighbours)
+        is_hit = (probed[:, :, None] == homes[:, None]).any(axis=-1)
         is_enough = np.logical_or.accumulate(is_hit, axis=1).mean(axis=0) >= min(target_recall, 1)
         if is_enough.any():
             return replace(index, probes=max(tables, int(is_enough.argmax()) + 1))
         index = replace(index, width=index.width * _WIDENING)
 
 
-def _search(queries: DataFrame, rows: DataFrame, k: int, index: HashTables | None, tile_values: int) -> DataFrame:
+def _search(
+    queries: DataFrame, rows: DataFrame, k: int, index: HashTables | None, tile_values: int
+) -> DataFrame:
     """Rank the rows that share a key with each query. Without an index, all have the same key."""
     if index is None:
         columns = ("id", "size", "vector", "0L AS cell", "array(0L) AS keys")
@@ -163,7 +174,8 @@ def _sharded(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], shard
                 distinct, counts = np.unique(places, return_counts=True)
                 listed = as_lists(keys.ravel()[np.argsort(places, kind="stable")], counts)
                 repeated = batch[run].take(distinct // shards)
-                yield repeated.append_column("cell", pa.array(distinct % shards)).append_column("keys", listed)
+                in_cell = repeated.append_column("cell", pa.array(distinct % shards))
+                yield in_cell.append_column("keys", listed)
 
     rows = rows.select("id", "size", "vector")
     return rows.mapInArrow(deal, f"{rows.schema.toDDL()}, cell long, keys array<long>")
@@ -178,11 +190,17 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         vectors, keys = _matrix(rows["vector"]), pc.list_flatten(rows["keys"]).to_numpy()
         by_key = np.argsort(keys)
         keys, holder = keys[by_key], np.repeat(np.arange(len(rows)), list_sizes(rows["keys"]))[by_key]
-        for query_id, vector, probes in zip(queries["id"].to_numpy(), _matrix(queries["vector"]), queries["keys"], strict=True):
-            starts, ends = (np.searchsorted(keys, probes.values.to_numpy(), side) for side in ("left", "right"))
+        for query_id, vector, probes in zip(
+            queries["id"].to_numpy(), _matrix(queries["vector"]), queries["keys"], strict=True
+        ):
+            starts, ends = (
+                np.searchsorted(keys, probes.values.to_numpy(), side) for side in ("left", "right")
+            )
             candidates = np.flatnonzero(np.bincount(holder[ranges(starts, ends - starts)]))
             candidates = candidates[ids[candidates] != query_id]
             distances = np.sqrt(np.square(vectors[candidates] - vector).sum(axis=1))
             best = np.argsort(distances, kind="stable")[:k]
             results.append((np.full(len(best), query_id), ids[candidates[best]], distances[best]))
-    return pa.table([np.concatenate(column) for column in zip(*results, strict=True)], ["query_id", "vec_id", "distance"])
+    return pa.table(
+        [np.concatenate(column) for column in zip(*results, strict=True)], ["query_id", "vec_id", "distance"]
+    )

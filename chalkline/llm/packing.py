@@ -18,7 +18,9 @@ from chalkline.llm.batches import as_lists, list_sizes, offsets, ranges
 from chalkline.llm.frames import id_and_text, use_small_batches
 from chalkline.llm.vocabulary import encode_strings, load_vocabulary
 
-_PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+_PIECES = (
+    "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+)
 # What a row weighs beside its text, so that groups of empty documents are bounded too.
 _ROW_BYTES = 64
 
@@ -113,7 +115,9 @@ def _groups(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[tuple
         yield current, pa.concat_batches(held)
 
 
-def _packed(doc_ids: pa.Array, ids: pa.Array, end_id: int, capacity: int, first_sequence: int) -> pa.RecordBatch:
+def _packed(
+    doc_ids: pa.Array, ids: pa.Array, end_id: int, capacity: int, first_sequence: int
+) -> pa.RecordBatch:
     """Cut the documents of one group into pieces and place those."""
     doc_tokens = list_sizes(ids) + 1
     tokens = np.insert(ids.flatten().to_numpy(), offsets(doc_tokens - 1)[1:], end_id)

@@ -14,14 +14,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.batches import as_lists, chain, hash_strings, index_words, list_sizes, string_bytes, text_slices
+from chalkline.llm.batches import (
+    as_lists,
+    chain,
+    hash_strings,
+    index_words,
+    list_sizes,
+    string_bytes,
+    text_slices,
+)
 from chalkline.llm.frames import id_and_text, use_small_batches, whole_text
 from chalkline.llm.training import SampleBound, labelled_sample, minimize, sigmoid
 
 # A word's shape is the set of these kinds of characters in it; all other bytes are one more kind.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation)
 _KIND_BITS = np.array(
-    [1 << next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS)) for byte in range(256)],
+    [
+        1 << next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS))
+        for byte in range(256)
+    ],
     np.uint64,
 )
 
@@ -51,7 +62,9 @@ def fit_quality(
     Features are hashed into ``slots`` weights, which ``penalty`` shrinks. Every grade weighs the same in
     all, so that a rare one is learnt too. Null ratings are ignored, and of several the highest counts.
     """
-    labels = ratings.select(F.col(id_column).alias("doc_id"), F.col(grade_column).cast("double").alias("label"))
+    labels = ratings.select(
+        F.col(id_column).alias("doc_id"), F.col(grade_column).cast("double").alias("label")
+    )
     sample = labelled_sample(id_and_text(docs, id_column, text_column), labels, bound)
 
     @F.arrow_udf("array<struct<slot: int, value: float>>")
@@ -59,7 +72,9 @@ def fit_quality(
         parts = []
         for some in text_slices(texts):
             row, slot, value = _features(some, slots)
-            pairs = pa.StructArray.from_arrays([slot.astype(np.int32), value.astype(np.float32)], ["slot", "value"])
+            pairs = pa.StructArray.from_arrays(
+                [slot.astype(np.int32), value.astype(np.float32)], ["slot", "value"]
+            )
             parts.append(as_lists(pairs.take(np.argsort(row, kind="stable")), np.bincount(row)))
         return pa.concat_arrays(parts)
 
@@ -67,7 +82,9 @@ def fit_quality(
     grades, ranks = np.unique(table["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.zeros(slots))
-    return QualityModel(grades, *_fit_cumulative_link(table["features"].combine_chunks(), ranks, slots, penalty))
+    return QualityModel(
+        grades, *_fit_cumulative_link(table["features"].combine_chunks(), ranks, slots, penalty)
+    )
 
 
 def score_quality(
@@ -89,14 +106,18 @@ def score_quality(
     @F.arrow_udf("double")
     def latent_score(texts: pa.Array) -> pa.Array:
         features = (_features(some, len(weights.value)) for some in text_slices(texts))
-        return pa.array(np.concatenate([np.bincount(row, weights.value[slot] * value) for row, slot, value in features]))
+        return pa.array(
+            np.concatenate([np.bincount(row, weights.value[slot] * value) for row, slot, value in features])
+        )
 
     score, grades = latent_score(whole_text(text_column)), model.grades.tolist()
     above = [1 / (1 + F.exp(threshold - score)) for threshold in model.thresholds.tolist()]
     steps = (step * chance for step, chance in zip(np.diff(grades).tolist(), above, strict=True))
     expected = sum(steps, F.lit(grades[0] if grades else None).cast("double"))
     tail = [F.lit(1.0), *above, F.lit(0.0)][np.searchsorted(grades, min_grade) if above else 0]
-    return docs.withColumns({"expected_grade": expected, "tail_probability": tail, "selected": tail >= min_probability})
+    return docs.withColumns(
+        {"expected_grade": expected, "tail_probability": tail, "selected": tail >= min_probability}
+    )
 
 
 def _features(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,7 +173,9 @@ def _fit_cumulative_link(
         low, high = edges[ranks] - score, edges[ranks + 1] - score
         loss = np.logaddexp(0, -high) + np.logaddexp(0, low) - np.log(-np.expm1(low - high))
         narrowness = np.exp(low - high) / -np.expm1(low - high)
-        by_low, by_high = importance * (sigmoid(low) + narrowness), -importance * (sigmoid(-high) + narrowness)
+        by_low, by_high = importance * (sigmoid(low) + narrowness), -importance * (
+            sigmoid(-high) + narrowness
+        )
         by_edge = np.bincount(ranks, by_low)[1:] + np.bincount(ranks, by_high)[:-1]
         by_gap = np.cumsum(by_edge[::-1])[::-1] * [1, *np.exp(point[1:cuts])]
         by_weight = penalty * weights - np.bincount(slot, np.repeat(by_low + by_high, sizes) * value)

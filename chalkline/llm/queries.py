@@ -92,9 +92,11 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict: a rule's, or else that of templates learnt from what the fetched pages mention."""
+    """Every page's verdict: a rule's, or else that of templates learnt from what fetched pages mention."""
     pages = read_table(spark, folder, "pages")
-    judged = filter_urls(pages.select("page_id", "url"), fit_templates(pages, mentions_terms("html")), URL_RULES)
+    judged = filter_urls(
+        pages.select("page_id", "url"), fit_templates(pages, mentions_terms("html")), URL_RULES
+    )
     return judged.drop("url")
 
 
@@ -108,7 +110,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, from models of two thirds of the labels."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~_is_held_out())))
-    return scored.select("doc_id", _is_held_out(), "score", F.col("is_toxic").cast("int").alias("predicted"), "log_ratio")
+    return scored.select(
+        "doc_id", _is_held_out(), "score", F.col("is_toxic").cast("int").alias("predicted"), "log_ratio"
+    )
 
 
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +121,7 @@ def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 ids, with a checksum in place of its ids."""
+    """Where each piece of each document lies in sequences of 1,024 ids, with a checksum for its ids."""
     return with_checksums(pack(read_table(spark, folder, "documents"), default_tokenizer_file())).drop("ids")
 
 

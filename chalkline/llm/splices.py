@@ -63,7 +63,9 @@ def _with_ranges(texts: DataFrame) -> DataFrame:
     ranged = placed.withColumn("range", _cuts_below(F.col("place"), cuts))
     tops = ranged.groupBy("range").agg(F.max("place").alias("place"))
     ascending = Window.orderBy("range")
-    hosts = tops.select("place", F.coalesce(F.lead("range").over(ascending), F.min("range").over(ascending)).alias("host"))
+    hosts = tops.select(
+        "place", F.coalesce(F.lead("range").over(ascending), F.min("range").over(ascending)).alias("host")
+    )
     return (
         ranged.join(F.broadcast(hosts), "place", "left")
         .selectExpr("doc_id", "text", "place", "stack(2, range, false, host, true) AS (range, is_guest)")
@@ -76,5 +78,7 @@ def _cuts_below(value: Column, cuts: list[int]) -> Column:
     table = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})").cast("array<long>")
     steps = F.array(*(F.lit(1 << power) for power in range(len(cuts).bit_length(), -1, -1)))
     return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) < value, count + step).otherwise(count)
+        steps,
+        F.lit(0),
+        lambda count, step: F.when(F.get(table, count + step - 1) < value, count + step).otherwise(count),
     )

@@ -54,7 +54,9 @@ def signatures(text: Column, spots: Spots = Spots()) -> Column:
     """Compute the signatures of a text, in time linear in its length."""
 
     def of_words(words: Column) -> Column:
-        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(*spots.anchors), place)))
+        places = F.array_compact(
+            F.transform(words, lambda word, place: F.when(word.isin(*spots.anchors), place))
+        )
         parts = F.struct(
             F.concat(F.array(F.lit(-1)), places, F.array(F.size(words))).alias("anchors"),
             F.filter(words, lambda word: ~word.isin(*spots.anchors)).alias("content"),
@@ -78,7 +80,9 @@ def _chains(words: Column, anchors: Column, content: Column, spots: Spots) -> Co
         steps = range(spots.spacing - 1, spots.chain * spots.spacing, spots.spacing)
         return F.transform(
             F.sequence(first, last, F.lit(spots.reach)),
-            lambda start: F.xxhash64(F.get(words, anchors[rank]), *(F.get(content, start + step) for step in steps)),
+            lambda start: F.xxhash64(
+                F.get(words, anchors[rank]), *(F.get(content, start + step) for step in steps)
+            ),
         )
 
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(anchors) - 2), after))
@@ -128,7 +132,11 @@ def near_duplicates(
     documents = checkpointed(
         id_and_text(docs, id_column, text_column)
         .where("doc_id IS NOT NULL")
-        .select("doc_id", text_digest(F.col("text")).alias("digest"), signatures(F.col("text"), spots).alias("tokens"))
+        .select(
+            "doc_id",
+            text_digest(F.col("text")).alias("digest"),
+            signatures(F.col("text"), spots).alias("tokens"),
+        )
         .groupBy("doc_id")
         .agg(F.min_by("tokens", "digest").alias("tokens"), F.count("*").alias("n_rows"))
         .withColumn("digest", text_digest(as_text("tokens")))
@@ -148,7 +156,9 @@ def near_duplicates(
         return pairs.where(matches(F.col("tokens"), F.col("theirs"), threshold)).select("id", "other")
 
     firsts = members.groupBy("cell").agg(F.min("id").alias("other"))
-    components = connected_components(verified(attach(members, firsts, "cell").where("id != other")), "id", "other")
+    components = connected_components(
+        verified(attach(members, firsts, "cell").where("id != other")), "id", "other"
+    )
     members = checkpointed(with_groups(members, components))
     seekers = strays(members).selectExpr("cell", "id AS other", "group AS their_group")
     across = verified(attach(members, seekers, "cell", how="inner").where("group != their_group"))

@@ -72,7 +72,9 @@ def fit_templates(
     """
     host, path = _host_and_path(url_column)
     paths = checkpointed(
-        urls.select(host.alias("host"), _segments(path, max_depth).alias("segments"), is_unwanted.alias("label"))
+        urls.select(
+            host.alias("host"), _segments(path, max_depth).alias("segments"), is_unwanted.alias("label")
+        )
         .groupBy("host", "segments")
         .agg(F.count("label").alias("labelled"), F.count_if("label").alias("unwanted"))
         .where("labelled > 0")
@@ -96,7 +98,9 @@ def fit_templates(
         branches.append(checkpointed(_own_branches(paths, min_support, min_z)))
         paths = checkpointed(_follow(paths, branches[-1]))
         nodes = paths.groupBy("host", "parent", "template").agg(*sums("labelled", "unwanted"))
-        parents = templates[-1].selectExpr("host", "template AS parent", "struct(labelled, unwanted, prior) AS above")
+        parents = templates[-1].selectExpr(
+            "host", "template AS parent", "struct(labelled, unwanted, prior) AS above"
+        )
         templates.append(with_purity(attach(nodes, parents, "host", "parent"), rest_of_parent))
     return TemplateTree(templates, branches)
 
@@ -128,7 +132,9 @@ def filter_urls(
         if level:
             places = _follow(_step_down(places, level - 1), tree.branches[level - 1])
         known = templates.select("host", "template", F.struct("template", "purity").alias("here"))
-        places = attach(places, known, "host", "template").withColumn("deepest", F.coalesce("here", "deepest"))
+        places = attach(places, known, "host", "template").withColumn(
+            "deepest", F.coalesce("here", "deepest")
+        )
         places = places.drop("here")
     rule = _longest_rule(rules)
     learnt = F.when(F.col("deepest.purity") > max_purity, "block").otherwise("allow")
@@ -152,18 +158,23 @@ def _host_and_path(url_column: str) -> tuple[Column, Column]:
 
 def _segments(path: Column, depth: int) -> Column:
     """Cut a path after each slash, with ``#`` for ids and numbers. No path can hold that sign itself."""
-    return F.slice(F.regexp_extract_all(F.regexp_replace(path, _VARIABLE_TEXT, "#"), F.lit("[^/]+/?"), 0), 1, depth)
+    return F.slice(
+        F.regexp_extract_all(F.regexp_replace(path, _VARIABLE_TEXT, "#"), F.lit("[^/]+/?"), 0), 1, depth
+    )
 
 
 def _step_down(paths: DataFrame, level: int) -> DataFrame:
     """Make each path's template the ``parent`` of its next ``segment``, which is null at the path's end."""
-    return paths.withColumns({"parent": F.col("template"), "segment": F.get("segments", level)}).drop("template")
+    stepped = paths.withColumns({"parent": F.col("template"), "segment": F.get("segments", level)})
+    return stepped.drop("template")
 
 
 def _follow(paths: DataFrame, branches: DataFrame) -> DataFrame:
     """Give each path the ``template`` that its segment leads to."""
     wildcard = F.concat("parent", F.regexp_replace("segment", "[^/]+", "*"))
-    return attach(paths, branches, "host", "parent", "segment").withColumn("template", F.coalesce("template", wildcard))
+    return attach(paths, branches, "host", "parent", "segment").withColumn(
+        "template", F.coalesce("template", wildcard)
+    )
 
 
 def _own_branches(paths: DataFrame, min_support: int, min_z: float) -> DataFrame:
@@ -173,14 +184,18 @@ def _own_branches(paths: DataFrame, min_support: int, min_z: float) -> DataFrame
         F.sum("labelled").alias("family"), F.expr("sum(unwanted) / sum(labelled) AS rate")
     )
     # The two-proportion test of a child against the rest of its family.
-    z = F.expr("try_divide(unwanted - labelled * rate, sqrt(rate * (1 - rate) * labelled * (1 - labelled / family)))")
+    z = F.expr(
+        "try_divide(unwanted - labelled * rate, sqrt(rate * (1 - rate) * labelled * (1 - labelled / family)))"
+    )
     distinct = (
         attach(children, families, "host", "parent")
         .where((F.col("labelled") >= min_support) & (F.abs(z) >= min_z))
         .withColumn("band", F.round(_PURITY_BANDS * F.col("unwanted") / F.col("labelled")))
     )
     merged = distinct.groupBy("host", "parent", "band").agg(
-        F.expr("if(count(*) > 1, concat('{', min(segment), ' and ', count(*) - 1, ' alike}'), min(segment)) AS name")
+        F.when(F.count("*") > 1, F.format_string("{%s and %d alike}", F.min("segment"), F.count("*") - 1))
+        .otherwise(F.min("segment"))
+        .alias("name")
     )
     named = attach(distinct, merged, "host", "parent", "band")
     return named.select("host", "parent", "segment", F.concat("parent", "name").alias("template"))
@@ -192,5 +207,7 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
         if verdict not in ("allow", "block"):
             raise ValueError(f"a rule must allow or block, not {verdict!r}")
         fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
-        fitting.append(F.when(fits, F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict"))))
+        fitting.append(
+            F.when(fits, F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict")))
+        )
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))

@@ -48,7 +48,9 @@ def load_vocabulary(tokenizer_file: str) -> Vocabulary:
         for piece, rank in spec["model"]["vocab"].items()
         if piece not in special
     }
-    encoding = tiktoken.Encoding(tokenizer_file, pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding(
+        tokenizer_file, pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special
+    )
     return encoding, pa.array(encoding.decode_tokens_bytes(range(encoding.n_vocab)), pa.binary())
 
 
@@ -92,7 +94,9 @@ def encode_strings(vocabulary: Vocabulary, strings: pa.Array) -> pa.Array:
     is_joined = starts_word & (sizes < _LONG_CHUNK)
 
     joined = _merged(encoding, string_bytes(distinct.filter(is_joined))[0].tobytes().decode())
-    joined_bounds = np.searchsorted(offsets(pc.binary_length(pieces).to_numpy()[joined]), offsets(sizes[is_joined]))
+    joined_bounds = np.searchsorted(
+        offsets(pc.binary_length(pieces).to_numpy()[joined]), offsets(sizes[is_joined])
+    )
     apart = [_merged_apart(encoding, chunk) for chunk in distinct.filter(~is_joined).to_pylist()]
     counts = np.concatenate([np.diff(joined_bounds), np.fromiter(map(len, apart), np.int64)])
     table = as_lists(np.concatenate([joined, *apart]).view(np.int32), counts)

@@ -36,7 +36,13 @@ def test_chunked_merging_equals_the_library(ids_of):
 
 @pytest.mark.parametrize("common_words", [0, 20, 100_000])
 def test_any_split_into_common_and_rare_words_round_trips(spark, ids_of, common_words):
-    rows = [*enumerate([*ODD_TEXTS, *awkward_texts(2000)]), (None, "no id"), (None, "none"), (3, "x"), (3, "other")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *awkward_texts(2000)]),
+        (None, "no id"),
+        (None, "none"),
+        (3, "x"),
+        (3, "other"),
+    ]
     docs = with_clashes(frame(spark, rows), "key", "words", "ids")
     encoded = bpe.encode(docs, default_tokenizer_file(), common_words=common_words)
     found = bpe.decode(encoded, default_tokenizer_file()).collect()
@@ -57,7 +63,9 @@ def test_digests_of_the_given_documents(spark, sample_dir, ids_of):
     found = keyed(token_digests(spark, sample_dir), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
     for doc_id, text in column_by_id(sample_dir, "documents", "text").items():
         ids = ids_of(text)
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        digests = (
+            hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         assert found[doc_id] == (len(ids), *digests)
 
 

@@ -39,7 +39,9 @@ def test_five_grades_are_ordered_and_predicted(spark):
         # Words are corrupted on purpose, the more the lower the grade.
         words = (f"{word.upper()}!!" if rng.random() > grade / 5 else word for word in prose(rng, 80).split())
         rows.append((doc_id, " ".join(words), grade))
-    docs = with_clashes(frame(spark, [*rows, *((None, text, None) for text in ODD_TEXTS)], LABELLED), "selected")
+    docs = with_clashes(
+        frame(spark, [*rows, *((None, text, None) for text in ODD_TEXTS)], LABELLED), "selected"
+    )
     model = fit_quality(docs, docs.where("doc_id < 500 OR doc_id IS NULL"), "label")
     assert model.grades.tolist() == [1, 2, 3, 4, 5] and (np.diff(model.thresholds) > 0).all()
     scored = score_quality(docs, model, min_grade=4).drop("text").collect()
@@ -53,16 +55,22 @@ def test_five_grades_are_ordered_and_predicted(spark):
 def test_toxicity_models_are_distributions_that_know_unseen_forms(spark):
     rng = random.Random(12)
     # "Zorblat" is a made-up insult.
-    rows = [(n, f"{prose(rng, 20)} {'zorblat' * (n % 4 == 0)} {prose(rng, 20)}", int(n % 4 == 0)) for n in range(300)]
+    rows = [
+        (n, f"{prose(rng, 20)} {'zorblat' * (n % 4 == 0)} {prose(rng, 20)}", int(n % 4 == 0))
+        for n in range(300)
+    ]
     docs = frame(spark, [*rows, (None, "x", 1), (300, None, 1), (301, "y", None)], LABELLED)
     model = fit_toxicity(docs, docs, "label")
     hashes = np.append(model.tables["continuation"][0], np.uint64(1))
     for history in [*range(0, len(hashes), 97), len(hashes) - 1]:
-        chances = token_probabilities(model.tables, hashes, np.full(len(hashes), history), np.arange(len(hashes)))
+        chances = token_probabilities(
+            model.tables, hashes, np.full(len(hashes), history), np.arange(len(hashes))
+        )
         assert chances.sum(axis=0) == pytest.approx([1, 1])
 
     texts = [f"{prose(rng, 20)} “ZORBLATS”!", prose(rng, 20), *ODD_TEXTS]
-    scored = score_toxicity(with_clashes(frame(spark, enumerate(texts)), "score"), model).sort("doc_id").collect()
+    unseen = with_clashes(frame(spark, enumerate(texts)), "score")
+    scored = score_toxicity(unseen, model).sort("doc_id").collect()
     assert [row.is_toxic for row in scored] == [True] + [False] * (len(texts) - 1)
     assert [row.score for row in scored[2:5]] == [0, 0, 0]
     assert score_toxicity(frame(spark, [(1, None)]), model).first().score == 0

@@ -36,10 +36,14 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap():
 
 
 def test_given_documents_equal_their_definition(spark, sample_dir):
-    assert_as_defined(duplicate_components(spark, sample_dir).drop("class_id"), "shingle_components", sample_dir)
+    assert_as_defined(
+        duplicate_components(spark, sample_dir).drop("class_id"), "shingle_components", sample_dir
+    )
 
 
-@pytest.mark.parametrize(("fraction", "width", "tile"), [((4, 5), 5, 300), ((1, 2), 3, jaccard.TILE_SHINGLES)])
+@pytest.mark.parametrize(
+    ("fraction", "width", "tile"), [((4, 5), 5, 300), ((1, 2), 3, jaccard.TILE_SHINGLES)]
+)
 def test_components_equal_brute_force(spark, fraction, width, tile):
     texts = dict(enumerate([*families(random.Random(9)), *EDGE_TEXTS, *ODD_TEXTS, *ODD_TEXTS]))
     docs = with_clashes(frame(spark, texts.items()), "id", "digest", "size", "component_id")
@@ -53,17 +57,23 @@ def test_components_equal_brute_force(spark, fraction, width, tile):
 def test_pairs_hold_every_link_between_different_texts(spark):
     texts = [*families(random.Random(10)), *EDGE_TEXTS]
     links, classes = jaccard.similar_pairs(frame(spark, enumerate(texts)), tile_shingles=2000)
-    assert keyed(classes, "doc_id", "class_id") == {doc_id: texts.index(text) for doc_id, text in enumerate(texts)}
+    assert keyed(classes, "doc_id", "class_id") == {
+        doc_id: texts.index(text) for doc_id, text in enumerate(texts)
+    }
     sets = {texts.index(text): shingles(text) for text in texts}
-    assert values(links) == [(a, b, round(len(sets[a] & sets[b]) / len(sets[a] | sets[b]), 8)) for a, b in links_of(sets)]
+    assert values(links) == [
+        (a, b, round(len(sets[a] & sets[b]) / len(sets[a] | sets[b]), 8)) for a, b in links_of(sets)
+    ]
 
 
 def test_a_hot_cell_is_cut_into_bounded_tiles_in_which_every_pair_meets_once(spark):
     members = spark.range(300).selectExpr("0L AS cell", "id", "1 AS size")
-    tiles = tiled(members.where("id < 100"), members, 25).groupBy("band", "part", "is_seeker").count().collect()
+    dealt = tiled(members.where("id < 100"), members, 25)
+    tiles = dealt.groupBy("band", "part", "is_seeker").count().collect()
     sizes = {(tile.band, tile.part, tile.is_seeker): tile["count"] for tile in tiles}
     assert max(sizes.values()) < 50
-    assert sum(size * sizes[band, part, False] for (band, part, seeks), size in sizes.items() if seeks) == 100 * 300
+    meetings = (size * sizes[band, part, False] for (band, part, seeks), size in sizes.items() if seeks)
+    assert sum(meetings) == 100 * 300
 
 
 def test_null_and_repeated_ids_and_an_empty_table(spark, monkeypatch):

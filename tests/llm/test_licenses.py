@@ -20,7 +20,10 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def scanned(spark, texts, **options):
-    return [row.notices for row in scan_licenses(frame(spark, enumerate(texts)), **options).sort("doc_id").collect()]
+    return [
+        row.notices
+        for row in scan_licenses(frame(spark, enumerate(texts)), **options).sort("doc_id").collect()
+    ]
 
 
 def test_base_places_equal_their_definition(spark, sample_dir):
@@ -43,7 +46,8 @@ def test_seeds_miss_no_match_and_report_the_fewest_edits(spark):
         best = min(edit_distance(run, notice.phrase) for run in runs)
         assert min((match.edits for match in found), default=3) == min(best, 3), text
         for match in found:
-            assert edit_distance(" ".join(text[match.start : match.end].split()), notice.phrase) == match.edits
+            span = " ".join(text[match.start : match.end].split())
+            assert edit_distance(span, notice.phrase) == match.edits
 
 
 def test_spans_count_code_points_and_matches_cover_whole_words(spark):
@@ -57,8 +61,11 @@ def test_spans_count_code_points_and_matches_cover_whole_words(spark):
 
 
 def test_a_misspelt_notice_adds_a_label_but_no_base_place(spark, tmp_path):
-    frame(spark, [(1, "All rihgts reserved"), (2, "CC BY-NC"), (3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
-    assert values(license_report(spark, str(tmp_path)), "doc_id", "n_base", "base_labels", "labels", "score") == [
+    frame(spark, [(1, "All rihgts reserved"), (2, "CC BY-NC"), (3, None)]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    report = license_report(spark, str(tmp_path))
+    assert values(report, "doc_id", "n_base", "base_labels", "labels", "score") == [
         (1, 0, "", "reserved", round(17 / 19, 8)),
         (2, 1, "cc-by", "cc-by,cc-by-nc", 1.0),
         (3, 0, "", "", 0.0),

@@ -10,8 +10,13 @@ from chalkline.llm.queries import page_texts
 from tests.llm.corpus import column_by_id, frame, with_clashes
 from tests.results import keyed, values
 
-FIRST = "The river rose overnight, flooding the lower town. Nobody was hurt, officials said, but roads are shut."
-SECOND = "By noon, the water had begun to fall. Shops, schools and the clinic should open again on Monday, they hope."
+FIRST = (
+    "The river rose overnight, flooding the lower town. Nobody was hurt, officials said, but roads are shut."
+)
+SECOND = (
+    "By noon, the water had begun to fall."
+    " Shops, schools and the clinic should open again on Monday, they hope."
+)
 ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><h2>After</h2><ul><li>Boats<li>Sandbags</ul><p>{SECOND}</p><p>End</p>"
 EXPECTED = "\n\n".join(["Flood", FIRST, "After", "Boats", "Sandbags", SECOND, "End"])
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News, views, and more.</a></ul>"
@@ -19,16 +24,20 @@ COMMENT = "I was there, and it was much worse than this says."
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
-    f"<section id=comments><article><p>{COMMENT * 20}</p></article></section></main><aside><p>{FIRST}</p></aside>",
+    f"<section id=comments><article><p>{COMMENT * 20}</p></article></section></main>"
+    f"<aside><p>{FIRST}</p></aside>",
     "named": f"<body class='has-sidebar'><div id=siteHeader>Site</div><div class='cookie-bar'>{FIRST}</div>"
     f"<div class='post category-social'>{ARTICLE}<div class=share>Share this.</div></div>"
     f"<div class=sidebar><p>{SECOND * 3}</p></div><form><p>{FIRST}</p></form>",
-    "anonymous": f"<div class=a>{MENU}</div><div class=b>Buy now, pay later!</div><div class=c>{ARTICLE}</div>"
-    f"<div class=d><h3>Replies</h3>{f'<div><b>Al</b><p>{COMMENT}</p></div>' * 9}</div><div class=e>© Site, 2020.</div>",
+    "anonymous": f"<div class=a>{MENU}</div><div class=b>Buy now, pay later!</div>"
+    f"<div class=c>{ARTICLE}</div>"
+    f"<div class=d><h3>Replies</h3>{f'<div><b>Al</b><p>{COMMENT}</p></div>' * 9}</div>"
+    "<div class=e>© Site, 2020.</div>",
     "boxed": f"<div>Offer!</div><div><h1>Flood</h1><div><p>{FIRST}</p></div><h2>After</h2>"
     f"<ul><li>Boats<li>Sandbags</ul><div><p>{SECOND}</p></div><div><p>End</p></div></div>",
     "table": f"<table><tr><td>{MENU}Advert<td>{ARTICLE}<tr><td>© Site</table>",
-    "wrapped": f"<form><div class=content-sidebar><div>{ARTICLE}</div><div class=sidebar>{MENU}</div></div></form>",
+    "wrapped": f"<form><div class=content-sidebar><div>{ARTICLE}</div>"
+    f"<div class=sidebar>{MENU}</div></div></form>",
 }
 
 
@@ -44,7 +53,10 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p><b>one<br>two<p>three</b> four<br> <br>five", "one two\n\nthree four\n\nfive"),
         ("<title>t</title><script>'</p><p>x'</script><!-- c --><p hidden>h</p><p>seen", "seen"),
         ("</div></p><![bogus]><p>a < b &#" + "9" * 5000 + ";", "a < b \ufffd"),
-        ("<article><header><h1>T</h1></header><div><p>Body, long enough.</p></div></article>", "T\n\nBody, long enough."),
+        (
+            "<article><header><h1>T</h1></header><div><p>Body, long enough.</p></div></article>",
+            "T\n\nBody, long enough.",
+        ),
         ("<nav>Menu</nav><div class=ad>Buy.</div><article></article><footer>Us</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<blockquote>quote " * 5000, "\n\n".join(["quote"] * 5000)),

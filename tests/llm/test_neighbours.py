@@ -16,8 +16,12 @@ def brute_force(vectors: dict[int, list], queries, k: int = 10) -> list[tuple]:
     ids, matrix, rows = list(vectors), np.array(list(vectors.values()), np.float64), []
     for query in queries:
         distances = np.sqrt(((matrix - matrix[ids.index(query)]) ** 2).sum(axis=1)).tolist()
-        nearest = sorted((distance, other) for distance, other in zip(distances, ids, strict=True) if other != query)
-        rows += [(query, rank, other, round(distance, 8)) for rank, (distance, other) in enumerate(nearest[:k], 1)]
+        nearest = sorted(
+            (distance, other) for distance, other in zip(distances, ids, strict=True) if other != query
+        )
+        rows += [
+            (query, rank, other, round(distance, 8)) for rank, (distance, other) in enumerate(nearest[:k], 1)
+        ]
     return rows
 
 
@@ -37,7 +41,8 @@ def test_recall_on_the_given_embeddings(spark, data_dir):
 
 def test_clusters_and_a_hot_vector_in_small_tiles(spark):
     generator = np.random.default_rng(0)
-    matrix = (np.repeat(50 * generator.normal(size=(30, 8)), 20, axis=0) + generator.normal(size=(600, 8))).astype("f4")
+    centres = np.repeat(50 * generator.normal(size=(30, 8)), 20, axis=0)
+    matrix = (centres + generator.normal(size=(600, 8))).astype("f4")
     matrix[::3] = matrix[0]
     vectors, is_query = dict(enumerate(matrix.tolist())), F.col("vec_id") % 20 == 0
     rows = with_clashes(frame(spark, vectors.items(), COLUMNS), "id", "vector", "rank")
@@ -57,5 +62,7 @@ def test_unusable_rows_take_no_part_and_few_rows_are_all_returned(spark):
 
 def test_probes_start_at_home_and_cross_the_nearest_walls_first():
     assert len(np.unique(likely_perturbations(3, 1000), axis=0)) == 3**3
-    tables = HashTables(np.eye(2)[:, None], np.zeros((1, 2)), np.array([[1, 100]]), likely_perturbations(2, 9), 1.0, 5)
+    tables = HashTables(
+        np.eye(2)[:, None], np.zeros((1, 2)), np.array([[1, 100]]), likely_perturbations(2, 9), 1.0, 5
+    )
     assert tables.probe_order(np.array([[5.1, 3.7]])).tolist() == [[305, 304, 405, 404, 205]]

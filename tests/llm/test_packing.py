@@ -36,7 +36,9 @@ def test_the_tree_finds_the_first_bin_with_room():
 
 def test_every_id_of_the_given_documents_is_in_one_piece(spark, sample_dir, ids_of):
     pieces = packed_pieces(spark, sample_dir).sort("doc_id", "start").collect()
-    ids = {doc_id: [*ids_of(text), 0] for doc_id, text in column_by_id(sample_dir, "documents", "text").items()}
+    ids = {
+        doc_id: [*ids_of(text), 0] for doc_id, text in column_by_id(sample_dir, "documents", "text").items()
+    }
     covered = Counter()
     for piece in pieces:
         own = ids[piece.doc_id][piece.start :][: piece.length]
@@ -57,7 +59,9 @@ def test_odd_rows_in_many_groups_pack_alike_however_they_are_partitioned(spark,
     sequence_lengths(found, 64)
     whole = [(doc_id, [*ids_of(text), 50256]) for doc_id, text in rows]
     assert Counter((piece.doc_id, piece.start, tuple(piece.ids)) for piece in found) == Counter(
-        (doc_id, start, tuple(ids[start : start + 64])) for doc_id, ids in whole for start in range(0, len(ids), 64)
+        (doc_id, start, tuple(ids[start : start + 64]))
+        for doc_id, ids in whole
+        for start in range(0, len(ids), 64)
     )
     expected = values(pieces.drop("ids"))
     configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "3"})
@@ -69,4 +73,6 @@ def test_odd_rows_in_many_groups_pack_alike_however_they_are_partitioned(spark,
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(1, 2, 1, [9]), (1, 0, 2, [7, 8]), (2, 0, 4, [1, 2, 3, 4])]
     pieces = frame(spark, rows, "sequence_id long, offset long, length long, ids array<int>")
-    assert values(padded_sequences(pieces, 8)) == [(1, [7, 8, 9, 0, 0, 0, 0, 0], [2, 1]), (2, [1, 2, 3, 4], [4])]
+    assert values(padded_sequences(pieces, 8)) == [
+        (1, [7, 8, 9, 0, 0, 0, 0, 0], [2, 1]), (2, [1, 2, 3, 4], [4])
+    ]

@@ -10,7 +10,16 @@ import regex
 from chalkline.llm import spotsigs
 from chalkline.llm.queries import fingerprint_likeness
 from chalkline.llm.splices import splice_likeness
-from tests.llm.corpus import ODD_TEXTS, column_by_id, components_of, families, frame, prose, with_clashes, word
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    column_by_id,
+    components_of,
+    families,
+    frame,
+    prose,
+    with_clashes,
+    word,
+)
 from tests.results import executed_plan, keyed, values
 
 
@@ -27,7 +36,10 @@ def chains(text: str | None, spots: spotsigs.Spots = spotsigs.Spots()) -> set[tu
                 starts.append((anchor, seen))
             seen, since = seen + 1, since + 1
     span = spots.chain * spots.spacing
-    return {(*anchor, *content[start + spots.spacing - 1 : start + span : spots.spacing]) for anchor, start in starts}
+    return {
+        (*anchor, *content[start + spots.spacing - 1 : start + span : spots.spacing])
+        for anchor, start in starts
+    }
 
 
 def likeness(one: set, other: set) -> float:
@@ -44,10 +56,14 @@ def spliced(texts: dict[int, str | None]) -> dict[int, tuple[str, str, str]]:
     return found
 
 
-@pytest.mark.parametrize("spots", [spotsigs.Spots(), spotsigs.Spots(("the", "of"), chain=2, spacing=2, reach=3)])
+@pytest.mark.parametrize(
+    "spots", [spotsigs.Spots(), spotsigs.Spots(("the", "of"), chain=2, spacing=2, reach=3)]
+)
 def test_likeness_equals_brute_force_for_odd_texts_and_sparse_ids(spark, spots):
     rng = random.Random(6)
-    texts = [*ODD_TEXTS, "the of", " | ".join(word(rng) for _ in range(60)), *(prose(rng, 50) for _ in range(150))]
+    texts = [
+        *ODD_TEXTS, "the of", " | ".join(word(rng) for _ in range(60)), *(prose(rng, 50) for _ in range(150))
+    ]
     texts = {rng.randint(-(1 << 62), 1 << 62): text for text in texts}
     docs = with_clashes(frame(spark, texts.items()), "range", "place", "signatures", "edited")
     found = splice_likeness(docs, spots=spots).selectExpr("*", "size(signatures) AS size")
@@ -64,21 +80,26 @@ def test_given_documents_are_nearer_to_their_edits_without_any_python(spark, sam
     assert {row.doc_id: row.edited_sha256 for row in rows} == {
         doc_id: hashlib.sha256(edited.encode()).hexdigest() for doc_id, (_, edited, _) in texts.items()
     }
-    assert len({(texts[row.doc_id][0], row.fingerprint) for row in rows}) == len({text for text, *_ in texts.values()})
+    assert len({(texts[row.doc_id][0], row.fingerprint) for row in rows}) == len(
+        {text for text, *_ in texts.values()}
+    )
     assert sum(row.near_edited > row.near_next for row in rows) > 0.97 * len(rows)
     assert not re.search("Python|Arrow|Pandas", executed_plan(result))
 
 
 def test_rings_of_none_one_and_repeated_ids(spark):
     assert splice_likeness(frame(spark, [])).isEmpty()
-    assert values(splice_likeness(frame(spark, [(5, "abcdef")])), "edited", "matches_next") == [("abcdab", True)]
+    alone = splice_likeness(frame(spark, [(5, "abcdef")]))
+    assert values(alone, "edited", "matches_next") == [("abcdab", True)]
     rows = [(2, "aaa"), (2, "bbb"), (1, "ccc"), (None, "ddd")]
     assert values(splice_likeness(frame(spark, rows)), "edited") == [("aab",), ("bbc",), ("ccd",), ("dda",)]
 
 
 def test_pruned_matching_finds_the_components_of_brute_force(spark):
     texts = dict(enumerate([*families(random.Random(7)), *ODD_TEXTS]))
-    docs = with_clashes(frame(spark, [*texts.items(), (0, texts[0]), (None, texts[1])]), "id", "tokens", "cell")
+    docs = with_clashes(
+        frame(spark, [*texts.items(), (0, texts[0]), (None, texts[1])]), "id", "tokens", "cell"
+    )
     found = keyed(spotsigs.near_duplicates(docs), "doc_id", "component_id")
     assert found == components_of({doc_id: chains(text) for doc_id, text in texts.items()})
     assert spotsigs.near_duplicates(docs.limit(0)).isEmpty()

@@ -59,6 +59,7 @@ def test_odd_urls_with_a_tree_that_has_no_labels(spark):
     urls = with_clashes(frame(spark, [(url, None) for url in expected] * 2, LABELLED), "HOST", "input", "a.b")
     tree = fit_templates(urls, F.col("unwanted"))
     judged = filter_urls(urls, tree, URL_RULES)
-    assert judged.columns[:5] == ["url", "unwanted", "input", "a.b", "host"] and judged.count() == 2 * len(expected)
+    assert judged.columns[:5] == ["url", "unwanted", "input", "a.b", "host"]
+    assert judged.count() == 2 * len(expected)
     assert keyed(judged.distinct(), "url", "host", "path", "rule", "verdict") == expected
     assert filter_urls(urls.limit(0), tree).isEmpty()
