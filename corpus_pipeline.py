@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under ``spark.checkpoint.dir`` and read back."""
+    """Apply the stages to ``documents``, writing each result under ``spark.checkpoint.dir`` for the next."""
     folder = new_work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
