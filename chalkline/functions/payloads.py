@@ -24,14 +24,20 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _in_brackets(text: Column | str) -> Column:
-    """Make the parser read on to the end of the text, so that trailing junk counts as invalid."""
-    return F.concat(F.lit("["), text, F.lit("]"))
+def _wrapped(opener: str, text: Column | str, closer: str) -> Column:
+    return F.concat(F.lit(opener), text, F.lit(closer))
 
 
-def payload_at(text: Column | str, path: str) -> Column:
-    """Read one value as text, whatever shape the rest has; missing or invalid JSON gives null."""
-    return F.try_variant_get(F.try_parse_json(_in_brackets(text)), f"$[0]{path}", "string")
+def _parses_as_field(text: Column | str) -> Column:
+    """Check the unmodified text strictly, as the value of a field that the parser only skips.
+
+    What can follow a value there, a brace or a further field, cannot follow one in an array. A text that
+    parses in both places is therefore exactly one JSON value.
+    """
+    strict = {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"
+    }
+    return F.from_json(_wrapped('{"v":', text, "}"), "bad string", strict)["bad"].isNull()
 
 
 def parse_payload(text: Column | str, shape: str, *, reopened: bool = False) -> Column:
@@ -40,12 +46,12 @@ def parse_payload(text: Column | str, shape: str, *, reopened: bool = False) ->
     Read the leaves with :func:`payload_text`. Set ``reopened`` if they go to :func:`parse_leaf`, so
     that it can tell a real array or object from a string that looks like one.
     """
-    # The text's own single quotes are escaped, so that they stay an error outside strings.
-    document = _replace(_in_brackets(text), "'", r"\u0027")
+    # The text's own single quotes are escaped, so that they differ from those put around numbers.
+    document = _replace(_wrapped("[", text, "]"), "'", r"\u0027")
     for opener in "[{" if reopened else "":
         document = _replace(document, f'"{opener}', f'"{_MARK}{opener}')
     document = F.regexp_replace(document, _FRAGILE_NUMBER, f"$1'{_MARK}$2'")
-    return F.get(F.from_json(document, f"array<{shape}>", {"allowNonNumericNumbers": "false"}), 0)
+    return F.when(_parses_as_field(text), F.get(F.from_json(document, f"array<{shape}>"), 0))
 
 
 def parse_leaf(leaf: Column, shape: str) -> Column:
@@ -67,6 +73,14 @@ def payload_text(leaf: str) -> Column:
     return F.expr(_text_of(leaf))
 
 
+def first_element_field(text: Column | str, field: str) -> Column:
+    """Read a field of a JSON array's first element as :func:`payload_text` does, whatever the others are."""
+    shape = f"struct<{field}: string>"
+    at_once = F.get(parse_payload(text, f"array<{shape}>"), 0)
+    piecemeal = parse_leaf(F.get(parse_payload(text, "array<string>", reopened=True), 0), shape)
+    return F.coalesce(F.regexp_replace(F.coalesce(at_once, piecemeal)[field], _MARKED, "$2"), F.lit(""))
+
+
 def payload_fields(text: Column | str, *fields: str) -> Column:
     """Generate one column per top-level field of a JSON object, read as :func:`payload_text` does.
 

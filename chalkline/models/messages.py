@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.payloads import payload_at
+from chalkline.functions.payloads import first_element_field
 from chalkline.functions.text import digits, surrogate_key
 from chalkline.functions.times import day_of
 from chalkline.operators.frames import attach, sums, with_computed
@@ -33,7 +33,7 @@ def direction() -> Column:
 
 def with_user_key(envelopes: DataFrame) -> DataFrame:
     """Add ``user_key``, the phone digits of the learner who sent or was sent each message."""
-    sender = F.coalesce(payload_at("contacts", "[0].wa_id"), F.lit(""))
+    sender = first_element_field("contacts", "wa_id")
     phone = F.when(F.col("is_outbound"), F.col("to_phone")).otherwise(sender)
     return with_computed(envelopes, "user_key", digits(phone))
 

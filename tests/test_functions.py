@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.functions import text
-from chalkline.functions.payloads import parse_payload, payload_text
+from chalkline.functions.payloads import first_element_field, parse_payload, payload_text
 from chalkline.functions.rates import ratio
 from chalkline.functions.times import any_time, day_of, epoch_time, hour_of_day
 from chalkline.operators.frames import run_summary
@@ -119,7 +119,9 @@ def test_payload_values_are_read_as_written(spark):
         '{"inner": {"v": "no"}, "v": "yes"}': "yes",
     } | dict.fromkeys(
         [None, "", "[]", "7", '{"v": null}', '{"V": 1}', '[{"v": 1}]', '{"v": "a", "w', "{'v': 1}"]
-        + ['{"v": 1} x', '{"v": 1, "w": NaN}', '{"v": 01.5}', '{"v": 1, "w": "cut'],
+        + ['{"v": 1} x', '{"v": 1, "w": NaN}', '{"v": 01.5}', '{"v": 1, "w": "cut']
+        + ['{"v": 1},{}', '{"v": 1}]junk', '{"v": 1}]', '{"v": 1}}', '{"v": 1},"w": 2', '{"v": 1}],"w":[2']
+        + ['{"v": "O\\\'Neil"}', '{"v": 1, "w": {"x": \'y\'}}', '{"v": 1, "w": "\t"}'],
         "",
     )
     payloads = run_summary(spark, [(case,) for case in cases], "x string").repartition(1)
@@ -127,6 +129,20 @@ def test_payload_values_are_read_as_written(spark):
     assert keyed(parsed.withColumn("y", payload_text("p.v")), "x", "y") == cases
 
 
+def test_the_first_element_is_read_like_any_other_payload(check):
+    check(
+        lambda column: first_element_field(column, "v"),
+        {
+            '[{"v": 15550003.0}]': "15550003.0",
+            '[{"p": {"a": 1, "a": 2}, "v": "1"}]': "1",
+            '[{"v": "1"}, 7]': "1",
+        }
+        | dict.fromkeys(
+            [None, "[]", '{"v": "1"}', '[7, {"v": "1"}]', '[{"v": "1"}],[1]', '["{\\"v\\": 1}"]'], ""
+        ),
+    )
+
+
 def test_ratios_round_half_to_even(spark):
     pairs = run_summary(spark, [(1, 16), (3, 16), (0, 5), (2, 0)], "part long, whole long")
     assert values(pairs.select("part", ratio("part", "whole", 3))) == [
