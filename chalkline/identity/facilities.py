@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import clean_label, plain_form
 from chalkline.identity.journeys import mentee_roles
@@ -28,8 +29,10 @@ def facility_match(learners: DataFrame, users: DataFrame, max_edits: int = 2) ->
         .agg(F.min("facility").alias("matched_facility"))
         .dropna()
     )
+    typed, known = checkpointed(typed), checkpointed(known)
+    pairs = near_spellings(typed.select("county", "typed"), known, "typed", "known", max_edits)
     nearest = (
-        near_spellings(typed.select("county", "typed"), known, "typed", "known", max_edits)
+        attach(pairs, known, "county", "known")
         .groupBy("county", "typed")
         .agg(F.min(F.struct("distance", "matched_facility")).alias("best"))
     )

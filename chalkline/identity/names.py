@@ -1,15 +1,18 @@
 """The forms under which two spellings of a person's name can agree."""
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.frames import with_computed
-from chalkline.operators.spelling import without_position
 
 SAME, TYPO, SHORTENED = "same", "typo", "shortened"
 
+# Hashes of 60 bits, a few of which can be added without overflow.
+_HASH_MASK = (1 << 60) - 1
+
 _WITHOUT_ACCENT = {
     letter: base
     for letter in map(chr, range(0xC0, 0x250))
@@ -23,9 +26,19 @@ def plain_words(text: str) -> Column:
     return F.regexp_extract_all(F.regexp_replace(folded, r"\p{M}", ""), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def _hash(*parts: Column) -> Column:
+    return F.xxhash64(*parts).bitwiseAND(_HASH_MASK)
+
+
+def _total(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: (total + one).bitwiseAND(_HASH_MASK))
+
+
 def _keys(agreement: str, forms: Column, shortened_by: str = "") -> Column:
     kind, salt = F.lit(agreement).alias("name_agreement"), F.lit(agreement + shortened_by)
-    return F.transform(forms, lambda form: F.struct(kind, F.xxhash64(salt, form).alias("name_key")))
+    return F.transform(
+        forms, lambda form: F.struct(kind, F.xxhash64(salt, form.bitwiseAND(_HASH_MASK)).alias("name_key"))
+    )
 
 
 def name_forms(people: DataFrame, side: str, other_side: str) -> DataFrame:
@@ -34,25 +47,36 @@ def name_forms(people: DataFrame, side: str, other_side: str) -> DataFrame:
     ``name_agreement`` says how. Word order never matters. Names within a typo share a form with at most
     one letter dropped. A shortened form has one word cut to its initial, or one of three or more left
     out, and must meet the other side's full name: two shortened forms prove nothing.
+
+    A form is the sum of the hashes of its words or trigrams, so each follows from the whole name in a few
+    steps, and a name of any length takes linear time.
     """
-    words, whole = F.col("words"), F.col("whole")
+    words, chars, by_words, by_trigrams = map(F.col, ("words", "chars", "sums.words", "sums.trigrams"))
 
-    def without(position: Column) -> Column:
-        return F.filter(words, lambda _, i: i != position)
+    def trigram(place: Column, *steps: int) -> Column:
+        return _hash(*(chars[place + step] for step in steps))
 
-    initialled = F.transform(words, lambda word, i: F.array_append(without(i), word.substr(1, 1)))
-    omitted = F.transform(words, lambda _, i: without(i))
-    shortened = F.filter(F.concat(initialled, omitted), lambda form: F.size(form) > 1)
-    positions = F.sequence(F.lit(0), F.length(whole))
-    forms = F.concat(
-        _keys(SAME, F.array(whole)),
-        _keys(TYPO, F.transform(positions, lambda i: without_position(whole, i))),
-        _keys(SHORTENED, F.transform(shortened, lambda form: F.sort_array(form)), side),
-        _keys(SHORTENED, F.array(words), other_side),
+    def without_char(place: Column) -> Column:
+        lost = trigram(place, -2, -1, 0) + trigram(place, -1, 0, 1) + trigram(place, 0, 1, 2)
+        return by_trigrams - lost + trigram(place, -2, -1, 1) + trigram(place, -1, 1, 2)
+
+    def shortened(fewest_words: int, stand_in: Callable[[Column], Column]) -> Column:
+        forms = F.transform(words, lambda word: by_words - _hash(word) + stand_in(word))
+        return _keys(SHORTENED, F.when(F.size(words) >= fewest_words, forms).otherwise(F.array()), side)
+
+    trigrams = F.transform(F.sequence(F.lit(0), F.size(chars) - 3), lambda place: trigram(place, 0, 1, 2))
+    sums = F.struct(
+        _total(F.transform(words, lambda word: _hash(word))).alias("words"),
+        _total(trigrams).alias("trigrams"),
     )
-    return (
-        with_computed(people, "words", F.sort_array(plain_words("name")))
-        .where(F.size(words) > 0)
-        .withColumn("whole", F.array_join(words, " "))
-        .select(*people.drop("name").columns, F.inline(F.array_distinct(forms)))
+    mistyped = F.transform(F.sequence(F.lit(2), F.size(chars) - 3), without_char)
+    forms = F.concat(
+        _keys(SAME, F.array(by_words)),
+        _keys(TYPO, F.array_append(mistyped, by_trigrams)),
+        shortened(2, lambda word: _hash(word.substr(1, 1))),
+        shortened(3, lambda _: F.lit(0)),
+        _keys(SHORTENED, F.array(by_words), other_side),
     )
+    named = with_computed(people, "words", F.sort_array(plain_words("name"))).where(F.size(words) > 0)
+    spelt = with_computed(named, "chars", F.split(F.format_string("  %s  ", F.array_join(words, " ")), ""))
+    return with_computed(spelt, "sums", sums).select(*people.drop("name").columns, F.inline(forms)).distinct()

@@ -59,15 +59,25 @@ def _user_places(users: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def _contact_places(contacts: DataFrame, roles: DataFrame) -> DataFrame:
-    """List where to look for each contact, taking a mistyped facility for the nearest known one."""
-    typed = contacts.withColumn("typed", plain_form("facility"))
+    """List where to look for each contact, taking a mistyped facility for the nearest known one.
+
+    That is sought in the contact's county, and everywhere only if they have named none.
+    """
+    area = F.coalesce(plain_form("county"), F.lit("")).alias("area")
+    typed = contacts.select("*", area, plain_form("facility").alias("typed"))
+    known = roles.select(
+        F.explode(F.array(area, F.lit(""))).alias("area"), F.col("plain_facility").alias("known")
+    )
     nearest = (
-        near_spellings(typed.select("typed"), roles.select("plain_facility"), "typed", "plain_facility", 2)
-        .groupBy("typed")
-        .agg(F.min(F.struct("distance", "plain_facility"))["plain_facility"].alias("plain_facility"))
+        near_spellings(typed.select("area", "typed"), known, "typed", "known", 2)
+        .groupBy("area", "typed")
+        .agg(F.min(F.struct("distance", "known"))["known"].alias("known"))
+    )
+    placed = attach(typed, nearest, "area", "typed").withColumn(
+        "plain_facility", F.coalesce("known", "typed")
     )
     stand_ins = (_stand_in(contacts.select("contact_id"), kind) for kind in (_ANYWHERE, _UNKNOWN))
-    return union_all([_places(attach(typed, nearest, "typed"), "contact_id"), *stand_ins])
+    return union_all([_places(placed, "contact_id"), *stand_ins])
 
 
 def _shared_forms(forms: DataFrame) -> DataFrame:
@@ -149,11 +159,14 @@ def suggest_users(
     ``user_share`` is the share of unlinked contacts believed to be users at all. ``tied_users`` fit
     equally well and split the probability; the first by id is shown. ``decision`` is ``accept``,
     ``verify`` or ``reject``. A user who already has ``linked_contacts`` would gain a second account. The
-    result holds no name or phone.
+    chat profile's name stands in for a blank given name. The result holds no name or phone.
     """
     contacts = checkpointed(
         profiles.join(links.where("user_id IS NULL"), "contact_id", "semi").selectExpr(
-            "contact_id", "given_name AS name", "facility_raw AS facility", "county"
+            "contact_id",
+            "if(trim(given_name) != '', given_name, profile_name) AS name",
+            "facility_raw AS facility",
+            "county",
         )
     )
     contact_names = contacts.selectExpr("contact_id", "name", "facility != '' OR county != '' AS has_place")

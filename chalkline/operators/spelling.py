@@ -1,66 +1,82 @@
-"""Finding the texts that are within a few edits of each other without comparing all pairs."""
+"""Finding the texts that are within a few edits of each other without comparing all pairs.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+Of any k + 1 trigrams of a text that do not overlap, k edits leave one intact and move it by k places at most.
+Each typed text therefore looks up only the k + 1 such trigrams that are rarest among the known texts. A stem
+that all names share is never among those, and the work per text is linear in its length.
+"""
 
-# Up to this length a text's signatures are its deletion variants, whose number grows as a power of
-# the length. Longer texts get a fixed number of signatures instead.
-_LONGEST_ENUMERATED = 48
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
+from chalkline.operators.frames import attach, with_computed
 
-def without_position(text: Column, position: Column) -> Column:
-    """Drop the character at a position counted from 1; position 0 drops nothing."""
-    return F.concat(F.substring(text, 1, position - 1), F.substr(text, position + 1))
 
+def _trigrams(texts: DataFrame, within: list[str], max_edits: int) -> DataFrame:
+    """List each text's ``_gram`` at every ``_place``. Padding gives even the shortest text enough of them."""
+    padded = F.concat(F.lit("  "), "_text", F.lit("   " * (max_edits + 1)))
+    grams = "transform(sequence(0, size(_chars) - 3), i -> xxhash64(_chars[i], _chars[i + 1], _chars[i + 2]))"
+    measured = texts.select(*within, "_id", "_text", F.length("_text").alias("_length"))
+    return with_computed(measured, "_chars", F.split(padded, "")).select(
+        *within, "_id", "_length", F.posexplode(F.expr(grams)).alias("_place", "_gram")
+    )
 
-def _deletion_variants(rows: DataFrame, text: str, edits: int) -> DataFrame:
-    """Delete up to ``edits`` characters in every way. Texts that near have a variant in common."""
-    variants = rows.selectExpr("*", f"{text} AS _variant", f"length({text}) + 1 AS _at")
-    for _ in range(edits):
-        further_left = F.expr("explode(sequence(0, greatest(_at - 1, 0)))")
-        variants = variants.withColumn("_at", further_left).withColumn(
-            "_variant", without_position(F.col("_variant"), F.col("_at"))
-        )
-    return variants.select(*rows.columns, F.xxhash64("_variant").alias("_signature"))
 
+def _probes(typed: DataFrame, known: DataFrame, within: list[str], max_edits: int) -> DataFrame:
+    """Choose each typed text's trigrams, and list the places and text lengths at which to look for them."""
+    counts = known.groupBy(*within, "_gram").agg(F.count("*").alias("_holders"))
+    ranked = F.sort_array(F.collect_list(F.struct(F.zeroifnull("_holders").alias("cost"), "_place", "_gram")))
+    reach = range(-max_edits, max_edits + 1)
+    # Edits before a trigram shift it, and all edits together change the length.
+    moves = [
+        F.struct(F.lit(shift).alias("_shift"), F.lit(growth).alias("_growth"))
+        for shift in reach
+        for growth in reach
+        if abs(shift) + abs(growth - shift) <= max_edits
+    ]
+    return (
+        attach(typed, counts, *within, "_gram")
+        .repartition("_id")
+        .groupBy(*within, "_id", "_length", F.col("_place") % 3)
+        .agg(F.slice(ranked, 1, max_edits + 1).alias("_rarest"))
+        .groupBy(*within, "_id", "_length")
+        .agg(F.expr("min(struct(aggregate(_rarest.cost, 0L, (a, b) -> a + b), _rarest))._rarest AS _rarest"))
+        .select("*", F.inline("_rarest"))
+        .select("*", F.inline(F.array(*moves)))
+        .selectExpr(*within, "_id", "_gram", "_place + _shift AS _place", "_length + _growth AS _length")
+    )
 
-def _class_projections(rows: DataFrame, text: str, edits: int) -> DataFrame:
-    """Split the alphabet into classes, and read off the text's characters of each class.
 
-    An edit touches at most two classes, so with one class to spare, near texts agree in one.
-    """
-    classes = 2 * edits + 1
-    in_class = f"filter(split({text}, ''), c -> pmod(hash(c), {classes}) = _class)"
-    return rows.withColumn("_class", F.expr(f"explode(sequence(0, {classes - 1}))")).selectExpr(
-        *rows.columns, f"xxhash64(_class, {in_class}) AS _signature"
-    )
+def _distinct_texts(rows: DataFrame, text: str, within: list[str]) -> DataFrame:
+    texts = rows.select(*within, F.col(text).alias("_text")).dropna().distinct()
+    return checkpointed(texts.withColumn("_id", F.unhex(F.md5("_text"))))
 
 
-def _signatures(rows: DataFrame, text: str, edits: int) -> DataFrame:
-    """Give texts near the length limit both kinds, so that pairs across it are found too."""
-    length = F.length(text)
-    short = _deletion_variants(rows.where(length <= _LONGEST_ENUMERATED), text, edits)
-    long = _class_projections(rows.where(length > _LONGEST_ENUMERATED - edits), text, edits)
-    return short.union(long)
+def spelling_candidates(
+    typed: DataFrame, known: DataFrame, typed_text: str, known_text: str, max_edits: int
+) -> DataFrame:
+    """Give the distinct pairs of texts that have to be compared. Every near pair is among them."""
+    within = [name for name in typed.columns if name in known.columns]
+    typed, known = _distinct_texts(typed, typed_text, within), _distinct_texts(known, known_text, within)
+    index = _trigrams(known, within, max_edits).withColumnRenamed("_id", "_known_id")
+    probes = _probes(_trigrams(typed, within, max_edits), index, within, max_edits)
+    # Size estimates ignore how far trigrams multiply rows, so neither side may be broadcast.
+    pairs = attach(probes, index.hint("shuffle_merge"), *within, "_gram", "_place", "_length", how="inner")
+    pairs = pairs.select(*within, "_id", "_known_id").distinct()
+    pairs = attach(pairs, typed.toDF(*within, typed_text, "_id"), *within, "_id")
+    pairs = attach(pairs, known.toDF(*within, known_text, "_known_id"), *within, "_known_id")
+    return pairs.drop("_id", "_known_id")
 
 
 def near_spellings(
     typed: DataFrame, known: DataFrame, typed_text: str, known_text: str, max_edits: int
 ) -> DataFrame:
-    """Pair the distinct rows whose texts are at most ``max_edits`` apart, with their ``distance``.
+    """Pair the distinct texts that are at most ``max_edits`` apart, with their ``distance``.
 
-    Columns that both frames have must be equal. Rows meet only if they share a signature. Every
-    near pair does, so the result is exact, and the work follows the number of near pairs.
+    Columns that both frames have must be equal and not null, and are part of the result, which is exact.
     """
-    within = [name for name in typed.columns if name in known.columns]
-    # Size estimates ignore how far signatures multiply rows, so neither side may be broadcast.
-    candidates = _signatures(typed.distinct(), typed_text, max_edits).join(
-        _signatures(known.distinct(), known_text, max_edits).hint("shuffle_merge"),
-        ["_signature", *within],
-    )
     return (
-        candidates.drop("_signature")
-        .distinct()
+        spelling_candidates(typed, known, typed_text, known_text, max_edits)
         .withColumn("distance", F.levenshtein(typed_text, known_text, max_edits))
         .where("distance >= 0")
     )

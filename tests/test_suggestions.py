@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from chalkline.identity.names import name_forms
 from chalkline.identity.suggestions import suggest_users
 from chalkline.jobs.identity import probabilistic_identity_match
+from chalkline.operators.frames import run_summary
 from chalkline.plans.programme import Programme
-from tests.results import keyed
+from tests.results import keyed, values
 from tests.rows import contact, role, user, write_inputs
 
 
@@ -55,6 +57,7 @@ def test_how_names_and_places_are_weighed(spark, tmp_path):
         contact("10"),
         contact("11", name="Oda Renik", county="South"),
         contact("12", name="Eli Sorbu", county="South"),
+        contact("13", name=" ", whatsapp_profile_name="Ama Belan", county="North"),
     ]
     folder = write_inputs(tmp_path, programme_users=crowd + users, contacts=contacts)
     columns = ("user_id", "name_agreement", "place_agreement", "tied_users", "decision")
@@ -68,4 +71,16 @@ def test_how_names_and_places_are_weighed(spark, tmp_path):
         "7": ("c0", "same", "county", 300, "reject"),
         "11": ("placeless", "same", "unknown", 1, "accept"),
         "12": ("elsewhere", "same", "none", 1, "verify"),
+        "13": ("reordered", "same", "county", 1, "accept"),
     }
+
+
+def test_a_pasted_name_of_thousands_of_words_is_compared_whole(spark):
+    words = [f"w{number:05d}x" for number in range(5000)]
+
+    def forms(name, *sides):
+        return name_forms(run_summary(spark, [(" ".join(name),)], "name string").repartition(1), *sides)
+
+    typed = forms([*words[:-1], "w04999y"], "contact", "user")
+    shared = typed.join(forms(words, "user", "contact"), ["name_agreement", "name_key"])
+    assert values(shared, "name_agreement") == [("typo",)]
