@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +12,9 @@ from chalkline.checkpoints import checkpointed
 
 TRAIN, TEST = "train", "test"
 
-# Categories get an indicator for this many values in all. Rarer values share the baseline, which
-# keeps the model's size fixed when a category is free text.
-_MAX_INDICATORS = 64
-
-# Tasks' gradients are summed in the order they finish, which shifts a weight's last digits from run
+# Tasks' gradients are summed in the order they finish, which shifts a score's last digits from run
 # to run. Cutting those off makes reruns agree.
-_WEIGHT_DECIMALS = 4
+_SCORE_DECIMALS = 4
 
 
 def split_by_day(day: str, first_test_day: date) -> Column:
@@ -26,25 +22,18 @@ def split_by_day(day: str, first_test_day: date) -> Column:
     return F.when(F.col(day) < first_test_day, TRAIN).otherwise(TEST).alias("split")
 
 
-def _indicators(train: DataFrame, categories: Sequence[str]) -> list[Column]:
-    commonest = (
-        train.unpivot([], list(categories), "category", "value")
-        .groupBy("category", "value")
-        .count()
-        .orderBy(F.desc("count"), "category", "value")
-        .take(_MAX_INDICATORS)
-    )
-    return [F.col(category).eqNullSafe(value).cast("double") for category, value, _ in commonest]
-
-
 def with_scores(
-    examples: DataFrame, numbers: Sequence[str], categories: Sequence[str], penalty: float
+    examples: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    penalty: float,
+    slots: int = 1 << 16,
 ) -> DataFrame:
     """Add ``score``, the probability of ``label`` under a model fitted on the train split alone.
 
-    ``numbers`` must not be null and ``categories`` are text. Equal examples are counted first, so
-    the optimiser's passes read one weighted row for each. Without both labels to learn from, every
-    row gets the smoothed base rate.
+    ``numbers`` must not be null and ``categories`` are text. Every value of a category enters the model,
+    hashed into one of ``slots`` weights. Equal examples are counted first, so the optimiser's passes read one
+    weighted row for each. Without both labels to learn from, every row gets the smoothed base rate.
     """
     examples = checkpointed(examples)
     train = examples.where(F.col("split") == TRAIN)
@@ -55,13 +44,8 @@ def with_scores(
     if positives in (0, total):
         return examples.withColumn("score", F.lit((positives + 1) / (total + 2)))
 
-    features = [*(F.col(name).cast("double") for name in numbers), *_indicators(train, categories)]
-    vectors = cells.select(
-        F.expr("double(label) AS label"), array_to_vector(F.array(*features)).alias("features"), "count"
-    )
+    hasher = FeatureHasher(inputCols=[*numbers, *categories], outputCol="features", numFeatures=slots)
+    vectors = hasher.transform(cells).selectExpr("double(label) AS label", "features", "count")
     model = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-5).fit(vectors)
-    intercept, *weights = (
-        round(float(weight), _WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients)
-    )
-    log_odds = sum((x * weight for x, weight in zip(features, weights, strict=True)), F.lit(intercept))
-    return examples.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
+    return model.transform(hasher.transform(examples)).select(*examples.columns, score.alias("score"))
