@@ -46,11 +46,13 @@ def scan_timeline(
     *,
     keep: Column,
     from_end: bool = False,
+    settled: Column | None = None,
     slice_seconds: int = SECONDS_PER_HOUR,
 ) -> DataFrame:
     """Give the rows to ``keep``, with each fold over all the key's rows at or before their instant.
 
-    With ``from_end`` the folds cover the rows at or after it. Key and instant must not be null.
+    With ``from_end`` the folds cover the rows at or after it. Key and instant must not be null. Rows
+    whose folds within their slice show them to be ``settled`` are done there, and are shuffled only once.
     """
     in_order = F.desc if from_end else F.asc
     in_slice = Window.partitionBy(key, "_slice")
@@ -63,7 +65,8 @@ def scan_timeline(
     # A slice's last row holds its totals and gives rise to the summary. That takes over nothing else
     # of the row, so a task that is run again sends the same summary whichever way it breaks ties.
     is_summary = F.col("_is_summary")
-    roles = F.array(F.when(keep, False), F.when(F.col("_is_last"), True))
+    goes_on = keep if settled is None else keep & ~settled
+    roles = F.array(F.when(goes_on, False), F.when(F.col("_is_last"), True))
     with_summaries = (
         scanned.withColumn("_is_summary", F.explode(roles))
         .where(is_summary.isNotNull())
@@ -84,11 +87,10 @@ def scan_timeline(
         name: fold.combine(F.col(name), F.max(f"_carried_{name}").over(in_slice))
         for name, fold in folds.items()
     }
-    return (
-        with_summaries.withColumns(carried)
-        .withColumns(combined)
-        .where(~is_summary)
-        .drop("_slice", "_is_last", "_is_summary", *carried)
+    finished = with_summaries.withColumns(carried).withColumns(combined).where(~is_summary)
+    finished = finished.select(*rows.columns, *folds)
+    return finished if settled is None else finished.union(
+        scanned.where(keep & settled).select(finished.columns)
     )
 
 
@@ -101,7 +103,7 @@ def next_event_time(
     event of a key with every later one.
     """
     folds = {name: Fold.least(F.when(wanted, F.col(instant)))}
-    return scan_timeline(events, key, instant, folds, keep=~wanted, from_end=True)
+    return scan_timeline(events, key, instant, folds, keep=~wanted, from_end=True, settled=F.isnotnull(name))
 
 
 def holders_at(
