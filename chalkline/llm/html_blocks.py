@@ -56,6 +56,7 @@ class Element:
     path: int = 0
     in_article: bool = False
     is_frame: bool = False
+    is_insert: bool = False
     children: int = 0
 
 
@@ -145,7 +146,8 @@ class _BlockReader(HTMLParser):
             anchor = "" if tag in HEADINGS else attributes.get("id", "")
             names = classes | _name_words(f"{anchor} {attributes.get('role', '')}")
             is_hidden |= "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-        is_hidden |= tag in _NEVER_TEXT or bool(names & _INSERT_NAMES)
+        is_insert = bool(names & _INSERT_NAMES)
+        is_hidden |= tag in _NEVER_TEXT or (is_insert and tag not in _BLOCKS)
         self._in_link |= tag == "a" and "href" in attributes
         if tag in _BLOCKS:
             path = self._paths.setdefault((element.path, tag, classes), len(self._paths) + 1)
@@ -153,7 +155,7 @@ class _BlockReader(HTMLParser):
             is_site_header = "header" in {tag, *names} and not in_article
             is_frame = tag == "form" or is_site_header or bool(names & _FRAME_NAMES)
             element.children += 1
-            element = Element(tag, element, path, in_article, is_frame)
+            element = Element(tag, element, path, in_article, is_frame, is_insert)
             self.elements.append(element)
         self._depths[tag].append(len(self._stack))
         self._stack.append((tag, element, is_hidden))

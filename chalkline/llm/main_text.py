@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4, html_column: str
 def main_text(html: str, threshold: float) -> str:
     """Select the content blocks of one page and join them."""
     elements, blocks = read_blocks(html)
-    blocks, containers = _outside_frames(elements, blocks), _containers(elements)
+    blocks, containers = _without_boilerplate(elements, blocks), _containers(elements)
     by_path = defaultdict(list)
     for block in blocks:
         by_path[_path(block)].append(block)
@@ -64,30 +64,33 @@ def _path(block: Block) -> tuple[int, bool]:
     return block.element.path, block.element.tag != "p" and 2 * block.link_chars >= len(block.text)
 
 
-def _outside_frames(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop the text of headers, sidebars and forms, except of one that wraps the page itself.
+def _without_boilerplate(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Drop the text of elements that are named as frame or insert, except of one that wraps the article.
 
-    A wrapper holds most of the text together with the marked article or, where none is marked, either the
-    headline and more or all of several blocks.
+    A wrapper holds two of these three: all of the marked article, the last headline, and most of the text. A
+    frame around all of several blocks is one too.
     """
-    is_marked = any(block.element.in_article for block in blocks)
+    headline = next((block for block in reversed(blocks) if block.element.tag == "h1"), None)
     held = defaultdict(Counter)
     for block in blocks:
-        is_core = block.element.in_article if is_marked else block.element.tag == "h1"
-        held[block.element].update(chars=len(block.text) - block.link_chars, blocks=1, core=int(is_core))
+        chars, marked = len(block.text) - block.link_chars, int(block.element.in_article)
+        held[block.element].update(chars=chars, blocks=1, marked=marked, headline=int(block is headline))
     for element in reversed(elements[1:]):
         if element in held:
             held[element.parent].update(held[element])
-    page, framed = held[elements[0]], set()
+    page, dropped = held[elements[0]], set()
     for element in elements:
-        if element.parent in framed:
-            framed.add(element)
-        elif element.is_frame:
+        if element.parent in dropped:
+            dropped.add(element)
+        elif element.is_frame or element.is_insert:
             own = held[element]
-            has_core = 0 < own["core"] == page["core"] or own["blocks"] == page["blocks"]
-            if not (has_core and own["blocks"] > 1 and own["chars"] > 0.8 * page["chars"]):
-                framed.add(element)
-    return [block for block in blocks if block.element not in framed]
+            signs = (0 < own["marked"] == page["marked"]) + own["headline"] + (
+                own["chars"] > 0.7 * page["chars"]
+            )
+            is_around_all = element.is_frame and own["blocks"] == page["blocks"]
+            if own["blocks"] < 2 or not (signs >= 2 or is_around_all):
+                dropped.add(element)
+    return [block for block in blocks if block.element not in dropped]
 
 
 def _containers(elements: list[Element]) -> dict[Element, Element]:

@@ -35,6 +35,8 @@ LAYOUTS = {
     "<div class=e>© Site, 2020.</div>",
     "boxed": f"<div>Offer!</div><div><h1>Flood</h1><div><p>{FIRST}</p></div><h2>After</h2>"
     f"<ul><li>Boats<li>Sandbags</ul><div><p>{SECOND}</p></div><div><p>End</p></div></div>",
+    "misnamed": f"<div class='page ads-enabled'><article>{ARTICLE}</article></div>"
+    f"<div class=comments><p>{COMMENT * 20}<p>{COMMENT}</div>",
     "table": f"<table><tr><td>{MENU}Advert<td>{ARTICLE}<tr><td>© Site</table>",
     "wrapped": f"<form><div class=content-sidebar><div>{ARTICLE}</div>"
     f"<div class=sidebar>{MENU}</div></div></form>",
