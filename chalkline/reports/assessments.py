@@ -3,30 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import clean_label
 from chalkline.models.curriculum import is_post_test
-from chalkline.models.lessons import QUESTION, lesson_answers
+from chalkline.models.lessons import LESSON, LESSON_STATE_KEY, QUESTION, lesson_answers, required_questions
 from chalkline.operators.frames import attach, grouping_label
 from chalkline.operators.latest import latest_per_key
 
-# A module's opening lesson doubles as its pre-test.
-PRE_TEST_LESSON = "(?i)pre.?test|getting.started"
+# Without a pre-test map, a module's opening lesson is taken for its pre-test.
+_PRE_TEST_LESSON = "(?i)pre.?test|getting.started"
 
 
-def first_attempts(module_answers: DataFrame, pre_test_lesson: str = PRE_TEST_LESSON) -> DataFrame:
-    """Give each contact's first ``answer`` to every test question, ignoring case and outer spaces.
+def first_attempts(module_answers: DataFrame) -> DataFrame:
+    """Give each contact's first ``answer`` to every lesson question, ignoring case and outer spaces.
 
     Later attempts are not marked, since the learner has seen the feedback by then.
     """
-    test = F.when(is_post_test(), "post").when(F.col("mini_module").rlike(pre_test_lesson), "pre")
     in_order = F.struct(F.isnull("response_ts"), "response_ts", "response_row_id")
     return (
         lesson_answers(module_answers)
-        .withColumn("test", test)
-        .where("test IS NOT NULL")
-        .groupBy("module_name", "test", "contact_id", *QUESTION)
-        .agg(clean_label(F.min_by("answer_value", in_order)).alias("answer"))
+        .groupBy(*LESSON_STATE_KEY, *QUESTION)
+        .agg(
+            clean_label(F.min_by("answer_value", in_order)).alias("answer"),
+            F.max("response_ts").alias("last_ts"),
+        )
     )
 
 
@@ -40,24 +41,61 @@ def consensus_key(attempts: DataFrame) -> DataFrame:
     return latest_per_key(votes, QUESTION, ["count"]).drop("count")
 
 
-def learner_scores(attempts: DataFrame, answer_key: DataFrame) -> DataFrame:
-    """Give ``pre_score`` and ``post_score``: the percentage of keyed questions answered right.
+def sittings(attempts: DataFrame, answer_key: DataFrame) -> DataFrame:
+    """Mark each contact's work in each package that the key lists, and say whether it is ``finished``.
 
-    The key may accept several answers to a question. A question that it lacks is not marked.
+    The ``score`` is the percentage of all the package's keyed questions that were answered right; the key may
+    accept several answers to one. Finishing takes an answer to every question that anyone has answered.
     """
     accepted = answer_key.groupBy(*QUESTION).agg(
         F.collect_set(clean_label("correct_answer")).alias("accepted")
     )
-    is_right = F.array_contains("accepted", F.col("answer"))
+    keyed = accepted.groupBy("package_id").agg(F.count("*").alias("keyed"))
+    tests = keyed.join(required_questions(attempts, "package_id"), "package_id")
+    marked = (
+        attach(attempts, accepted, *QUESTION)
+        .groupBy(*LESSON_STATE_KEY, "package_id")
+        .agg(
+            F.count("*").alias("answered"),
+            F.count_if(F.array_contains("accepted", F.col("answer"))).alias("correct"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )
+    return attach(marked, tests, "package_id", how="inner").selectExpr(
+        *LESSON_STATE_KEY,
+        "package_id",
+        "last_ts",
+        "answered >= required AS finished",
+        "100 * correct / keyed AS score",
+    )
 
-    def score(test: str) -> Column:
-        asked = F.col("test") == test
-        return ratio(100 * F.count_if(asked & is_right), F.count_if(asked)).alias(f"{test}_score")
 
-    return (
-        attach(attempts, accepted, *QUESTION, how="inner")
-        .groupBy("module_name", "contact_id")
-        .agg(score("pre"), score("post"))
+def _first_finished_score(is_counted: Column) -> Column:
+    """Aggregate sittings to the score of the earliest finished one, so that variants are never pooled."""
+    in_order = F.struct(F.isnull("last_ts"), "last_ts", "package_id", "score")
+    return F.min(F.when(F.col("finished") & is_counted, in_order))["score"]
+
+
+def lesson_scores(module_answers: DataFrame, answer_key: DataFrame) -> DataFrame:
+    """Give each contact's ``score`` per lesson: that of the first keyed package which they finished."""
+    marked = sittings(checkpointed(first_attempts(module_answers)), answer_key)
+    return marked.groupBy(*LESSON_STATE_KEY).agg(_first_finished_score(F.lit(True)).alias("score"))
+
+
+def _of_tests(rows: DataFrame, pretest_map: DataFrame | None) -> DataFrame:
+    """Keep the rows of lessons that are a pre-test or a post-test."""
+    if pretest_map is None:
+        return rows.where(is_post_test() | F.col("mini_module").rlike(_PRE_TEST_LESSON))
+    listed = pretest_map.selectExpr(*LESSON, "true AS is_pre_test").distinct()
+    return attach(rows, listed, *LESSON).where(is_post_test() | F.col("is_pre_test")).drop("is_pre_test")
+
+
+def learner_scores(test_sittings: DataFrame) -> DataFrame:
+    """Give ``pre_score`` and ``post_score`` per module and contact, and whether each test was ``started``."""
+    tests = {"pre": ~is_post_test(), "post": is_post_test()}
+    return test_sittings.groupBy("module_name", "contact_id").agg(
+        *(_first_finished_score(is_test).alias(f"{test}_score") for test, is_test in tests.items()),
+        *(F.bool_or(is_test).alias(f"{test}_started") for test, is_test in tests.items()),
     )
 
 
@@ -86,19 +124,21 @@ def clinical_assessment_report(
     learners: DataFrame,
     training_records: DataFrame,
     answer_key: DataFrame | None = None,
+    pretest_map: DataFrame | None = None,
 ) -> DataFrame:
     """Report test scores and knowledge gain per module: overall, by job category, county and both.
 
-    Gains compare only the learners who took both tests, so dropping out does not pass for learning.
+    Scores are those of finished sittings, and gains compare only the learners who finished both tests, so
+    dropping out does not pass for learning. Those who began a test and never finished it are counted apart.
     ``normalized_gain`` is their gain as a share of the room they had to improve. The module's
     in-person assessments are shown beside them as a yardstick.
 
     Without ``answer_key`` the tests are marked by :func:`consensus_key`. Scores then measure
     agreement with peers rather than correctness, and ``key_source`` says so.
     """
-    attempts = first_attempts(module_answers)
+    attempts = checkpointed(first_attempts(_of_tests(module_answers, pretest_map)))
     key_source = "consensus" if answer_key is None else "answer_key"
-    scores = learner_scores(attempts, consensus_key(attempts) if answer_key is None else answer_key)
+    scores = learner_scores(sittings(attempts, consensus_key(attempts) if answer_key is None else answer_key))
 
     dimensions = ("module_name", "cadre", "county")
     groupings = [dimensions[:1], dimensions[:2], dimensions[::2], dimensions]
@@ -112,6 +152,8 @@ def clinical_assessment_report(
             F.lit(key_source).alias("key_source"),
             F.count("pre_score").alias("pretest_learners"),
             F.count("post_score").alias("posttest_learners"),
+            F.expr("count_if(pre_started AND pre_score IS NULL) AS unfinished_pretests"),
+            F.expr("count_if(post_started AND post_score IS NULL) AS unfinished_posttests"),
             F.count(gain).alias("paired_learners"),
             F.count_if(gain > 0).alias("improved_learners"),
             F.bround(_mean("pre_score"), 2).alias("avg_pretest_score"),

@@ -66,6 +66,7 @@ LOOKUPS = {
         rule_order=LongType(),
     ),
     "answer_key": _schema("package_id question_key correct_answer"),
+    "pretest_map": _schema("module_name mini_module"),
 }
 
 _MENTEE = _schema(

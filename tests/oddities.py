@@ -27,7 +27,7 @@ from tests.rows import (
 )
 
 _NEVER_NULL = {"extracted_at", "capture_id", "received_at", "kind"}
-_LOOKUPS = ("cadre_map", "excluded_contacts", "mini_module_map", "title_rules")
+_LOOKUPS = ("cadre_map", "excluded_contacts", "mini_module_map", "title_rules", "answer_key", "pretest_map")
 _LATE = at("12-15")
 
 _AWKWARD = {

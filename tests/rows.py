@@ -85,8 +85,9 @@ def rules(*listed):
     ]
 
 
-def role(mentee_id, facility=None, county=None, end_date=None):
-    return {"mentee_id": mentee_id, "facility": facility, "county": county, "end_date": end_date}
+def role(mentee_id, facility=None, county=None, end_date=None, start_date=None):
+    place = {"mentee_id": mentee_id, "facility": facility, "county": county}
+    return place | {"start_date": start_date, "end_date": end_date}
 
 
 def user(id, phone=None, created="06-01", name=None, mentees=()):
@@ -115,7 +116,7 @@ def input_frame(spark, name: str, rows):
 def write_inputs(folder: Path, **tables) -> str:
     """Write every input table to the folder, empty unless its rows are given."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in INPUTS.keys() - {"answer_key"} | tables.keys():
+    for name in INPUTS.keys() - {"pretest_map"} | tables.keys():
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 

@@ -3,9 +3,10 @@
 from decimal import Decimal
 
 from chalkline.jobs.reports import clinical_assessment_report
+from chalkline.reports import assessments
 from tests.example import CURRICULUM
 from tests.results import keyed, values
-from tests.rows import answer, contact, page, record, write_inputs
+from tests.rows import answer, contact, package, page, programme, record, write_inputs
 
 
 def _sitting(package, contact_id, day, *given):
@@ -19,7 +20,8 @@ _TABLES = CURRICULUM | {
         _sitting("pre", 2, "07-01", "C", "C"),
         _sitting("pre", 3, "07-01", "A", "B"),
         _sitting("post", 1, "07-09", " a ", "b", "feedback"),
-        _sitting("post", 2, "07-09", "A", None),
+        _sitting("post", 2, "07-09", "A", None, "feedback"),
+        _sitting("post", 3, "07-09", "A"),
         _sitting("post", 2, "07-10", "A", "B"),
         _sitting("post", None, "07-09", "A", "B"),
         _sitting("soap1", 4, "07-05", "A", "B"),
@@ -47,6 +49,8 @@ def test_gain_compares_first_attempts_of_those_who_took_both_tests(spark, tmp_pa
         "key_source": "answer_key",
         "pretest_learners": 3,
         "posttest_learners": 2,
+        "unfinished_pretests": 0,
+        "unfinished_posttests": 1,
         "paired_learners": 2,
         "improved_learners": 2,
         "avg_pretest_score": 50.0,
@@ -62,7 +66,33 @@ def test_gain_compares_first_attempts_of_those_who_took_both_tests(spark, tmp_pa
 
 
 def test_without_a_key_the_commonest_answer_counts_as_right(spark, tmp_path):
-    report = clinical_assessment_report(spark, write_inputs(tmp_path, **_TABLES))
+    data = programme(spark, tmp_path, **_TABLES)
+    records = data.input("training_records")
+    report = assessments.clinical_assessment_report(data.module_responses, data.learner_segments, records)
     counties = report.where("grouped_by = 'module_name,county'")
     assert set(values(report, "key_source")) == {("consensus",)}
     assert keyed(counties, "county", "avg_pretest_score") == {"NORTH": 100, "SOUTH": 50, None: 50}
+
+
+def test_the_first_finished_variant_is_marked_out_of_all_its_questions(spark, tmp_path):
+    key = [
+        {"package_id": p, "question_key": f"q{i}", "correct_answer": "A"}
+        for p in ("soap1", "post", "retake")
+        for i in range(4)
+    ]
+    folder = write_inputs(
+        tmp_path,
+        title_rules=CURRICULUM["title_rules"],
+        flow_results_packages=[
+            *CURRICULUM["flow_results_packages"], package("retake", "Hygiene Post Test 2")
+        ],
+        flow_results_responses=[
+            _sitting("soap1", 1, "07-01", *"AABB"),
+            _sitting("post", 1, "07-09", "A"),
+            _sitting("retake", 1, "07-10", *"AAAA"),
+        ],
+        answer_key=key,
+        pretest_map=[{"module_name": "Hygiene", "mini_module": "hyg_soap"}],
+    )
+    report = clinical_assessment_report(spark, folder).where("grouped_by = 'module_name'")
+    assert values(report, "avg_pretest_score", "avg_posttest_score") == [(50.0, 25.0)]
