@@ -28,3 +28,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_down(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once as Parquet in the shared folder, which also tells Spark their true size."""
+    folder = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from chalkline.errors import ChalklineError, MissingTableError
 from chalkline.jobs import builds, checks, identity, predictions, reports, streams, tables
 from chalkline.operators.frames import run_summary
-from chalkline.plans import build, data_tests, incremental, sync
+from chalkline.plans import build, dashboard, data_tests, incremental, sync
 from chalkline.plans.catalog import CHAT_TABLES
 from chalkline.plans.programme import Programme
 from chalkline.session import session_builder
-from chalkline.settings import DEFAULTS, Settings
+from chalkline.settings import DEFAULTS, PARTITION_GRAINS, Settings
 from chalkline.sources import exports, files, lookups
+from chalkline.sources.inputs import read_input
 from chalkline.sources.schemas import FEEDS, LOOKUPS
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -74,9 +75,16 @@ def _refresh(data: Programme, args: argparse.Namespace) -> bool:
     return True
 
 
+def _publish(data: Programme, args: argparse.Namespace) -> bool:
+    """Put the reporting tables at fixed locations for a dashboard."""
+    _show(dashboard.publish_dashboard(data, args.destination))
+    return True
+
+
 def _sync(data: Programme, args: argparse.Namespace) -> bool:
     """Merge a feed's rows from its stored cursor on."""
-    print(sync.sync_feed(data.warehouse, args.feed, data.input(args.feed), args.start))
+    source = read_input(data.spark, data.input_dir, args.feed, exports.LANDING_COLUMNS)
+    print(sync.sync_feed(data.warehouse, args.feed, source, args.start))
     return True
 
 
@@ -116,6 +124,7 @@ def _shared_options() -> argparse.ArgumentParser:
     add("--reply-window-seconds", type=int, default=DEFAULTS.reply_window_seconds)
     add("--apply-exclusions", action="store_true", help="leave out test and struck-off accounts")
     add("--time-zone", default=DEFAULTS.time_zone, help="zone in which days are cut")
+    add("--partition-grain", choices=PARTITION_GRAINS, default=DEFAULTS.partition_grain)
     return options
 
 
@@ -137,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test)
     add = command("refresh", _refresh)
     add("table", choices=CHAT_TABLES, metavar="table")
+    add = command("publish", _publish)
+    add("--destination", required=True, help="folder that gets one subfolder of Parquet files per table")
+    add("--reuse-stored", action="store_true", help="publish the warehouse's tables without rebuilding them")
     add = command("sync", _sync)
     add("feed", choices=("messages", "message_statuses"))
     add("--start", required=True, help="the first cursor, as ISO text or epoch seconds")

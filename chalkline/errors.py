@@ -17,6 +17,10 @@ class SettingsError(ChalklineError):
     """The settings contradict each other, or those that a stored table was built with."""
 
 
+class GateError(ChalklineError):
+    """A table was about to be built on one that has not passed its data tests."""
+
+
 class PrivacyError(ChalklineError):
     """A table with identifying columns was about to be opened to reporting."""
 

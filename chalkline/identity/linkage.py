@@ -81,14 +81,25 @@ def linkage_coverage(users: DataFrame, registry: DataFrame, links: DataFrame) ->
     )
 
 
+def _heard_before(messages: DataFrame, cutoff: datetime) -> DataFrame:
+    heard = messages.where(~is_outbound() & (F.col("event_ts") < cutoff))
+    return heard.selectExpr("user_key AS phone_number", "event_ts")
+
+
+def last_activity(messages: DataFrame, cutoff: datetime) -> DataFrame:
+    """Give the time at which each ``phone_number`` last wrote before the cutoff."""
+    return _heard_before(messages, cutoff).groupBy("phone_number").agg(
+        F.max("event_ts").alias("last_activity_at")
+    )
+
+
 def registry_flags(
     registry: DataFrame, links: DataFrame, messages: DataFrame, cutoff: datetime, dormancy_days: int
 ) -> DataFrame:
     """Flag, without showing it, an active number that is shared or silent, and users counted twice."""
     active = registry.where("is_active").select("user_id", "phone_number", "is_shared_device")
-    heard = messages.where(~is_outbound() & (F.col("event_ts") < cutoff))
     numbers = (
-        union_all([active, heard.selectExpr("user_key AS phone_number", "event_ts")])
+        union_all([active, _heard_before(messages, cutoff)])
         .groupBy("phone_number")
         .agg(F.count("user_id").alias("holders"), F.max("event_ts").alias("last_activity_at"))
     )

@@ -4,6 +4,8 @@ People change, share and hand down numbers, so a number is an attribute of a use
 not their identity. The registry holds phones and is restricted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from chalkline.operators.history import validity_periods
 from chalkline.operators.latest import latest_per_key
 
 REGISTRY_KEY = ("user_id", "valid_from")
+PROVENANCE = ("observations", "record_source", "notes", "created_at", "updated_at", "last_activity_at")
+
+_TIMELINE = ("user_id", "captured_at", "phone_number")
 
 # The codes that a phone capture may carry.
 CAPTURE_CODES = {
@@ -33,13 +38,19 @@ _UPDATED_BY_LATER_CAPTURES = (
 )
 
 
-def _observations(users: DataFrame, captures: DataFrame) -> DataFrame:
+def _observations(users: DataFrame, captures: DataFrame, *, without: Sequence[str] = ()) -> DataFrame:
     """List each user's numbers by time. At one instant the last capture beats the registration."""
     registrations = users.selectExpr(
-        "id AS user_id", "phone_number", "created_at AS captured_at", "'in_person' AS source_channel"
+        "id AS user_id",
+        "phone_number",
+        "created_at AS captured_at",
+        "'in_person' AS source_channel",
+        "'programme_users' AS record_source",
+        "created_at AS received_at",
     )
     noted = (
-        union_all([captures.drop("record_source", "notes", "received_at"), registrations])
+        union_all([captures, registrations])
+        .drop(*without)
         .withColumns({name: phone_digits(name) for name in ("phone_number", "meta_id")})
         .dropna(subset=["user_id", "captured_at", "phone_number"])
     )
@@ -53,14 +64,33 @@ def _registry_id(start: str) -> Column:
 
 def phone_registry(users: DataFrame, captures: DataFrame) -> DataFrame:
     """Give each known user's history of numbers, without gaps or overlaps; the last is active."""
+    observations = _observations(users, captures, without=("record_source", "notes", "received_at"))
     periods = validity_periods(
-        _observations(users, captures),
-        "user_id",
-        "captured_at",
-        "phone_number",
-        first_of=["change_reason"],
-        latest_of=_UPDATED_BY_LATER_CAPTURES,
+        observations, *_TIMELINE, first_of=["change_reason"], latest_of=_UPDATED_BY_LATER_CAPTURES
     )
+    return _registry_rows(periods, users)
+
+
+def registry_with_provenance(users: DataFrame, captures: DataFrame, last_activity: DataFrame) -> DataFrame:
+    """Give the registry with the columns of :data:`PROVENANCE`, for audit.
+
+    A row has the ``record_source`` of its first observation, the last ``notes``, and the first and last
+    time that one was received. ``last_activity`` has the ``last_activity_at`` of each ``phone_number``.
+    """
+    received = F.col("received_at")
+    periods = validity_periods(
+        _observations(users, captures).withColumns(
+            {"observations": F.lit(1), "created_at": received, "updated_at": received}
+        ),
+        *_TIMELINE,
+        first_of=["change_reason", "record_source"],
+        latest_of=[*_UPDATED_BY_LATER_CAPTURES, "notes"],
+        folded={"observations": F.sum, "created_at": F.min, "updated_at": F.max},
+    )
+    return _registry_rows(attach(periods, last_activity, "phone_number"), users, *PROVENANCE)
+
+
+def _registry_rows(periods: DataFrame, users: DataFrame, *further: str) -> DataFrame:
     return attach(periods, users.selectExpr("id AS user_id"), "user_id", how="semi").select(
         _registry_id("valid_from").alias("phone_registry_id"),
         "user_id",
@@ -75,6 +105,7 @@ def phone_registry(users: DataFrame, captures: DataFrame) -> DataFrame:
         _registry_id("valid_to").alias("superseded_by"),
         "is_shared_device",
         "opt_in_status",
+        *further,
     )
 
 

@@ -1,19 +1,6 @@
 -- Each user's numbers with their validity periods.
-WITH noted AS (
-    SELECT * REPLACE (
-        nullif(regexp_replace(phone_number, '[^0-9]', '', 'g'), '') AS phone_number,
-        nullif(regexp_replace(meta_id, '[^0-9]', '', 'g'), '') AS meta_id,
-        make_timestamp(epoch_us(captured_at)) AS captured_at)
-    FROM (
-        SELECT * FROM phone_captures WHERE user_id IN (SELECT id FROM programme_users)
-        UNION ALL BY NAME
-        SELECT id AS user_id, phone_number, created_at AS captured_at, 'in_person' AS source_channel
-        FROM programme_users)
-), observations AS (
-    SELECT * FROM noted
-    WHERE phone_number IS NOT NULL AND captured_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_id, captured_at ORDER BY capture_id DESC) = 1
-), runs AS (
+-- needs: phone_observations
+WITH runs AS (
     SELECT user_id, phone_number, min(captured_at) AS valid_from,
         first(change_reason ORDER BY captured_at) AS change_reason,
         arg_max(meta_id, captured_at) AS meta_id,
@@ -21,10 +8,7 @@ WITH noted AS (
         arg_max(verification_status, captured_at) AS verification_status,
         arg_max(is_shared_device, captured_at) AS is_shared_device,
         arg_max(opt_in_status, captured_at) AS opt_in_status
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY captured_at)
-            - row_number() OVER (PARTITION BY user_id, phone_number ORDER BY captured_at) AS run
-        FROM observations)
+    FROM phone_observations
     GROUP BY user_id, phone_number, run
 )
 SELECT md5(user_id || '-' || epoch_us(valid_from)) AS phone_registry_id, user_id, meta_id,

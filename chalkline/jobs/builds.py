@@ -28,6 +28,14 @@ def data_test_suite(spark: SparkSession, input_dir: str, settings: Settings = DE
     return run_summary(spark, data_tests.run_checks(data, CHAT_TABLES), data_tests.RESULT_COLUMNS)
 
 
+def check_required_columns(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test the columns beyond the keys of the warehouse's tables, or of a trial build if none is named."""
+    data = Programme(spark, input_dir, settings)
+    if settings.warehouse_dir is None:
+        build.publish_all(data, CHAT_TABLES)
+    return run_summary(spark, data_tests.run_column_checks(data), data_tests.COLUMN_RESULT_COLUMNS)
+
+
 def kpis_daily_mart(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh the daily KPIs and their dashboard table from stored parents, and give the latter."""
     data = Programme(spark, input_dir, settings)

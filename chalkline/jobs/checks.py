@@ -62,7 +62,7 @@ def check_accepted_values(spark: SparkSession, input_dir: str, settings: Setting
             data.module_questions, "module_name", lesson_map, "module_name"
         ),
         ("latest_statuses", "status"): unlisted_values(
-            data.latest_statuses, "status", (*STATUS_RANKS, "failed")
+            data.status_steps, "status", (*STATUS_RANKS, "failed")
         ),
     }
     for column, codes in CAPTURE_CODES.items():
@@ -119,7 +119,7 @@ def check_unmatched_inbound(spark: SparkSession, input_dir: str, settings: Setti
 
 def check_timestamp_parse(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List messages whose raw time cannot be read, to catch type drift upstream."""
-    return checks.unreadable_times(Programme(spark, input_dir, settings).latest_messages)
+    return checks.unreadable_times(Programme(spark, input_dir, settings).untimed_messages)
 
 
 def check_published_identifiers(
@@ -133,7 +133,7 @@ def check_published_identifiers(
 def reconcile_totals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare monthly outbound counts with the messages that the chat provider priced."""
     data = Programme(spark, input_dir, settings)
-    control = audits.priced_messages(data.latest_statuses, settings.time_zone)
+    control = audits.priced_messages(data.status_prices, settings.time_zone)
     return audits.reconcile_totals(data.phone_messages, control)
 
 

@@ -5,11 +5,18 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkline.identity import facilities, journeys, linkage, registry, suggestions
+from chalkline.checkpoints import checkpointed
+from chalkline.identity import facilities, journeys, lesson_records, linkage, registry, suggestions
 from chalkline.plans.programme import Programme
+from chalkline.reports.assessments import lesson_scores
 from chalkline.settings import DEFAULTS, Settings
 
 
+def _end_of_calendar(data: Programme) -> datetime:
+    next_day = data.calendar.last + timedelta(days=1)
+    return datetime.combine(next_day, time.min, ZoneInfo(data.settings.time_zone)).astimezone(UTC)
+
+
 def registry_backfill(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the first phone links, made from the numbers that both systems already hold."""
     data = Programme(spark, input_dir, settings)
@@ -22,6 +29,17 @@ def phone_registry(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return Programme(spark, input_dir, settings).phone_registry
 
 
+def registry_provenance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the registry with each row's origin, notes, recording times and last activity; show those."""
+    data = Programme(spark, input_dir, settings)
+    activity = linkage.last_activity(data.phone_messages, _end_of_calendar(data))
+    rows = registry.registry_with_provenance(
+        data.input("programme_users"), data.input("phone_captures"), activity
+    )
+    stored = data.warehouse.restricted("registry_provenance").replace(rows)
+    return stored.select("phone_registry_id", *registry.REGISTRY_KEY, *registry.PROVENANCE)
+
+
 def current_phone(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a copy of the users table with everyone's active number, and show what changed."""
     data = Programme(spark, input_dir, settings)
@@ -41,10 +59,8 @@ def registry_flags(
 ) -> DataFrame:
     """Flag shared numbers, dormant numbers and double counting as of the end of the build date."""
     data = Programme(spark, input_dir, settings)
-    next_day = data.calendar.last + timedelta(days=1)
-    cutoff = datetime.combine(next_day, time.min, ZoneInfo(settings.time_zone)).astimezone(UTC)
     return linkage.registry_flags(
-        data.phone_registry, data.resolve_identity, data.phone_messages, cutoff, dormancy_days
+        data.phone_registry, data.resolve_identity, data.phone_messages, _end_of_calendar(data), dormancy_days
     )
 
 
@@ -85,6 +101,17 @@ def cross_channel_progress(spark: SparkSession, input_dir: str, settings: Settin
     )
 
 
+def mentee_lesson_sessions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store finished chat lessons as mentee records, and apart from them those that reach no mentee."""
+    data = Programme(spark, input_dir, settings)
+    scores = lesson_scores(data.module_responses, data.input("answer_key"))
+    tables = data.lesson_completion, data.resolve_identity, data.input("programme_users"), scores
+    sessions = checkpointed(lesson_records.mentee_lesson_sessions(*tables))
+    is_loaded = sessions["outcome"] == lesson_records.LOADED
+    loaded = data.warehouse.reporting("mentee_lesson_sessions").replace(sessions.where(is_loaded))
+    return loaded.union(data.warehouse.reporting("held_lesson_sessions").replace(sessions.where(~is_loaded)))
+
+
 def channel_journeys(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per user and module where training began, whether it crossed over, and how it ended."""
     data = Programme(spark, input_dir, settings)

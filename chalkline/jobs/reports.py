@@ -5,11 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.errors import MissingTableError
 from chalkline.models.lessons import pooled_progress
 from chalkline.models.messages import count_messages, is_outbound
 from chalkline.plans.programme import Programme
-from chalkline.reports import assessments, delivery, enrollment, health, latency, learning, scorecard
+from chalkline.reports import assessments, delivery, enrollment, health, latency, learning, places, scorecard
 from chalkline.settings import DEFAULTS, Settings
 
 
@@ -31,7 +30,7 @@ def delivery_rates(spark: SparkSession, input_dir: str, settings: Settings = DEF
 def delivery_error_breakdown(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Break each month's failed messages down by error code."""
     data = Programme(spark, input_dir, settings)
-    return delivery.delivery_error_breakdown(data.phone_messages, data.latest_statuses)
+    return delivery.delivery_error_breakdown(data.phone_messages, data.status_errors)
 
 
 def outage_windows(
@@ -49,7 +48,7 @@ def outage_windows(
 def product_health_index(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Combine message success, downtime and reply time into one score per day, week and month."""
     data = Programme(spark, input_dir, settings)
-    return health.product_health_index(data.deliveries, data.phone_sessions, data.calendar)
+    return health.product_health_index(data.deliveries, data.phone_sessions)
 
 
 def latency_percentiles(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,6 +57,13 @@ def latency_percentiles(spark: SparkSession, input_dir: str, settings: Settings
     return latency.latency_percentiles(data.session_latency, data.learner_segments)
 
 
+def facility_service_health(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report volume, success, downtime and reply times per facility and county, overall and by month."""
+    data = Programme(spark, input_dir, settings)
+    data.share("phone_messages")
+    return places.service_health(data.message_daily_fact, data.session_latency, data.learner_places)
+
+
 def approx_latency_percentiles(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -122,12 +128,9 @@ def clinical_assessment_report(
 ) -> DataFrame:
     """Mark pre-tests and post-tests, by the input ``answer_key`` if there is one; report the gain."""
     data = Programme(spark, input_dir, settings)
-    try:
-        answer_key = data.input("answer_key")
-    except MissingTableError:
-        answer_key = None
+    lookups = data.optional_input("answer_key"), data.optional_input("pretest_map")
     return assessments.clinical_assessment_report(
-        data.module_responses, data.learner_segments, data.input("training_records"), answer_key
+        data.module_responses, data.learner_segments, data.input("training_records"), *lookups
     )
 
 
@@ -167,4 +170,4 @@ def lesson_durations(spark: SparkSession, input_dir: str, settings: Settings = D
 def billing_by_category(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each month's priced and billable messages by the provider's price category."""
     data = Programme(spark, input_dir, settings)
-    return delivery.billing_by_category(data.latest_statuses, settings.time_zone)
+    return delivery.billing_by_category(data.status_prices, settings.time_zone)

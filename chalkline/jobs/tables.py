@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.plans.programme import Programme
 from chalkline.settings import DEFAULTS, Settings
 
-_THROUGH_LATEST_SYNC = Settings(build_date=None)
-
 
 def _with_exclusions(settings: Settings) -> Settings:
     return replace(settings, apply_exclusions=True)
@@ -158,11 +156,11 @@ def dim_module(spark: SparkSession, input_dir: str, settings: Settings = DEFAULT
     return Programme(spark, input_dir, settings).dim_module
 
 
-def dim_date(spark: SparkSession, input_dir: str, settings: Settings = _THROUGH_LATEST_SYNC) -> DataFrame:
+def dim_date(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the day calendar; by default it ends on the day of the latest message sync."""
     return Programme(spark, input_dir, settings).dim_date
 
 
-def dim_month(spark: SparkSession, input_dir: str, settings: Settings = _THROUGH_LATEST_SYNC) -> DataFrame:
+def dim_month(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the month calendar; by default it ends with the month of the latest message sync."""
     return Programme(spark, input_dir, settings).dim_month

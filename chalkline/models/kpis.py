@@ -5,20 +5,14 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.rates import ratio
 from chalkline.functions.text import surrogate_key
-from chalkline.models.messages import (
-    DELIVERY_COUNTS,
-    count_messages,
-    is_outbound,
-    latency_histogram,
-    latency_percentile,
-)
+from chalkline.models.messages import DELIVERY_COUNTS, latency_histogram, latency_percentile
 from chalkline.operators.frames import sums, union_all
 from chalkline.operators.series import Calendar, daily_series
 
 
 def daily_kpis(
     first_answer_days: DataFrame,
-    deliveries: DataFrame,
+    message_counts: DataFrame,
     timely_sessions: DataFrame,
     calendar: Calendar,
 ) -> DataFrame:
@@ -32,7 +26,7 @@ def daily_kpis(
         .groupBy(day)
         .agg(F.count("contact_id").alias("enrolled"))
     )
-    traffic = count_messages(deliveries.where(is_outbound()), day)
+    traffic = message_counts.where("outbound_msgs > 0").select(day, *DELIVERY_COUNTS)
     daily = (
         union_all([enrolments, traffic, latency_histogram(timely_sessions, day)])
         .where("day IS NOT NULL")

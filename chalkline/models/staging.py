@@ -7,6 +7,7 @@ one key like any other, so that the data tests can report it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import written_down
 from chalkline.functions.text import is_filled
 from chalkline.functions.times import epoch_time
 from chalkline.operators.latest import latest_per_key
@@ -31,9 +32,31 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(with_event_time(messages), ["id"], NEWEST_EVENT).drop("event_ts")
 
 
-def latest_statuses(statuses: DataFrame) -> DataFrame:
-    """Drop redelivered notices. A message keeps all its distinct notices."""
-    return latest_per_key(with_event_time(statuses), ["row_hash"], NEWEST_EVENT).drop("event_ts")
+def never_timed(messages: DataFrame) -> DataFrame:
+    """Keep the copies of the messages that state a time, but a readable one in no copy.
+
+    Only ids are shuffled to find them. Those are written down, so that Spark sees how few they are and
+    picks their rows out where they are read.
+    """
+    ids = (
+        with_event_time(messages.where(is_filled("timestamp")))
+        .groupBy("id")
+        .agg(F.count("event_ts").alias("readable"))
+        .where("readable = 0")
+    )
+    return messages.join(written_down(ids, "untimed"), "id", "semi")
+
+
+def latest_statuses(statuses: DataFrame, through: str = "extracted_at") -> DataFrame:
+    """Drop redelivered notices. A message keeps all its distinct notices.
+
+    Columns break ties in their order, so those after ``through`` can stay out of the shuffle without
+    changing which values win in the others.
+    """
+    kept = {*statuses.columns[: statuses.columns.index(through) + 1], "row_hash", *NEWEST_EVENT}
+    timed = with_event_time(statuses)
+    narrow = timed.select(*(name for name in timed.columns if name in kept))
+    return latest_per_key(narrow, ["row_hash"], NEWEST_EVENT).drop("event_ts")
 
 
 def latest_packages(packages: DataFrame) -> DataFrame:

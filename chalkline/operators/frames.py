@@ -30,6 +30,11 @@ def attach(rows: DataFrame, other: DataFrame, *key: str, how: str = "left") -> D
     return joined.drop(*renamed.values())
 
 
+def rows_matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows of a table that equal some row of ``wanted`` in its columns; nulls are equal."""
+    return attach(table, wanted.distinct(), *wanted.columns, how="semi")
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -1,6 +1,6 @@
 """Turning timed observations into a history of validity periods (a type 2 dimension)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +16,20 @@ def validity_periods(
     *,
     first_of: Sequence[str] = (),
     latest_of: Sequence[str] = (),
+    folded: Mapping[str, Callable[[str], Column]] | None = None,
     slice_seconds: int = SECONDS_PER_HOUR,
 ) -> DataFrame:
     """Give one row per run of a value in a key's time order, with ``valid_from`` and ``valid_to``.
 
     A key has at most one observation per instant, and key, instant and value are not null.
     ``first_of`` columns come from a run's first observation, ``latest_of`` columns are its latest
-    non-null values, and ``valid_to`` is the next run's start, or null.
+    non-null values, ``folded`` columns are summarised by a sum, minimum or maximum, and ``valid_to`` is the
+    next run's start, or null.
 
     Runs are first found within slices of time. Only the first and last run of a slice can go on in
     another, so at most two rows per slice meet in the step that spans a key, however hot it is.
     """
+    folded = folded or {}
     periods = observations.select(
         key,
         value,
@@ -36,16 +39,18 @@ def validity_periods(
         F.lit(True).alias("_may_continue"),
         *(F.expr(f"struct({instant}, {name}) AS {name}") for name in first_of),
         *(F.expr(f"if({n} IS NULL, NULL, struct({instant}, {n})) AS {n}") for n in latest_of),
+        *folded,
     )
     attributes = [
         *(F.min(name).alias(name) for name in first_of),
         *(F.max(name).alias(name) for name in latest_of),
+        *(aggregate(name).alias(name) for name, aggregate in folded.items()),
     ]
     within_slices = _merge_neighbours(periods, key, value, attributes)
     is_settled = F.expr("NOT _may_continue AND valid_to IS NOT NULL")
     regrouped = within_slices.withColumn("_slice", F.when(is_settled, F.col("_slice")))
     return _merge_neighbours(regrouped, key, value, attributes).selectExpr(
-        key, value, "valid_from", "valid_to", *(f"{n}.{n}" for n in (*first_of, *latest_of))
+        key, value, "valid_from", "valid_to", *(f"{n}.{n}" for n in (*first_of, *latest_of)), *folded
     )
 
 

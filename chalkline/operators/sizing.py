@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.frames import attach
-
 # Sizes of compressed files; their rows take several times as much memory.
 BROADCAST_BYTES = 4 << 20
 BYTES_PER_CORE = 16 << 20
-LARGE_BYTES = 1 << 30
-
-# The most 64-bit words that a Bloom filter can have. It passes about 2% of others for 10 million keys.
-_FILTER_WORDS = 1 << 21
 
 
 def _file_bytes(table: DataFrame) -> int:
@@ -19,11 +13,6 @@ def _file_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_large(table: DataFrame) -> bool:
-    """Tell whether sparing the table a shuffle is worth extra steps."""
-    return _file_bytes(table) > LARGE_BYTES
-
-
 def broadcast_if_small(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Broadcast rows that cannot outnumber those of the table ``source``, if that table is small.
 
@@ -37,24 +26,3 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     is_small = _file_bytes(table) < cores * BYTES_PER_CORE and len(table.inputFiles()) < cores
     return table.repartition(cores) if is_small else table
-
-
-def _probably_matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Sift the table through a Bloom filter of ``wanted``, whose size has a fixed bound."""
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in wanted.columns)})"
-    word = F.expr(f"pmod({key_hash}, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"(1L << int(({key_hash} >> {shift}) & 63))" for shift in (40, 48, 56)))
-    bloom_filter = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(bloom_filter), has_bits, "semi")
-
-
-def rows_matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows of a table that equal some row of ``wanted`` in its columns; nulls are equal.
-
-    A batch's keys are often too many to broadcast and still few beside the table. A large table is
-    therefore sifted as it is scanned, so that little more than its matching rows is shuffled.
-    """
-    if is_large(table):
-        table = _probably_matching(table, wanted)
-    return attach(table, wanted.distinct(), *wanted.columns, how="semi")

@@ -11,6 +11,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame
 
 from chalkline.concurrency import in_session, run_together
+from chalkline.errors import GateError
 from chalkline.identity.linkage import linkage_coverage
 from chalkline.identity.registry import verify_one_active_number
 from chalkline.operators.frames import run_summary
@@ -38,6 +39,8 @@ def _parents_first(
     steps: dict[str, Future] = {}
 
     def after(name: str, parents: Sequence[Future]) -> Result:
+        if (shortcut := CHAT_TABLES[name].sums_up) in steps:
+            steps[shortcut].result()
         return step(name, [parent.result() for parent in parents])
 
     with ThreadPoolExecutor(len(CHAT_TABLES)) as pool:
@@ -53,37 +56,45 @@ def publish_all(programme: Programme, names: Iterable[str]) -> dict[str, DataFra
     return _parents_first(programme, names, lambda name, _: programme.publish(name))
 
 
-def _require_inputs(programme: Programme, names: Iterable[str]) -> None:
+def require_inputs(programme: Programme, names: Iterable[str]) -> None:
     """Fail on a missing table or column before anything is written."""
     run_together(programme.spark, programme.input, names)
 
 
 def build_warehouse(programme: Programme) -> DataFrame:
     """Rebuild every chat table, and list them with their stored row counts."""
-    _require_inputs(programme, CHAT_INPUTS)
+    require_inputs(programme, CHAT_INPUTS)
     stored = publish_all(programme, CHAT_TABLES)
     counts = run_together(programme.spark, lambda name: stored[name].count(), stored)
     lines = [(name, CHAT_TABLES[name].restricted, rows) for name, rows in counts.items()]
     return run_summary(programme.spark, lines, "table_name string, restricted boolean, row_count long")
 
 
+def _publish_and_test(programme: Programme, name: str) -> _Gate:
+    """Store a table as not having passed, and lift that note if its error checks find nothing."""
+    programme.publish(name, passed_gate=False)
+    results = run_checks(programme, [name])
+    found = {result.outcome for result in results}
+    outcome = FAILED if ERROR in found else WARNED if WARN in found else PASSED
+    if outcome != FAILED:
+        CHAT_TABLES[name].stored_in(programme.warehouse).annotate(passed_gate=True)
+    return _Gate(outcome, sum(r.failures or 0 for r in results if r.severity == ERROR))
+
+
 def build_gated(programme: Programme) -> DataFrame:
     """Build and test each table before its children, and skip those below a failed one.
 
-    A failed table is still stored, so that its offending rows can be inspected. A skipped one keeps
-    its earlier version. Warnings stop nothing. The outcomes are stored as :data:`BUILD_OUTCOMES`.
+    A failed table is still stored, so that its offending rows can be inspected, but no later job builds on
+    it. A skipped one keeps its earlier version. Warnings stop nothing. The outcomes are stored as
+    :data:`BUILD_OUTCOMES`.
     """
 
     def build_and_test(name: str, parents: list[_Gate]) -> _Gate:
         if any(parent.outcome in (FAILED, SKIPPED) for parent in parents):
             return _Gate(SKIPPED, None)
-        programme.publish(name)
-        results = run_checks(programme, [name])
-        found = {result.outcome for result in results}
-        outcome = FAILED if ERROR in found else WARNED if WARN in found else PASSED
-        return _Gate(outcome, sum(r.failures or 0 for r in results if r.severity == ERROR))
+        return _publish_and_test(programme, name)
 
-    _require_inputs(programme, CHAT_INPUTS)
+    require_inputs(programme, CHAT_INPUTS)
     gates = _parents_first(programme, CHAT_TABLES, build_and_test)
     lines = [(name, *gate) for name, gate in gates.items()]
     report = run_summary(programme.spark, lines, "table_name string, outcome string, error_failures long")
@@ -94,7 +105,8 @@ def build_gated(programme: Programme) -> DataFrame:
 def refresh_from(programme: Programme, table: str) -> dict[str, DataFrame]:
     """Rebuild one table and everything below it from their stored parents.
 
-    Parents that the warehouse lacks are built first. No other table is touched.
+    Parents that the warehouse lacks are built first. No other table is touched. Nothing is built below a
+    table that failed its gate, and a table that was built behind a gate is tested again.
     """
     parents = {name: parents_of(name, programme.settings.apply_exclusions) for name in CHAT_TABLES}
     targets = [table]
@@ -102,9 +114,22 @@ def refresh_from(programme: Programme, table: str) -> dict[str, DataFrame]:
         if set(parents[name]).intersection(targets):
             targets.append(name)
     needed = {parent for name in targets for parent in parents[name]}.difference(targets)
+    above = set(needed)
+    for name in reversed(CHAT_TABLES):
+        if name in above:
+            programme.require_open_gate(name)
+            above.update(parents[name])
+
+    def rebuild(name: str, _: list[DataFrame]) -> DataFrame:
+        if CHAT_TABLES[name].stored_in(programme.warehouse).notes().get("passed_gate") is None:
+            return programme.publish(name)
+        if _publish_and_test(programme, name).outcome == FAILED:
+            raise GateError(f"{name} fails its data tests, so the tables below it were not refreshed")
+        return programme.stored(name)
+
     absent = [name for name in CHAT_TABLES if name in needed and not programme.adopt(name)]
     publish_all(programme, absent)
-    return publish_all(programme, targets)
+    return _parents_first(programme, targets, rebuild)
 
 
 def build_linkage(programme: Programme) -> DataFrame:
@@ -112,7 +137,7 @@ def build_linkage(programme: Programme) -> DataFrame:
 
     A registry that breaks the rule of one active number per user is never published.
     """
-    _require_inputs(programme, ("programme_users", "phone_captures", "contacts"))
+    require_inputs(programme, ("programme_users", "phone_captures", "contacts"))
     registry = programme.publish("phone_registry", audit=verify_one_active_number)
     stored = run_together(programme.spark, programme.publish, ("resolve_identity", "current_phone"))
     return linkage_coverage(programme.input("programme_users"), registry, stored["resolve_identity"])

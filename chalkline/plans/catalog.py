@@ -16,6 +16,8 @@ class Table:
         restricted: Whether it can identify a person.
         key: The column that must be filled and unique.
         order: Its order on disk. A unique last column lets a busy day span several files.
+        settings: What its rows depend on, beside the exclusion switch and the time zone.
+        sums_up: A table that it can be summed from instead, if the same run builds that.
     """
 
     name: str
@@ -23,6 +25,8 @@ class Table:
     restricted: bool = False
     key: str = "id"
     order: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
+    sums_up: str | None = None
 
     def stored_in(self, warehouse: Warehouse) -> StoredTable:
         """Open the table on its side of the privacy boundary."""
@@ -33,6 +37,9 @@ def _by_name(*tables: Table) -> dict[str, Table]:
     return {table.name: table for table in tables}
 
 
+_CALENDAR = ("calendar_start", "build_date")
+_WINDOW = ("reply_window_seconds",)
+
 # Parents come before their children.
 CHAT_TABLES = _by_name(
     Table("flow_responses", restricted=True),
@@ -47,18 +54,23 @@ CHAT_TABLES = _by_name(
     Table("reply_sessions", ("message_events",), restricted=True),
     Table("module_responses", ("flow_responses", "latest_packages"), restricted=True),
     Table("lesson_completion", ("module_responses",)),
-    Table("daily_kpis", ("message_events", "message_status", "reply_sessions", "flow_responses")),
-    Table("kpis_daily_mart", ("daily_kpis",)),
-    Table("module_completion", ("lesson_completion",)),
-    Table("lesson_completion_curve", ("lesson_completion",)),
+    Table("message_daily_fact", ("message_events", "message_status"), order=("day", "id")),
+    Table(
+        "daily_kpis",
+        ("message_events", "message_status", "reply_sessions", "flow_responses"),
+        settings=_CALENDAR + _WINDOW,
+        sums_up="message_daily_fact",
+    ),
+    Table("kpis_daily_mart", ("daily_kpis",), settings=_CALENDAR + _WINDOW),
+    Table("module_completion", ("lesson_completion",), settings=_CALENDAR),
+    Table("lesson_completion_curve", ("lesson_completion",), settings=_CALENDAR),
     Table("contact_module_progress", ("lesson_completion",)),
     Table("module_progression", ("module_responses",)),
     Table("learner_lesson_completion", ("lesson_completion",)),
     Table("enrollment_fact", ("flow_responses",), order=("contact_id",)),
-    Table("message_daily_fact", ("message_events", "message_status"), order=("day", "id")),
-    Table("session_latency", ("reply_sessions",), order=("day", "id")),
-    Table("dim_date", key="date_day"),
-    Table("dim_month", key="date_month"),
+    Table("session_latency", ("reply_sessions",), order=("day", "id"), settings=_WINDOW),
+    Table("dim_date", key="date_day", settings=_CALENDAR),
+    Table("dim_month", key="date_month", settings=_CALENDAR),
     Table("dim_learner", ("contact_profile",), key="learner_key"),
     Table("dim_module", ("lesson_completion",), key="module_name"),
 )

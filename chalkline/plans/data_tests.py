@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chalkline.concurrency import run_together
 from chalkline.errors import MissingTableError
@@ -100,3 +101,60 @@ def run_checks(programme: Programme, tables: Iterable[str]) -> list[CheckResult]
 
     chosen = [check for table in tables for check in CHECKS if check.table == table]
     return list(run_together(programme.spark, run, chosen).values())
+
+
+COLUMN_RESULT_COLUMNS = (
+    "table_name string, column_name string, check_name string,"
+    " rows_checked long, failures long, outcome string"
+)
+
+# The columns, beyond a table's key, that reports and joins rely on.
+REQUIRED_COLUMNS = {
+    "message_events": ("event_ts",),
+    "module_responses": ("module_name",),
+    "lesson_completion": ("contact_id",),
+    "dim_learner": ("contact_id",),
+    "daily_kpis": ("day",),
+    "kpis_daily_mart": ("day",),
+    "message_daily_fact": ("day",),
+    "module_completion": ("day", "module_name"),
+    "lesson_completion_curve": ("day", "module_name", "mini_module"),
+    "session_latency": ("day", "latency_seconds"),
+    "module_progression": ("module_name", "lessons_completed"),
+    "contact_module_progress": ("contact_id", "module_name"),
+    "learner_lesson_completion": ("contact_id", "module_name"),
+    "enrollment_fact": ("contact_id", "enroll_day"),
+    "cadre_map": ("cadre_raw",),
+    "excluded_contacts": ("contact_id",),
+    "mini_module_map": ("mini_module",),
+}
+UNIQUE_COLUMNS = {
+    "daily_kpis": "day",
+    "kpis_daily_mart": "day",
+    "dim_learner": "contact_id",
+    "enrollment_fact": "contact_id",
+    "cadre_map": "cadre_raw",
+    "mini_module_map": "mini_module",
+}
+
+
+def run_column_checks(programme: Programme) -> list[tuple]:
+    """Test the required columns of the stored tables and the lookups, whatever the other tests find."""
+
+    def run(check: tuple[str, str, str]) -> tuple:
+        table, column, name = check
+        try:
+            rows = _stored(programme, table) if table in TABLES else programme.input(table)
+            checked, failures = rows.agg(F.count("*"), F.count_if(F.isnull(column))).first()
+            if name == "unique":
+                failures = assertions.repeated_values(rows, column).count()
+        except (MissingTableError, AnalysisException) as problem:
+            _LOG.error("%s of %s.%s could not be run: %s", name, table, column, problem)
+            return *check, None, None, ERROR
+        return *check, checked, failures, ERROR if failures else PASS
+
+    chosen = [
+        (table, column, "not_null") for table, columns in REQUIRED_COLUMNS.items() for column in columns
+    ]
+    chosen += [(table, column, "unique") for table, column in UNIQUE_COLUMNS.items()]
+    return list(run_together(programme.spark, run, chosen).values())

@@ -16,8 +16,7 @@ from chalkline.identity.registry import (
 from chalkline.models import messages, staging
 from chalkline.models.messages import MESSAGE_COUNTS
 from chalkline.operators.changes import changed_rows
-from chalkline.operators.frames import sums
-from chalkline.operators.sizing import rows_matching
+from chalkline.operators.frames import attach, rows_matching, sums
 from chalkline.plans.programme import Programme
 from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
@@ -41,15 +40,18 @@ def _count_phone_days(envelopes: DataFrame, notices: DataFrame, time_zone: str)
 
 
 def _synced_by(extent: _Extent) -> Column:
-    return (F.unix_micros("extracted_at") <= F.lit(extent.last_sync)).eqNullSafe(True)
+    """Select the rows of an extent by the bare column, so that Parquet statistics can skip the others."""
+    if extent.last_sync is None:
+        return F.lit(False)
+    return F.col("extracted_at") <= F.timestamp_micros(F.lit(extent.last_sync))
 
 
 def _measure(feed: DataFrame, counted: _Extent) -> tuple[_Extent, bool]:
     """Give a feed's extent, and tell whether it has gained nothing but later syncs since it was counted."""
-    last_sync, rows, earlier_rows = feed.agg(
-        F.unix_micros(F.max("extracted_at")), F.count("*"), F.count_if(_synced_by(counted))
-    ).first()
-    return _Extent(last_sync, rows), earlier_rows == counted.rows
+    later = feed.where(~_synced_by(counted))
+    last_sync, added = later.agg(F.unix_micros(F.max("extracted_at")), F.count("*")).first()
+    rows = feed.count()
+    return _Extent(last_sync if added else counted.last_sync, rows), rows == counted.rows + added
 
 
 def _phone_day_corrections(
@@ -73,26 +75,67 @@ def _phone_day_corrections(
     )
 
 
+def _with_owners(counts: DataFrame, owners: DataFrame) -> DataFrame:
+    return attach(counts.select(*_PHONE_DAY, *MESSAGE_COUNTS), owners, "user_key")
+
+
+def _current_owners(programme: Programme) -> DataFrame:
+    """Give each phone's contact, and whether its messages are left out of the fact."""
+    if programme.settings.apply_exclusions:
+        return programme.phone_directory.selectExpr("phone_key AS user_key", "contact_id", "is_excluded")
+    return programme.phone_owners.selectExpr("phone_key AS user_key", "contact_id", "false AS is_excluded")
+
+
 def _refresh_phone_days(programme: Programme, table: StoredTable) -> None:
-    """Update the counts per phone and day, noting with them how much of the feeds they include."""
+    """Update the counts and the owner per phone and day, noting how much of the feeds they include."""
     envelopes = staging.message_envelopes(programme.input("messages"))
     notices = staging.status_notices(programme.input("message_statuses"))
     notes, time_zone = table.notes(), programme.settings.time_zone
     counted = tuple(_Extent(*noted) for noted in notes.get("counted", [(), ()]))
-    latest, only_added_to = zip(*map(_measure, (envelopes, notices), counted), strict=True)
+    feeds = programme.input("messages"), programme.input("message_statuses")
+    latest, only_added_to = zip(*map(_measure, feeds, counted), strict=True)
     if notes.get("time_zone") != time_zone or not all(only_added_to):
         counts = _count_phone_days(envelopes, notices, time_zone)
-        table.replace(counts, counted=latest, time_zone=time_zone)
-    elif counted != latest:
+        table.replace(_with_owners(counts, _current_owners(programme)), counted=latest, time_zone=time_zone)
+        return
+
+    owners = checkpointed(_current_owners(programme))
+    noted = table.read().selectExpr("user_key", "struct(contact_id, is_excluded) AS noted").distinct()
+    handed_on = attach(noted, owners, "user_key").where("noted != struct(contact_id, is_excluded)")
+    old = table.matching(checkpointed(handed_on.select("user_key")))
+    counts = old
+    if counted != latest:
         corrections = checkpointed(_phone_day_corrections(envelopes, notices, counted, time_zone))
-        corrected = (
-            rows_matching(table.read(), corrections.select(*_PHONE_DAY))
-            .union(corrections)
-            .groupBy(*_PHONE_DAY)
-            .agg(*sums(*MESSAGE_COUNTS))
+        old = old.union(table.matching(corrections.select(*_PHONE_DAY))).distinct()
+        both = old.select(*corrections.columns).union(corrections)
+        counts = both.groupBy(*_PHONE_DAY).agg(*sums(*MESSAGE_COUNTS)).where(
+            "outbound_msgs + inbound_msgs > 0"
         )
-        has_messages = F.expr("outbound_msgs + inbound_msgs > 0")
-        table.update(corrected.withColumn(KEPT, has_messages), counted=latest)
+    table.revise(old, _with_owners(counts, owners), counted=latest)
+
+
+def _pass_on(phone_days: StoredTable, fact: StoredTable, **notes: object) -> DataFrame:
+    """Sum the counts up per learner and day, and give the changes that this makes to the fact.
+
+    The fact names the version of the counts that it stems from. If that is the one before the current, only
+    the learner-days of the last changes are summed. After a stop or another writer, all of them are.
+    """
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return messages.message_daily_fact(counts.where("is_excluded IS NOT TRUE"))
+
+    source, changes = phone_days.version(), phone_days.last_changes()
+    if not fact.exists():
+        rows = fact.replace(summed(phone_days.read()), batch=str(source), **notes)
+        return rows.withColumn(KEPT, F.lit(True))
+    if changes is None or fact.last_batch() != str(source - 1):
+        return fact.revise(fact.read(), summed(phone_days.read()), str(source), **notes)
+    touched = changes.select(*_LEARNER_DAY)
+    return fact.revise(fact.matching(touched), summed(phone_days.matching(touched)), str(source), **notes)
+
+
+def _before_and_after(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return changes.where(f"NOT {KEPT}").drop(KEPT), changes.where(KEPT).drop(KEPT)
 
 
 def refresh_message_fact(programme: Programme) -> DataFrame:
@@ -100,20 +143,16 @@ def refresh_message_fact(programme: Programme) -> DataFrame:
 
     Counts are kept per phone and day. Rows synced since the last refresh correct them, however old
     their day is, and only the messages that those rows touch are deduplicated again. A changed
-    profile needs no message at all: the counts are just attributed anew. If the syncs that were
+    profile needs no message at all: its phones' counts are just attributed anew. If the syncs that were
     already counted have gained or lost rows, everything is counted again.
     """
-    phone_days = programme.warehouse.restricted("message_phone_days", _PHONE_DAY)
+    name = "message_daily_fact"
+    phone_days = programme.warehouse.restricted("message_phone_days", _PHONE_DAY, "day")
     _refresh_phone_days(programme, phone_days)
-    new = messages.message_daily_fact(programme.attributed(phone_days.read()))
-
-    fact = programme.warehouse.reporting("message_daily_fact", _LEARNER_DAY)
-    if fact.exists():
-        were, are = fact.revise(fact.read(), new, built_with=programme.row_settings)
-    else:
-        were, are = new.limit(0), fact.replace(new, built_with=programme.row_settings)
+    fact = programme.warehouse.reporting(name, _LEARNER_DAY, "day")
+    changes = _pass_on(phone_days, fact, built_with=programme.built_with(name))
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return changed_rows(were, are, _LEARNER_DAY).select(
+    return changed_rows(*_before_and_after(changes), _LEARNER_DAY).select(
         *_LEARNER_DAY, change.alias("change"), *(f"new.{name}" for name in MESSAGE_COUNTS)
     )
 
@@ -126,10 +165,10 @@ def merge_phone_captures(
     ``captures`` holds all captures so far. One that is back-dated can split or join closed periods,
     so the whole history of each ``user_id`` in ``arrived`` is derived again; nobody else's is.
     """
-    table = warehouse.restricted("phone_registry", REGISTRY_KEY)
+    table = warehouse.restricted("phone_registry", REGISTRY_KEY, "valid_from")
     touched = arrived.select("user_id")
     their_rows = users.join(touched.toDF("id").distinct(), "id", "semi")
     histories = phone_registry(their_rows, rows_matching(captures, touched))
-    were, are = table.revise(rows_matching(table.read(), touched), histories)
+    changes = table.revise(table.matching(touched), histories)
     verify_one_active_number(table.read())
-    return registry_changes(were, are)
+    return registry_changes(*_before_and_after(changes))

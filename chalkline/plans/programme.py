@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import checkpointed
-from chalkline.errors import SettingsError
+from chalkline.errors import GateError, MissingTableError, SettingsError
 from chalkline.identity import linkage, registry
 from chalkline.models import (
     answers,
@@ -74,7 +74,7 @@ class Programme:
         self.spark = spark
         self.input_dir = input_dir
         self.settings = settings
-        self.warehouse = Warehouse(spark, settings.warehouse_dir)
+        self.warehouse = Warehouse(spark, settings.warehouse_dir, settings.partition_grain)
         self._inputs = dict(inputs or {})
         self._plans: dict[_Derive, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
@@ -85,6 +85,13 @@ class Programme:
             self._inputs[name] = read_input(self.spark, self.input_dir, name)
         return self._inputs[name]
 
+    def optional_input(self, name: str) -> DataFrame | None:
+        """Read a lookup that a programme may do without."""
+        try:
+            return self.input(name)
+        except MissingTableError:
+            return None
+
     def with_inputs(self, **inputs: DataFrame) -> "Programme":
         """Give the programme as it would be with other rows in some input tables."""
         settings = replace(self.settings, warehouse_dir=self.warehouse.root, reuse_stored=False)
@@ -111,30 +118,39 @@ class Programme:
     def adopt(self, name: str) -> bool:
         """Use the warehouse's version of a table from now on, and tell whether it has one.
 
-        Mixing rows that were computed under other settings would go unnoticed, so that is refused.
+        Rows that were computed under other settings, or that failed their gate, would spread unnoticed, so
+        those are refused.
         """
         table = TABLES[name].stored_in(self.warehouse)
         if table.exists():
-            built_with = table.notes().get("built_with", self.row_settings)
-            if built_with != self.row_settings:
-                raise SettingsError(f"{name} was built with {built_with}, not {self.row_settings}")
+            self.require_open_gate(name)
+            wanted = self.built_with(name)
+            if (found := table.notes().get("built_with", wanted)) != wanted:
+                raise SettingsError(f"{name} was built with {found}, not {wanted}")
             self._stored[name] = table.read()
         return name in self._stored
 
-    def publish(self, name: str, audit: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def require_open_gate(self, name: str) -> None:
+        """Raise if a gated build has stored this table and not seen it pass."""
+        if TABLES[name].stored_in(self.warehouse).notes().get("passed_gate") is False:
+            raise GateError(f"{name} has not passed its data tests; mend its input and build it again")
+
+    def publish(
+        self, name: str, audit: Callable[[DataFrame], None] | None = None, *, passed_gate: bool | None = None
+    ) -> DataFrame:
         """Compute a table, store it in place of its earlier version, and give it back as stored."""
         table = TABLES[name]
         rows = getattr(Programme, name).derive(self)
         if table.order:
             rows = rows.orderBy(*table.order)
-        stored = table.stored_in(self.warehouse).replace(rows, audit, built_with=self.row_settings)
-        self._stored[name] = stored
-        return stored
+        notes = {"built_with": self.built_with(name), "passed_gate": passed_gate}
+        self._stored[name] = table.stored_in(self.warehouse).replace(rows, audit, **notes)
+        return self._stored[name]
 
-    @property
-    def row_settings(self) -> dict[str, object]:
-        """The settings that a stored table is noted as ``built_with``, since its rows depend on them."""
-        return {name: getattr(self.settings, name) for name in ("apply_exclusions", "time_zone")}
+    def built_with(self, name: str) -> dict[str, str]:
+        """Give the settings that a table's rows depend on, which are noted with it."""
+        used = ("apply_exclusions", "time_zone", *TABLES[name].settings)
+        return {setting: str(getattr(self.settings, setting)) for setting in used}
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -157,6 +173,26 @@ class Programme:
     def latest_statuses(self) -> DataFrame:
         return staging.latest_statuses(self.input("message_statuses"))
 
+    @_part_of("latest_statuses")
+    def status_steps(self) -> DataFrame:
+        """Notices with their message and status."""
+        return staging.latest_statuses(self.input("message_statuses"), through="status")
+
+    @_part_of("latest_statuses")
+    def status_errors(self) -> DataFrame:
+        """Notices with their message, status and errors."""
+        return staging.latest_statuses(self.input("message_statuses"), through="errors")
+
+    @_part_of("latest_statuses")
+    def status_prices(self) -> DataFrame:
+        """Notices without their conversation."""
+        return staging.latest_statuses(self.input("message_statuses"), through="pricing")
+
+    @_part_of("latest_messages")
+    def untimed_messages(self) -> DataFrame:
+        """At least the latest messages that have no readable time."""
+        return staging.latest_messages(staging.never_timed(self.input("messages")))
+
     @_table
     def latest_packages(self) -> DataFrame:
         return staging.latest_packages(self.input("flow_results_packages"))
@@ -287,10 +323,15 @@ class Programme:
         counts = messages.count_messages(self.deliveries, owner, "day")
         return messages.message_daily_fact(self.attributed(counts))
 
+    @_part_of("message_daily_fact")
+    def outbound_counts(self) -> DataFrame:
+        """Delivery counts by day, which need no contact."""
+        return messages.count_messages(self.deliveries.where(messages.is_outbound()), "day")
+
     @_table
     def daily_kpis(self) -> DataFrame:
         first_days = answers.first_answer_days(self.answer_activity, self.settings.time_zone)
-        return kpis.daily_kpis(first_days, self.deliveries, self.timely_sessions, self.calendar)
+        return kpis.daily_kpis(first_days, self.outbound_counts, self.timely_sessions, self.calendar)
 
     @_table
     def kpis_daily_mart(self) -> DataFrame:

@@ -12,7 +12,7 @@ SELECT * FROM (VALUES
     ('reply_sessions', true, ['message_events']),
     ('module_responses', true, ['flow_responses', 'latest_packages']),
     ('lesson_completion', false, ['module_responses']),
-    ('daily_kpis', false, ['message_status', 'reply_sessions', 'flow_responses']),
+    ('daily_kpis', false, ['message_events', 'message_status', 'reply_sessions', 'flow_responses']),
     ('kpis_daily_mart', false, ['daily_kpis']),
     ('module_completion', false, ['lesson_completion']),
     ('lesson_completion_curve', false, ['lesson_completion']),

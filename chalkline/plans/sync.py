@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import checkpointed
 from chalkline.errors import CursorError
 from chalkline.functions.times import month_of
-from chalkline.models.staging import NEWEST_EVENT, with_event_time
+from chalkline.models.staging import NEWEST_EVENT
 from chalkline.operators.frames import run_summary, sums, union_all
+from chalkline.sources.exports import LANDING_COLUMNS, with_landing_columns
 from chalkline.sources.schemas import FEED_KEYS
 from chalkline.sources.store import KEPT, LatestTable
 from chalkline.sources.warehouse import Warehouse
@@ -60,30 +62,39 @@ def sync_feed(warehouse: Warehouse, feed: str, source: DataFrame, start: str | i
 
     The cursor moves to the latest time read, ignoring times that lie after their own extraction:
     one wrong clock would otherwise hide every later row. It is committed in the same step that makes
-    the written rows visible, so it can never run ahead of them.
+    the written rows visible, so it can never run ahead of them. Of a source that has its landing columns,
+    only the files from the cursor on and those of new extracts are read.
     """
     table = synced_table(warehouse, feed)
     notes = table.notes()
     first_cursor, cursor = cursor_seconds(start), cursor_seconds(notes.get("cursor", start))
-
-    rows = with_event_time(source)
-    second, extracted = F.unix_seconds("event_ts"), F.unix_micros("extracted_at")
-    is_read = second >= cursor
-    seen_before = F.lit(notes.get("seen_through"))
-    is_unseen = F.coalesce(extracted > seen_before, F.lit(True))
-    rows_read, missed_rows, next_cursor, seen_through = rows.agg(
-        F.count_if(is_read),
-        F.count_if(is_unseen & ~is_read & (second >= first_cursor)),
-        F.greatest(F.max(F.when(F.expr("event_ts <= extracted_at"), second)), F.lit(cursor)),
-        F.greatest(F.max(extracted), seen_before),
-    ).first()
-
-    sync_no = notes.get("sync_no", 0) + 1
-    table.merge(rows.where(is_read), cursor=next_cursor, seen_through=seen_through, sync_no=sync_no)
-    stored_keys = table.read().dropna(subset=table.key).count()
+    rows = source if set(LANDING_COLUMNS) <= set(source.columns) else with_landing_columns(source)
+
+    seen_before = F.lit(notes.get("seen_through")).cast("long")
+    unseen = rows.where(seen_before.isNull() | (F.col("extracted_at") > F.timestamp_micros(seen_before)))
+    last_extract = F.greatest(F.unix_micros(F.max("extracted_at")), seen_before)
+    in_scope = unseen.where(_from_cursor(first_cursor))
+    missed_rows, seen_through = in_scope.agg(F.count_if(~_from_cursor(cursor)), last_extract).first()
+
+    read = rows.where(_from_cursor(cursor)).drop("event_month")
+    latest_plausible = F.unix_seconds(F.expr("max(event_ts) FILTER (WHERE event_ts <= extracted_at)"))
+    rows_read, next_cursor = read.agg(F.count("*"), F.greatest(latest_plausible, F.lit(cursor))).first()
+
+    changes = checkpointed(table.improvements(read))
+    new_keys = changes.dropna(subset=table.key).selectExpr(f"count_if({KEPT}) - count_if(NOT {KEPT})")
+    stored_keys, sync_no = notes.get("stored_keys", 0) + new_keys.first()[0], notes.get("sync_no", 0) + 1
+    table.update(
+        changes, cursor=next_cursor, seen_through=seen_through, sync_no=sync_no, stored_keys=stored_keys
+    )
     return Sync(feed, sync_no, cursor, next_cursor, rows_read, stored_keys, missed_rows)
 
 
+def _from_cursor(cursor: int) -> Column:
+    """Select the times at or after a cursor by bare columns, so that folders and row groups are skipped."""
+    instant = F.timestamp_seconds(F.lit(cursor))
+    return (F.col("event_month") >= month_of(instant)) & (F.col("event_ts") >= instant)
+
+
 def _extracted_in(month: date) -> Column:
     """Select a UTC month as a range, which Parquet statistics can prune."""
     start = datetime(month.year, month.month, 1, tzinfo=UTC)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chalkline.functions.rates import ratio
 from chalkline.models.messages import count_messages, is_outbound
 from chalkline.operators.frames import sums, union_all
-from chalkline.operators.series import Calendar
 from chalkline.reports.delivery import with_delivery_rates
 
 
@@ -30,9 +29,9 @@ DEFAULT_TARGETS = HealthTargets()
 
 
 def product_health_index(
-    deliveries: DataFrame, sessions: DataFrame, calendar: Calendar, targets: HealthTargets = DEFAULT_TARGETS
+    deliveries: DataFrame, sessions: DataFrame, targets: HealthTargets = DEFAULT_TARGETS
 ) -> DataFrame:
-    """Score the calendar's days, weeks and months that have messages from 0 to 100, with the parts.
+    """Score all days, weeks and months that have messages from 0 to 100, with the parts.
 
     The score is a weighted mean of message success, uptime (one minus downtime) and responsiveness.
     Responsiveness is an Apdex: a prompt reply counts 1, a tolerable one a half, and a slower or
@@ -49,7 +48,7 @@ def product_health_index(
     daily = union_all([count_messages(deliveries.where(is_outbound()), "day"), replies])
     periods = "stack(3, 'day', day, 'week', trunc(day, 'week'), 'month', trunc(day, 'month'))"
     measured = with_delivery_rates(
-        daily.where(F.col("day").between(calendar.first, calendar.last))
+        daily.where("day IS NOT NULL")
         .selectExpr("*", f"{periods} AS (grain, period_start)")
         .groupBy("grain", "period_start")
         .agg(*sums(*daily.drop("day").columns))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from chalkline.models.messages import latency_histogram, latency_percentile
 from chalkline.operators.frames import attach, grouping_label
 
-_EXACT = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+EXACT_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 _ESTIMATED = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def _unpacked(fractions: dict[str, float]) -> list[str]:
+def unpacked_percentiles(fractions: dict[str, float]) -> list[str]:
+    """Name the elements of the array ``percentiles``."""
     return [f"double(percentiles[{i}]) AS {name}" for i, name in enumerate(fractions)]
 
 
@@ -24,9 +25,9 @@ def latency_percentiles(timely_sessions: DataFrame, learners: DataFrame) -> Data
         .agg(
             grouping_label(*dimensions).alias("grouped_by"),
             F.sum("sessions").alias("sessions"),
-            latency_percentile(list(_EXACT.values())).alias("percentiles"),
+            latency_percentile(list(EXACT_PERCENTILES.values())).alias("percentiles"),
         )
-        .selectExpr("grouped_by", *dimensions, "sessions", *_unpacked(_EXACT))
+        .selectExpr("grouped_by", *dimensions, "sessions", *unpacked_percentiles(EXACT_PERCENTILES))
     )
 
 
@@ -43,5 +44,5 @@ def approx_latency_percentiles(sessions: DataFrame, rank_error: float = 0.0005)
         .selectExpr("latency_seconds", f"{periods} AS (grain, period_start)")
         .groupBy("grain", "period_start")
         .agg(F.count("*").alias("sessions"), sketch.alias("percentiles"))
-        .selectExpr("grain", "period_start", "sessions", *_unpacked(_ESTIMATED))
+        .selectExpr("grain", "period_start", "sessions", *unpacked_percentiles(_ESTIMATED))
     )

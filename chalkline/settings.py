@@ -5,6 +5,8 @@ from datetime import date
 
 from chalkline.errors import SettingsError
 
+PARTITION_GRAINS = ("day", "week", "month")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -20,19 +22,24 @@ class Settings:
             ``spark.checkpoint.dir``, which suits trial runs.
         reuse_stored: Read the tables that the warehouse already holds instead of deriving them
             from the raw exports again.
+        partition_grain: The period that one folder holds in the tables which are updated in place:
+            ``day``, or ``week`` or ``month`` for a programme whose days would make tiny files.
     """
 
     calendar_start: date = date(2026, 6, 1)
-    build_date: date | None = date(2027, 1, 5)
+    build_date: date | None = None
     reply_window_seconds: int = 3600
     apply_exclusions: bool = False
     time_zone: str = "UTC"
     warehouse_dir: str | None = None
     reuse_stored: bool = False
+    partition_grain: str = "day"
 
     def __post_init__(self) -> None:
         if self.reply_window_seconds < 0:
             raise SettingsError("reply_window_seconds must not be negative")
+        if self.partition_grain not in PARTITION_GRAINS:
+            raise SettingsError(f"partition_grain must be one of {', '.join(PARTITION_GRAINS)}")
         if self.reuse_stored and self.warehouse_dir is None:
             raise SettingsError("reuse_stored needs a warehouse_dir to read from")
 

@@ -1,19 +1,38 @@
 """Landing the chat platform's export files, and reading exports whose column types have drifted."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chalkline.concurrency import run_together
-from chalkline.functions.times import epoch_time, is_epoch_millis
+from chalkline.functions.times import epoch_time, is_epoch_millis, month_of
 from chalkline.operators.frames import union_all
+from chalkline.sources.inputs import conversion, read_generations
 from chalkline.sources.schemas import FEEDS
 
 # The platform's own names for two columns, which are reserved words in SQL.
 _EXPORTED_AS = {"to_phone": "to", "from_phone": "from"}
 
+LANDING_COLUMNS = ("event_ts", "event_month")
+"""What landing adds to a feed with an epoch, so that a sync can skip the files before its cursor."""
+
+_LONG_AGO, _FAR_AHEAD = date(2000, 1, 1), date(9999, 12, 1)
+
+
+def with_landing_columns(feed: DataFrame) -> DataFrame:
+    """Add the typed ``event_ts``, and the ``event_month`` to partition by, which is never before its own.
+
+    Times long ago share a month, and so do those beyond their extraction, so wild ones add two folders.
+    """
+    month = month_of("event_ts")
+    filed = F.when(month > month_of("extracted_at"), _FAR_AHEAD).otherwise(
+        F.greatest(month, F.lit(_LONG_AGO))
+    )
+    return feed.withColumn("event_ts", epoch_time(F.col("timestamp"))).withColumn("event_month", filed)
+
 
 def _export_lines(spark: SparkSession, folder: str, declared: StructType) -> DataFrame:
     """Stream a folder of JSON Lines, taking a renamed column under either of its names."""
@@ -38,10 +57,13 @@ def land_exports(
     def land(feed: str) -> DataFrame:
         table = f"{input_dir}/{feed}.parquet"
         lines = _export_lines(spark, f"{export_dir}/{feed}", FEEDS[feed])
-        lines.writeStream.trigger(availableNow=True).start(
+        writer = lines.writeStream
+        if "timestamp" in lines.columns:
+            writer = with_landing_columns(lines).writeStream.partitionBy("event_month")
+        writer.trigger(availableNow=True).start(
             table, format="parquet", checkpointLocation=f"{input_dir}/checkpoints/{feed}"
         ).awaitTermination()
-        return spark.read.schema(FEEDS[feed]).parquet(table)
+        return spark.read.schema(FEEDS[feed]).parquet(table).select(*lines.columns)
 
     return run_together(spark, land, feeds)
 
@@ -66,28 +88,22 @@ def profile_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_column_profile(feed, rows) for feed, rows in feeds.items())
 
 
-def read_drifted_epochs(
-    spark: SparkSession, generations: Sequence[str], column: str = "timestamp"
-) -> DataFrame:
-    """Read Parquet folders that store an epoch column in different types as one feed.
+def read_drifted_epochs(spark: SparkSession, path: str, column: str = "timestamp") -> DataFrame:
+    """Read a Parquet folder whose files store an epoch column in different types, and show the drift.
 
     The column comes back as text, with ``stored_type`` (text, decimal or another type's name),
     ``event_ts`` and ``epoch_unit``. An unreadable value gives a null time and never stops the load.
     """
 
-    def as_text(folder: str) -> DataFrame:
-        rows = spark.read.parquet(folder)
-        stored, value = rows.schema[column].dataType, F.col(column)
-        if not isinstance(stored, (StringType, DecimalType)):
-            # A float would be printed with an exponent.
-            value = value.try_cast("decimal(38, 9)")
-        kind = "text" if isinstance(stored, StringType) else stored.typeName()
-        return rows.withColumns({column: value.try_cast("string"), "stored_type": F.lit(kind)})
+    def as_text(rows: DataFrame) -> DataFrame:
+        stored = rows.schema[column].dataType.typeName()
+        text, kind = conversion(column, stored, "string"), "text" if stored == "string" else stored
+        return rows.withColumns({column: F.expr(text), "stored_type": F.lit(kind)})
 
     epoch = F.col(column)
     unit = F.when(is_epoch_millis(epoch), "milliseconds").otherwise("seconds")
     return (
-        union_all(as_text(folder) for folder in generations)
+        union_all(as_text(rows) for rows in read_generations(spark, path))
         .withColumn("event_ts", epoch_time(epoch))
         .withColumn("epoch_unit", F.when(F.isnotnull("event_ts"), unit))
     )

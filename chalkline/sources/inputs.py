@@ -1,10 +1,13 @@
 """Reading the input tables from a folder, which is never written to."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.errors import MissingTableError, SchemaError
+from chalkline.operators.frames import union_all
 from chalkline.sources import files
 from chalkline.sources.schemas import INPUTS
 from chalkline.sources.store import StoredTable
@@ -18,22 +21,65 @@ def require_columns(table: str, found: Iterable[str]) -> None:
         raise SchemaError(f"input table {table} lacks the columns: {', '.join(missing)}")
 
 
-def as_declared(table: str, rows: DataFrame) -> DataFrame:
+def conversion(name: str, stored: str, declared: str) -> str:
+    """Give the SQL that turns a column from its stored type into the declared one, or into null."""
+    # As text, a float would be printed with an exponent.
+    needs_digits = stored in ("float", "double") and declared == "string"
+    value = f"try_cast(`{name}` AS decimal(38, 9))" if needs_digits else f"`{name}`"
+    return f"try_cast({value} AS {declared})"
+
+
+def as_declared(table: str, rows: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     """Give the declared columns in their declared types, such as text for an id stored as a number."""
-    found = {column.name: column.dataType.simpleString() for column in rows.schema}
+    found = dict(rows.dtypes)
     declared = {column.name: column.dataType.simpleString() for column in INPUTS[table]}
+    declared |= {name: found[name] for name in optional if name in found}
     require_columns(table, found)
     if list(found.items()) == list(declared.items()):
         return rows
-    return rows.selectExpr(*(f"try_cast(`{n}` AS {kind}) AS `{n}`" for n, kind in declared.items()))
+    return rows.selectExpr(*(f"{conversion(n, found[n], kind)} AS `{n}`" for n, kind in declared.items()))
+
+
+def read_generations(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Read a Parquet table as one frame for each run of files whose column types agree.
+
+    Executors compare the files' footers. Types change at a point in time, so where they conflict, halving
+    the files in the order in which they were written finds the runs in a few steps.
+    """
+
+    def agreeing(*paths: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(*paths, mergeSchema=True)
+        except (Py4JJavaError, PySparkException) as problem:
+            if "CANNOT_MERGE" not in str(problem):
+                raise
+            return None
+
+    def halves(paths: list[str]) -> list[DataFrame]:
+        runs = []
+        for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
+            rows = agreeing(*half)
+            runs += halves(half) if rows is None else [rows]
+        return runs
+
+    if (whole := agreeing(path)) is not None:
+        return [whole]
+    listing = spark.read.format("binaryFile").load(path).select("modificationTime", "path")
+    return halves([file.path for file in sorted(listing.collect())])
+
 
+def read_input(spark: SparkSession, input_dir: str, table: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Read ``<table>.parquet``, or else the stored table ``<table>``, with its declared schema.
 
-def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read ``<table>.parquet``, or else the stored table ``<table>``, with its declared schema."""
+    The files may store a column in different types. ``optional`` columns are kept if all runs of files have
+    them.
+    """
     path = f"{input_dir}/{table}.parquet"
     if files.exists(spark, path):
-        return as_declared(table, spark.read.parquet(path))
+        runs = read_generations(spark, path)
+        shared = [name for name in optional if all(name in rows.columns for rows in runs)]
+        return union_all(as_declared(table, rows, shared) for rows in runs)
     stored = StoredTable(spark, f"{input_dir}/{table}")
     if not stored.exists():
         raise MissingTableError(f"input table {table} is not in {input_dir}")
-    return as_declared(table, stored.read())
+    return as_declared(table, stored.read(), optional)

@@ -1,144 +1,199 @@
-"""Parquet tables that can be replaced or updated while they are being read.
+"""Plain Parquet tables that can be replaced, whole or a few days at a time, while they are being read.
 
 Every write goes to a new folder. A small JSON file, created last, then lists the folders that make up
-the table, so a job that stops midway leaves the previous version in place. Nothing is ever deleted:
-:meth:`StoredTable.superseded_folders` tells the storage's retention policy what may go. A table has
-one writer at a time.
+the table, so a job that stops midway leaves the previous version in place. Those folders hold exactly the
+current rows. Nothing is ever deleted: :meth:`StoredTable.superseded_folders` tells the storage's retention
+policy what may go. A table has one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from chalkline.checkpoints import checkpointed
 from chalkline.errors import MissingTableError
+from chalkline.functions.times import day_of
 from chalkline.operators.changes import changed_rows
-from chalkline.operators.frames import attach
+from chalkline.operators.frames import attach, rows_matching
 from chalkline.operators.latest import latest_per_key, version_of
-from chalkline.operators.sizing import is_large, rows_matching
 from chalkline.sources import files
 
 KEPT = "_kept"
 """The column of a change that is true for a row to store and false for a row to take out."""
 
-_VERSION = "_version"
+_PERIOD, _UNDATED, _WHOLE = "stored_period", "undated", "whole"
+# Days outside these share the undated folder, so that wild times cannot make millions of folders.
+_PLAUSIBLE_DAYS = (date(2000, 1, 1), date(2099, 12, 31))
 
-# A table is rewritten as one folder when it has the first number of them and its changes have grown to
-# a quarter of its size, so that rewriting costs a fixed multiple of updating; or at the second number.
-SEVERAL_FOLDERS, TOO_MANY_FOLDERS = 16, 512
+
+class Layout(NamedTuple):
+    """A table's folders: one per UTC ``grain`` (day, week or month) of a date or instant, given as SQL."""
+
+    dated_by: str
+    grain: str = "day"
+
+    def period(self, rows: DataFrame) -> Column:
+        """Name the folder that each of the rows belongs in."""
+        value = F.expr(self.dated_by)
+        day = value if rows.select(value).dtypes[0][1] == "date" else day_of(value)
+        start = day if self.grain == "day" else F.trunc(day, self.grain)
+        return F.when(day.between(*_PLAUSIBLE_DAYS), start.cast("string")).otherwise(_UNDATED)
+
+    def periods(self, rows: DataFrame) -> set[str]:
+        """List the folders that the rows belong in."""
+        return {period for (period,) in rows.select(self.period(rows)).distinct().collect()}
 
 
 @dataclass(frozen=True)
 class _Version:
-    """What a table consists of: a first folder of rows, then folders of changes, each with its size."""
+    """The folder of each period, and the update that led here, if it was one."""
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    key: Sequence[str] = ()
-    folders: dict[str, int] = field(default_factory=dict)
+    layout: Sequence[str] = ()
+    folders: dict[str, str] = field(default_factory=dict)
+    batch: str | None = None
+    changes: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def is_worth_rewriting(self) -> bool:
-        sizes = list(self.folders.values())
-        if len(sizes) < SEVERAL_FOLDERS:
-            return False
-        return len(sizes) >= TOO_MANY_FOLDERS or 4 * sum(sizes[1:]) >= sizes[0]
-
 
 class StoredTable:
-    """A table at ``path``. Updates write only changed rows, and need the ``key`` that identifies one."""
+    """A table at ``path``. Updates need the ``key`` of a row, and rewrite the periods that they touch."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), layout: Layout | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.key = tuple(key)
+        self.layout = layout
         self._seen = _Version()
 
+    def version(self) -> int:
+        """Count the writes that have been completed."""
+        return self._current().number
+
     def exists(self) -> bool:
         """Tell whether a write has ever been completed."""
-        return self._current().number > 0
+        return self.version() > 0
 
     def notes(self) -> dict[str, Any]:
         """Give the values, such as a cursor, that were stored together with the rows."""
         return dict(self._current().notes)
 
     def folders(self) -> list[str]:
-        """List the current folders. After :meth:`replace` there is one, which any tool can read."""
-        return self._paths(self._required().folders)
+        """List the current folders, which any tool can read as Parquet."""
+        return self._paths(self._required().folders.values())
 
     def superseded_folders(self) -> list[str]:
         """List the folders of earlier versions and of writes that were never completed."""
         version = self._current()
-        return [
-            f"{self.path}/{name}"
-            for name in files.list_names(self.spark, self.path)
-            if name not in version.folders and int(name.partition("-")[0]) <= version.number
-        ]
+        in_use = {*version.folders.values(), version.changes}
+        shared = {name.partition("/")[0] for name in version.folders.values() if "/" in name}
+        writes = files.list_names(self.spark, self.path)
+        names = [name for name in writes if int(name.partition("-")[0]) <= version.number]
+        for write in sorted(shared):
+            names += [f"{write}/{period}" for period in files.list_names(self.spark, f"{self.path}/{write}")]
+        return self._paths(name for name in names if name not in in_use and name not in shared)
 
     def read(self) -> DataFrame:
         """Read the current version. Later writes do not change the frame."""
+        return self._read_periods(self._required().folders)
+
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """Read the periods that hold the UTC dates or the instants in the one column of ``days``."""
+        if not self._has_own_layout():
+            return self.read()
+        return self._read_periods(Layout(days.columns[0], self.layout.grain).periods(days))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """Read the rows that equal some row of ``wanted`` in its columns, from the periods that have any.
+
+        Unless ``wanted`` tells those periods itself, a scan of just its columns and the date finds them.
+        """
+        if not self._has_own_layout():
+            return rows_matching(self.read(), wanted)
+        dated = wanted if self.layout.dated_by in wanted.columns else rows_matching(self.read(), wanted)
+        return rows_matching(self._read_periods(self.layout.periods(dated)), wanted)
+
+    def last_batch(self) -> str | None:
+        """Name the batch that the last write belonged to, if any."""
+        return self._current().batch
+
+    def last_changes(self) -> DataFrame | None:
+        """Give the changes of the last write, or None if it replaced the table."""
         version = self._required()
-        first, *later = version.folders
-        rows = self._scan(version, [first])
-        if later:
-            changes = self._scan(version, later)
-            untouched = attach(rows, changes.select(*version.key), *version.key, how="anti")
-            rows = untouched.unionByName(latest_per_key(changes, version.key, [_VERSION, KEPT]))
-        return rows.where(f"{KEPT} IS NOT FALSE").drop(KEPT, _VERSION)
+        schema = StructType.fromJson(version.schema).add(KEPT, BooleanType())
+        return None if version.changes is None else self._scan(schema, [version.changes])
 
     def replace(
-        self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        audit: Callable[[DataFrame], None] | None = None,
+        batch: str | None = None,
+        **notes: Any,
     ) -> DataFrame:
         """Make ``rows`` the table's content, and give them back as stored.
 
         ``audit`` sees the written rows before any reader does, and keeps them out by raising.
         """
-        version = self._current()
-        written = self._write(rows, version)
-        stored = self.spark.read.schema(rows.schema).parquet(*self._paths(written))
+        folders = self._write(rows)
+        stored = self._scan(rows.schema, folders.values())
         if audit is not None:
             audit(stored)
-        self._commit(version, rows.schema, written, notes)
+        self._commit(notes, **self._described(rows), folders=folders, batch=batch, changes=None)
         return stored
 
+    def annotate(self, **notes: Any) -> None:
+        """Add notes to the rows as they are."""
+        self._required()
+        self._commit(notes)
+
     def update(self, changes: DataFrame, batch: str | None = None, **notes: Any) -> DataFrame:
         """Store or take out rows, as :data:`KEPT` says, and give the changes back as stored.
 
-        Storing wins where a key has both. When ``batch`` is that of the last update, as it is when a
-        stream repeats a batch after a stop, nothing is written and those changes are returned.
+        Storing wins where a key has both. A row whose date changes must be taken out under its old one.
+        When ``batch`` is that of the last update, as it is when a stream repeats a batch after a stop,
+        nothing is written and those changes are returned.
         """
-        version = self._current()
-        if batch is None or version.notes.get("batch") != batch:
-            if version.is_worth_rewriting():
-                self.replace(self.read())
-                version = self._current()
-            written = self._write(changes.withColumn(_VERSION, F.lit(version.number + 1)), version)
-            schema = StructType([column for column in changes.schema if column.name != KEPT])
-            version = self._commit(version, schema, version.folders | written, notes | {"batch": batch})
-        return self._scan(version, list(version.folders)[-1:]).drop(_VERSION)
+        if self._has_applied(batch):
+            return self.last_changes()
+        log = self._new_folder()
+        changes = self._set_down(changes, log)
+        rows, untouched = changes.where(KEPT).drop(KEPT), {}
+        if self.exists():
+            folders = self._current().folders
+            touched = self.layout.periods(changes) if self._has_own_layout() else folders
+            others = attach(self._read_periods(touched), changes.select(*self.key), *self.key, how="anti")
+            rows = rows.unionByName(others)
+            untouched = {period: folder for period, folder in folders.items() if period not in touched}
+        folders = untouched | self._write(rows)
+        self._commit(notes, **self._described(rows), folders=folders, batch=batch, changes=log)
+        return changes
+
+    def revise(self, old: DataFrame, new: DataFrame, batch: str | None = None, **notes: Any) -> DataFrame:
+        """Turn the stored rows ``old`` into ``new``, and give those that differ as changes."""
+        return self.update(self._as_changes(changed_rows(old, new, self.key), new.columns), batch, **notes)
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, *, instead_of: DataFrame | None = None
     ) -> None:
         """Store rows by key. Keys in ``instead_of`` that get no new row are taken out."""
-        changes = rows.withColumn(KEPT, F.lit(True))
-        if instead_of is not None:
-            removals = instead_of.select(*self.key, F.lit(False).alias(KEPT))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.update(changes, batch)
-
-    def revise(self, old: DataFrame, new: DataFrame, **notes: Any) -> tuple[DataFrame, DataFrame]:
-        """Turn the stored rows ``old`` into ``new``; give those that differ as they were and are now."""
-        changes = self._as_changes(changed_rows(old, new, self.key), new.columns)
-        stored = self.update(changes, **notes)
-        return stored.where(f"NOT {KEPT}").drop(KEPT), stored.where(KEPT).drop(KEPT)
+        if not self.exists():
+            self.replace(rows, batch=batch)
+        elif not self._has_applied(batch):
+            rows = self._set_down(rows, self._new_folder())
+            keys = rows.select(*self.key)
+            if instead_of is not None:
+                keys = keys.union(instead_of.select(*self.key))
+            self.revise(self.matching(keys), rows, batch)
 
     def _as_changes(self, differences: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Unpack each key's ``old`` struct as a row to take out and its ``new`` as one to store."""
@@ -149,6 +204,13 @@ class StoredTable:
             .selectExpr(*fields, f"_side = 1 AS {KEPT}")
         )
 
+    def _has_applied(self, batch: str | None) -> bool:
+        return batch is not None and batch == self.last_batch()
+
+    def _has_own_layout(self) -> bool:
+        """A table that was stored in another layout takes on this one with its next update."""
+        return tuple(self._required().layout) == self.layout
+
     def _marker(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
@@ -170,81 +232,79 @@ class StoredTable:
         return self._seen
 
     def _required(self) -> _Version:
-        version = self._current()
-        if not version.folders:
+        if not self.exists():
             raise MissingTableError(f"no table is stored at {self.path}")
-        return version
+        return self._seen
+
+    def _read_periods(self, periods: Collection[str]) -> DataFrame:
+        version = self._required()
+        folders = (folder for period, folder in version.folders.items() if period in periods)
+        return self._scan(StructType.fromJson(version.schema), folders)
 
-    def _scan(self, version: _Version, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        schema.add(KEPT, BooleanType()).add(_VERSION, IntegerType())
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*self._paths(folders))
 
     def _admit(self, rows: DataFrame) -> None:
         """Raise if these rows must not be stored here. Any rows may be, by default."""
 
-    def _write(self, rows: DataFrame, after: _Version) -> dict[str, int]:
+    def _new_folder(self) -> str:
+        return f"{self.version() + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _set_down(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Compute a batch once. Spark then knows its size, and broadcasts its keys if they are few."""
         self._admit(rows)
-        folder = f"{after.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{folder}")
-        return {folder: files.size_in_bytes(self.spark, f"{self.path}/{folder}")}
+        return self._scan(rows.schema, [folder])
 
-    def _commit(
-        self, after: _Version, schema: StructType, folders: dict[str, int], notes: dict[str, Any]
-    ) -> _Version:
-        version = _Version(after.number + 1, schema.jsonValue(), self.key, folders, after.notes | notes)
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder, and give the place of each period in it."""
+        self._admit(rows)
+        folder = self._new_folder()
+        path = f"{self.path}/{folder}"
+        if self.layout is None:
+            rows.write.parquet(path)
+            return {_WHOLE: folder}
+        dated = rows.withColumn(_PERIOD, self.layout.period(rows))
+        # Rebalancing gives a quiet period one file and a busy one many.
+        dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(path)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in files.list_names(self.spark, path)}
+
+    def _described(self, rows: DataFrame) -> dict[str, Any]:
+        return {"schema": rows.schema.jsonValue(), "layout": tuple(self.layout or ())}
+
+    def _commit(self, notes: dict[str, Any], **content: Any) -> None:
+        last = self._seen
+        version = replace(last, number=last.number + 1, notes=last.notes | notes, **content)
         files.create_text(self.spark, self._marker(version.number), json.dumps(asdict(version)))
         self._seen = version
-        return version
 
 
 class LatestTable(StoredTable):
-    """A stored table that holds the newest version of each key among all rows ever merged."""
+    """A stored table that holds the newest version of each key, in folders by the first of ``newest``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], newest: Sequence[str]) -> None:
-        super().__init__(spark, path, key)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], newest: Sequence[str], grain: str = "day"
+    ) -> None:
+        super().__init__(spark, path, key, Layout(newest[0], grain))
         self.newest = tuple(newest)
 
-    def merge(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> DataFrame:
-        """Merge rows that may be repeated or stale, and give the changes that this made.
+    def merge(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Merge rows that may be repeated or stale, and give the :meth:`improvements` that this made."""
+        if self._has_applied(batch):
+            return self.last_changes()
+        return self.update(self.improvements(rows), batch)
 
-        A key that changed has its new row with :data:`KEPT` true and, unless it is new, the row it
-        displaced with false. Of a large table, only the rows whose key has arrived are compared.
-        """
-        columns = rows.columns
-        contenders = rows.withColumn("_arrived", F.lit(True))
-        version = self._current()
-        if version.folders:
-            stored = self._scan(version, version.folders)
-            if is_large(stored):
-                contenders = checkpointed(contenders)
-                stored = rows_matching(stored, contenders.select(*self.key))
-            contenders = contenders.union(stored.select(*columns, F.lit(False)))
-        row, arrived = version_of(columns, self.key, self.newest), F.col("_arrived")
-        winners = (
-            contenders.groupBy(*self.key)
-            .agg(F.max(F.when(~arrived, row)).alias("old"), F.max(F.when(arrived, row)).alias("new"))
-            .where("old IS NULL OR new > old")
-        )
-        return self.update(self._as_changes(winners, columns), batch, **notes)
-
-    def matching(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
-        """Give the distinct ``columns`` of the current rows that equal some row of ``wanted``."""
-        version = self._required()
-        return _still_stored(rows_matching(self._scan(version, version.folders), wanted), *columns)
+    def improvements(self, rows: DataFrame) -> DataFrame:
+        """Give the changes that merging the rows would make.
 
-    def matching_around_merge(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
-        """Give :meth:`matching` twice from one scan, told apart by the column ``sign``.
-
-        It is 1 for the rows as they are now, and -1 for the rows as they were before the last merge.
+        A key that changes has its new row with :data:`KEPT` true and, unless it is new, the row that it
+        displaces with false.
         """
-        version = self._required()
-        signs = F.expr(f"explode(if({_VERSION} = {version.number}, array(1), array(1, -1)))")
-        rows = rows_matching(self._scan(version, version.folders), wanted)
-        return _still_stored(rows.withColumn("sign", signs), *columns, "sign")
-
-
-def _still_stored(written: DataFrame, *columns: Column | str) -> DataFrame:
-    """Cancel rows against their removals, which a merge writes with the very same values."""
-    copies = F.expr(f"sum(if({KEPT} IS FALSE, -1, 1)) AS _copies")
-    return written.groupBy(*columns).agg(copies).where("_copies > 0").drop("_copies")
+        arrived = latest_per_key(rows, self.key, self.newest)
+        if not self.exists():
+            return arrived.withColumn(KEPT, F.lit(True))
+        arrived = self._set_down(arrived, self._new_folder())
+        row = version_of(rows.columns, self.key, self.newest)
+        stored = self.matching(arrived.select(*self.key)).select(*self.key, row.alias("old"))
+        pairs = attach(arrived.select(*self.key, row.alias("new")), stored, *self.key)
+        return self._as_changes(pairs.where("old IS NULL OR new > old"), rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.checkpoints import new_work_folder
 from chalkline.errors import PrivacyError
-from chalkline.sources.store import LatestTable, StoredTable
+from chalkline.sources.store import LatestTable, Layout, StoredTable
 
 # Columns that hold a phone, an account id, a personal name, a contact's uuid or a raw payload.
 IDENTIFYING_COLUMNS = frozenset(
@@ -41,24 +41,29 @@ class _ReportingTable(StoredTable):
 class Warehouse:
     """Tables under ``<root>/restricted`` and ``<root>/reporting``, so access can be set by folder.
 
-    Without a root, a new folder under ``spark.checkpoint.dir`` is used.
+    Without a root, a new folder under ``spark.checkpoint.dir`` is used. A table that is ``dated_by`` a date
+    or instant has a folder for each ``grain`` of it.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, grain: str = "day") -> None:
         self.spark = spark
         self.root = root or new_work_folder(spark, "warehouse")
+        self.grain = grain
 
-    def restricted(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def restricted(self, name: str, key: Sequence[str] = (), dated_by: str | None = None) -> StoredTable:
         """Open a table that may identify people."""
-        return StoredTable(self.spark, f"{self.root}/restricted/{name}", key)
+        return StoredTable(self.spark, f"{self.root}/restricted/{name}", key, self._layout(dated_by))
 
-    def reporting(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def reporting(self, name: str, key: Sequence[str] = (), dated_by: str | None = None) -> StoredTable:
         """Open a table for dashboards. Writing an identifying column to it fails."""
-        return _ReportingTable(self.spark, f"{self.root}/reporting/{name}", key)
+        return _ReportingTable(self.spark, f"{self.root}/reporting/{name}", key, self._layout(dated_by))
 
     def latest(self, name: str, key: Sequence[str], newest: Sequence[str]) -> LatestTable:
         """Open a restricted table that keeps the newest version of each raw record."""
-        return LatestTable(self.spark, f"{self.root}/restricted/{name}", key, newest)
+        return LatestTable(self.spark, f"{self.root}/restricted/{name}", key, newest, self.grain)
+
+    def _layout(self, dated_by: str | None) -> Layout | None:
+        return None if dated_by is None else Layout(dated_by, self.grain)
 
     def stream_checkpoint(self, name: str) -> str:
         """Name a stream's checkpoint folder. Its state may hold phones, so it is restricted."""

@@ -3,7 +3,8 @@
 Rows come months late, again, and as corrections, so no stream has a watermark: each table always equals
 what the batch model gives for the rows received so far, with exclusions off.
 
-Where a key's result depends on its own rows alone, Spark's state store holds it; :mod:`chalkline.session`
-puts that store on disk. Where a correction has to be taken back from other results, the newest version of
-every record is kept in a stored table instead, and each batch recomputes just the results it can reach.
+Delivery milestones are a few minima and maxima per message, which Spark's state store holds;
+:mod:`chalkline.session` puts that store on disk. The other streams keep the newest version of every record in
+a table with a folder per day. A batch finds the days that it touches by a scan of keys and dates, reads whole
+rows of those days only, and recomputes just the results that it can reach.
 """

@@ -12,8 +12,6 @@ from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
 from chalkline.streaming.runner import LiveTable, start_stream
 
-_EVIDENCE = ("contact_id", *QUESTION, "response_ts")
-
 
 def live_enrollment(
     arrivals: DataFrame, warehouse: Warehouse, time_zone: str = "UTC", every: str | None = None
@@ -24,12 +22,12 @@ def live_enrollment(
     somebody else's. So the day is derived again for every contact that a batch touches.
     """
     name = "live_enrollment"
-    table = warehouse.reporting(name, ["contact_id"])
+    table = warehouse.reporting(name, ["contact_id"], "enroll_day")
     answers = warehouse.latest(f"{name}_answers", ANSWER_KEY, NEWEST_EXTRACT)
 
     def apply(arrived: DataFrame, batch: str) -> None:
         changes = answers.merge(arrived, batch).where("contact_id IS NOT NULL")
-        activity = answers.matching(changes.select("contact_id"), "contact_id", "response_ts")
+        activity = answers.matching(changes.select("contact_id"))
         table.upsert(enrollment_fact(activity, time_zone), batch, instead_of=changes.where(f"NOT {KEPT}"))
 
     versions = answer_versions(answer_tuples(arrivals), through="contact_id")
@@ -65,7 +63,7 @@ def live_lesson_completion(
     stream first starts and holds for its whole life, so that all rows are judged alike.
     """
     name = "live_lesson_completion"
-    table = warehouse.reporting(name, LESSON_STATE_KEY)
+    table = warehouse.reporting(name, LESSON_STATE_KEY, "start_date")
     answers = warehouse.latest(f"{name}_answers", ANSWER_KEY, NEWEST_EXTRACT)
     tallies = warehouse.restricted(f"{name}_questions", QUESTION)
     stored_flows = warehouse.restricted(f"{name}_flows")
@@ -74,11 +72,11 @@ def live_lesson_completion(
     def apply(arrived: DataFrame, batch: str) -> None:
         changes = lesson_answers(in_curriculum(answers.merge(arrived, batch), flows))
         new_or_gone = _retally_questions(tallies, changes, batch)
-        evidence = answers.matching(changes.select("contact_id"), *_EVIDENCE)
+        evidence = answers.matching(changes.select("contact_id"))
         if table.exists() and not new_or_gone.isEmpty():
             reopened = flows.join(in_curriculum(new_or_gone, flows), list(LESSON), "semi")
             # An answer that is in both parts does no harm, since only distinct questions count.
-            evidence = evidence.union(answers.matching(reopened.select("package_id"), *_EVIDENCE))
+            evidence = evidence.union(answers.matching(reopened.select("package_id")))
         required = tallies.read().groupBy("package_id").agg(F.count("*").alias("required"))
         states = lesson_states(lesson_answers(in_curriculum(evidence, flows)), required, time_zone)
         table.upsert(states, batch, instead_of=changes.where(f"NOT {KEPT}"))

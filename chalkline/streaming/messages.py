@@ -1,13 +1,13 @@
 """Live tables of messages, their delivery and the replies to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import checkpointed
 from chalkline.functions.text import surrogate_key
 from chalkline.functions.times import day_of
 from chalkline.models import messages, staging
-from chalkline.operators.frames import attach, sums, union_all
+from chalkline.operators.frames import attach, rows_matching, sums, union_all
 from chalkline.reports.delivery import with_delivery_rates
 from chalkline.settings import DEFAULTS
 from chalkline.sources.store import KEPT, LatestTable
@@ -26,18 +26,21 @@ def live_message_events(
 ) -> LiveTable:
     """Keep one typed row per message, attributed by the phones' owners as of the stream's start.
 
-    The state holds each message's best copy so far, which a later copy replaces only if it is better.
+    A later copy replaces a message's stored envelope, and with it the row, only if it is better.
     """
     name = "live_message_events"
-    table = warehouse.restricted(name, ["message_id"])
+    table = warehouse.restricted(name, ["message_id"], "event_ts")
+    envelopes = warehouse.latest(f"{name}_messages", ["message_id"], staging.NEWEST_EVENT)
     owners = checkpointed(phone_owners)
 
-    def apply(envelopes: DataFrame, batch: str) -> None:
-        typed = messages.typed_messages(messages.with_user_key(envelopes), time_zone)
-        table.upsert(messages.message_events(messages.attributed(typed, owners)), batch)
+    def apply(arrived: DataFrame, batch: str) -> None:
+        changes = envelopes.merge(arrived, batch)
+        typed = messages.typed_messages(messages.with_user_key(changes.where(KEPT)), time_zone)
+        events = messages.message_events(messages.attributed(typed, owners))
+        displaced = changes.where(f"NOT {KEPT}").select("message_id", "event_ts", KEPT)
+        table.update(union_all([events.withColumn(KEPT, F.lit(True)), displaced]), batch)
 
-    best_copies = staging.latest_envelopes(staging.message_envelopes(arrivals))
-    query = start_stream(best_copies, warehouse.stream_checkpoint(name), apply, every)
+    query = start_stream(staging.message_envelopes(arrivals), warehouse.stream_checkpoint(name), apply, every)
     return LiveTable(table, query)
 
 
@@ -49,7 +52,7 @@ def live_message_status(
     The state consists of minima and maxima, which repeats and disorder cannot change.
     """
     name = "live_message_status"
-    table = warehouse.restricted(name, ["message_id"])
+    table = warehouse.restricted(name, ["message_id"], "least(sent_at, delivered_at, read_at)")
     milestones = [
         F.min(F.when(F.col("status") == step, F.col("event_ts"))).alias(f"{step}_at")
         for step in messages.STATUS_RANKS
@@ -76,11 +79,18 @@ def _delivery_records(message_arrivals: DataFrame, status_arrivals: DataFrame) -
     )
 
 
-def _daily_corrections(records: LatestTable, touched: DataFrame, time_zone: str) -> DataFrame:
-    """Count the touched messages by day, positively as they are now and negatively as they were."""
+def _daily_corrections(records: LatestTable, changes: DataFrame, time_zone: str) -> DataFrame:
+    """Count the messages of a merge by day, positively as they are now and negatively as they were."""
     day = F.when(F.col("feed") == "message", day_of("event_ts", time_zone)).alias("day")
+    changes = changes.where("message_id IS NOT NULL")
+    stored = records.matching(changes.select("message_id"))
+    marked = attach(stored, changes.where(KEPT).select(*records.key, KEPT), *records.key)
+    signs = F.expr(
+        f"explode(CASE {KEPT} WHEN true THEN array(1) WHEN false THEN array(-1) ELSE array(1, -1) END)"
+    )
     states = (
-        records.matching_around_merge(touched, "message_id", day, "is_outbound", "status", "has_error")
+        marked.unionByName(changes.where(f"NOT {KEPT}"))
+        .select("message_id", day, "is_outbound", "status", "has_error", signs.alias("sign"))
         .groupBy("message_id", "sign")
         .agg(F.max("day").alias("day"), F.max("is_outbound").alias("is_outbound"), *messages.delivery_state())
         .where("day IS NOT NULL")
@@ -104,22 +114,60 @@ def live_daily_delivery(
     taken out of the day it was counted on and counted again as it now stands.
     """
     name = "live_daily_delivery"
-    table = warehouse.reporting(name, ["day"])
+    table = warehouse.reporting(name)
     records = warehouse.latest(f"{name}_records", ["record", "feed"], staging.NEWEST_EVENT)
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        touched = records.merge(arrived, batch).select("message_id").dropna()
-        counts = _daily_corrections(records, touched, time_zone)
+        if table.last_batch() == batch:
+            return
+        counts = _daily_corrections(records, records.merge(arrived, batch), time_zone)
         if table.exists():
             counts = union_all([counts, table.read()])
-        days = with_delivery_rates(counts.groupBy("day").agg(*sums(*_DAILY_COUNTS)))
-        table.update(days.withColumn(KEPT, F.expr("inbound_msgs + outbound_msgs > 0")), batch)
+        days = counts.groupBy("day").agg(*sums(*_DAILY_COUNTS)).where("inbound_msgs + outbound_msgs > 0")
+        table.replace(with_delivery_rates(days), batch=batch)
 
     both = _delivery_records(message_arrivals, status_arrivals)
     query = start_stream(both, warehouse.stream_checkpoint(name), apply, every)
     return LiveTable(table, query)
 
 
+def _disturbed_days(timeline: DataFrame, changes: DataFrame) -> DataFrame:
+    """List the days of each phone whose sessions a change can reach, with the ``next_reply`` after each.
+
+    Those are the day of the change and the days before it, back to the last one that has a reply. The window
+    sees one row per phone and day, however busy the phone is.
+    """
+    first_reply = F.min(F.when(F.col("is_outbound"), F.col("event_ts")))
+    changed = changes.selectExpr("user_key", "day", "day AS changed_on")
+    days = (
+        union_all([rows_matching(timeline, changed.select("user_key")), changed])
+        .groupBy("user_key", "day")
+        .agg(first_reply.alias("first_reply"), F.max("changed_on").alias("changed_on"))
+    )
+    from_end = Window.partitionBy("user_key").orderBy(F.desc("day"))
+    ahead = {
+        "next_reply": F.min("first_reply").over(from_end.rowsBetween(Window.unboundedPreceding, -1)),
+        "next_change": F.min("changed_on").over(from_end),
+    }
+    is_reached = F.col("next_change") <= F.coalesce(day_of("next_reply"), "next_change")
+    return days.withColumns(ahead).where(is_reached).select("user_key", "day", "next_reply")
+
+
+def _on_timeline(envelopes: DataFrame) -> DataFrame:
+    """Keep the envelopes that can be part of a session, with their UTC day."""
+    return envelopes.where("event_ts IS NOT NULL AND user_key != ''").select(
+        "user_key", "message_id", "event_ts", "is_outbound", day_of("event_ts").alias("day")
+    )
+
+
+def conversations_around(envelopes: LatestTable, changes: DataFrame) -> DataFrame:
+    """Give the messages that must be matched again after a merge, and no other part of a phone's history."""
+    days = checkpointed(_disturbed_days(_on_timeline(envelopes.read()), _on_timeline(changes)))
+    own = rows_matching(_on_timeline(envelopes.read_days(days.select("day"))), days.drop("next_reply"))
+    closing = days.dropna().selectExpr("user_key", "next_reply AS event_ts", "true AS is_outbound")
+    return union_all([own, closing]).select("user_key", "message_id", "event_ts", messages.direction())
+
+
 def live_reply_sessions(
     arrivals: DataFrame,
     warehouse: Warehouse,
@@ -128,11 +176,10 @@ def live_reply_sessions(
 ) -> LiveTable:
     """Keep each learner's message matched to its reply: ``answered``, ``late`` or still ``waiting``.
 
-    A batch matches again only the phones that it touches, and rewrites only their sessions that
-    overlap the times it changed.
+    A batch matches again only the days of a phone between the replies around the times that it changed.
     """
     name = "live_reply_sessions"
-    table = warehouse.reporting(name, ["id"])
+    table = warehouse.reporting(name, ["id"], "in_ts")
     envelopes = warehouse.latest(f"{name}_messages", ["message_id"], staging.NEWEST_EVENT)
     message_hash = surrogate_key("message_id")
     outcome = (
@@ -143,21 +190,14 @@ def live_reply_sessions(
 
     def apply(arrived: DataFrame, batch: str) -> None:
         changes = envelopes.merge(arrived, batch)
-        disturbed = (
-            changes.where("event_ts IS NOT NULL AND user_key != ''")
-            .groupBy("user_key")
-            .agg(F.min("event_ts").alias("since"), F.max("event_ts").alias("until"))
+        conversations = conversations_around(envelopes, changes).withColumn("id", message_hash)
+        sessions = messages.match_replies(conversations).select(
+            "id", "in_ts", "out_ts", "latency_seconds", outcome.alias("outcome"), F.lit(True).alias(KEPT)
         )
-        conversations = envelopes.matching(
-            disturbed.select("user_key"), "user_key", "message_id", "event_ts", messages.direction()
-        ).withColumn("id", message_hash)
-        sessions = (
-            attach(messages.match_replies(conversations), disturbed, "user_key")
-            .where("in_ts <= until AND (out_ts IS NULL OR out_ts >= since)")
-            .select("id", "in_ts", "out_ts", "latency_seconds", outcome.alias("outcome"))
+        displaced = changes.where(f"NOT {KEPT} AND NOT is_outbound").select(
+            message_hash.alias("id"), F.col("event_ts").alias("in_ts"), KEPT
         )
-        displaced = changes.where(f"NOT {KEPT}").withColumn("id", message_hash)
-        table.upsert(sessions, batch, instead_of=displaced)
+        table.update(union_all([sessions, displaced]), batch)
 
     addressed = messages.with_user_key(staging.message_envelopes(arrivals))
     query = start_stream(addressed, warehouse.stream_checkpoint(name), apply, every)

@@ -30,7 +30,7 @@ def read_arrivals(
     reader = spark.readStream.schema(FEEDS[feed])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*FEEDS[feed].names)
 
 
 def start_stream(

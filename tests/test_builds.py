@@ -1,23 +1,30 @@
 """Building, gating, testing and refreshing the warehouse, through the command line where it can."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from chalkline.cli import main
-from chalkline.errors import MissingTableError, RegistryError, SchemaError
+from chalkline.errors import MissingTableError, RegistryError, SchemaError, SettingsError
 from chalkline.identity import registry
+from chalkline.jobs.year_end import CLOSING_DAY
 from chalkline.plans import build
 from chalkline.plans.catalog import CHAT_TABLES
+from chalkline.plans.dashboard import REPORTING_TABLES, publish_dashboard
 from chalkline.plans.data_tests import run_checks
 from chalkline.plans.programme import Programme
+from chalkline.settings import Settings
+from chalkline.sources import files
+from chalkline.sources.inputs import read_input
 from chalkline.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.results import assert_as_defined, keyed, values
-from tests.rows import T0, inbound, programme, user, write_inputs
+from tests.rows import T0, arrow_table, inbound, outbound, programme, user, write_inputs
 from tests.stops import stopped_at_commit_of
 
 _END = ("--build-date", "2027-01-05")
@@ -73,6 +80,68 @@ def test_a_refresh_refuses_parents_that_were_built_under_other_settings(inputs,
     assert "was built with" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    "changed", [
+        ("latency_percentiles", "--reply-window-seconds", "10"),
+        ("check_orphan_references", "--build-date", "2026-08-01"),
+    ]
+)
+def test_tables_of_another_window_or_calendar_are_not_reused(inputs, warehouse, capsys, changed):
+    command = ("run", *changed, "--input", inputs, "--reuse-stored")
+    assert _rewritten_by(warehouse, *command, exit_code=2) == set()
+    assert "was built with" in capsys.readouterr().err
+
+
+def test_editions_replace_each_other_at_fixed_locations(spark, inputs, warehouse, tmp_path):
+    destination = tmp_path / "dashboard"
+    stored = Programme(
+        spark, inputs, Settings(build_date=CLOSING_DAY, warehouse_dir=str(warehouse), reuse_stored=True)
+    )
+
+    def publish(data):
+        return keyed(
+            publish_dashboard(data, str(destination)), "table_name", "row_count", "rows_added", "rows_removed"
+        )
+
+    first = publish(stored)
+    assert first["dim_learner"] == (4, 4, 0)
+    assert {path.name for path in destination.glob("[!_]*")} == set(REPORTING_TABLES)
+
+    # The same rows and one more message, from a folder whose later file stores times as decimals.
+    mixed = tmp_path / "mixed" / "messages.parquet"
+    mixed.mkdir(parents=True)
+    rows = arrow_table("messages", [*EXAMPLE["messages"], outbound("m10", "15550001", T0 + 9)])
+    times = rows["timestamp"].cast(pa.decimal128(38, 9))
+    pq.write_table(rows[:5], mixed / "1.parquet")
+    pq.write_table(
+        rows.set_column(rows.column_names.index("timestamp"), "timestamp", times)[5:], mixed / "2.parquet"
+    )
+    drifted = {"messages": read_input(spark, str(mixed.parent), "messages")}
+    settings = replace(stored.settings, warehouse_dir=str(tmp_path / "out"))
+    move = files.move
+
+    def move_or_stop(spark, source, target):
+        if target == f"{destination}/dim_month":
+            raise RuntimeError("stopped by the test")
+        move(spark, source, target)
+
+    second = publish(Programme(spark, inputs, settings, drifted))
+    assert {name: counts[1:] for name, counts in second.items() if any(counts[1:])} == dict.fromkeys(
+        ("message_daily_fact", "daily_kpis", "kpis_daily_mart"), (1, 1)
+    )
+    with patch.object(files, "move", move_or_stop), pytest.raises(RuntimeError, match="stopped"):
+        publish(stored)
+    assert publish(stored)["daily_kpis"] == (first["daily_kpis"][0], 0, 0)
+    for name in REPORTING_TABLES:
+        assert pq.read_table(destination / name).num_rows == first[name][0]
+
+
+def test_a_folder_that_was_not_published_by_the_job_is_left_alone(spark, inputs, tmp_path):
+    (tmp_path / "daily_kpis").mkdir()
+    with pytest.raises(SettingsError, match="did not publish"):
+        publish_dashboard(Programme(spark, inputs), str(tmp_path))
+
+
 def test_a_report_can_run_on_the_warehouse_alone(spark, tmp_path, warehouse):
     result = str(tmp_path / "result")
     command = ("run", "delivery_rates", "--input", str(tmp_path), "--reuse-stored", "--save-to", result)
@@ -93,6 +162,10 @@ def test_a_failed_check_stops_only_the_tables_below_it(spark, inputs, tmp_path,
     assert CHAT_TABLES.keys() - rewritten == below
     assert outcomes() == {"message_events": ("failed", 2)} | dict.fromkeys(below, ("skipped", None))
     _rewritten_by(warehouse, "test", "--input", faulty, exit_code=1)
+    for table in ("daily_kpis", "session_latency"):
+        assert _rewritten_by(warehouse, "refresh", table, "--input", faulty, exit_code=2) == set()
+    retested = _rewritten_by(warehouse, "refresh", "message_events", "--input", faulty, exit_code=2)
+    assert retested == {"message_events"}
 
     assert _rewritten_by(warehouse, "build", "--gated", "--input", inputs) > CHAT_TABLES.keys()
     assert outcomes() == {"reply_sessions": ("warned", 0)}

@@ -6,11 +6,14 @@ import pytest
 
 from chalkline.cli import JOBS
 from chalkline.concurrency import run_together
+from chalkline.jobs.year_end import CLOSING_DAY
 from chalkline.plans.catalog import TABLES
-from chalkline.settings import Settings
+from chalkline.settings import DEFAULTS, Settings
 from chalkline.sources.warehouse import Warehouse
 from tests.results import assert_as_defined
 
+_YEAR_END = Settings(build_date=CLOSING_DAY)
+_THROUGH_LATEST_SYNC = {"dim_date", "dim_month"}
 _DEFINED_AS = {
     "warehouse_build": "table_sizes",
     "gated_build": "build_outcomes",
@@ -48,9 +51,9 @@ def _outcomes(spark, names, check) -> dict[str, Exception | None]:
     return run_together(spark, outcome, names)
 
 
-def _job_outcomes(spark, names, input_dir, *settings):
+def _job_outcomes(spark, names, input_dir, settings=_YEAR_END):
     def check(name: str) -> None:
-        result = JOBS[name](spark, input_dir, *settings)
+        result = JOBS[name](spark, input_dir, DEFAULTS if name in _THROUGH_LATEST_SYNC else settings)
         if name in _TESTED_ELSEWHERE:
             result.collect()
         else:
@@ -76,7 +79,7 @@ def from_empty_exports(spark, empty_dir):
 
 @pytest.fixture(scope="module")
 def from_warehouse(spark, sample_dir, tmp_path_factory):
-    settings = Settings(warehouse_dir=str(tmp_path_factory.mktemp("warehouse")))
+    settings = replace(_YEAR_END, warehouse_dir=str(tmp_path_factory.mktemp("warehouse")))
     JOBS["warehouse_build"](spark, sample_dir, settings)
     JOBS["identity_linkage_build"](spark, sample_dir, settings)
     warehouse = Warehouse(spark, settings.warehouse_dir)

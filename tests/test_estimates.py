@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.definitions import definition
-from chalkline.jobs import predictions, reports
+from chalkline.jobs import predictions, reports, year_end
 from chalkline.models.messages import with_delivery
 from chalkline.operators.frames import run_summary
 from chalkline.operators.series import Calendar
@@ -28,7 +28,7 @@ def input_dir(request):
 
 def test_active_learners_are_within_five_percent(spark, input_dir):
     exact = sorted(run_sql(definition("active_learners"), input_dir)[1])
-    estimated = values(reports.approx_active_learners(spark, input_dir))
+    estimated = values(year_end.approx_active_learners(spark, input_dir))
     assert [row[0] for row in estimated] == [row[0] for row in exact]
     for estimates, counts in zip(estimated, exact, strict=True):
         assert estimates[1:] == pytest.approx(counts[1:], rel=0.05)
@@ -119,3 +119,13 @@ def test_without_both_labels_every_row_gets_the_smoothed_base_rate(spark):
     rows = [("train", False, 1.0, "a"), ("train", False, 2.0, None), ("test", True, 3.0, "b")]
     examples = run_summary(spark, rows, "split string, label boolean, x double, kind string")
     assert values(with_scores(examples, ["x"], ["kind"], 0.1), "score") == [(0.25,)] * 3
+
+
+def test_a_rare_value_among_hundreds_moves_its_score(spark):
+    rows = [("train", n % 5 == 0, f"county {county}") for county in range(200) for n in range(20)]
+    rows += [("train", True, "always")] * 8 + [("train", False, "never")] * 8
+    scored = with_scores(
+        run_summary(spark, rows, "split string, label boolean, county string"), [], ["county"], 0.1
+    )
+    scores = keyed(scored.select("county", "score").distinct(), "county", "score")
+    assert scores["never"] < 0.1 < scores["county 7"] < 0.5 < scores["always"]

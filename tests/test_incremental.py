@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from chalkline.cli import main
 from chalkline.errors import CursorError
-from chalkline.models.staging import NEWEST_CONTACT
+from chalkline.models.staging import NEWEST_CONTACT, with_event_time
 from chalkline.plans import incremental, sync
 from chalkline.plans.programme import Programme
 from chalkline.settings import Settings
+from chalkline.sources.exports import with_landing_columns
 from chalkline.sources.warehouse import Warehouse
 from tests.results import assert_as_defined, values
 from tests.rows import (
@@ -44,7 +45,7 @@ def test_an_unreadable_cursor_is_rejected(spark, tmp_path, cursor):
     source = input_frame(spark, "messages", [outbound("a", "1", T0)])
     with pytest.raises(CursorError):
         sync.sync_feed(warehouse, "messages", source, cursor)
-    sync.synced_table(warehouse, "messages").replace(source, cursor=cursor)
+    sync.synced_table(warehouse, "messages").replace(with_event_time(source), cursor=cursor)
     with pytest.raises(CursorError):
         sync.sync_feed(warehouse, "messages", source, T0)
 
@@ -106,7 +107,7 @@ def test_a_refresh_lists_the_effects_of_late_statuses_moved_messages_and_new_pro
 
 
 def test_stopped_and_repeated_refreshes_end_at_the_full_fact(spark, odd_dir, tmp_path):
-    data = Programme(spark, odd_dir, Settings(warehouse_dir=str(tmp_path)))
+    data = Programme(spark, odd_dir, Settings(warehouse_dir=str(tmp_path), partition_grain="week"))
     incremental.refresh_message_fact(_as_of(data, "08-01"))
     with stopped_at_commit_of("message_daily_fact"):
         incremental.refresh_message_fact(_as_of(data, "11-01"))
@@ -167,3 +168,31 @@ def test_rows_added_to_a_sync_that_was_already_counted_are_not_lost(spark, tmp_p
     incremental.refresh_message_fact(programme(spark, tmp_path, messages=[first]))
     changes = incremental.refresh_message_fact(programme(spark, tmp_path, messages=[first, straggler]))
     assert values(changes, "change", "outbound_msgs") == [("update", 2)]
+
+
+def test_a_refresh_rewrites_only_the_days_of_late_rows_and_of_phones_that_changed_hands(spark, tmp_path):
+    late = at("12-20")
+    known = [outbound(f"m{day}", str(day), T0 + 86400 * day) for day in range(5)]
+    data = programme(
+        spark,
+        tmp_path,
+        messages=[*known, outbound("late", "1", T0 + 86400, late)],
+        contacts=[contact("7", late, late, whatsapp_id="3")],
+    )
+    fact = data.warehouse.reporting("message_daily_fact")
+    incremental.refresh_message_fact(_as_of(data, "12-01"))
+    before = set(fact.folders())
+    incremental.refresh_message_fact(data)
+    assert sorted(folder[-5:] for folder in before - set(fact.folders())) == ["07-02", "07-04"]
+    assert_as_defined(spark.read.parquet(*fact.folders()), "message_daily_fact", data.input_dir)
+
+
+def test_a_sync_of_a_landed_feed_never_opens_the_months_before_its_cursor(spark, tmp_path):
+    rows = [outbound("old", "1", T0 - 86400), outbound("new", "1", T0), outbound("ahead", "1", T0 + 10**8)]
+    landed = with_landing_columns(input_frame(spark, "messages", rows))
+    landed.write.partitionBy("event_month").parquet(str(tmp_path / "feed"))
+    for path in tmp_path.glob("feed/event_month=2026-06-01/*.parquet"):
+        # Corrupted on purpose: reading this month would fail.
+        path.write_bytes(b"made-up junk")
+    source = spark.read.schema(landed.schema).parquet(str(tmp_path / "feed"))
+    assert sync.sync_feed(Warehouse(spark, str(tmp_path / "out")), "messages", source, T0).rows_read == 2

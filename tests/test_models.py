@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chalkline.jobs.year_end import CLOSING_DAY
 from chalkline.models import lessons
 from chalkline.quality import audits
 from tests.example import CURRICULUM, EXAMPLE
@@ -26,7 +27,7 @@ from tests.rows import (
 
 @pytest.fixture(scope="module")
 def example(spark, tmp_path_factory):
-    return programme(spark, tmp_path_factory.mktemp("example"), **EXAMPLE)
+    return programme(spark, tmp_path_factory.mktemp("example"), {"build_date": CLOSING_DAY}, **EXAMPLE)
 
 
 def test_profiles(example):

@@ -3,18 +3,18 @@
 import itertools
 import random
 from datetime import timedelta
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.operators import sizing
 from chalkline.operators.changes import changed_rows
 from chalkline.operators.components import connected_components
-from chalkline.operators.frames import run_summary
+from chalkline.operators.frames import rows_matching, run_summary
 from chalkline.operators.history import validity_periods
 from chalkline.operators.latest import latest_per_key
 from chalkline.operators.series import Calendar, daily_series
-from chalkline.operators.spelling import near_spellings
+from chalkline.operators.spelling import near_spellings, spelling_candidates
 from chalkline.operators.timeline import holders_at, next_event_time
 from tests.results import keyed, values
 from tests.rows import at, on
@@ -154,6 +154,16 @@ def test_near_spellings_finds_every_near_pair_at_any_length(spark, dice):
     assert values(found, "g", "a", "b", "distance") == sorted(expected)
 
 
+def test_names_with_a_long_common_stem_are_not_all_compared(spark, dice):
+    def names(column):
+        stem = "countyreferralhospitalandteachingcentreofthenorthernregion"
+        return _frame(
+            spark, [(stem + "".join(dice.choices(ascii_lowercase, k=8)),) for _ in range(1000)], column
+        )
+
+    assert spelling_candidates(names("a string"), names("b string"), "a", "b", 2).count() < 3000
+
+
 def _series(spark, rows, **options):
     calendar = Calendar(on("07-01"), on("07-05"))
     daily = (
@@ -201,13 +211,10 @@ def test_changed_rows_compares_nulls_as_equal(spark):
     }
 
 
-@pytest.mark.parametrize("filter_words", [1, 64, 1 << 21])
-def test_sifting_a_large_table_loses_no_match(spark, dice, monkeypatch, filter_words):
-    monkeypatch.setattr(sizing, "LARGE_BYTES", 0)
-    monkeypatch.setattr(sizing, "_FILTER_WORDS", filter_words)
+def test_matching_rows_treats_nulls_as_equal(spark, dice):
     rows = [(i, dice.choice([None, _key(dice)]), dice.choice([None, *range(40)])) for i in range(2000)]
     wanted = [(None, None), *(row[1:] for row in dice.choices(rows, k=150))]
-    found = sizing.rows_matching(
+    found = rows_matching(
         _frame(spark, rows, "i int, k string, n int"), _frame(spark, wanted, "k string, n int")
     )
     assert values(found) == [row for row in rows if row[1:] in wanted]

@@ -54,8 +54,8 @@ def test_metrics_do_not_read_the_columns_that_they_ignore(large):
     assert not re.search(r"\b(interactive|pricing|conversation|links)#", _initial_plan(large.daily_kpis))
 
 
-def test_a_payload_is_parsed_once_however_many_filters_follow(large):
-    assert _initial_plan(large.phone_directory.where("is_excluded")).count("from_json") == 1
+def test_a_payload_is_checked_once_and_parsed_once_however_many_filters_follow(large):
+    assert _initial_plan(large.phone_directory.where("is_excluded")).count("from_json") == 2
 
 
 def test_windows_over_a_key_are_shuffled_by_slices_of_time(large):
@@ -82,10 +82,19 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregated_lookup(spark, configured
     assert "skew=true" in executed_plan(regrouped)
 
 
-def test_a_large_table_is_sifted_before_it_is_shuffled(large, monkeypatch):
-    monkeypatch.setattr(sizing, "LARGE_BYTES", 0)
-    messages = large.input("messages")
-    wanted = large.input("message_statuses").where("status = 'failed'").select("id")
-    plan = _initial_plan(sizing.rows_matching(messages, wanted))
-    assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*BroadcastHashJoin", plan)
-    assert sizing._probably_matching(messages, wanted).count() < messages.count() / 10
+@pytest.mark.parametrize(
+    ("frame", "unread"),
+    [("status_steps", "errors"), ("status_errors", "pricing"), ("status_prices", "conversation")],
+)
+def test_status_reports_leave_out_the_columns_after_those_that_they_need(large, frame, unread):
+    assert not re.search(rf"\b({unread}|conversation)#", _initial_plan(getattr(large, frame)))
+
+
+def test_message_bodies_are_picked_out_before_any_shuffle_to_list_unreadable_times(spark, sample_dir):
+    plan = _initial_plan(Programme(spark, sample_dir).untimed_messages)
+    assert re.search(r"BroadcastHashJoin[^\n]*LeftSemi[^\n]*\n(?:(?!.*Exchange).*\n)*?.*FileScan.*_vnd", plan)
+
+
+def test_messages_answered_within_their_hour_are_shuffled_once(large):
+    plan = executed_plan(large.phone_sessions)
+    assert "Union" in plan and "ReusedExchange" in plan and plan.count("FileScan") == 1

@@ -101,7 +101,7 @@ def test_an_epoch_reads_the_same_in_every_stored_type(spark, configured, tmp_pat
     }
     for kind, column in generations.items():
         pq.write_table(pa.table({"timestamp": column}), tmp_path / kind)
-    feed = exports.read_drifted_epochs(spark, [str(tmp_path / kind) for kind in generations])
+    feed = exports.read_drifted_epochs(spark, str(tmp_path))
     times = values(feed.selectExpr("stored_type", "unix_millis(event_ts)", "epoch_unit"))
     expected = [
         (None, None),

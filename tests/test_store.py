@@ -1,6 +1,7 @@
 """Stored tables: replacing, updating, merging, and what a stop leaves behind."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from chalkline.checkpoints import new_work_folder
 from chalkline.errors import MissingTableError, PrivacyError
-from chalkline.operators import sizing
 from chalkline.operators.frames import run_summary
-from chalkline.sources import files, store
-from chalkline.sources.store import KEPT, LatestTable, StoredTable
+from chalkline.sources import files
+from chalkline.sources.store import KEPT, LatestTable, Layout, StoredTable
 from chalkline.sources.warehouse import Warehouse
-from tests.results import keyed, values
+from tests.results import executed_plan, keyed, values
+from tests.rows import at
 
 
 @pytest.fixture
@@ -59,8 +60,9 @@ def test_rows_that_fail_their_audit_are_never_visible(table, pairs):
     assert not table.exists()
 
 
-def test_upserts_and_removals_survive_being_folded_together(table, pairs, monkeypatch):
-    monkeypatch.setattr(store, "SEVERAL_FOLDERS", 3)
+@pytest.mark.parametrize("layout", [None, Layout("DATE '2026-07-01' + v")])
+def test_after_upserts_and_removals_the_folders_hold_exactly_the_current_rows(spark, tmp_path, pairs, layout):
+    table = StoredTable(spark, str(tmp_path), ["k"], layout)
     dice, expected, keys = random.Random(3), {}, [None, *"abcdef"]
     for batch in range(7):
         stored, removed = dice.sample(keys, 3), dice.sample(keys, 2)
@@ -71,7 +73,9 @@ def test_upserts_and_removals_survive_being_folded_together(table, pairs, monkey
         )
         expected = {k: v for k, v in expected.items() if k not in removed} | dict.fromkeys(stored, batch)
         assert keyed(StoredTable(table.spark, table.path).read(), "k", "v") == expected
-    assert len(table.folders()) <= 3
+        assert keyed(spark.read.parquet(*table.folders()), "k", "v") == expected
+    spare = table.superseded_folders()
+    assert spare and not any(folder.startswith(old) for folder in table.folders() for old in spare)
 
 
 def test_a_repeated_batch_is_not_applied_again(table, pairs):
@@ -81,36 +85,44 @@ def test_a_repeated_batch_is_not_applied_again(table, pairs):
     assert values(table.read()) == [("a", 1)]
 
 
-def test_revising_writes_only_the_differences(table, pairs):
+def test_revising_reports_only_the_differences(table, pairs):
     table.replace(pairs(("same", 1), ("gone", 2), (None, 3)))
     new = pairs(("same", 1), (None, 4), ("new", 5))
-    were, are = table.revise(table.read(), new)
-    assert (values(were), values(are)) == ([(None, 3), ("gone", 2)], [(None, 4), ("new", 5)])
+    changes = table.revise(table.read(), new)
+    assert values(changes) == [(None, 3, False), (None, 4, True), ("gone", 2, False), ("new", 5, True)]
     assert values(table.read()) == values(new)
 
 
-@pytest.mark.parametrize("limit", [0, sizing.LARGE_BYTES], ids=["large", "small"])
-def test_merging_keeps_the_newest_version_and_reports_what_it_displaced(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(sizing, "LARGE_BYTES", limit)
-    monkeypatch.setattr(store, "SEVERAL_FOLDERS", 3)
+@pytest.fixture
+def versions(spark):
+    def frame(*rows):
+        dated = [(key, owner, day and at(f"07-{day:02d}")) for key, owner, day in rows]
+        return run_summary(spark, dated, "k string, owner string, version timestamp")
 
-    def versions(*rows):
-        return run_summary(spark, rows, "k string, owner string, version int")
+    return frame
 
-    table = LatestTable(spark, str(tmp_path), ["k"], ["version"])
-    table.merge(versions(("a", "ann", 1), ("b", "ann", 5), (None, "bo", 1)))
-    batch = versions(("a", "bo", 2), ("a", "bo", 2), ("b", "stale", 4), (None, "bo", 1))
-    assert values(table.merge(batch)) == [("a", "ann", 1, False), ("a", "bo", 2, True)]
 
-    ann = run_summary(spark, [("ann",)], "owner string")
-    assert values(table.matching(ann, "k")) == [("b",)]
-    assert values(table.matching_around_merge(ann, "k")) == [("a", -1), ("b", -1), ("b", 1)]
+def test_merging_keeps_the_newest_version_and_reports_what_it_displaced(spark, tmp_path, versions):
+    table = LatestTable(spark, str(tmp_path), ["k"], ["version"])
+    table.merge(versions(("a", "ann", 1), ("b", "ann", 5), (None, "bo", None)))
+    batch = versions(("a", "bo", 2), ("a", "bo", 2), ("b", "stale", 4), (None, "bo", None))
+    assert values(table.merge(batch).drop("version")) == [("a", "ann", False), ("a", "bo", True)]
+    assert values(table.matching(run_summary(spark, [("ann",)], "owner string")), "k") == [("b",)]
     assert table.merge(batch).isEmpty()
     assert keyed(table.read(), "k", "owner") == {"a": "bo", "b": "ann", None: "bo"}
 
-    table.merge(versions(("a", "ann", 3), ("b", "bo", 6)))
-    assert len(table.folders()) == 2
-    assert values(table.matching_around_merge(ann, "k")) == [("a", 1), ("b", -1)]
+
+def test_a_batch_reads_and_rewrites_only_the_days_that_it_touches(spark, tmp_path, versions):
+    def days(paths):
+        return {int(re.search(r"=2026-07-(\d+)", path)[1]) for path in paths}
+
+    table = LatestTable(spark, str(tmp_path), ["k"], ["version"])
+    table.merge(versions(*((f"k{day}", "ann", day) for day in range(1, 11))))
+    found = table.matching(versions(("k3", "bo", 9)).select("k"))
+    assert days(found.inputFiles()) == {3} and "BroadcastHashJoin" in executed_plan(found)
+    before = set(table.folders())
+    table.merge(versions(("k3", "bo", 9)))
+    assert (days(before - set(table.folders())), days(set(table.folders()) - before)) == ({3, 9}, {9})
 
 
 def test_reporting_tables_refuse_identifying_columns(spark, tmp_path, pairs):

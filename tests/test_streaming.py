@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from chalkline.jobs.streams import LIVE_TABLES, start_live_table
+from chalkline.models.staging import NEWEST_EVENT
 from chalkline.plans.programme import Programme
 from chalkline.reports.enrollment import daily_enrollment
 from chalkline.settings import Settings
 from chalkline.sources.warehouse import Warehouse
+from chalkline.streaming.messages import conversations_around
 from tests.example import CURRICULUM
 from tests.results import assert_as_defined, keyed, values
 from tests.rows import T0, answer, arrow_table, at, inbound, notice, on, outbound, page, write_inputs
@@ -27,9 +29,9 @@ _DEFINED_AS = {
 class Landing:
     """An input folder with the static tables of another, whose streamed feeds start out empty."""
 
-    def __init__(self, spark, folder: Path, source: str) -> None:
+    def __init__(self, spark, folder: Path, source: str, grain: str = "day") -> None:
         self.spark, self.inputs, self.files = spark, folder / "landing", 0
-        self.settings = Settings(warehouse_dir=str(folder / "out"))
+        self.settings = Settings(warehouse_dir=str(folder / "out"), partition_grain=grain)
         for path in Path(source).glob("*.parquet"):
             (self.inputs / path.name).mkdir(parents=True)
             if path.stem not in _STREAMED:
@@ -54,7 +56,7 @@ def landing(spark, tmp_path):
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_shuffled_and_redelivered_rows_with_a_stop(spark, odd_dir, tmp_path, name):
-    landing, dice = Landing(spark, tmp_path, odd_dir), random.Random(5)
+    landing, dice = Landing(spark, tmp_path, odd_dir, "month"), random.Random(5)
     feeds = {feed: pq.read_table(f"{odd_dir}/{feed}.parquet").to_pylist() for feed in _STREAMED}
     feeds = {feed: dice.sample(rows, len(rows)) for feed, rows in feeds.items()}
     defined_as = _DEFINED_AS.get(name, name)
@@ -122,3 +124,19 @@ def test_a_new_question_takes_completions_back_until_it_is_corrected_away(landin
     assert completed("08-01", answer(1, "t1", "07-01")) == {"1": True}
     assert completed("08-02", answer(2, "t2", "07-02", row="x")) == {"1": False, "2": False}
     assert completed("08-03", answer(3, "t1", "07-02", row="x")) == {"1": True, "3": True}
+
+
+def test_a_late_message_reopens_only_the_days_between_the_replies_around_it(landing):
+    history = [
+        make(f"{make.__name__}{day}", "1", T0 + 86400 * day)
+        for day in range(10)
+        for make in (inbound, outbound)
+    ]
+    landing.add(messages=history).catch_up("reply_sessions")
+    sessions = landing.add(messages=[inbound("late", "1", T0 + 86400 * 5 + 60)]).catch_up("reply_sessions")
+    assert values(sessions, "latency_seconds") == [(0,)] * 10 + [(86340,)]
+    warehouse = Warehouse(landing.spark, landing.settings.warehouse_dir)
+    envelopes = warehouse.latest("live_reply_sessions_messages", ["message_id"], NEWEST_EVENT)
+    reopened = conversations_around(envelopes, envelopes.last_changes()).where("direction = 'inbound'")
+    assert values(reopened, "message_id") == [("inbound4",), ("inbound5",), ("late",)]
+    assert len(reopened.inputFiles()) == 2
