@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.frames import attach
 
-# Rows of one or two longs; their hash table stays near 100 MB.
+# Rows of a few longs; their hash table stays below 200 MB.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -36,7 +36,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 def part_counts(entries: DataFrame, limit: int, name: str) -> DataFrame:
     """Count the parts of about ``limit`` in ``size`` that each ``cell`` must be cut into."""
-    return entries.groupBy("cell").agg(F.ceil(F.sum("size") / limit).alias(name))
+    return entries.groupBy("cell").agg(F.least(F.ceil(F.sum("size") / limit), F.count("*")).alias(name))
 
 
 def tiled(seekers: DataFrame, members: DataFrame, limit: int) -> DataFrame:
@@ -46,6 +46,7 @@ def tiled(seekers: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     and holds about ``limit`` in size of each side, so a hot cell spreads over many tasks.
     """
     layout = part_counts(seekers, limit, "bands").join(part_counts(members, limit, "parts"), "cell")
+    layout = broadcast_if_few(checkpointed(layout))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
