@@ -104,8 +104,9 @@ def cross_channel_progress(spark: SparkSession, input_dir: str, settings: Settin
 def mentee_lesson_sessions(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store finished chat lessons as mentee records, and apart from them those that reach no mentee."""
     data = Programme(spark, input_dir, settings)
+    data.share("module_responses")
     scores = lesson_scores(data.module_responses, data.input("answer_key"))
-    tables = data.lesson_completion, data.resolve_identity, data.input("programme_users"), scores
+    tables = data.lessons_beside_scores, data.resolve_identity, data.input("programme_users"), scores
     sessions = checkpointed(lesson_records.mentee_lesson_sessions(*tables))
     is_loaded = sessions["outcome"] == lesson_records.LOADED
     loaded = data.warehouse.reporting("mentee_lesson_sessions").replace(sessions.where(is_loaded))

@@ -396,6 +396,11 @@ class Programme:
     def lesson_completion(self) -> DataFrame:
         return lessons.lesson_completion(self.module_questions, self.settings.time_zone)
 
+    @_part_of("lesson_completion")
+    def lessons_beside_scores(self) -> DataFrame:
+        """Lesson states from the answers that marking uses, so that a job with both parses pages once."""
+        return lessons.lesson_completion(self.module_responses, self.settings.time_zone)
+
     @_table
     def contact_module_progress(self) -> DataFrame:
         return lessons.contact_module_progress(self.lesson_completion)
