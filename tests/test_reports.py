@@ -131,6 +131,13 @@ def test_question_dropoff(spark, example):
     assert keyed(soap, "question_key", *columns) == {"q1": (3, 3, 1, 0), "q2": (3, 2, 0, 1)}
 
 
+def test_lesson_durations(spark, example):
+    assert values(reports.lesson_durations(spark, example).drop("module_name")) == [
+        ("hyg_post_test", 1, 1.0, 0, 0, 0),
+        ("hyg_soap", 3, 0.0, 2, 2, 2),
+    ]
+
+
 def test_the_funnel_never_widens(spark, example):
     funnel = reports.enrollment_funnel(spark, example).where("county IS NULL")
     stages = [row[1:] for row in values(funnel, "stage_no", "learners", "conversion_rate")]
