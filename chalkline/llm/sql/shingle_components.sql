@@ -1,4 +1,5 @@
--- Per document: the size of its set of five-word shingles, and the smallest id that links at 0.8 reach.
+-- Per document: the size of its set of five-word shingles, the smallest id that links at 0.8 reach, and
+-- the smallest with the same text.
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -24,6 +25,6 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id
-FROM sizes JOIN reach USING (doc_id)
-GROUP BY ALL
+SELECT doc_id, n_shingles, (SELECT min(reached) FROM reach r WHERE r.doc_id = sizes.doc_id) AS component_id,
+       if(n_shingles = 0, doc_id, min(doc_id) OVER (PARTITION BY text)) AS class_id
+FROM sizes JOIN documents USING (doc_id)

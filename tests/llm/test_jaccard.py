@@ -36,9 +36,7 @@ def test_divide_skip_finds_exactly_the_sets_with_enough_overlap():
 
 
 def test_given_documents_equal_their_definition(spark, sample_dir):
-    assert_as_defined(
-        duplicate_components(spark, sample_dir).drop("class_id"), "shingle_components", sample_dir
-    )
+    assert_as_defined(duplicate_components(spark, sample_dir), "shingle_components", sample_dir)
 
 
 @pytest.mark.parametrize(
