@@ -1,5 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,15 +10,32 @@ from chalkline.operators.frames import attach
 # Rows of a few longs; their hash table stays below 200 MB.
 BROADCAST_KEYS = 2_000_000
 
+_SETTINGS_LOCK = Lock()
+
 
 def use_small_batches(rows: DataFrame) -> None:
-    """Have the session send Python at most 8 MB at a time, unless it has a limit of its own.
+    """Have the session send Python at most 4 MB at a time, unless it has a limit of its own.
 
     Spark's default lets a batch of long documents grow so large that a few workers exhaust an executor.
     """
     setting, conf = "spark.sql.execution.arrow.maxBytesPerBatch", rows.sparkSession.conf
     if conf.get(setting, None) is None:
-        conf.set(setting, 8 << 20)
+        conf.set(setting, 4 << 20)
+
+
+def run_once(rows: DataFrame) -> DataFrame:
+    """Give a frame for a single action, after which Spark frees its shuffle files at once.
+
+    They would otherwise fill the executors' disks until a garbage collection happens to notice them.
+    """
+    setting, conf = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = conf.get(setting)
+        conf.set(setting, True)
+        try:
+            return rows.select("*")
+        finally:
+            conf.set(setting, before)
 
 
 def whole_text(column: str) -> Column:

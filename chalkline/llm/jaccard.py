@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from chalkline.checkpoints import checkpointed
 from chalkline.llm.batches import as_lists, chain, hash_strings, index_words, offsets, text_slices
 from chalkline.llm.divide_skip import InvertedLists
-from chalkline.llm.frames import broadcast_if_few, id_and_text, part_counts, tiled, use_small_batches
+from chalkline.llm.frames import (
+    broadcast_if_few,
+    id_and_text,
+    part_counts,
+    run_once,
+    tiled,
+    use_small_batches,
+)
 from chalkline.llm.linking import exact_threshold, rare_prefixes, slack, strays, text_digest, with_groups
 from chalkline.operators.components import connected_components
 from chalkline.operators.frames import attach
@@ -107,12 +114,13 @@ def _route(texts: DataFrame, threshold: Fraction, width: int) -> _Routed:
     )
     # Shingles name their text by 64 bits only. Should two texts share that name, neither is set aside.
     texts = texts.withColumn("owner", F.xxhash64("digest"))
-    classes = checkpointed(
+    classes = (
         documents.groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.xxhash64("digest").alias("owner"))
         .join(_unlinkable(texts, threshold, width), "owner", "left")
         .withColumn("size", F.expr("if(count(*) OVER (PARTITION BY owner) = 1, size, NULL)"))
     )
+    classes = checkpointed(run_once(classes))
     unsettled = classes.where("size IS NULL").selectExpr("id AS doc_id", "owner")
     sets = checkpointed(
         texts.join(broadcast_if_few(unsettled), ["doc_id", "owner"], "semi")
@@ -120,7 +128,7 @@ def _route(texts: DataFrame, threshold: Fraction, width: int) -> _Routed:
         .select(F.col("doc_id").alias("id"), _shingles(width, Fraction(1))["tokens"].alias("tokens"))
     )
     # Sets with a common prefix token all join the cell of the first among them.
-    prefixes = checkpointed(rare_prefixes(sets, threshold))
+    prefixes = checkpointed(run_once(rare_prefixes(sets, threshold)))
     firsts = prefixes.groupBy("token").agg(F.min("id").alias("cell"), F.count("*").alias("holders"))
     cells = attach(prefixes, firsts.where("holders > 1"), "token", how="inner").select("cell", "id", "size")
 
@@ -137,14 +145,14 @@ def _route(texts: DataFrame, threshold: Fraction, width: int) -> _Routed:
 def _unlinkable(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """Give the ``owner`` and set ``size`` of texts with more shingles of their own than any link allows.
 
-    Own shingles in a part of the hash range are proof enough, so only that part is shuffled. A text for which
-    it holds too few goes on to the search.
+    Own shingles in a part of the hash range are proof enough, so only that part is shuffled, and only 48 bits
+    of each. A text that shows too few, by chance or through a collision, goes on to the search.
     """
     share = min(Fraction(1), max(Fraction(1, 20), Fraction(3, 2) * (1 - threshold)))
     return (
         texts.select("owner", _shingles(width, share).alias("set"))
         .select("owner", "set.size", F.explode_outer("set.tokens").alias("token"))
-        .groupBy("token")
+        .groupBy(F.shiftright("token", 16).alias("token"))
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"), F.min("size").alias("size"))
         .where("token IS NOT NULL AND owner = last")
         .groupBy("owner", "size")

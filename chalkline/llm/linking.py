@@ -35,16 +35,18 @@ def text_digest(text: Column) -> Column:
 def rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Give the ``id``, ``size`` and rarest ``token``s of each set: so many that similar sets share one.
 
-    Tokens are ordered by the number of sets that have them, which keeps boilerplate out of the prefixes.
-    Those of a single set come first and use up the prefix, but are not listed.
+    Tokens are ordered by the number of sets that have them, which keeps boilerplate out of the prefixes; its
+    logarithm takes the place of their top byte. Those of a single set come first and use up the prefix, but
+    are not listed.
     """
     postings = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     frequencies = postings.groupBy("token").count().where("count > 1")
     length = slack(F.col("size"), threshold) + 1 - (F.col("size") - F.size("shared"))
+    ranked = F.expr("shiftleft(least(floor(4 * log2(count)), 127), 56) | shiftrightunsigned(token, 8)")
     return (
         attach(postings, frequencies, "token", how="inner")
         .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("shared"))
+        .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
         .select("id", "size", F.explode(F.slice("shared", 1, F.greatest(length, F.lit(0)))).alias("token"))
     )
 
