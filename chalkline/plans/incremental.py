@@ -1,12 +1,13 @@
 """Bringing stored tables up to date by recomputing only what late rows can have changed."""
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.checkpoints import checkpointed
+from chalkline.checkpoints import checkpointed, written_down
 from chalkline.identity.registry import (
     REGISTRY_KEY,
     phone_registry,
@@ -16,7 +17,7 @@ from chalkline.identity.registry import (
 from chalkline.models import messages, staging
 from chalkline.models.messages import MESSAGE_COUNTS
 from chalkline.operators.changes import changed_rows
-from chalkline.operators.frames import attach, rows_matching, sums
+from chalkline.operators.frames import attach, rows_matching, sums, union_all
 from chalkline.plans.programme import Programme
 from chalkline.sources.store import KEPT, StoredTable
 from chalkline.sources.warehouse import Warehouse
@@ -57,17 +58,20 @@ def _measure(feed: DataFrame, counted: _Extent) -> tuple[_Extent, bool]:
 def _phone_day_corrections(
     envelopes: DataFrame, notices: DataFrame, counted: Sequence[_Extent], time_zone: str
 ) -> DataFrame:
-    """Give what must be added to each count: the touched messages as they are, less as they were."""
+    """Give what must be added to each count: the touched messages as they are, less as they were.
+
+    Two scans of the notices' keys find the rows that matter, and only those leave the one scan of each feed.
+    """
+
+    def keys(rows: DataFrame, column: str) -> DataFrame:
+        return written_down(rows.select(column).distinct(), "keys")
+
     old_envelope, old_notice = map(_synced_by, counted)
     # A redelivered notice may name another message than the copy it replaces; both are touched.
-    touched = checkpointed(
-        rows_matching(notices, notices.where(~old_notice).select("row_hash"))
-        .select("message_id")
-        .union(envelopes.where(~old_envelope).select("message_id"))
-        .distinct()
-    )
+    redelivered = rows_matching(notices, keys(notices.where(~old_notice), "row_hash"))
+    touched = keys(union_all([redelivered, envelopes.where(~old_envelope)]), "message_id")
     envelopes = checkpointed(rows_matching(envelopes, touched))
-    notices = checkpointed(rows_matching(notices, rows_matching(notices, touched).select("row_hash")))
+    notices = checkpointed(rows_matching(notices, keys(rows_matching(notices, touched), "row_hash")))
 
     before = _count_phone_days(envelopes.where(old_envelope), notices.where(old_notice), time_zone)
     return _count_phone_days(envelopes, notices, time_zone).union(
@@ -86,7 +90,7 @@ def _current_owners(programme: Programme) -> DataFrame:
     return programme.phone_owners.selectExpr("phone_key AS user_key", "contact_id", "false AS is_excluded")
 
 
-def _refresh_phone_days(programme: Programme, table: StoredTable) -> None:
+def _refresh_phone_days(programme: Programme, table: StoredTable, batch: str) -> None:
     """Update the counts and the owner per phone and day, noting how much of the feeds they include."""
     envelopes = staging.message_envelopes(programme.input("messages"))
     notices = staging.status_notices(programme.input("message_statuses"))
@@ -96,7 +100,8 @@ def _refresh_phone_days(programme: Programme, table: StoredTable) -> None:
     latest, only_added_to = zip(*map(_measure, feeds, counted), strict=True)
     if notes.get("time_zone") != time_zone or not all(only_added_to):
         counts = _count_phone_days(envelopes, notices, time_zone)
-        table.replace(_with_owners(counts, _current_owners(programme)), counted=latest, time_zone=time_zone)
+        rows = _with_owners(counts, _current_owners(programme))
+        table.replace(rows, batch=batch, counted=latest, time_zone=time_zone)
         return
 
     owners = checkpointed(_current_owners(programme))
@@ -108,30 +113,31 @@ def _refresh_phone_days(programme: Programme, table: StoredTable) -> None:
         corrections = checkpointed(_phone_day_corrections(envelopes, notices, counted, time_zone))
         old = old.union(table.matching(corrections.select(*_PHONE_DAY))).distinct()
         both = old.select(*corrections.columns).union(corrections)
-        counts = both.groupBy(*_PHONE_DAY).agg(*sums(*MESSAGE_COUNTS)).where(
-            "outbound_msgs + inbound_msgs > 0"
-        )
-    table.revise(old, _with_owners(counts, owners), counted=latest)
+        counts = both.groupBy(*_PHONE_DAY).agg(*sums(*MESSAGE_COUNTS))
+        counts = counts.where("outbound_msgs + inbound_msgs > 0")
+    table.revise(old, _with_owners(counts, owners), batch, counted=latest)
 
 
-def _pass_on(phone_days: StoredTable, fact: StoredTable, **notes: object) -> DataFrame:
+def _pass_on(
+    phone_days: StoredTable, fact: StoredTable, previous_batch: str | None, **notes: object
+) -> DataFrame:
     """Sum the counts up per learner and day, and give the changes that this makes to the fact.
 
-    The fact names the version of the counts that it stems from. If that is the one before the current, only
-    the learner-days of the last changes are summed. After a stop or another writer, all of them are.
+    If the fact stems from the counts' previous batch, only the learner-days of their last changes are summed.
+    After a stop or another writer, all of them are.
     """
 
     def summed(counts: DataFrame) -> DataFrame:
         return messages.message_daily_fact(counts.where("is_excluded IS NOT TRUE"))
 
-    source, changes = phone_days.version(), phone_days.last_changes()
+    batch, changes = phone_days.last_batch(), phone_days.last_changes()
     if not fact.exists():
-        rows = fact.replace(summed(phone_days.read()), batch=str(source), **notes)
+        rows = fact.replace(summed(phone_days.read()), batch=batch, **notes)
         return rows.withColumn(KEPT, F.lit(True))
-    if changes is None or fact.last_batch() != str(source - 1):
-        return fact.revise(fact.read(), summed(phone_days.read()), str(source), **notes)
+    if changes is None or fact.last_batch() != previous_batch:
+        return fact.revise(fact.read(), summed(phone_days.read()), batch, **notes)
     touched = changes.select(*_LEARNER_DAY)
-    return fact.revise(fact.matching(touched), summed(phone_days.matching(touched)), str(source), **notes)
+    return fact.revise(fact.matching(touched), summed(phone_days.matching(touched)), batch, **notes)
 
 
 def _before_and_after(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -148,9 +154,10 @@ def refresh_message_fact(programme: Programme) -> DataFrame:
     """
     name = "message_daily_fact"
     phone_days = programme.warehouse.restricted("message_phone_days", _PHONE_DAY, "day")
-    _refresh_phone_days(programme, phone_days)
+    previous_batch = phone_days.last_batch()
+    _refresh_phone_days(programme, phone_days, uuid.uuid4().hex)
     fact = programme.warehouse.reporting(name, _LEARNER_DAY, "day")
-    changes = _pass_on(phone_days, fact, built_with=programme.built_with(name))
+    changes = _pass_on(phone_days, fact, previous_batch, built_with=programme.built_with(name))
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return changed_rows(*_before_and_after(changes), _LEARNER_DAY).select(
         *_LEARNER_DAY, change.alias("change"), *(f"new.{name}" for name in MESSAGE_COUNTS)

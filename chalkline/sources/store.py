@@ -76,13 +76,9 @@ class StoredTable:
         self.layout = layout
         self._seen = _Version()
 
-    def version(self) -> int:
-        """Count the writes that have been completed."""
-        return self._current().number
-
     def exists(self) -> bool:
         """Tell whether a write has ever been completed."""
-        return self.version() > 0
+        return self._current().number > 0
 
     def notes(self) -> dict[str, Any]:
         """Give the values, such as a cursor, that were stored together with the rows."""
@@ -248,7 +244,7 @@ class StoredTable:
         """Raise if these rows must not be stored here. Any rows may be, by default."""
 
     def _new_folder(self) -> str:
-        return f"{self.version() + 1:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{self._current().number + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _set_down(self, rows: DataFrame, folder: str) -> DataFrame:
         """Compute a batch once. Spark then knows its size, and broadcasts its keys if they are few."""
