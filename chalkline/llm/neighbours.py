@@ -139,9 +139,9 @@ def _tuned(
 def _search(
     queries: DataFrame, rows: DataFrame, k: int, index: HashTables | None, tile_values: int
 ) -> DataFrame:
-    """Rank the rows that share a key with each query. Without an index, all have the same key."""
+    """Rank the rows that share a key with each query. Without an index, all have one cell and key."""
     if index is None:
-        columns = ("id", "size", "vector", "0L AS cell", "array(0L) AS keys")
+        columns = ("id", "size", "vector", "bigint(size) AS cell", "array(0L) AS keys")
         seekers, members = queries.selectExpr(*columns), rows.selectExpr(*columns)
     else:
         entries = rows.count() * len(index.directions) * len(index.shifts)
