@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chalkline.jobs.year_end import CLOSING_DAY
 from chalkline.models import lessons
 from chalkline.quality import audits
+from chalkline.reports.delivery import error_codes
 from tests.example import CURRICULUM, EXAMPLE
 from tests.results import keyed, values
 from tests.rows import (
@@ -226,3 +227,24 @@ def test_title_rules(spark, tmp_path):
     data = programme(spark, tmp_path, title_rules=title_rules[::-1], flow_results_packages=packages)
     labels = ("module_name", "mini_module", "is_denied")
     assert keyed(data.package_classification, "package_title", *labels) == expected
+
+
+def test_payloads_with_anything_after_their_value_are_invalid_in_every_model(spark, tmp_path):
+    # These payloads are broken on purpose.
+    good_page = page("p", answer(1, "q", "07-01"))["data"]
+    data = programme(
+        spark,
+        tmp_path,
+        contacts=[contact("1", details='{"whatsapp_id": "11"},{}'), contact("2", whatsapp_id=15550003.0)],
+        messages=[
+            inbound("junk", None, T0, contacts='[{"wa_id": "11"}],[1]'), inbound("number", 15550003.0, T0)
+        ],
+        message_statuses=[notice("junk", "failed", errors='[{"code": 7}]]')],
+        flow_results_packages=[package("p", None) | {"attributes": '{"title": "T"}]'}],
+        flow_results_responses=[raw_page(good_page + junk) for junk in (",{}", "]junk", "}", ',"k": 1')],
+    )
+    assert data.answer_tuples.isEmpty()
+    assert keyed(data.contact_profile, "contact_id", "phone") == {"1": "", "2": "15550003.0"}
+    assert keyed(data.message_events, "user_key", "contact_id") == {"": None, "155500030": "2"}
+    assert values(data.package_classification, "package_title") == [("",)]
+    assert values(error_codes(data.status_errors)) == [("junk", None)]
