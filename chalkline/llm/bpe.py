@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.llm.batches import as_lists, as_strings, list_sizes, offsets, slices, string_bytes, text_slices
-from chalkline.llm.frames import id_and_text, use_small_batches
+from chalkline.llm.frames import id_and_text, run_once, use_small_batches
 from chalkline.llm.vocabulary import concatenated, encode_strings, load_vocabulary
 
 # A word is a run of letters with the space before it, or else reaches up to the next white space. Each cut is
@@ -112,7 +112,7 @@ def _common_word_table(
 ) -> dict[str, pa.Array]:
     """Tabulate the ``word`` and ``ids`` of short words that recur in a sample, commonest first."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    table = (
+    commonest = (
         texts.sample(min(1.0, sample_bytes / total_bytes), seed=0)
         .select(F.explode(_words("text")).alias("word"))
         .where(F.octet_length("word") <= _MAX_COMMON_BYTES)
@@ -122,8 +122,8 @@ def _common_word_table(
         .orderBy(F.desc("count"), "word")
         .limit(size)
         .select("word", _word_ids(vocabulary).alias("ids"))
-        .toArrow()
     )
+    table = run_once(commonest).toArrow()
     return {name: table[name].combine_chunks() for name in table.column_names}
 
 
