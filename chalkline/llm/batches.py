@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays take some twenty times the size of the text that they describe.
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 
 class Words(NamedTuple):
@@ -22,9 +22,14 @@ class Words(NamedTuple):
 
 
 def slices(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to ``limit`` plus at most one row."""
+    """Cut rows into runs whose sizes add up to ``limit`` plus at most one row.
+
+    After the last run, Arrow gives back its spare memory, which an idle worker would otherwise hold on to.
+    """
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
+    for start, end in pairwise([*starts.tolist(), len(sizes)]):
+        yield slice(start, end)
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_SIZE) -> Iterator[pa.Array]:

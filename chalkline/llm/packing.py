@@ -14,13 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.batches import as_lists, list_sizes, offsets, ranges
+from chalkline.llm.batches import list_sizes, offsets, ranges
 from chalkline.llm.frames import id_and_text, use_small_batches
-from chalkline.llm.vocabulary import encode_strings, load_vocabulary
+from chalkline.llm.vocabulary import as_id_bytes, encode_strings, load_vocabulary
 
-_PIECES = (
-    "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
-)
+_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 # What a row weighs beside its text, so that groups of empty documents are bounded too.
 _ROW_BYTES = 64
 
@@ -41,6 +39,7 @@ def pack(
     A document is its ids followed by ``end_id``; a null or empty text is that id alone. It is cut only where
     it fills a whole sequence. A piece has its ``doc_id``, its ``start`` among the ``doc_tokens`` of the
     document, its ``length`` and ``ids``, its ``sequence_id``, and its ``offset`` there, gapless from 0.
+    The ids are little-endian unsigned 32-bit integers, ready for a token file.
     Sequence ids are unique but not consecutive. Rows with a null or repeated id are each packed. Pieces of
     equal length are placed in an order that ``seed`` decides. Larger ``group_bytes`` leave less padding.
     """
@@ -74,10 +73,10 @@ def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     used = F.sum("length").cast("int")
-    padding = F.array_repeat(F.lit(pad_id), F.when(F.bit_count(used) == 1, 0).otherwise(capacity - used))
-    return pieces.groupBy("sequence_id").agg(
-        F.concat(F.flatten(parts["ids"]), padding).alias("ids"), parts["length"].alias("lengths")
-    )
+    missing = F.when(F.bit_count(used) == 1, 0).otherwise(capacity - used)
+    padded = F.concat(parts["ids"], F.array_repeat(F.lit(pad_id.to_bytes(4, "little")), missing))
+    ids = F.aggregate(padded, F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    return pieces.groupBy("sequence_id").agg(ids.alias("ids"), parts["length"].alias("lengths"))
 
 
 def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -131,7 +130,7 @@ def _packed(
             "doc_id": doc_ids.take(doc),
             "start": start,
             "length": length,
-            "ids": as_lists(tokens, length),
+            "ids": as_id_bytes(tokens, length),
             "doc_tokens": doc_tokens[doc],
             "sequence_id": first_sequence + np.array(bins),
             "offset": offset,

@@ -127,7 +127,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Add ``ids_crc32`` to packed pieces, by which a reader of token files can verify each."""
-    checksum = F.crc32(id_bytes("ids")).alias("ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 

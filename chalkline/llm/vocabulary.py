@@ -119,12 +119,16 @@ def _merged_apart(encoding: tiktoken.Encoding, chunk: str) -> np.ndarray:
     return np.concatenate([_merged(encoding, part) for part in _END_OF_LONG_SPACE.split(chunk)])
 
 
+def as_id_bytes(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Write runs of ids as little-endian unsigned 32-bit integers, the usual form of token files."""
+    return as_strings(ids.astype("<i4", copy=False), 4 * offsets(counts), pa.large_binary()).cast(pa.binary())
+
+
 def id_bytes(ids: Column | str) -> Column:
-    """Write a list of ids as little-endian unsigned 32-bit integers, the usual form of token files."""
+    """Write a column of id lists as :func:`as_id_bytes` does."""
 
     @F.arrow_udf("binary")
     def to_bytes(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<i4", copy=False)
-        return as_strings(data, 4 * offsets(list_sizes(lists)), pa.large_binary()).cast(pa.binary())
+        return as_id_bytes(lists.flatten().to_numpy(), list_sizes(lists))
 
     return to_bytes(ids)

@@ -12,6 +12,10 @@ from tests.llm.corpus import ODD_TEXTS, column_by_id, frame, prose, with_clashes
 from tests.results import values
 
 
+def as_bytes(*ids: int) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def sequence_lengths(pieces, capacity: int) -> list[int]:
     """Check that every sequence is gapless and fits."""
     used = defaultdict(int)
@@ -43,7 +47,7 @@ def test_every_id_of_the_given_documents_is_in_one_piece(spark, sample_dir, ids_
     for piece in pieces:
         own = ids[piece.doc_id][piece.start :][: piece.length]
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
-        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *own))
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(*own))
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     lengths = sequence_lengths(pieces, 1024)
@@ -58,8 +62,8 @@ def test_odd_rows_in_many_groups_pack_alike_however_they_are_partitioned(spark,
     found = pieces.collect()
     sequence_lengths(found, 64)
     whole = [(doc_id, [*ids_of(text), 50256]) for doc_id, text in rows]
-    assert Counter((piece.doc_id, piece.start, tuple(piece.ids)) for piece in found) == Counter(
-        (doc_id, start, tuple(ids[start : start + 64]))
+    assert Counter((piece.doc_id, piece.start, piece.ids) for piece in found) == Counter(
+        (doc_id, start, as_bytes(*ids[start : start + 64]))
         for doc_id, ids in whole
         for start in range(0, len(ids), 64)
     )
@@ -71,8 +75,8 @@ def test_odd_rows_in_many_groups_pack_alike_however_they_are_partitioned(spark,
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
-    rows = [(1, 2, 1, [9]), (1, 0, 2, [7, 8]), (2, 0, 4, [1, 2, 3, 4])]
-    pieces = frame(spark, rows, "sequence_id long, offset long, length long, ids array<int>")
+    rows = [(1, 2, 1, as_bytes(9)), (1, 0, 2, as_bytes(7, 8)), (2, 0, 4, as_bytes(1, 2, 3, 4))]
+    pieces = frame(spark, rows, "sequence_id long, offset long, length long, ids binary")
     assert values(padded_sequences(pieces, 8)) == [
-        (1, [7, 8, 9, 0, 0, 0, 0, 0], [2, 1]), (2, [1, 2, 3, 4], [4])
+        (1, as_bytes(7, 8, 9, 0, 0, 0, 0, 0), [2, 1]), (2, as_bytes(1, 2, 3, 4), [4])
     ]
