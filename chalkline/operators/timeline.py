@@ -3,6 +3,9 @@
 A plain window partitioned by key would put all rows of a hot key in one task. Here a timeline is cut
 into slices of time. Rows are scanned within their slice, and only one summary row per slice passes
 through the window that spans the key.
+
+Placeholder times, such as the epoch 0 or a date's midnight, can put any number of rows at one instant. The
+first instant of each period is therefore a slice of its own, whose rows are salted over many tasks.
 """
 
 from collections.abc import Callable, Mapping
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from chalkline.functions.times import SECONDS_PER_HOUR, period_number
 from chalkline.operators.frames import union_all
 
+_SALTS = 1024
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value``, with the way to combine two partial results of it."""
@@ -55,9 +60,9 @@ def scan_timeline(
     whose folds within their slice show them to be ``settled`` are done there, and are shuffled only once.
     """
     in_order = F.desc if from_end else F.asc
-    in_slice = Window.partitionBy(key, "_slice")
+    in_slice = Window.partitionBy(key, "_slice", "_salt")
     so_far = in_slice.orderBy(in_order(instant))
-    scanned = rows.withColumn("_slice", period_number(instant, slice_seconds)).withColumns(
+    scanned = _sliced(rows, instant, slice_seconds).withColumns(
         {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
         | {"_is_last": F.lead(instant).over(so_far).isNull()}
     )
@@ -73,18 +78,19 @@ def scan_timeline(
         .withColumns({c: F.when(~is_summary, F.col(c)) for c in rows.columns if c != key})
     )
 
-    # The summaries of a key meet to learn what precedes them, then take that back to their slices.
-    slices_before = (
-        Window.partitionBy(key, F.when(~is_summary, F.col("_slice")))
-        .orderBy(in_order("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # The summaries of a key meet to learn what precedes them, then take that back to their slices. A salted
+    # row has seen only some of its ties, so what comes back to it covers its own slice as well.
+    is_salted = F.isnotnull("_salt")
+    apart = (F.when(~is_summary, F.col(name)) for name in ("_slice", "_salt"))
+    through_own = Window.partitionBy(key, *apart).orderBy(in_order("_slice"))
+    before_own = through_own.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: fold.aggregate(F.when(is_summary, F.col(name))) for name, fold in folds.items()}
     carried = {
-        f"_carried_{name}": fold.aggregate(F.when(is_summary, F.col(name))).over(slices_before)
-        for name, fold in folds.items()
+        f"_carried_{name}": F.when(is_salted, total.over(through_own)).otherwise(total.over(before_own))
+        for name, total in totals.items()
     }
     combined = {
-        name: fold.combine(F.col(name), F.max(f"_carried_{name}").over(in_slice))
+        name: fold.combine(F.when(~is_salted, F.col(name)), F.max(f"_carried_{name}").over(in_slice))
         for name, fold in folds.items()
     }
     finished = with_summaries.withColumns(carried).withColumns(combined).where(~is_summary)
@@ -94,6 +100,17 @@ def scan_timeline(
     )
 
 
+def _sliced(rows: DataFrame, instant: str, seconds: int) -> DataFrame:
+    """Add each row's ``_slice``, and a ``_salt`` if it lies at the very start of a period."""
+    is_start = F.unix_micros(instant) % (seconds * 1_000_000) == 0
+    return rows.withColumns(
+        {
+            "_slice": 2 * period_number(instant, seconds) - is_start.cast("int"),
+            "_salt": F.when(is_start, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))),
+        }
+    )
+
+
 def next_event_time(
     events: DataFrame, key: str, instant: str, wanted: Column, name: str
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import timedelta
 from string import ascii_lowercase
 
@@ -63,6 +64,18 @@ def test_next_event_time(spark, dice):
     assert keyed(next_event_time(events, "k", "t", F.col("wanted"), "next"), "i", "next") == expected
 
 
+@pytest.mark.parametrize("reply_second", [0, 1, 86_400])
+def test_a_pile_of_events_at_a_placeholder_time_spreads_over_tasks(spark, configured, reply_second):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    events = spark.range(4001).selectExpr(
+        "id", "'hot' AS k", f"timestamp_seconds(if(id = 0, {reply_second}, 0)) AS t"
+    )
+    matched = next_event_time(events, "k", "t", F.col("id") == 0, "next")
+    rows = matched.select(F.unix_seconds("next"), F.spark_partition_id()).collect()
+    assert [second for second, _ in rows] == [reply_second] * 4000
+    assert max(Counter(task for _, task in rows).values()) < 1000
+
+
 def test_holders_at(spark, dice):
     def period(number):
         start = _instant(dice)

@@ -59,7 +59,7 @@ def test_a_payload_is_checked_once_and_parsed_once_however_many_filters_follow(l
 
 
 def test_windows_over_a_key_are_shuffled_by_slices_of_time(large):
-    assert ("user_key", "_slice") in _shuffle_keys(_initial_plan(large.reply_sessions))
+    assert ("user_key", "_slice", "_salt") in _shuffle_keys(_initial_plan(large.reply_sessions))
     registry_keys = _shuffle_keys(_initial_plan(large.phone_registry))
     assert ("user_id", "_slice") in registry_keys and ("user_id",) not in registry_keys
 
