@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.quality import fit_quality, score_quality
 from chalkline.llm.queries import quality_grades, read_table, toxicity_scores
-from chalkline.llm.toxicity import fit_toxicity, score_toxicity, token_probabilities
-from chalkline.llm.training import SampleBound, labelled_sample, minimize
+from chalkline.llm.toxicity import fit_curve, fit_toxicity, score_toxicity, token_probabilities
+from chalkline.llm.training import SampleBound, labelled_sample, minimize, sigmoid
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 from tests.results import keyed, values
 
@@ -29,7 +29,7 @@ def test_held_out_quality(spark, sample_dir):
 def test_held_out_toxicity(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     rates = held_out_rates(spark, folder, toxicity_scores(spark, folder), "toxic", "predicted")
-    assert rates[1] >= 0.85 and rates[0] <= 0.02, rates
+    assert rates[1] >= 0.91 and rates[0] <= 0.005, rates
 
 
 def test_five_grades_are_ordered_and_predicted(spark):
@@ -76,6 +76,21 @@ def test_toxicity_models_are_distributions_that_know_unseen_forms(spark):
     assert score_toxicity(frame(spark, [(1, None)]), model).first().score == 0
 
 
+def test_extreme_texts_and_unexplained_labels_do_not_flatten_the_curve():
+    rng = np.random.default_rng(13)
+    ordinary, insulting = rng.normal(-0.01, 0.003, 2000), rng.normal(0.06, 0.015, 200)
+    toxic = np.concatenate([insulting, ordinary[:20], [2.0, 3.0, 5.0]])
+    ratios = np.concatenate([ordinary, toxic])
+    slope, intercept = fit_curve(ratios, np.arange(len(ratios)) >= len(ordinary))
+    assert sigmoid(slope * insulting + intercept).min() >= 0.7 > sigmoid(slope * ordinary + intercept).max()
+
+
+@pytest.mark.parametrize("texts", [2, 200])
+def test_the_curve_rejects_nothing_where_the_classes_look_the_same(texts):
+    _, intercept = fit_curve(np.zeros(texts), np.arange(texts) % 2 == 0)
+    assert sigmoid(intercept) < 0.5
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", 1), (2, None, None)]])
 def test_without_two_classes_nothing_is_rejected(spark, rows):
     docs = frame(spark, rows, LABELLED)
