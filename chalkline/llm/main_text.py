@@ -27,6 +27,9 @@ _WITHIN_PROSE = _PROSE | {
 
 _NEIGHBOUR_WEIGHT = 0.9
 _OUTSIDE_ARTICLE_WEIGHT = 0.2
+# For a path of the article where it goes on outside it.
+_CONTINUED_WEIGHT = 0.7
+_LONE_BLOCK_WEIGHT = 0.2
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4, html_column: str = "html") -> DataFrame:
@@ -49,16 +52,67 @@ def main_text(html: str, threshold: float) -> str:
     """Select the content blocks of one page and join them."""
     elements, blocks = read_blocks(html)
     blocks, containers = _without_boilerplate(elements, blocks), _containers(elements)
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[_path(block)].append(block)
-    fused = {path: _fused_ratios(members, containers) for path, members in by_path.items()}
-    blocks = [block for block in blocks if fused[_path(block)] > 0 or block.element.tag == "h1"]
-    scores = _smoothed(containers, blocks, [fused[_path(block)] for block in blocks])
+    fused = _path_scores(blocks, containers, _article(elements, blocks, containers))
+    scored = [pair for pair in zip(blocks, fused, strict=True) if pair[1] > 0 or pair[0].element.tag == "h1"]
+    blocks = [block for block, _ in scored]
+    scores = _smoothed(containers, blocks, [score for _, score in scored])
     least = threshold * max(scores, default=0)
     return "\n\n".join(block.text for block, score in zip(blocks, scores, strict=True) if 0 < score >= least)
 
 
+def _path_scores(
+    blocks: list[Block], containers: dict[Element, Element], article: set[Element]
+) -> list[float]:
+    """Give each block its path's fused ratios, which count for less outside the article.
+
+    A path is measured apart inside and outside the article, since comments may lie as deep as paragraphs.
+    """
+    keys, members = [(_path(block), block.element in article) for block in blocks], defaultdict(list)
+    for key, block in zip(keys, blocks, strict=True):
+        members[key].append(block)
+    fused = {}
+    for (path, is_inside), own in members.items():
+        outside = _CONTINUED_WEIGHT if (path, True) in members else _OUTSIDE_ARTICLE_WEIGHT
+        fused[path, is_inside] = _fused_ratios(own, containers) * (1 if is_inside else outside)
+    return [fused[key] for key in keys]
+
+
+def _article(
+    elements: list[Element], blocks: list[Block], containers: dict[Element, Element]
+) -> set[Element]:
+    """Give the elements that the markup calls the article, or else those around the longest headline.
+
+    These are the smallest subtree whose running text is a match for any run of paragraphs on the page, so a
+    box with just the headline and a byline is passed over.
+    """
+    headlines = [block for block in blocks if block.element.tag == "h1"]
+    if not headlines or any(block.element.in_article for block in blocks):
+        return {element for element in elements if element.in_article}
+    held, runs = Counter(), defaultdict(list)
+    for block in blocks:
+        chars = 0 if block.element.tag in HEADINGS else max(0, len(block.text) - block.link_chars)
+        held[block.element] += chars
+        runs[containers[block.element]].append(chars)
+    for element in reversed(elements[1:]):
+        held[element.parent] += held[element]
+    needed = max(map(_running_chars, runs.values()))
+    top = max(headlines, key=lambda block: len(block.text)).element
+    while held[top] < needed:
+        top = top.parent
+    subtree = {top}
+    for element in elements:
+        if element.parent in subtree:
+            subtree.add(element)
+    return subtree
+
+
+def _running_chars(lengths: list[int]) -> float:
+    """Add up a container's blocks. The longest may be a lone notice, so it counts as far as others back it."""
+    longest = max(lengths)
+    others = sum(lengths) - longest
+    return others + min(longest, others + _LONE_BLOCK_WEIGHT * longest)
+
+
 def _path(block: Block) -> tuple[int, bool]:
     """Give a block's path, which ends in a link if most of the block does and it is no paragraph."""
     return block.element.path, block.element.tag != "p" and 2 * block.link_chars >= len(block.text)
@@ -116,8 +170,7 @@ def _fused_ratios(blocks: list[Block], containers: dict[Element, Element]) -> fl
     marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
     # One block more keeps a lone notice below a run of paragraphs. Squaring does so for teasers and comments.
     places = (len(blocks) + 1, len({containers[block.element] for block in blocks}) ** 2)
-    fused = geometric_mean([amount / count for amount in (chars, marks) for count in places])
-    return fused if blocks[0].element.in_article else fused * _OUTSIDE_ARTICLE_WEIGHT
+    return geometric_mean([amount / count for amount in (chars, marks) for count in places])
 
 
 def _smoothed(containers: dict[Element, Element], blocks: list[Block], scores: list[float]) -> list[float]:

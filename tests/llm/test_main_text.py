@@ -17,7 +17,8 @@ SECOND = (
     "By noon, the water had begun to fall."
     " Shops, schools and the clinic should open again on Monday, they hope."
 )
-ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><h2>After</h2><ul><li>Boats<li>Sandbags</ul><p>{SECOND}</p><p>End</p>"
+BODY = f"<p>{FIRST}</p><h2>After</h2><ul><li>Boats<li>Sandbags</ul><p>{SECOND}</p><p>End</p>"
+ARTICLE = f"<h1>Flood</h1>{BODY}"
 EXPECTED = "\n\n".join(["Flood", FIRST, "After", "Boats", "Sandbags", SECOND, "End"])
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News, views, and more.</a></ul>"
 COMMENT = "I was there, and it was much worse than this says."
@@ -37,6 +38,10 @@ LAYOUTS = {
     f"<ul><li>Boats<li>Sandbags</ul><div><p>{SECOND}</p></div><div><p>End</p></div></div>",
     "misnamed": f"<div class='page ads-enabled'><article>{ARTICLE}</article></div>"
     f"<div class=comments><p>{COMMENT * 20}<p>{COMMENT}</div>",
+    "level": f"<div><h1>Flood</h1><div>{BODY}</div></div>"
+    f"<div>{f'<div><b>Al</b><p>{COMMENT * 2}</p></div>' * 4}</div>",
+    "about box": f"<div class=x>{ARTICLE}</div><div class=y><p>{COMMENT * 6}</p></div>",
+    "continued": f"<div><h1>Flood</h1><p>{FIRST}</p></div><div>{BODY.partition('</p>')[2]}</div>",
     "table": f"<table><tr><td>{MENU}Advert<td>{ARTICLE}<tr><td>© Site</table>",
     "wrapped": f"<form><div class=content-sidebar><div>{ARTICLE}</div>"
     f"<div class=sidebar>{MENU}</div></div></form>",
@@ -48,6 +53,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout], 0.4) == EXPECTED
 
 
+@pytest.mark.parametrize("lead", ["By Al, on Monday", COMMENT, COMMENT * 2, COMMENT * 4])
+def test_a_lead_beside_the_headline_does_not_displace_the_body(lead):
+    page = f"<div class=top><h1>Flood</h1><p>{lead}</p></div><div class=rest>{BODY}</div>"
+    assert main_text(page, 0.4).endswith(EXPECTED.removeprefix("Flood\n\n"))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
