@@ -107,7 +107,7 @@ def _article(
 
 
 def _running_chars(lengths: list[int]) -> float:
-    """Add up a container's blocks. The longest may be a lone notice, so it counts as far as others back it."""
+    """Add up a container's blocks. The longest may be a notice, so it counts as far as others back it."""
     longest = max(lengths)
     others = sum(lengths) - longest
     return others + min(longest, others + _LONE_BLOCK_WEIGHT * longest)
