@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+CODEC = "zstd"
+"""How Parquet files are compressed. Spark's default leaves hashes and ids at about twice the size."""
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """Give the shared folder. Only a single-machine session without one gets a temporary folder."""
@@ -33,5 +36,5 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written_down(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once as Parquet in the shared folder, which also tells Spark their true size."""
     folder = new_work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

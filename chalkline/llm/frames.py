@@ -1,11 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.checkpoints import checkpointed
+from chalkline.checkpoints import CODEC, checkpointed, new_work_folder
 from chalkline.operators.frames import attach
 
 # Rows of a few longs; their hash table stays below 200 MB.
@@ -29,14 +31,30 @@ def run_once(rows: DataFrame) -> DataFrame:
 
     They would otherwise fill the executors' disks until a garbage collection happens to notice them.
     """
-    setting, conf = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", rows.sparkSession.conf
+    with _freeing_shuffles(rows.sparkSession):
+        return rows.select("*")
+
+
+def written_in_turn(parts: Sequence[DataFrame], purpose: str) -> DataFrame:
+    """Compute the parts of a table into the shared folder, freeing each one's shuffles before the next."""
+    spark = parts[0].sparkSession
+    folder = new_work_folder(spark, purpose)
+    with _freeing_shuffles(spark):
+        for part in parts:
+            part.write.option("parquet.block.size", 16 << 20).parquet(folder, "append", compression=CODEC)
+    return spark.read.schema(parts[0].schema).parquet(folder)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with _SETTINGS_LOCK:
-        before = conf.get(setting)
-        conf.set(setting, True)
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, True)
         try:
-            return rows.select("*")
+            yield
         finally:
-            conf.set(setting, before)
+            spark.conf.set(setting, before)
 
 
 def whole_text(column: str) -> Column:

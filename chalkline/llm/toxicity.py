@@ -5,11 +5,14 @@ training texts lack. Two models that were counted apart would differ by chance o
 that noise would drown a few insults. So an expression keeps its own class's count only where the classes
 clearly differ on it; all others, and the last level of backoff, use counts that both models share.
 
-Spark counts a bounded sample of the labelled texts. The tables, which cannot outgrow that sample, are
-broadcast, and all documents are scored without a shuffle.
+Spark counts all labelled texts. A small model is broadcast, and documents are scored without a shuffle. Of a
+large one only the most common terms are; the others stay in a table and are joined, with the same result.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.checkpoints import checkpointed
 from chalkline.llm.batches import (
+    as_lists,
     as_strings,
     chain,
     hash_strings,
@@ -27,8 +30,9 @@ from chalkline.llm.batches import (
     string_bytes,
     text_slices,
 )
-from chalkline.llm.frames import id_and_text, use_small_batches, whole_text
-from chalkline.llm.training import SampleBound, labelled_sample, minimize, sigmoid
+from chalkline.llm.frames import broadcast_if_few, id_and_text, use_small_batches, whole_text, written_in_turn
+from chalkline.llm.training import labelled_texts, minimize, sigmoid
+from chalkline.operators import sieve
 
 _CLASSES = ("ordinary", "toxic")
 _STEM_CHARS = 5
@@ -39,6 +43,17 @@ _MIN_EVIDENCE = 15.0
 _MIN_RATE_RATIO = 4.0
 # Keeps the curve's slope finite where the classes do not overlap.
 _SLOPE_PENALTY = 0.01
+# Texts whose ratios agree in so many decimals reach the curve's fit as their mean and their number.
+_RATIO_DECIMALS = 6
+# Terms take more room than their text, so those of a large corpus are shuffled in passes, a share at a time.
+_PASS_BYTES = 64 << 20
+_MAX_PASSES = 3
+_RARE_SHARE_PER_PASS = 0.04
+# Trigrams are shuffled in lists, one for each part. A part gets about as many as this much text has.
+_PART_BYTES = 2 << 20
+_COMBINED_TRIGRAMS = 400_000
+_TRIGRAM = ["history", "token", "before", "label"]
+_COUNTED = [*_TRIGRAM, "count"]
 
 _SPACED = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
@@ -46,13 +61,41 @@ _SPACED = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte i
 Table = tuple[np.ndarray, np.ndarray]
 
 
+class Weights(NamedTuple):
+    """What each history, token and bigram adds to a text's log ratio, beside ``per_token`` for all tokens.
+
+    ``rare_sieve`` tells most terms that the model lacks from its rare ones, and so spares them the join.
+    ``scored`` holds the ratios of the labelled texts by their hash, so that no text is joined a second time.
+    """
+
+    common: Table
+    rare: DataFrame
+    rare_sieve: np.ndarray
+    per_token: float
+    passes: int
+    scored: DataFrame | None = None
+
+
+class _Terms(NamedTuple):
+    """The parts of both models, and each one's continuation probability for a token that was never seen."""
+
+    bigrams: DataFrame
+    histories: DataFrame
+    continuations: DataFrame
+    unseen: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms of both language models, and the logistic curve from their difference to a score."""
+    """The terms of both language models, and the logistic curve from their difference to a score.
+
+    A model that is too large to broadcast has ``weights`` instead of ``tables``.
+    """
 
     tables: dict[str, Table]
     slope: float = 0.0
     intercept: float = 0.0
+    weights: Weights | None = None
 
 
 def fit_toxicity(
@@ -60,24 +103,40 @@ def fit_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     *,
-    bound: SampleBound = SampleBound(),
+    broadcast_terms: int = 2_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
-    """Fit both models and the curve on at most ``bound`` of the labelled documents of each class.
+    """Fit both models and the curve on all labelled documents. Copies of a text count once.
 
     A label is toxic if it is true or not 0. Null labels are ignored, and of several the toxic one counts.
+    ``broadcast_terms`` bounds how much of the model the driver and each task hold; it changes no score.
     """
     is_toxic = F.col(label_column).cast("boolean").alias("label")
     texts = id_and_text(docs, id_column, text_column)
-    sample = labelled_sample(texts, labels.select(F.col(id_column).alias("doc_id"), is_toxic), bound)
-    tables = _kneser_ney_tables(checkpointed(_bigram_counts(sample)))
-    if not tables:
-        return ToxicityModel(tables)
-    ratio = _log_ratio(sample, tables, F.col("text"))
-    ratios = sample.select("draw", "label", ratio.alias("ratio")).toArrow()
-    ratios = ratios.drop_null().sort_by("draw")
-    return ToxicityModel(tables, *fit_curve(ratios["ratio"].to_numpy(), ratios["label"].to_numpy()))
+    labelled = labelled_texts(texts, labels.select(F.col(id_column).alias("doc_id"), is_toxic))
+    labelled = written_in_turn([labelled], "labelled")
+    size = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    passes, parts = min(ceil(size / _PASS_BYTES), _MAX_PASSES), ceil(size / _PART_BYTES)
+    counts = [_bigram_counts(labelled, share, passes, ceil(parts / passes)) for share in range(passes)]
+    terms = _kneser_ney_terms(written_in_turn(counts, "bigrams"))
+    if terms is None:
+        return ToxicityModel({})
+    if terms.bigrams.count() + terms.histories.count() + terms.continuations.count() <= broadcast_terms:
+        model = ToxicityModel(_as_tables(terms))
+    else:
+        weights = _as_weights(terms, broadcast_terms)
+        model = ToxicityModel({}, weights=weights._replace(scored=_joined_log_ratios(labelled, weights)))
+    points = (
+        _with_log_ratio(labelled, model, F.col("text"))
+        .groupBy("label", F.round("log_ratio", _RATIO_DECIMALS))
+        .agg(F.avg("log_ratio").alias("ratio"), F.count("*").alias("texts"))
+        .toArrow()
+        .drop_null()
+        .sort_by([("ratio", "ascending"), ("label", "ascending")])
+    )
+    slope, intercept = fit_curve(*(points[name].to_numpy() for name in ("ratio", "label", "texts")))
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(
@@ -89,11 +148,20 @@ def score_toxicity(
     without words, null included, has a null ratio and scores 0. So does every text if the model has not seen
     words of both classes. Repeated rows are each scored.
     """
-    ratio = _log_ratio(docs, model.tables, whole_text(text_column)) if model.tables else F.lit(None)
-    score = F.coalesce(1 / (1 + F.exp(-model.intercept - model.slope * ratio)), F.lit(0.0))
-    return docs.withColumns(
-        {"log_ratio": ratio.cast("double"), "score": score, "is_toxic": score >= threshold}
-    )
+    score = F.coalesce(1 / (1 + F.exp(-model.intercept - model.slope * F.col("log_ratio"))), F.lit(0.0))
+    rated = _with_log_ratio(docs, model, whole_text(text_column))
+    return rated.withColumns({"score": score, "is_toxic": score >= threshold})
+
+
+def _with_log_ratio(docs: DataFrame, model: ToxicityModel, text: Column) -> DataFrame:
+    if model.weights is None:
+        ratio = _log_ratio(docs, model.tables, text) if model.tables else F.lit(None)
+        return docs.withColumn("log_ratio", ratio.cast("double"))
+    scored, is_its_own = model.weights.scored, F.xxhash64(text) == F.col("_digest")
+    unscored = docs.join(broadcast_if_few(scored.select("_digest")), is_its_own, "anti")
+    ratios = scored.union(_joined_log_ratios(unscored.select(text.alias("text")), model.weights))
+    joined = docs.join(broadcast_if_few(ratios), is_its_own, "left")
+    return joined.withColumn("log_ratio", F.col("_ratio")).drop("_digest", "_ratio")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,7 +171,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hash 0, which marks the start of a text.
     """
     data, bounds = string_bytes(texts)
-    words = index_words(pc.utf8_split_whitespace(as_strings(_SPACED[data], bounds)))
+    # Arrow looks one character past a trailing space, so the last text needs a valid one behind it too.
+    spaced = np.append(_SPACED[data], np.uint8(0))
+    words = index_words(pc.utf8_split_whitespace(as_strings(spaced, bounds)))
     bare = pc.utf8_lower(pc.replace_substring_regex(words.spellings, r"\pP+", ""))
     stems = hash_strings(pc.utf8_slice_codeunits(bare, 0, _STEM_CHARS))
     endings = chain(hash_strings(pc.utf8_slice_codeunits(bare, _STEM_CHARS)), 1)
@@ -118,34 +188,71 @@ def _preceding(token: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.where(np.diff(row, prepend=-1) == 0, np.roll(token, 1), 0)
 
 
-def _bigram_counts(sample: DataFrame) -> DataFrame:
-    """Count, for each class, how often each bigram occurs and after how many different tokens."""
+def _trigrams(batches: Iterable[pa.RecordBatch], share: int, shares: int) -> Iterator[pa.Table]:
+    """List the trigrams of labelled texts that end in one share of the tokens."""
+    for batch in batches:
+        for run in slices(pc.binary_length(batch["text"]).to_numpy()):
+            hashes, token, row = _tokens(batch["text"][run])
+            history = _preceding(token, row)
+            own = np.flatnonzero((hashes % np.uint64(shares) == share)[token])
+            words = [hashes.view(np.int64)[at[own]] for at in (history, token, _preceding(history, row))]
+            label = batch["label"][run].take(row[own])
+            yield pa.table([*words, label, np.ones(len(own), np.int64)], _COUNTED)
+
+
+def _gathered(tables: Iterable[pa.Table]) -> Iterator[list[pa.Table]]:
+    """Collect trigrams until there are enough to be worth adding up."""
+    waiting = []
+    for table in tables:
+        waiting.append(table)
+        if sum(map(len, waiting)) >= _COMBINED_TRIGRAMS:
+            yield waiting
+            waiting = []
+    if waiting:
+        yield waiting
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by(_TRIGRAM, use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"}).select(_COUNTED)
+
+
+def _bigram_counts(labelled: DataFrame, share: int, shares: int, parts: int) -> DataFrame:
+    """Count, for each class, how often each bigram of a share occurs and after how many different tokens."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trigrams in map(_added_up, _gathered(filter(len, _trigrams(batches, share, shares)))):
+            bigram = chain(*(trigrams[name].to_numpy().view(np.uint64) for name in ("history", "token")))
+            # Parts are ranges of the hash, so one sort deals the trigrams and puts like ones side by side.
+            order = np.argsort(bigram)
+            part = (bigram[order] >> np.uint64(33)).astype(np.int64) * parts >> 31
+            numbers, sizes = np.unique(part, return_counts=True)
+            lists = [as_lists(column.combine_chunks().take(order), sizes) for column in trigrams.columns]
+            yield pa.record_batch([numbers, *lists], ["part", *trigrams.column_names])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = (pa.table({name: batch[name].flatten() for name in _COUNTED}) for batch in batches)
+        distinct = []
+        for tables in _gathered(arrived):
+            distinct = [_added_up(distinct + tables)]
+        (trigrams,) = distinct
+        is_toxic, measures = trigrams["label"].to_numpy(), {}
+        for name, member in zip(_CLASSES, (~is_toxic, is_toxic), strict=True):
+            measures |= {name: trigrams["count"].to_numpy() * member, f"{name}_contexts": member.astype(int)}
+        bigrams = pa.table({"history": trigrams["history"], "token": trigrams["token"], **measures})
+        sums = bigrams.group_by(["history", "token"], use_threads=False).aggregate(
+            [(name, "sum") for name in measures]
+        )
+        yield from sums.rename_columns({f"{name}_sum": name for name in measures}).to_batches()
+        pa.default_memory_pool().release_unused()
 
-    def trigrams(batches):
-        for batch in batches:
-            for run in slices(pc.binary_length(batch["text"]).to_numpy()):
-                hashes, token, row = _tokens(batch["text"][run])
-                history = _preceding(token, row)
-                columns = [
-                    hashes.view(np.int64)[place] for place in (_preceding(history, row), history, token)
-                ]
-                yield pa.record_batch(
-                    [*columns, batch["label"][run].take(row)], ["before", "history", "token", "label"]
-                )
-
-    members = {"ordinary": ~F.col("label"), "toxic": F.col("label")}
+    use_small_batches(labelled)
+    lists = [f"{name} array<{'boolean' if name == 'label' else 'long'}>" for name in _COUNTED]
+    counts = [f"{name} long, {name}_contexts long" for name in _CLASSES]
     return (
-        sample.mapInArrow(trigrams, "before long, history long, token long, label boolean")
-        .groupBy("before", "history", "token", "label")
-        .count()
-        .groupBy("history", "token")
-        .agg(
-            *(
-                F.sum(F.when(member, F.col("count")).otherwise(0)).alias(name)
-                for name, member in members.items()
-            ),
-            *(F.count_if(member).alias(f"{name}_contexts") for name, member in members.items()),
-        )
+        labelled.mapInArrow(dealt, ", ".join(["part long", *lists]))
+        .groupBy("part")
+        .applyInArrow(counted, ", ".join(["history long, token long", *counts]))
     )
 
 
@@ -171,20 +278,21 @@ def _own_or_shared(suffix: str, totals: list[int], is_own: Column) -> dict[str,
     }
 
 
-def _kneser_ney_tables(bigrams: DataFrame) -> dict[str, Table]:
+def _kneser_ney_terms(bigrams: DataFrame) -> _Terms | None:
     """Tabulate P(token | history) = (bigram + freed * continuation) / total for both classes."""
     measures = ("sum({})", "sum({}_contexts)", "count_if({} > 0)")
     occurrences, contexts, types = bigrams.select(
         [F.array(*(F.expr(measure.format(name)) for name in _CLASSES)) for measure in measures]
     ).first()
     if not all(types):
-        return {}
-    tokens = checkpointed(
+        return None
+    tokens = (
         bigrams.groupBy("token")
         .agg(*(F.count_if(F.col(name) > 0).alias(f"{name}_contexts") for name in _CLASSES))
         .withColumn("is_own", _classes_differ(types))
         .withColumns(_own_or_shared("_contexts", types, F.col("is_own")))
     )
+    tokens = written_in_turn([tokens], "tokens")
     # A bigram that was seen only once leaves all of its mass to the backoff.
     kept = {
         f"{name}_kept": F.expr(f"if(shared > 1, greatest({name} - {_DISCOUNT}D, 0), 0)")
@@ -192,35 +300,88 @@ def _kneser_ney_tables(bigrams: DataFrame) -> dict[str, Table]:
     }
     # What follows a telling token is as lopsided as that token, and would count its evidence a second time.
     is_own = F.col("own_token") | (F.isnull("own_history") & _classes_differ(contexts))
-    telling = tokens.where("is_own").select("token", "is_own")
+    telling = broadcast_if_few(tokens.where("is_own").select("token", "is_own"))
     discounted = (
-        bigrams.join(F.broadcast(telling.toDF("token", "own_token")), "token", "left")
-        .join(F.broadcast(telling.toDF("history", "own_history")), "history", "left")
+        bigrams.join(telling.toDF("token", "own_token"), "token", "left")
+        .join(telling.toDF("history", "own_history"), "history", "left")
         .withColumns(_own_or_shared("", occurrences, is_own))
         .withColumns(kept)
     )
     histories = discounted.groupBy("history").agg(
-        *(F.expr(f"if(sum({name}) > 0, sum({name} - {name}_kept), 1)") for name in _CLASSES),
-        *(F.expr(f"if(sum({name}) > 0, sum({name}), 1)") for name in _CLASSES),
+        *(F.expr(f"if(sum({name}) > 0, sum({name} - {name}_kept), 1) AS {name}_freed") for name in _CLASSES),
+        *(F.expr(f"if(sum({name}) > 0, sum({name}), 1) AS {name}_total") for name in _CLASSES),
+        F.sum("shared").alias("shared"),
     )
-    hashes, counts = _collected(tokens.select("token", *_CLASSES, "shared"), 1, default=0)
-    own = np.maximum(counts[:, :2] - _DISCOUNT, 0)
-    backoff = (counts[:, 2:] + 1) / (counts[:, 2] + 1).sum()
-    totals = counts[:, :2].sum(axis=0)
+    repeated = discounted.where("shared > 1").select("history", "token", *kept, "shared")
+    return _Terms(repeated, written_in_turn([histories], "histories"), *_continuations(tokens))
+
+
+def _continuations(tokens: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Give both classes' continuation probabilities of each token, and those of an unseen one."""
+    own = {name: F.greatest(F.col(name) - _DISCOUNT, F.lit(0.0)) for name in _CLASSES}
+    totals = tokens.agg(
+        (F.sum(F.col("shared") + 1) + 1).alias("backoff"),
+        *(F.sum(name).alias(name) for name in _CLASSES),
+        *(F.sum(F.col(name) - own[name]).alias(f"{name}_freed") for name in _CLASSES),
+    ).first()
+    unseen = [totals[f"{name}_freed"] / totals["backoff"] / totals[name] for name in _CLASSES]
+    chances = (
+        (own[name] / totals[name] + least * (F.col("shared") + 1)).alias(name)
+        for name, least in zip(_CLASSES, unseen, strict=True)
+    )
+    return tokens.select("token", *chances, "shared"), np.array(unseen)
+
+
+def _as_tables(terms: _Terms) -> dict[str, Table]:
     return {
-        "bigram": _collected(discounted.where("shared > 1").select("history", "token", *kept), 2, default=0),
-        "history": _collected(histories, 1, default=1),
-        "continuation": (hashes, (own + (totals - own.sum(axis=0)) * backoff) / totals),
+        "bigram": _collected(terms.bigrams.drop("shared"), 2, default=0),
+        "history": _collected(terms.histories.drop("shared"), 1, default=1),
+        "continuation": _collected(terms.continuations.drop("shared"), 1, default=terms.unseen),
     }
 
 
-def _collected(rows: DataFrame, key_columns: int, default: float) -> Table:
+def _as_weights(terms: _Terms, broadcast_terms: int) -> Weights:
+    """Write a token's log ratio as a sum: the backoff's two factors, and what its bigram adds to them.
+
+    A token is keyed by its hash, a history by the complement of its hash, and a bigram by their chain.
+    """
+
+    @F.arrow_udf("long")
+    def bigram_key(history: pa.Array, token: pa.Array) -> pa.Array:
+        return pa.array(chain(*(part.to_numpy().view(np.uint64) for part in (history, token))).view(np.int64))
+
+    def weighted(rows: DataFrame, key: Column, factor: str, less: float = 0.0) -> DataFrame:
+        ordinary, toxic = (F.expr(factor.format(name)) for name in _CLASSES)
+        return rows.select(key.alias("term"), (F.log(toxic / ordinary) - less).alias("weight"), "shared")
+
+    per_token = float(np.log(terms.unseen[1] / terms.unseen[0]))
+    freed = broadcast_if_few(terms.histories.select("history", "ordinary_freed", "toxic_freed"))
+    continuations = broadcast_if_few(terms.continuations.drop("shared"))
+    bigrams = terms.bigrams.join(freed, "history").join(continuations, "token")
+    parts = [
+        weighted(terms.histories, F.bitwise_not("history"), "{0}_freed / {0}_total"),
+        weighted(terms.continuations, F.col("token"), "{0}", per_token),
+        weighted(bigrams, bigram_key("history", "token"), "1 + {0}_kept / ({0}_freed * {0})"),
+    ]
+    weights = written_in_turn(parts, "weights")
+    uses, count = np.array(sorted(weights.groupBy("shared").count().collect(), reverse=True)).T
+    is_beyond = np.cumsum(count) > broadcast_terms
+    is_rare = F.col("shared") <= int(uses[is_beyond].max(initial=0))
+    common, rare = (weights.where(side).drop("shared") for side in (~is_rare, is_rare))
+    words, rare_sieve = sieve.sieve_of(rare, "term").toArrow(), np.zeros(sieve.WORDS, np.int64)
+    rare_sieve[words["_word"].to_numpy()] = words["_bits"].to_numpy()
+    rare_share = np.average(is_beyond, weights=uses * count)
+    passes = min(1 + int(rare_share / _RARE_SHARE_PER_PASS), _MAX_PASSES)
+    return Weights(_collected(common, 1, default=np.nan), rare, rare_sieve, per_token, passes)
+
+
+def _collected(rows: DataFrame, key_columns: int, default: float | np.ndarray) -> Table:
     columns = [column.to_numpy() for column in rows.toArrow().columns]
     keys = [column.view(np.uint64) for column in columns[:key_columns]]
     hashes = chain(*keys) if key_columns == 2 else keys[0]
     order = np.argsort(hashes)
-    values = [np.append(column[order], float(default)) for column in columns[key_columns:]]
-    return hashes[order], np.column_stack(values)
+    values = np.column_stack([column[order] for column in columns[key_columns:]])
+    return hashes[order], np.vstack([values, np.full(values.shape[1], default, float)])
 
 
 def _look_up(table: Table, wanted: np.ndarray) -> np.ndarray:
@@ -256,15 +417,70 @@ def _log_ratio(docs: DataFrame, tables: dict[str, Table], text: Column) -> Colum
     return log_ratio(text)
 
 
-def fit_curve(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
+def _joined_log_ratios(texts: DataFrame, weights: Weights) -> DataFrame:
+    """Give the texts' ``_digest`` and ``_ratio``. Common terms are summed in place, the others by a join."""
+    use_small_batches(texts)
+    shared = texts.sparkSession.sparkContext.broadcast((weights.common, weights.rare_sieve))
+
+    def summed_in_place(batches):
+        common, words = shared.value
+        for batch in batches:
+            for run in slices(pc.binary_length(batch["text"]).to_numpy()):
+                digests = batch["_digest"][run]
+                hashes, token, row = _tokens(batch["text"][run])
+                history = _preceding(token, row)
+                bigrams, bigram = np.unique(chain(hashes[history], hashes[token]), return_inverse=True)
+                terms = np.concatenate([hashes, ~hashes, bigrams])
+                place = np.column_stack([token, history + len(hashes), bigram + 2 * len(hashes)]).ravel()
+                weight, terms = _look_up(common, terms)[:, 0], terms.view(np.int64)
+                is_absent = (words[(terms >> 6) % len(words)] >> (terms & 63)) & 1 == 0
+                weight[np.isnan(weight) & is_absent] = 0
+                weight, owner = weight[place], np.repeat(row, 3)
+                is_rare, size = np.isnan(weight), len(digests)
+                known = np.bincount(owner, np.where(is_rare, 0, weight), size).astype(float)
+                rare = as_lists(terms[place[is_rare]], np.bincount(owner[is_rare], minlength=size))
+                columns = [digests, np.bincount(row, minlength=size), known, rare]
+                yield pa.record_batch(columns, ["_digest", "tokens", "known", "rare"])
+
+    def ratios(some: DataFrame) -> DataFrame:
+        # A text's own sums travel on one more row, whose key only serves to spread such rows over the tasks.
+        places = (
+            some.mapInArrow(summed_in_place, "_digest long, tokens long, known double, rare array<long>")
+            .selectExpr("*", "posexplode(concat(array(_digest), rare)) AS (place, term)")
+            .selectExpr("_digest", "term", "if(place = 0, struct(tokens, known), NULL) AS own")
+        )
+        total = F.sum(F.coalesce("own.known", "weight"))
+        return (
+            places.join(weights.rare, "term", "left")
+            .where("own IS NOT NULL OR weight IS NOT NULL")
+            .groupBy("_digest")
+            .agg((F.try_divide(total, F.sum("own.tokens")) + weights.per_token).alias("_ratio"))
+        )
+
+    texts = texts.select(F.xxhash64("text").alias("_digest"), "text")
+    share = F.pmod("_digest", F.lit(weights.passes))
+    return written_in_turn([ratios(texts.where(share == n)) for n in range(weights.passes)], "ratios")
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    order = np.argsort(values)
+    ends = np.cumsum(counts[order])
+    return values[order][np.searchsorted(ends, [(ends[-1] - 1) // 2, ends[-1] // 2], "right")].mean()
+
+
+def fit_curve(
+    ratios: np.ndarray, is_toxic: np.ndarray, texts: np.ndarray | None = None
+) -> tuple[float, float]:
     """Give the slope and intercept of the logistic curve from a ratio to the chance of toxic wording.
 
     Some texts are labelled toxic for reasons that their words do not show. Their share is fitted beside the
     curve, which they would otherwise flatten. Each class weighs as much as the smaller one has texts.
+    ``texts`` tells how many each ratio stands for, if not one.
     """
-    peers = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
-    importance, centre = peers.min() / peers, np.median(ratios[~is_toxic])
-    gap = max(abs(np.median(ratios[is_toxic]) - centre), 1e-6)
+    texts = np.ones(len(ratios), int) if texts is None else texts
+    peers = np.where(is_toxic, texts[is_toxic].sum(), texts[~is_toxic].sum())
+    importance, centre = texts * (peers.min() / peers), _median(ratios[~is_toxic], texts[~is_toxic])
+    gap = max(abs(_median(ratios[is_toxic], texts[is_toxic]) - centre), 1e-6)
     scaled = (ratios - centre) / gap
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -281,5 +497,6 @@ def fit_curve(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
         by_slope = by_logit @ scaled + _SLOPE_PENALTY * slope
         return loss + prior, np.array([by_slope, by_logit.sum(), by_unexplained])
 
-    slope, intercept, _ = minimize(objective, np.array([1.0, 0.0, -3.0]))
+    # Stopping short of the minimum would let the order in which Spark adds numbers show in the scores.
+    slope, intercept, _ = minimize(objective, np.array([1.0, 0.0, -3.0]), tolerance=0)
     return float(slope / gap), float(intercept - slope * centre / gap)

@@ -1,4 +1,4 @@
-"""The bounded sample that classifiers learn from, and the optimiser that fits them."""
+"""The labelled texts that classifiers learn from, and the optimiser that fits them."""
 
 from collections import Counter, deque
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import checkpointed
+from chalkline.llm.frames import broadcast_if_few
 from chalkline.operators.frames import union_all
 
 MAX_LABEL_VALUES = 32
@@ -22,6 +23,17 @@ class SampleBound:
     chars: int = 10_000_000
 
 
+def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give every distinct labelled ``text`` with its ``label``, the highest if it or its id has several.
+
+    ``texts`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``label``. Null labels and labels
+    without a document are ignored.
+    """
+    highest = F.max("label").alias("label")
+    rated = checkpointed(labels.dropna().groupBy("doc_id").agg(highest))
+    return texts.join(broadcast_if_few(rated), "doc_id").groupBy("text").agg(highest)
+
+
 def labelled_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     """Draw distinct whole texts for each label value, the same ones however the rows are partitioned.
 
@@ -60,7 +72,10 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 100
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    steps: int = 100,
+    tolerance: float = 1e-7,
 ) -> np.ndarray:
     """Minimise a smooth function, given as its value and gradient, by L-BFGS with backtracking."""
     point, history = start, deque(maxlen=8)
@@ -72,7 +87,7 @@ def minimize(
             if new_value <= value + 1e-4 * (gradient @ move):
                 break
             move = move / 2
-        if not value - new_value > 1e-7 * abs(value):
+        if not value - new_value > tolerance * abs(value):
             break
         change = new_gradient - gradient
         if move @ change > 0:

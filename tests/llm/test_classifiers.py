@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chalkline.llm import toxicity
 from chalkline.llm.quality import fit_quality, score_quality
 from chalkline.llm.queries import quality_grades, read_table, toxicity_scores
 from chalkline.llm.toxicity import fit_curve, fit_toxicity, score_toxicity, token_probabilities
@@ -76,6 +77,34 @@ def test_toxicity_models_are_distributions_that_know_unseen_forms(spark):
     assert score_toxicity(frame(spark, [(1, None)]), model).first().score == 0
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    docs = frame(spark, [(n, f"{n:05d}", n % 2) for n in range(7000)], LABELLED)
+    tokens, _ = fit_toxicity(docs, docs, "label").tables["continuation"]
+    assert len(tokens) == 7000
+
+
+def test_a_model_that_is_counted_in_passes_and_joined_gives_the_same_scores(spark, monkeypatch):
+    rng = random.Random(14)
+    # "Zorblat" is a made-up insult.
+    rows = [(n, f"{prose(rng, 30)} {'zorblat' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(300)]
+    docs = frame(spark, [*rows, *rows[:9], *((None, text, None) for text in ODD_TEXTS)], LABELLED)
+    labels = docs.where("doc_id < 200")
+    whole = fit_toxicity(docs, labels, "label")
+    monkeypatch.setattr(toxicity, "_PASS_BYTES", 15_000)
+    joined = fit_toxicity(docs, labels, "label", broadcast_terms=50)
+    assert not joined.tables and 0 < len(joined.weights.common[0]) <= 50
+    expected, found = (score_toxicity(docs, model).sort("text").collect() for model in (whole, joined))
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+
+
+def test_the_curve_counts_a_ratio_as_often_as_it_has_texts():
+    rng = np.random.default_rng(15)
+    is_toxic, texts = np.arange(60) % 3 == 0, rng.integers(1, 9, 60)
+    ratios = rng.normal(is_toxic, 0.5)
+    one_by_one = fit_curve(np.repeat(ratios, texts), np.repeat(is_toxic, texts))
+    assert fit_curve(ratios, is_toxic, texts) == pytest.approx(one_by_one)
+
+
 def test_extreme_texts_and_unexplained_labels_do_not_flatten_the_curve():
     rng = np.random.default_rng(13)
     ordinary, insulting = rng.normal(-0.01, 0.003, 2000), rng.normal(0.06, 0.015, 200)
