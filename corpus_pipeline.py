@@ -19,7 +19,7 @@ from chalkline.llm.vocabulary import default_tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose toxicity is 0.7 or more. Without labels of both classes, all stay."""
+    """Drop the rows that a model of all labels rates 0.7 or more. Without both classes, all stay."""
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return score_toxicity(_beside_text(docs), model).where("NOT is_toxic").select("row.*")
 

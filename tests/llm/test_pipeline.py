@@ -38,3 +38,16 @@ def test_stages_take_odd_rows_and_keep_their_columns(spark, data_dir, tmp_path):
         docs = spark.read.parquet(f"{tmp_path}/{name}")
     firsts = Counter(row.doc_id for row in docs.where("start = 0").collect())
     assert (firsts[20], firsts[21], firsts[None]) == (1, 0, 1)
+
+
+def test_the_toxicity_stage_knows_insults_that_only_all_labels_together_reveal(spark, tmp_path):
+    # The words x0 to x999 are made-up insults, each in just enough texts to tell the classes apart.
+    rows = spark.range(24_000).selectExpr(
+        "id AS doc_id",
+        "concat('w', id % 12, if(id < 12000, ' x', ' y'), id % 12000 DIV 12) AS text",
+        "int(id < 12000) AS toxic",
+    )
+    rows.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    rows.drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, rows, str(tmp_path))
+    assert Counter(row.toxic for row in kept.collect()) == {0: 12_000}
