@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # Sizes of compressed files; their rows take several times as much memory.
 BROADCAST_BYTES = 4 << 20
 BYTES_PER_CORE = 16 << 20
+SMALL_FILE_BYTES = 1 << 20
+QUIET_FOLDER_BYTES = 16 << 10
+
+FILES_PER_FOLDER = 4
 
 
 def _file_bytes(table: DataFrame) -> int:
@@ -26,3 +30,10 @@ def spread_if_small(table: DataFrame) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     is_small = _file_bytes(table) < cores * BYTES_PER_CORE and len(table.inputFiles()) < cores
     return table.repartition(cores) if is_small else table
+
+
+def is_worth_compacting(table: DataFrame, folders: int) -> bool:
+    """Tell whether a table's folders are too quiet for a second file, or have gathered many small ones."""
+    size = _file_bytes(table)
+    is_quiet = size <= QUIET_FOLDER_BYTES * folders
+    return is_quiet or len(table.inputFiles()) > FILES_PER_FOLDER * folders + size // SMALL_FILE_BYTES

@@ -27,12 +27,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """Add up the sizes of the files at or below a path."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from chalkline.checkpoints import CODEC
 from chalkline.errors import MissingTableError
 from chalkline.functions.times import day_of
 from chalkline.operators.changes import changed_rows
-from chalkline.operators.frames import attach, rows_matching
+from chalkline.operators.frames import attach, rows_matching, union_all
 from chalkline.operators.latest import latest_per_key, version_of
+from chalkline.operators.sieve import sift
+from chalkline.operators.sizing import is_worth_compacting
 from chalkline.sources import files
 
 KEPT = "_kept"
@@ -31,6 +34,8 @@ KEPT = "_kept"
 _PERIOD, _UNDATED, _WHOLE = "stored_period", "undated", "whole"
 # Days outside these share the undated folder, so that wild times cannot make millions of folders.
 _PLAUSIBLE_DAYS = (date(2000, 1, 1), date(2099, 12, 31))
+# For keys as many as this share of a table's rows, finding their periods costs more than reading all.
+_LARGE_SHARE = 1 / 8
 
 
 class Layout(NamedTuple):
@@ -119,6 +124,12 @@ class StoredTable:
         dated = wanted if self.layout.dated_by in wanted.columns else rows_matching(self.read(), wanted)
         return rows_matching(self._read_periods(self.layout.periods(dated)), wanted)
 
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """Read the rows of :meth:`matching`, and all rows of some other values where that saves shuffles."""
+        if wanted.count() < _LARGE_SHARE * self.read().count():
+            return self.matching(wanted)
+        return sift(self.read(), wanted).possible
+
     def last_batch(self) -> str | None:
         """Name the batch that the last write belonged to, if any."""
         return self._current().batch
@@ -152,25 +163,31 @@ class StoredTable:
         self._required()
         self._commit(notes)
 
-    def update(self, changes: DataFrame, batch: str | None = None, **notes: Any) -> DataFrame:
+    def update(
+        self, changes: DataFrame, batch: str | None = None, *, lists_displaced: bool = False, **notes: Any
+    ) -> DataFrame:
         """Store or take out rows, as :data:`KEPT` says, and give the changes back as stored.
 
         Storing wins where a key has both. A row whose date changes must be taken out under its old one.
         When ``batch`` is that of the last update, as it is when a stream repeats a batch after a stop,
-        nothing is written and those changes are returned.
+        nothing is written and those changes are returned. ``lists_displaced`` promises that every stored row
+        that gives way is taken out, so that the keys of the new rows need not be looked for.
         """
         if self._has_applied(batch):
             return self.last_changes()
         log = self._new_folder()
         changes = self._set_down(changes, log)
-        rows, untouched = changes.where(KEPT).drop(KEPT), {}
+        rows, carried, untouched = changes.where(KEPT).drop(KEPT), None, {}
         if self.exists():
             folders = self._current().folders
             touched = self.layout.periods(changes) if self._has_own_layout() else folders
-            others = attach(self._read_periods(touched), changes.select(*self.key), *self.key, how="anti")
-            rows = rows.unionByName(others)
             untouched = {period: folder for period, folder in folders.items() if period not in touched}
-        folders = untouched | self._write(rows)
+            outdated = (changes.where(f"NOT {KEPT}") if lists_displaced else changes).select(*self.key)
+            stored = self._read_periods(touched)
+            if self._has_own_layout() and not is_worth_compacting(stored, len(folders) - len(untouched)):
+                stored, carried = sift(stored, outdated)
+            rows = rows.unionByName(attach(stored, outdated, *self.key, how="anti"))
+        folders = untouched | self._write(rows, carried)
         self._commit(notes, **self._described(rows), folders=folders, batch=batch, changes=log)
         return changes
 
@@ -185,12 +202,16 @@ class StoredTable:
         if not self.exists():
             self.replace(rows, batch=batch)
         elif not self._has_applied(batch):
-            rows = self._set_down(rows, self._new_folder())
+            rows = self.set_aside(rows)
             keys = rows.select(*self.key)
             if instead_of is not None:
                 keys = keys.union(instead_of.select(*self.key))
             self.revise(self.matching(keys), rows, batch)
 
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a spare folder of the table, under its access rights and retention."""
+        return self._set_down(rows, self._new_folder())
+
     def _as_changes(self, differences: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Unpack each key's ``old`` struct as a row to take out and its ``new`` as one to store."""
         fields = (f"`{name}`" if name in self.key else f"_row.`{name}`" for name in columns)
@@ -249,20 +270,27 @@ class StoredTable:
     def _set_down(self, rows: DataFrame, folder: str) -> DataFrame:
         """Compute a batch once. Spark then knows its size, and broadcasts its keys if they are few."""
         self._admit(rows)
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", compression=CODEC)
         return self._scan(rows.schema, [folder])
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder, and give the place of each period in it."""
+    def _write(self, rows: DataFrame, carried: DataFrame | None = None) -> dict[str, str]:
+        """Write rows to a new folder, and give the place of each period in it.
+
+        ``carried`` rows come straight from the folders of their periods, so they need no shuffle.
+        """
         self._admit(rows)
         folder = self._new_folder()
         path = f"{self.path}/{folder}"
         if self.layout is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=CODEC)
             return {_WHOLE: folder}
-        dated = rows.withColumn(_PERIOD, self.layout.period(rows))
         # Rebalancing gives a quiet period one file and a busy one many.
-        dated.hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(path)
+        dated = rows.withColumn(_PERIOD, self.layout.period(rows)).hint("rebalance", _PERIOD)
+        dated.write.partitionBy(_PERIOD).parquet(path, compression=CODEC)
+        if carried is not None:
+            carried = rows.limit(0).unionByName(carried)
+            dated = carried.withColumn(_PERIOD, self.layout.period(carried))
+            dated.write.partitionBy(_PERIOD).parquet(path, "append", compression=CODEC)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in files.list_names(self.spark, path)}
 
     def _described(self, rows: DataFrame) -> dict[str, Any]:
@@ -288,7 +316,7 @@ class LatestTable(StoredTable):
         """Merge rows that may be repeated or stale, and give the :meth:`improvements` that this made."""
         if self._has_applied(batch):
             return self.last_changes()
-        return self.update(self.improvements(rows), batch)
+        return self.update(self.improvements(rows), batch, lists_displaced=True)
 
     def improvements(self, rows: DataFrame) -> DataFrame:
         """Give the changes that merging the rows would make.
@@ -296,11 +324,14 @@ class LatestTable(StoredTable):
         A key that changes has its new row with :data:`KEPT` true and, unless it is new, the row that it
         displaces with false.
         """
-        arrived = latest_per_key(rows, self.key, self.newest)
         if not self.exists():
-            return arrived.withColumn(KEPT, F.lit(True))
-        arrived = self._set_down(arrived, self._new_folder())
+            return latest_per_key(rows, self.key, self.newest).withColumn(KEPT, F.lit(True))
+        arrived = self.set_aside(rows)
         row = version_of(rows.columns, self.key, self.newest)
-        stored = self.matching(arrived.select(*self.key)).select(*self.key, row.alias("old"))
-        pairs = attach(arrived.select(*self.key, row.alias("new")), stored, *self.key)
+        stored = self.around(arrived.select(*self.key)).select(*self.key, row.alias("old"))
+        pairs = (
+            union_all([arrived.select(*self.key, row.alias("new")), stored])
+            .groupBy(*self.key)
+            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        )
         return self._as_changes(pairs.where("old IS NULL OR new > old"), rows.columns)

@@ -7,7 +7,7 @@ from chalkline.checkpoints import checkpointed
 from chalkline.functions.text import surrogate_key
 from chalkline.functions.times import day_of
 from chalkline.models import messages, staging
-from chalkline.operators.frames import attach, rows_matching, sums, union_all
+from chalkline.operators.frames import rows_matching, sums, union_all
 from chalkline.reports.delivery import with_delivery_rates
 from chalkline.settings import DEFAULTS
 from chalkline.sources.store import KEPT, LatestTable
@@ -80,17 +80,22 @@ def _delivery_records(message_arrivals: DataFrame, status_arrivals: DataFrame) -
 
 
 def _daily_corrections(records: LatestTable, changes: DataFrame, time_zone: str) -> DataFrame:
-    """Count the messages of a merge by day, positively as they are now and negatively as they were."""
+    """Count the messages of a merge by day, positively as they are now and negatively as they were.
+
+    The records as they were are those stored, less the new ones, plus the displaced ones. So a message that
+    the merge did not touch cancels out.
+    """
     day = F.when(F.col("feed") == "message", day_of("event_ts", time_zone)).alias("day")
     changes = changes.where("message_id IS NOT NULL")
-    stored = records.matching(changes.select("message_id"))
-    marked = attach(stored, changes.where(KEPT).select(*records.key, KEPT), *records.key)
-    signs = F.expr(
-        f"explode(CASE {KEPT} WHEN true THEN array(1) WHEN false THEN array(-1) ELSE array(1, -1) END)"
+    facts = (
+        union_all([records.around(changes.select("message_id")), changes])
+        .where("message_id IS NOT NULL")
+        .groupBy("message_id", day, "is_outbound", "status", "has_error")
+        .agg(F.count_if(F.isnull(KEPT)).alias("now"), F.expr(f"sum(if({KEPT}, -1, 1)) AS before"))
     )
     states = (
-        marked.unionByName(changes.where(f"NOT {KEPT}"))
-        .select("message_id", day, "is_outbound", "status", "has_error", signs.alias("sign"))
+        facts.withColumn("sign", F.explode(F.lit([1, -1])))
+        .where("if(sign = 1, now, before) > 0")
         .groupBy("message_id", "sign")
         .agg(F.max("day").alias("day"), F.max("is_outbound").alias("is_outbound"), *messages.delivery_state())
         .where("day IS NOT NULL")
