@@ -143,9 +143,9 @@ def match_replies(messages: DataFrame) -> DataFrame:
         .withColumns({"in_ts": F.col("event_ts"), "is_reply": is_outbound()})
         .drop("message_id", "direction", "event_ts", "type")
     )
-    return next_event_time(timeline, "user_key", "in_ts", F.col("is_reply"), "out_ts").withColumn(
-        "latency_seconds", F.unix_seconds("out_ts") - F.unix_seconds("in_ts")
-    )
+    payload = timeline.drop("user_key", "in_ts", "is_reply").columns
+    matched = next_event_time(timeline, "user_key", "in_ts", F.col("is_reply"), "out_ts", payload)
+    return matched.withColumn("latency_seconds", F.unix_seconds("out_ts") - F.unix_seconds("in_ts"))
 
 
 def reply_sessions(attributed_matches: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Keeping the newest version of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.operators.sieve import sift_repeats
+
 
 def version_of(columns: Sequence[str], key: Sequence[str], newest: Sequence[str]) -> Column:
     """Pack a row into a struct that sorts by ``newest`` and then by its other columns in order.
@@ -23,3 +25,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], newest: Sequence[str]) -
     columns = rows.columns
     winners = rows.groupBy(*key).agg(F.max(version_of(columns, key, newest)).alias("_winner"))
     return winners.selectExpr(*(f"`{c}`" if c in key else f"_winner.`{c}`" for c in columns))
+
+
+def latest_of_repeats(rows: DataFrame, key: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give ``latest(rows)``, which picks one row per key, without shuffling rows whose key is not repeated.
+
+    This suits storing whole rows with long payloads, which are cheaper to read again than to shuffle.
+    """
+    repeated, single = sift_repeats(rows, [key])
+    return latest(repeated).unionByName(single)

@@ -8,7 +8,7 @@ Placeholder times, such as the epoch 0 or a date's midnight, can put any number
 first instant of each period is therefore a slice of its own, whose rows are salted over many tasks.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,17 +52,20 @@ def scan_timeline(
     keep: Column,
     from_end: bool = False,
     settled: Column | None = None,
+    payload: Sequence[str] = (),
     slice_seconds: int = SECONDS_PER_HOUR,
 ) -> DataFrame:
     """Give the rows to ``keep``, with each fold over all the key's rows at or before their instant.
 
     With ``from_end`` the folds cover the rows at or after it. Key and instant must not be null. Rows
     whose folds within their slice show them to be ``settled`` are done there, and are shuffled only once.
+    ``payload`` names columns that no fold or condition reads; only the rows to keep take them along.
     """
     in_order = F.desc if from_end else F.asc
     in_slice = Window.partitionBy(key, "_slice", "_salt")
     so_far = in_slice.orderBy(in_order(instant))
-    scanned = _sliced(rows, instant, slice_seconds).withColumns(
+    lightened = {name: F.when(keep, F.col(name)) for name in payload}
+    scanned = _sliced(rows, instant, slice_seconds).withColumns(lightened).withColumns(
         {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
         | {"_is_last": F.lead(instant).over(so_far).isNull()}
     )
@@ -112,15 +115,17 @@ def _sliced(rows: DataFrame, instant: str, seconds: int) -> DataFrame:
 
 
 def next_event_time(
-    events: DataFrame, key: str, instant: str, wanted: Column, name: str
+    events: DataFrame, key: str, instant: str, wanted: Column, name: str, payload: Sequence[str] = ()
 ) -> DataFrame:
     """Give every other event the earliest time of a ``wanted`` one of its key at or after its own.
 
     This is a forward as-of join. It costs a few sorts, where a join on an inequality would pair every
-    event of a key with every later one.
+    event of a key with every later one. The ``payload`` columns of wanted events are not shuffled.
     """
     folds = {name: Fold.least(F.when(wanted, F.col(instant)))}
-    return scan_timeline(events, key, instant, folds, keep=~wanted, from_end=True, settled=F.isnotnull(name))
+    return scan_timeline(
+        events, key, instant, folds, keep=~wanted, from_end=True, settled=F.isnotnull(name), payload=payload
+    )
 
 
 def holders_at(

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import CODEC
 from chalkline.concurrency import run_together
 from chalkline.errors import SettingsError
 from chalkline.operators.frames import run_summary, union_all
@@ -46,14 +47,18 @@ def publish_dashboard(programme: Programme, destination: str) -> DataFrame:
 def _publish_table(programme: Programme, name: str, destination: str) -> tuple[int, int, int]:
     spark, edition = programme.spark, f"{name}-{uuid.uuid4().hex[:12]}"
     location, draft = f"{destination}/{name}", f"{destination}/_drafts/{edition}"
-    programme.stored(name).write.parquet(draft)
+    programme.stored(name).write.parquet(draft, compression=CODEC)
     files.create_text(spark, f"{draft}/{_OWN_MARK}", edition)
-    editions = []
-    if files.exists(spark, location):
-        files.move(spark, location, earlier := f"{destination}/_earlier/{edition}")
-        editions.append(spark.read.parquet(earlier).withColumn("_is_current", F.lit(False)))
+    if not files.exists(spark, location):
+        files.move(spark, draft, location)
+        row_count = spark.read.parquet(location).count()
+        return row_count, row_count, 0
+    files.move(spark, location, earlier := f"{destination}/_earlier/{edition}")
     files.move(spark, draft, location)
-    editions.append(spark.read.parquet(location).withColumn("_is_current", F.lit(True)))
+    editions = (
+        spark.read.parquet(folder).withColumn("_is_current", F.lit(folder == location))
+        for folder in (earlier, location)
+    )
     return _differences(union_all(editions))
 
 

@@ -22,11 +22,13 @@ from chalkline.models import (
     messages,
     staging,
 )
+from chalkline.operators.latest import latest_of_repeats
 from chalkline.operators.series import Calendar
 from chalkline.operators.sizing import broadcast_if_small, spread_if_small
 from chalkline.plans.catalog import TABLES
 from chalkline.settings import DEFAULTS, Settings
 from chalkline.sources.inputs import read_input
+from chalkline.sources.schemas import FEED_KEYS
 from chalkline.sources.warehouse import Warehouse
 
 _Derive = Callable[["Programme"], DataFrame]
@@ -35,8 +37,9 @@ _Derive = Callable[["Programme"], DataFrame]
 class _Planned:
     """An attribute of :class:`Programme`: the stored ``table`` if there is one, or else a plan."""
 
-    def __init__(self, derive: _Derive, table: str) -> None:
+    def __init__(self, derive: _Derive, table: str, to_store: _Derive | None = None) -> None:
         self.derive = derive
+        self.to_store = to_store or derive
         self.table = table
         self.__doc__ = derive.__doc__
 
@@ -52,6 +55,15 @@ def _table(derive: _Derive) -> _Planned:
     return _Planned(derive, derive.__name__)
 
 
+def _latest_of(feed: str, latest: Callable[[DataFrame], DataFrame]) -> _Planned:
+    """Declare the table of a wide feed's newest rows. Storing it shuffles only the keys that repeat."""
+    return _Planned(
+        lambda programme: latest(programme.input(feed)),
+        latest.__name__,
+        lambda programme: latest_of_repeats(programme.input(feed), FEED_KEYS[feed], latest),
+    )
+
+
 def _part_of(table: str) -> Callable[[_Derive], _Planned]:
     """Declare a cheaper plan for some of a table's columns. The stored table serves just as well."""
     return lambda derive: _Planned(derive, table)
@@ -140,7 +152,7 @@ class Programme:
     ) -> DataFrame:
         """Compute a table, store it in place of its earlier version, and give it back as stored."""
         table = TABLES[name]
-        rows = getattr(Programme, name).derive(self)
+        rows = getattr(Programme, name).to_store(self)
         if table.order:
             rows = rows.orderBy(*table.order)
         notes = {"built_with": self.built_with(name), "passed_gate": passed_gate}
@@ -161,17 +173,10 @@ class Programme:
 
     # Staging
 
-    @_table
-    def latest_contacts(self) -> DataFrame:
-        return staging.latest_contacts(self.input("contacts"))
-
-    @_table
-    def latest_messages(self) -> DataFrame:
-        return staging.latest_messages(self.input("messages"))
-
-    @_table
-    def latest_statuses(self) -> DataFrame:
-        return staging.latest_statuses(self.input("message_statuses"))
+    latest_contacts = _latest_of("contacts", staging.latest_contacts)
+    latest_messages = _latest_of("messages", staging.latest_messages)
+    latest_statuses = _latest_of("message_statuses", staging.latest_statuses)
+    latest_response_pages = _latest_of("flow_results_responses", staging.latest_response_pages)
 
     @_part_of("latest_statuses")
     def status_steps(self) -> DataFrame:
@@ -197,10 +202,6 @@ class Programme:
     def latest_packages(self) -> DataFrame:
         return staging.latest_packages(self.input("flow_results_packages"))
 
-    @_table
-    def latest_response_pages(self) -> DataFrame:
-        return staging.latest_response_pages(self.input("flow_results_responses"))
-
     # Contacts
 
     @_part_of("latest_contacts")

@@ -6,7 +6,7 @@ from chalkline.operators import sieve
 from chalkline.operators.sizing import FILES_PER_FOLDER
 from chalkline.sources.store import LatestTable
 from tests import results, rows
-from tests.rows import T0, inbound
+from tests.rows import T0, inbound, outbound
 from tests.shuffles import shuffled, shuffled_by_writes
 from tests.test_streaming import Landing
 
@@ -45,3 +45,13 @@ def test_the_small_files_of_many_merges_are_joined(spark, tmp_path):
 def test_daily_delivery_does_not_shuffle_the_records_that_stay(spark, tmp_path):
     days, moved = after_a_small_batch(spark, tmp_path, "daily_delivery")
     assert results.values(days, "inbound_msgs") == [(2001,)] and 0 < moved < 200
+
+
+def test_storing_the_latest_messages_shuffles_only_the_bodies_of_repeated_ones(spark, tmp_path):
+    body = "made up " * 250
+    messages = [outbound(f"m{n % 200}" if n % 100 else None, "1", T0 + n) for n in range(205)]
+    data = rows.programme(spark, tmp_path, messages=[message | {"text": body} for message in messages])
+    with shuffled_by_writes() as moved:
+        stored = data.publish("latest_messages")
+    results.assert_as_defined(stored, "latest_messages", data.input_dir)
+    assert 0 < moved["bytes"] < 20 * len(body)
