@@ -8,6 +8,7 @@ from chalkline.functions.text import surrogate_key
 from chalkline.functions.times import day_of
 from chalkline.models import messages, staging
 from chalkline.operators.frames import rows_matching, sums, union_all
+from chalkline.operators.sieve import sift
 from chalkline.reports.delivery import with_delivery_rates
 from chalkline.settings import DEFAULTS
 from chalkline.sources.store import KEPT, LatestTable
@@ -140,12 +141,12 @@ def _disturbed_days(timeline: DataFrame, changes: DataFrame) -> DataFrame:
     """List the days of each phone whose sessions a change can reach, with the ``next_reply`` after each.
 
     Those are the day of the change and the days before it, back to the last one that has a reply. The window
-    sees one row per phone and day, however busy the phone is.
+    sees one row per phone and day, however busy the phone is. A phone without a change has no such days.
     """
     first_reply = F.min(F.when(F.col("is_outbound"), F.col("event_ts")))
     changed = changes.selectExpr("user_key", "day", "day AS changed_on")
     days = (
-        union_all([rows_matching(timeline, changed.select("user_key")), changed])
+        union_all([sift(timeline, changed.select("user_key")).possible, changed])
         .groupBy("user_key", "day")
         .agg(first_reply.alias("first_reply"), F.max("changed_on").alias("changed_on"))
     )

@@ -55,3 +55,8 @@ def test_storing_the_latest_messages_shuffles_only_the_bodies_of_repeated_ones(s
         stored = data.publish("latest_messages")
     results.assert_as_defined(stored, "latest_messages", data.input_dir)
     assert 0 < moved["bytes"] < 20 * len(body)
+
+
+def test_reply_sessions_do_not_shuffle_the_conversations_that_stay(spark, tmp_path):
+    sessions, moved = after_a_small_batch(spark, tmp_path, "reply_sessions")
+    assert results.values(sessions, "outcome") == [("waiting",)] * 2001 and 0 < moved < 200
