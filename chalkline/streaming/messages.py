@@ -39,7 +39,8 @@ def live_message_events(
         typed = messages.typed_messages(messages.with_user_key(changes.where(KEPT)), time_zone)
         events = messages.message_events(messages.attributed(typed, owners))
         displaced = changes.where(f"NOT {KEPT}").select("message_id", "event_ts", KEPT)
-        table.update(union_all([events.withColumn(KEPT, F.lit(True)), displaced]), batch)
+        both = union_all([events.withColumn(KEPT, F.lit(True)), displaced])
+        table.update(both, batch, lists_displaced=True)
 
     query = start_stream(staging.message_envelopes(arrivals), warehouse.stream_checkpoint(name), apply, every)
     return LiveTable(table, query)

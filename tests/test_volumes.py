@@ -60,3 +60,9 @@ def test_storing_the_latest_messages_shuffles_only_the_bodies_of_repeated_ones(s
 def test_reply_sessions_do_not_shuffle_the_conversations_that_stay(spark, tmp_path):
     sessions, moved = after_a_small_batch(spark, tmp_path, "reply_sessions")
     assert results.values(sessions, "outcome") == [("waiting",)] * 2001 and 0 < moved < 200
+
+
+def test_message_events_do_not_shuffle_the_messages_that_stay(spark, tmp_path):
+    events, moved = after_a_small_batch(spark, tmp_path, "message_events")
+    assert events.count() == 2001 and 0 < moved < 200
+    assert results.keyed(events, "message_id", "event_ts")["m7"] == rows.at("07-01 10:50:01")
