@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.checkpoints import checkpointed
 from chalkline.errors import CursorError
 from chalkline.functions.times import month_of
 from chalkline.models.staging import NEWEST_EVENT
@@ -80,12 +79,11 @@ def sync_feed(warehouse: Warehouse, feed: str, source: DataFrame, start: str | i
     latest_plausible = F.unix_seconds(F.expr("max(event_ts) FILTER (WHERE event_ts <= extracted_at)"))
     rows_read, next_cursor = read.agg(F.count("*"), F.greatest(latest_plausible, F.lit(cursor))).first()
 
-    changes = checkpointed(table.improvements(read))
+    changes = table.set_aside(table.improvements(read))
     new_keys = changes.dropna(subset=table.key).selectExpr(f"count_if({KEPT}) - count_if(NOT {KEPT})")
     stored_keys, sync_no = notes.get("stored_keys", 0) + new_keys.first()[0], notes.get("sync_no", 0) + 1
-    table.update(
-        changes, cursor=next_cursor, seen_through=seen_through, sync_no=sync_no, stored_keys=stored_keys
-    )
+    progress = {"cursor": next_cursor, "seen_through": seen_through, "sync_no": sync_no}
+    table.update(changes, lists_displaced=True, stored_keys=stored_keys, **progress)
     return Sync(feed, sync_no, cursor, next_cursor, rows_read, stored_keys, missed_rows)
 
 

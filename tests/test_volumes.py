@@ -4,7 +4,9 @@ import pytest
 
 from chalkline.operators import sieve
 from chalkline.operators.sizing import FILES_PER_FOLDER
+from chalkline.plans import sync
 from chalkline.sources.store import LatestTable
+from chalkline.sources.warehouse import Warehouse
 from tests import results, rows
 from tests.rows import T0, inbound, outbound
 from tests.shuffles import shuffled, shuffled_by_writes
@@ -66,3 +68,15 @@ def test_message_events_do_not_shuffle_the_messages_that_stay(spark, tmp_path):
     events, moved = after_a_small_batch(spark, tmp_path, "message_events")
     assert events.count() == 2001 and 0 < moved < 200
     assert results.keyed(events, "message_id", "event_ts")["m7"] == rows.at("07-01 10:50:01")
+
+
+def test_a_sync_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
+    def run(messages):
+        source = rows.input_frame(spark, "messages", messages)
+        return sync.sync_feed(Warehouse(spark, str(tmp_path)), "messages", source, T0)
+
+    run(HISTORY)
+    with shuffled_by_writes() as moved:
+        assert run(HISTORY + LATE).stored_keys == 2001
+    assert 0 < moved["rows"] < 200
+    assert sync.synced_table(Warehouse(spark, str(tmp_path)), "messages").read().count() == 2001
