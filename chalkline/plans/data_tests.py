@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chalkline.concurrency import run_together
 from chalkline.errors import MissingTableError
 from chalkline.models.messages import INBOUND, OUTBOUND
+from chalkline.operators.sieve import sift_repeats
 from chalkline.plans.catalog import TABLES
 from chalkline.plans.programme import Programme
 from chalkline.quality import assertions, checks
@@ -47,7 +48,10 @@ def _not_null(table: str, column: str, name: str | None = None) -> Check:
 
 
 def _unique_key(table: str, column: str) -> Check:
-    return Check(table, "key_unique", lambda rows, _: assertions.repeated_values(rows, column))
+    def repeated(rows: DataFrame, _: Programme) -> DataFrame:
+        return assertions.repeated_values(sift_repeats(rows, [column]).possible, column)
+
+    return Check(table, "key_unique", repeated)
 
 
 def _unknown_directions(events: DataFrame, _: Programme) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from chalkline.operators import sieve
 from chalkline.operators.sizing import FILES_PER_FOLDER
 from chalkline.plans import sync
+from chalkline.plans.data_tests import CHECKS
 from chalkline.sources.store import LatestTable
 from chalkline.sources.warehouse import Warehouse
 from tests import results, rows
@@ -80,3 +81,10 @@ def test_a_sync_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
         assert run(HISTORY + LATE).stored_keys == 2001
     assert 0 < moved["rows"] < 200
     assert sync.synced_table(Warehouse(spark, str(tmp_path)), "messages").read().count() == 2001
+
+
+def test_the_uniqueness_check_shuffles_only_the_keys_that_may_repeat(spark):
+    check = next(check for check in CHECKS if check[:2] == ("message_events", "key_unique"))
+    repeated = check.offenders(spark.range(1002).selectExpr("lpad(id % 1000, 500, '0') AS id"), None)
+    assert results.values(repeated) == [("0" * 500, 2), ("0" * 499 + "1", 2)]
+    assert 0 < shuffled(repeated)["bytes"] < 100 * 500
