@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chalkline.checkpoints import CODEC
 from chalkline.concurrency import run_together
 from chalkline.functions.times import epoch_time, is_epoch_millis, month_of
 from chalkline.operators.frames import union_all
@@ -52,6 +53,7 @@ def land_exports(
     Each feed is drained as a stream, whose checkpoint remembers the files it has taken. So a file
     is loaded exactly once, however often the job is run or stopped. Payloads stay text, broken or
     not, but a line that is no JSON object fails the load rather than becoming a row of nulls.
+    The files may be plain or gzipped.
     """
 
     def land(feed: str) -> DataFrame:
@@ -61,7 +63,7 @@ def land_exports(
         if "timestamp" in lines.columns:
             writer = with_landing_columns(lines).writeStream.partitionBy("event_month")
         writer.trigger(availableNow=True).start(
-            table, format="parquet", checkpointLocation=f"{input_dir}/checkpoints/{feed}"
+            table, format="parquet", compression=CODEC, checkpointLocation=f"{input_dir}/checkpoints/{feed}"
         ).awaitTermination()
         return spark.read.schema(FEEDS[feed]).parquet(table).select(*lines.columns)
 

@@ -1,11 +1,16 @@
 """Jobs shuffle and write little more than the rows that they change. All messages here are made up."""
 
+import gzip
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from chalkline.operators import sieve
 from chalkline.operators.sizing import FILES_PER_FOLDER
 from chalkline.plans import sync
 from chalkline.plans.data_tests import CHECKS
+from chalkline.sources.exports import land_exports
 from chalkline.sources.store import LatestTable
 from chalkline.sources.warehouse import Warehouse
 from tests import results, rows
@@ -88,3 +93,13 @@ def test_the_uniqueness_check_shuffles_only_the_keys_that_may_repeat(spark):
     repeated = check.offenders(spark.range(1002).selectExpr("lpad(id % 1000, 500, '0') AS id"), None)
     assert results.values(repeated) == [("0" * 500, 2), ("0" * 499 + "1", 2)]
     assert 0 < shuffled(repeated)["bytes"] < 100 * 500
+
+
+def test_gzipped_exports_land_in_tightly_compressed_files(spark, tmp_path):
+    export = tmp_path / "exports" / "contacts" / "1.json.gz"
+    export.parent.mkdir(parents=True)
+    export.write_bytes(gzip.compress(json.dumps({"id": "007", "details": ""}).encode()))
+    landed = land_exports(spark, str(tmp_path / "exports"), str(tmp_path / "in"), ["contacts"])
+    assert results.values(landed["contacts"], "id", "details", "uuid") == [("007", "", None)]
+    (file,) = tmp_path.glob("in/contacts.parquet/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
