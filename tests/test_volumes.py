@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,8 +19,10 @@ from tests.rows import T0, inbound, outbound
 from tests.shuffles import shuffled, shuffled_by_writes
 from tests.test_streaming import Landing
 
-HISTORY = [inbound(f"m{n}", str(n), T0 + n) for n in range(2000)]
-LATE = [inbound("new", "9999", T0 + 3000), inbound("m7", "7", T0 + 3001)]
+# Ids that do not compress make the day a busy one on disk too.
+IDS = [sha256(str(n).encode()).hexdigest() for n in range(2000)]
+HISTORY = [inbound(message_id, str(n), T0 + n) for n, message_id in enumerate(IDS)]
+LATE = [inbound("new", "9999", T0 + 3000), inbound(IDS[7], "7", T0 + 3001)]
 
 
 def after_a_small_batch(spark, folder, name: str):
@@ -73,7 +76,7 @@ def test_reply_sessions_do_not_shuffle_the_conversations_that_stay(spark, tmp_pa
 def test_message_events_do_not_shuffle_the_messages_that_stay(spark, tmp_path):
     events, moved = after_a_small_batch(spark, tmp_path, "message_events")
     assert events.count() == 2001 and 0 < moved < 200
-    assert results.keyed(events, "message_id", "event_ts")["m7"] == rows.at("07-01 10:50:01")
+    assert results.keyed(events, "message_id", "event_ts")[IDS[7]] == rows.at("07-01 10:50:01")
 
 
 def test_a_sync_does_not_shuffle_the_rows_that_stay(spark, tmp_path):
