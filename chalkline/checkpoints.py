@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sources.files import temporary_folder
+
 CODEC = "zstd"
 """How Parquet files are compressed. Spark's default leaves hashes and ids at about twice the size."""
 
@@ -27,6 +30,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/chalkline-{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Make a folder under ``spark.checkpoint.dir`` for tables that nothing reads after the ``with`` block."""
+    return temporary_folder(spark, _shared_folder(spark))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     _shared_folder(rows.sparkSession)

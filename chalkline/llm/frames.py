@@ -3,12 +3,14 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import CODEC, checkpointed, new_work_folder
 from chalkline.operators.frames import attach
+from chalkline.operators.sieve import sift
 
 # Rows of a few longs; their hash table stays below 200 MB.
 BROADCAST_KEYS = 2_000_000
@@ -35,10 +37,13 @@ def run_once(rows: DataFrame) -> DataFrame:
         return rows.select("*")
 
 
-def written_in_turn(parts: Sequence[DataFrame], purpose: str) -> DataFrame:
-    """Compute the parts of a table into the shared folder, freeing each one's shuffles before the next."""
+def written_in_turn(parts: Sequence[DataFrame], purpose: str, scratch: str | None = None) -> DataFrame:
+    """Compute the parts of a table into the shared folder, freeing each one's shuffles before the next.
+
+    A ``scratch`` folder holds one table for each purpose, which lasts only as long as that folder.
+    """
     spark = parts[0].sparkSession
-    folder = new_work_folder(spark, purpose)
+    folder = f"{scratch}/{purpose}" if scratch else new_work_folder(spark, purpose)
     with _freeing_shuffles(spark):
         for part in parts:
             part.write.option("parquet.block.size", 16 << 20).parquet(folder, "append", compression=CODEC)
@@ -72,6 +77,18 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def sifted_join(rows: DataFrame, keys: DataFrame, column: str, how: Literal["inner", "anti"]) -> DataFrame:
+    """Join large rows to checkpointed keys, and shuffle few of the rows that have no match.
+
+    Few keys are broadcast. Of many, a sieve is, and only the rows that pass it go on to the join.
+    """
+    if keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), column, how)
+    possible, others = sift(rows, keys.select(column))
+    joined = possible.join(keys, column, how)
+    return joined.unionByName(others) if how == "anti" else joined
+
+
 def part_counts(entries: DataFrame, limit: int, name: str) -> DataFrame:
     """Count the parts of about ``limit`` in ``size`` that each ``cell`` must be cut into."""
     return entries.groupBy("cell").agg(F.least(F.ceil(F.sum("size") / limit), F.count("*")).alias(name))

@@ -17,9 +17,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.checkpoints import scratch_folder
 from chalkline.llm.batches import (
     as_lists,
     as_strings,
@@ -30,7 +32,15 @@ from chalkline.llm.batches import (
     string_bytes,
     text_slices,
 )
-from chalkline.llm.frames import broadcast_if_few, id_and_text, use_small_batches, whole_text, written_in_turn
+from chalkline.llm.frames import (
+    broadcast_if_few,
+    id_and_text,
+    run_once,
+    sifted_join,
+    use_small_batches,
+    whole_text,
+    written_in_turn,
+)
 from chalkline.llm.training import labelled_texts, minimize, sigmoid
 from chalkline.operators import sieve
 
@@ -64,17 +74,22 @@ Table = tuple[np.ndarray, np.ndarray]
 class Weights(NamedTuple):
     """What each history, token and bigram adds to a text's log ratio, beside ``per_token`` for all tokens.
 
-    ``rare_sieve`` tells most terms that the model lacks from its rare ones, and so spares them the join.
+    ``broadcast`` holds the common terms, and a sieve that tells most terms that the model lacks from its rare
+    ones and so spares them the join. All scoring shares it, as each broadcast takes disk on every executor.
     ``scored`` holds the ratios of the labelled texts by their hash, so that no text is joined a second time.
     """
 
-    common: Table
+    broadcast: Broadcast[tuple[Table, np.ndarray]]
     rare: DataFrame
-    rare_sieve: np.ndarray
     per_token: float
     passes: int
     scored: DataFrame | None = None
 
+    @property
+    def common(self) -> Table:
+        """The terms that every task holds."""
+        return self.broadcast.value[0]
+
 
 class _Terms(NamedTuple):
     """The parts of both models, and each one's continuation probability for a token that was never seen."""
@@ -111,25 +126,41 @@ def fit_toxicity(
 
     A label is toxic if it is true or not 0. Null labels are ignored, and of several the toxic one counts.
     ``broadcast_terms`` bounds how much of the model the driver and each task hold; it changes no score.
+    The copy of the labelled texts and their counts are removed from the disk once they have been used.
     """
     is_toxic = F.col(label_column).cast("boolean").alias("label")
     texts = id_and_text(docs, id_column, text_column)
     labelled = labelled_texts(texts, labels.select(F.col(id_column).alias("doc_id"), is_toxic))
-    labelled = written_in_turn([labelled], "labelled")
+    with scratch_folder(docs.sparkSession) as scratch:
+        labelled = written_in_turn([labelled], "labelled", scratch)
+        model = _language_models(labelled, broadcast_terms)
+        return ToxicityModel({}) if model is None else _with_curve(model, labelled)
+
+
+def _language_models(labelled: DataFrame, broadcast_terms: int) -> ToxicityModel | None:
+    """Count both models, unless a class has no words."""
     size = labelled.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     passes, parts = min(ceil(size / _PASS_BYTES), _MAX_PASSES), ceil(size / _PART_BYTES)
     counts = [_bigram_counts(labelled, share, passes, ceil(parts / passes)) for share in range(passes)]
-    terms = _kneser_ney_terms(written_in_turn(counts, "bigrams"))
-    if terms is None:
-        return ToxicityModel({})
-    if terms.bigrams.count() + terms.histories.count() + terms.continuations.count() <= broadcast_terms:
-        model = ToxicityModel(_as_tables(terms))
+    with scratch_folder(labelled.sparkSession) as scratch:
+        terms = _kneser_ney_terms(written_in_turn(counts, "bigrams", scratch), scratch)
+        if terms is None:
+            return None
+        if terms.bigrams.count() + terms.histories.count() + terms.continuations.count() <= broadcast_terms:
+            return ToxicityModel(_as_tables(terms))
+        return ToxicityModel({}, weights=_as_weights(terms, broadcast_terms))
+
+
+def _with_curve(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
+    """Rate the labelled texts, and fit the curve to their ratios."""
+    if model.weights is None:
+        rated = _with_log_ratio(labelled, model, F.col("text"))
     else:
-        weights = _as_weights(terms, broadcast_terms)
-        model = ToxicityModel({}, weights=weights._replace(scored=_joined_log_ratios(labelled, weights)))
+        scored = _joined_log_ratios(_digested(labelled, F.col("text")), model.weights)
+        model = replace(model, weights=model.weights._replace(scored=scored))
+        rated = _with_known_ratio(labelled, scored, F.col("text"))
     points = (
-        _with_log_ratio(labelled, model, F.col("text"))
-        .groupBy("label", F.round("log_ratio", _RATIO_DECIMALS))
+        rated.groupBy("label", F.round("log_ratio", _RATIO_DECIMALS))
         .agg(F.avg("log_ratio").alias("ratio"), F.count("*").alias("texts"))
         .toArrow()
         .drop_null()
@@ -157,10 +188,19 @@ def _with_log_ratio(docs: DataFrame, model: ToxicityModel, text: Column) -> Data
     if model.weights is None:
         ratio = _log_ratio(docs, model.tables, text) if model.tables else F.lit(None)
         return docs.withColumn("log_ratio", ratio.cast("double"))
-    scored, is_its_own = model.weights.scored, F.xxhash64(text) == F.col("_digest")
-    unscored = docs.join(broadcast_if_few(scored.select("_digest")), is_its_own, "anti")
-    ratios = scored.union(_joined_log_ratios(unscored.select(text.alias("text")), model.weights))
-    joined = docs.join(broadcast_if_few(ratios), is_its_own, "left")
+    scored = model.weights.scored
+    unscored = sifted_join(_digested(docs, text), scored.select("_digest"), "_digest", "anti")
+    return _with_known_ratio(docs, scored.union(_joined_log_ratios(unscored, model.weights)), text)
+
+
+def _digested(docs: DataFrame, text: Column) -> DataFrame:
+    return docs.select(F.xxhash64(text).alias("_digest"), text.alias("text"))
+
+
+def _with_known_ratio(docs: DataFrame, ratios: DataFrame, text: Column) -> DataFrame:
+    # With the hash as a column of its own, a join that shuffles moves the text only if the caller keeps it.
+    hashed = docs.select("*", F.xxhash64(text).alias("_digest"))
+    joined = hashed.join(broadcast_if_few(ratios), "_digest", "left")
     return joined.withColumn("log_ratio", F.col("_ratio")).drop("_digest", "_ratio")
 
 
@@ -278,7 +318,7 @@ def _own_or_shared(suffix: str, totals: list[int], is_own: Column) -> dict[str,
     }
 
 
-def _kneser_ney_terms(bigrams: DataFrame) -> _Terms | None:
+def _kneser_ney_terms(bigrams: DataFrame, scratch: str) -> _Terms | None:
     """Tabulate P(token | history) = (bigram + freed * continuation) / total for both classes."""
     measures = ("sum({})", "sum({}_contexts)", "count_if({} > 0)")
     occurrences, contexts, types = bigrams.select(
@@ -292,7 +332,7 @@ def _kneser_ney_terms(bigrams: DataFrame) -> _Terms | None:
         .withColumn("is_own", _classes_differ(types))
         .withColumns(_own_or_shared("_contexts", types, F.col("is_own")))
     )
-    tokens = written_in_turn([tokens], "tokens")
+    tokens = written_in_turn([tokens], "tokens", scratch)
     # A bigram that was seen only once leaves all of its mass to the backoff.
     kept = {
         f"{name}_kept": F.expr(f"if(shared > 1, greatest({name} - {_DISCOUNT}D, 0), 0)")
@@ -313,7 +353,7 @@ def _kneser_ney_terms(bigrams: DataFrame) -> _Terms | None:
         F.sum("shared").alias("shared"),
     )
     repeated = discounted.where("shared > 1").select("history", "token", *kept, "shared")
-    return _Terms(repeated, written_in_turn([histories], "histories"), *_continuations(tokens))
+    return _Terms(repeated, written_in_turn([histories], "histories", scratch), *_continuations(tokens))
 
 
 def _continuations(tokens: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -368,11 +408,12 @@ def _as_weights(terms: _Terms, broadcast_terms: int) -> Weights:
     is_beyond = np.cumsum(count) > broadcast_terms
     is_rare = F.col("shared") <= int(uses[is_beyond].max(initial=0))
     common, rare = (weights.where(side).drop("shared") for side in (~is_rare, is_rare))
-    words, rare_sieve = sieve.sieve_of(rare, "term").toArrow(), np.zeros(sieve.WORDS, np.int64)
+    words, rare_sieve = run_once(sieve.sieve_of(rare, "term")).toArrow(), np.zeros(sieve.WORDS, np.int64)
     rare_sieve[words["_word"].to_numpy()] = words["_bits"].to_numpy()
     rare_share = np.average(is_beyond, weights=uses * count)
     passes = min(1 + int(rare_share / _RARE_SHARE_PER_PASS), _MAX_PASSES)
-    return Weights(_collected(common, 1, default=np.nan), rare, rare_sieve, per_token, passes)
+    broadcast = rare.sparkSession.sparkContext.broadcast((_collected(common, 1, default=np.nan), rare_sieve))
+    return Weights(broadcast, rare, per_token, passes)
 
 
 def _collected(rows: DataFrame, key_columns: int, default: float | np.ndarray) -> Table:
@@ -418,9 +459,9 @@ def _log_ratio(docs: DataFrame, tables: dict[str, Table], text: Column) -> Colum
 
 
 def _joined_log_ratios(texts: DataFrame, weights: Weights) -> DataFrame:
-    """Give the texts' ``_digest`` and ``_ratio``. Common terms are summed in place, the others by a join."""
+    """Give the ``_ratio`` of each ``_digest``. Common terms are summed in place, the others by a join."""
     use_small_batches(texts)
-    shared = texts.sparkSession.sparkContext.broadcast((weights.common, weights.rare_sieve))
+    shared = weights.broadcast
 
     def summed_in_place(batches):
         common, words = shared.value
@@ -457,7 +498,6 @@ def _joined_log_ratios(texts: DataFrame, weights: Weights) -> DataFrame:
             .agg((F.try_divide(total, F.sum("own.tokens")) + weights.per_token).alias("_ratio"))
         )
 
-    texts = texts.select(F.xxhash64("text").alias("_digest"), "text")
     share = F.pmod("_digest", F.lit(weights.passes))
     return written_in_turn([ratios(texts.where(share == n)) for n in range(weights.passes)], "ratios")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.checkpoints import checkpointed
-from chalkline.llm.frames import broadcast_if_few
+from chalkline.llm.frames import sifted_join
 from chalkline.operators.frames import union_all
 
 MAX_LABEL_VALUES = 32
@@ -31,7 +31,7 @@ def labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """
     highest = F.max("label").alias("label")
     rated = checkpointed(labels.dropna().groupBy("doc_id").agg(highest))
-    return texts.join(broadcast_if_few(rated), "doc_id").groupBy("text").agg(highest)
+    return sifted_join(texts, rated, "doc_id", "inner").groupBy("text").agg(highest)
 
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:

@@ -1,6 +1,8 @@
 """Folders and small marker files on whatever file system the cluster uses."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -55,3 +57,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove only that folder when the block ends."""
+    folder = f"{parent.rstrip('/')}/chalkline-scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -1,18 +1,21 @@
 """The quality and toxicity classifiers, on held-out documents."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.llm import toxicity
+from chalkline import checkpoints
+from chalkline.llm import frames, toxicity
 from chalkline.llm.quality import fit_quality, score_quality
 from chalkline.llm.queries import quality_grades, read_table, toxicity_scores
 from chalkline.llm.toxicity import fit_curve, fit_toxicity, score_toxicity, token_probabilities
-from chalkline.llm.training import SampleBound, labelled_sample, minimize, sigmoid
+from chalkline.llm.training import SampleBound, labelled_sample, labelled_texts, minimize, sigmoid
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 from tests.results import keyed, values
+from tests.shuffles import shuffled, shuffled_by_writes
 
 LABELLED = "doc_id long, text string, label int"
 
@@ -97,6 +100,50 @@ def test_a_model_that_is_counted_in_passes_and_joined_gives_the_same_scores(spar
     assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
 
 
+@pytest.fixture
+def insults(spark):
+    rng = random.Random(16)
+    # "Zorblat" is a made-up insult.
+    rows = [(n, f"{prose(rng, 10)} {'zorblat' * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(100)]
+    return frame(spark, [*rows, *rows[:9], (None, "zorblat", None), (100, None, 0)], LABELLED)
+
+
+@pytest.mark.parametrize(("broadcast_terms", "kept"), [(2_000_000, []), (50, ["ratios", "weights"])])
+def test_fitting_toxicity_leaves_only_the_model_on_disk(
+    insults, tmp_path, monkeypatch, broadcast_terms, kept
+):
+    checkpoints.checkpointed(insults)
+    monkeypatch.setattr(checkpoints, "_shared_folder", lambda spark: str(tmp_path))
+    (tmp_path / "unrelated").write_text("stays")
+    model = fit_toxicity(insults, insults.where("doc_id < 80"), "label", broadcast_terms=broadcast_terms)
+    assert sorted(folder.name.split("-")[1] for folder in tmp_path.glob("chalkline-*")) == kept
+    assert (tmp_path / "unrelated").read_text() == "stays"
+    assert all(row.is_toxic == (row.label != 0) for row in score_toxicity(insults, model).collect())
+
+
+def test_a_large_toxicity_model_is_broadcast_once(spark, insults):
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        score_toxicity(insults, fit_toxicity(insults, insults, "label", broadcast_terms=50))
+    assert broadcast.call_count == 1
+
+
+def test_unlabelled_texts_are_not_shuffled_where_keys_are_too_many_to_broadcast(
+    insults, monkeypatch, configured
+):
+    padding = 50_000
+    docs = insults.withColumn("text", F.expr(f"if(doc_id < 60, text, rpad(text, {padding}))"))
+    labels = docs.where("doc_id < 60").drop("text")
+    expected = values(score_toxicity(docs, fit_toxicity(docs, labels, "label")), "doc_id", "score")
+    monkeypatch.setattr(frames, "BROADCAST_KEYS", 10)
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert 0 < shuffled(labelled_texts(docs.drop("label"), labels))["bytes"] < padding
+    model = fit_toxicity(docs, labels, "label", broadcast_terms=50)
+    with shuffled_by_writes() as moved:
+        scores = score_toxicity(docs, model).select("doc_id", "score")
+    assert 0 < moved["bytes"] < 10 * padding and 0 < shuffled(scores)["bytes"] < padding
+    assert values(scores, "doc_id", "score") == [pytest.approx(row) for row in expected]
+
+
 def test_the_curve_counts_a_ratio_as_often_as_it_has_texts():
     rng = np.random.default_rng(15)
     is_toxic, texts = np.arange(60) % 3 == 0, rng.integers(1, 9, 60)
